@@ -30,5 +30,6 @@ def read_tsv(spark: SparkSession, path: str, text_columns: Collection[str] = (),
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
     """Read `name_alias` and `name_canonical` from headed UTF-8 CSV, as text and without trimming."""
-    rows = spark.read.csv(path, header=True, encoding="UTF-8", escape='"', multiLine=True)
+    # With a null marker that never occurs, only a bare empty field is null and a quoted one stays empty text.
+    rows = spark.read.csv(path, header=True, encoding="UTF-8", escape='"', multiLine=True, nullValue="\0")
     return rows.select("name_alias", "name_canonical")
