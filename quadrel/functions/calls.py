@@ -7,6 +7,7 @@ They run once per genotype, so they index the arrays instead of looping over the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_WRITTEN_OUT = 8
 _FIRST = "get(gt, 0)"
 _SECOND = "get(gt, 1)"
 _IS_HET = f"{_FIRST} != coalesce({_SECOND}, {_FIRST})"
@@ -27,13 +28,16 @@ def dosage() -> Column:
     return F.expr(f"int({_FIRST} > 0) + int(coalesce({_SECOND}, 0) > 0)")
 
 
-def total_reads() -> Column:
+def total_reads(longest_ad: int | None = None) -> Column:
+    """The sum of `ad`. If its greatest length is known and small, the sum is written out, which Spark can compile."""
+    if longest_ad is not None and longest_ad <= _MAX_WRITTEN_OUT:
+        return F.expr(" + ".join(["bigint(get(ad, 0))", *(f"coalesce(get(ad, {i}), 0)" for i in range(1, longest_ad))]))
     return F.expr("if(size(ad) = 2, bigint(ad[0]) + ad[1], aggregate(ad, 0L, (total, reads) -> total + reads))")
 
 
-def allele_balance() -> Column:
+def allele_balance(longest_ad: int | None = None) -> Column:
     """The first alternate's share of the reads; null without such a count or without reads."""
-    return F.try_divide(F.expr("get(ad, 1)"), total_reads())
+    return F.try_divide(F.expr("get(ad, 1)"), total_reads(longest_ad))
 
 
 def call_tallies() -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Tail probabilities of test statistics. Arguments name columns.
 
-Spark SQL has no special functions, so the continuous ones call the Commons Math library that ships with Spark.
+Spark SQL has no special functions, so these call the Commons Math library that ships with Spark.
 Tails are computed directly, never as one minus a probability, which keeps very small p-values accurate.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 SMALLEST_P = 1e-300
 
 _SPECIAL = "org.apache.commons.math3.special"
-_TIE_TOLERANCE = 1e-9
 
 
 def student_t_p_value(t: str, dof: str) -> Column:
@@ -35,40 +34,3 @@ def chi_square_of_p_value(p_value: float) -> float:
 def neg_log10(p_value: str) -> Column:
     """The height of a p-value in a plot. It stays finite where the p-value underflowed to zero."""
     return F.expr(f"abs(log10(if({p_value} < {SMALLEST_P}, {SMALLEST_P}, {p_value})))")
-
-
-def expected_het_frequency(hom_ref: str, het: str, hom_var: str) -> Column:
-    """The share of heterozygotes expected under Hardy-Weinberg equilibrium; null without calls."""
-    n = f"double({hom_ref} + {het} + {hom_var})"
-    return F.expr(f"try_divide((2D * {hom_ref} + {het}) * (2D * {hom_var} + {het}), {n} * (2 * {n} - 1))")
-
-
-def hardy_weinberg_p_value(hom_ref: str, het: str, hom_var: str) -> Column:
-    """The exact two-sided mid-p test of Hardy-Weinberg equilibrium (Wigginton 2005; Graffelman and Moreno 2013).
-
-    With the allele counts fixed, the other possible outcomes are reached from the observed one by trading one
-    homozygote of each kind for two heterozygotes, or back. Weights are kept relative to the observed outcome, so
-    "less likely" means below 1, and a total that overflows gives the right limit of 0. A variant takes at most
-    half as many steps as it has calls.
-    """
-    more_hets = f"4D * ({hom_ref} - i + 1) * ({hom_var} - i + 1) / (({het} + 2D * i - 1) * ({het} + 2 * i))"
-    fewer_hets = f"({het} - 2D * i + 2) * ({het} - 2 * i + 1) / (4D * ({hom_ref} + i) * ({hom_var} + i))"
-    observed = "named_struct('weight', 1D, 'tail', 0.5D, 'total', 1D)"
-    back_at_observed = "named_struct('weight', 1D, 'tail', sums.tail, 'total', sums.total)"
-    upper_side = _walk_outcomes(f"least({hom_ref}, {hom_var})", more_hets, observed, back_at_observed)
-    both_sides = _walk_outcomes(f"{het} div 2", fewer_hets, upper_side, "sums.tail / sums.total")
-    return F.expr(f"CASE WHEN {hom_ref} + {het} + {hom_var} > 0 THEN {both_sides} END")
-
-
-def _walk_outcomes(steps: str, ratio: str, start: str, finish: str) -> str:
-    """SQL that adds up outcomes 1 to `steps`, where outcome `i` weighs `ratio` times the one before it."""
-    weight = f"(sums.weight * ({ratio}))"
-    share_in_tail = f"if({weight} < 1 - {_TIE_TOLERANCE}, 1D, if({weight} <= 1 + {_TIE_TOLERANCE}, 0.5D, NULL))"
-    return f"""aggregate(
-        if({steps} > 0, sequence(1L, bigint({steps})), array()),
-        {start},
-        (sums, i) -> named_struct(
-            'weight', {weight},
-            'tail', sums.tail + coalesce({share_in_tail} * {weight}, 0D),
-            'total', sums.total + {weight}),
-        sums -> {finish})"""

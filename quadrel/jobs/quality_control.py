@@ -4,16 +4,11 @@ import logging
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.operators.quality_filters import (
-    VARIANT_MEASURES,
-    Thresholds,
-    filter_calls,
-    filter_samples,
-    filter_variants,
-)
-from quadrel.scaling import run_together
+from quadrel.operators.quality_filters import VARIANT_MEASURES, Thresholds, filter_samples_and_calls, judge_variants
+from quadrel.scaling import materialize, run_together
 from quadrel.sources.matrix_store import publish_matrix
 
 _log = logging.getLogger(__name__)
@@ -23,25 +18,23 @@ def run_quality_control(
     matrix: GenotypeMatrix, output: str, thresholds: Thresholds = Thresholds()
 ) -> tuple[GenotypeMatrix, DataFrame]:
     """Publish the cleaned matrix with the table `funnel`, which counts what each filter left, and return the two."""
-    good_samples, judged_samples = filter_samples(matrix, thresholds)
-    cleaned, judged_variants = filter_variants(filter_calls(good_samples, thresholds), thresholds)
-
-    (n_samples, n_entries, after_samples), (after_calls, after_variants) = run_together(
-        matrix.spark,
-        judged_samples.selectExpr("count(*)", "sum(n_entries)", "sum(if(kept, n_entries, 0))").first,
-        judged_variants.selectExpr("sum(n_entries)", "sum(if(verdict = 'kept', n_entries, 0))").first,
+    calls, judged_samples = filter_samples_and_calls(matrix, thresholds)
+    judged_variants = materialize(judge_variants(calls, thresholds)).withColumn("kept", F.expr("verdict = 'kept'"))
+    totals = ("count(*)", "count_if(kept)", "coalesce(sum(n_entries), 0)", "coalesce(sum(n_entries * int(kept)), 0)")
+    (n_samples, samples_kept, n_entries, after_samples), (n_variants, variants_kept, after_calls, after_variants) = (
+        run_together(matrix.spark, *(judged.selectExpr(*totals).first for judged in (judged_samples, judged_variants)))
     )
     counts = {
         "step": ["input", "sample filter", "call filter", "variant filter"],
-        "n_samples": [n_samples, *[good_samples.n_samples] * 3],
-        "n_variants": [*[matrix.n_variants] * 3, cleaned.n_variants],
-        "n_entries": [n or 0 for n in (n_entries, after_samples, after_calls, after_variants)],
+        "n_samples": [n_samples, samples_kept, samples_kept, samples_kept],
+        "n_variants": [n_variants, n_variants, n_variants, variants_kept],
+        "n_entries": [n_entries, after_samples, after_calls, after_variants],
     }
     for step in zip(*counts.values()):
         _log.info("After %s: %d samples, %d variants, %d entries.", *step)
 
     site_columns = matrix.variants.drop(*VARIANT_MEASURES).columns
-    variants = judged_variants.where("verdict = 'kept'").select(*site_columns, *VARIANT_MEASURES)
-    result = GenotypeMatrix(variants, cleaned.samples.select(matrix.samples.columns), cleaned.entries)
+    variants = judged_variants.where("kept").select(*site_columns, *VARIANT_MEASURES)
+    cleaned = calls.with_samples(calls.samples.select(matrix.samples.columns)).keep_variants(variants, variants_kept)
     funnel = matrix.spark.createDataFrame(pa.table(counts)).coalesce(1)
-    return publish_matrix(result, output, funnel=funnel), funnel
+    return publish_matrix(cleaned, output, funnel=funnel), funnel

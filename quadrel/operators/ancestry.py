@@ -32,7 +32,11 @@ def cluster_samples(samples: DataFrame, dimensions: int, k: int = 5, seed: int =
         members = points.groupBy(_nearest(centres, axes)["cluster_no"])
         clusters = sorted(row[1:] for row in members.agg(F.min("sample_id"), *map(F.avg, axes)).collect())
         previous, centres = centres, np.array([cluster[1:] for cluster in clusters]).reshape(-1, dimensions)
-        if not clusters or _squared_distances(previous, centres).min(axis=1).max() < 1e-24:
+        if len(centres) < min(k, len(cells)):
+            # A cluster has lost all its samples, so it starts again at the one that is served worst.
+            farthest = points.orderBy(_nearest(centres, axes).desc(), "sample_id").select(axes).first()
+            centres = np.vstack([centres, farthest])
+        elif not clusters or _squared_distances(previous, centres).min(axis=1).max() < 1e-24:
             assigned = points.select("sample_id", _nearest(centres, axes).alias("nearest"))
             return assigned.select("sample_id", "nearest.cluster_no", "nearest.centre_distance")
     raise ArithmeticError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations.")
@@ -78,12 +82,9 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _nearest(centres: np.ndarray, axes: list[str]) -> Column:
     """A struct of `centre_distance` and `cluster_no` for the nearest centre."""
-
-    def candidate(centre: Column, index: Column) -> Column:
-        distance = F.sqrt(sum((F.col(axis) - centre[i]) ** 2 for i, axis in enumerate(axes)))
-        return F.struct(distance.alias("centre_distance"), (index + 1).alias("cluster_no"))
-
-    return F.array_min(F.transform(nested_literal(centres.tolist(), "array<array<double>>"), candidate))
+    distances = (" + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip(axes, centre)) for centre in centres)
+    candidates = (f"struct(sqrt({squared}), {number})" for number, squared in enumerate(distances, 1))
+    return F.expr(f"array_min(array({', '.join(candidates)}))").cast("struct<centre_distance: double, cluster_no: int>")
 
 
 def predict_populations(samples: DataFrame, label: Column, dimensions: int) -> DataFrame:

@@ -11,13 +11,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.functions.calls import dosage
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.operators.ranking import rank
 from quadrel.scaling import materialize
 
 VARIANT_KEY_SCHEMA = "contig string, pos bigint, ref_allele string, alt_alleles string"
@@ -37,13 +36,15 @@ _CODES_OF_BYTE = (np.arange(256, dtype=np.uint8)[:, None] >> np.arange(0, 8, 2,
 class PackedDosages:
     """`rows` has the key of each variant with calls, `dosage_freq` (half its mean dosage), `word_nos` and `words`.
 
-    A sample's code is 0 without a call, else its dosage plus 1. `samples` gives each `sample_id` its `sample_no`,
-    counted from 0 in id order.
+    A sample's code is 0 without a call, else its dosage plus 1. Codes follow the order of the sorted `sample_ids`.
     """
 
     rows: DataFrame
-    samples: DataFrame
-    n_samples: int
+    sample_ids: pa.Array
+
+    @property
+    def n_samples(self) -> int:
+        return len(self.sample_ids)
 
     @cached_property
     def polymorphic(self) -> DataFrame:
@@ -54,18 +55,19 @@ class PackedDosages:
     def n_polymorphic(self) -> int:
         return self.polymorphic.count()
 
-    def by_sample(self, name: str, values: np.ndarray) -> DataFrame:
-        """`samples` with an array column that holds each sample's row of `values`."""
-        table = pa.table({"sample_no": np.arange(self.n_samples), name: list_array(values)})
-        return self.samples.join(self.samples.sparkSession.createDataFrame(table), "sample_no")
+    def samples(self, **matrices: np.ndarray) -> DataFrame:
+        """Each `sample_id` with its `sample_no`, from 0, and with its row of each given matrix as an array column."""
+        return _sample_frame(self.rows.sparkSession, self.sample_ids, **matrices)
+
+
+def _sample_frame(spark: SparkSession, sample_ids: pa.Array, **matrices: np.ndarray) -> DataFrame:
+    arrays = {name: list_array(values) for name, values in matrices.items()}
+    return spark.createDataFrame(pa.table({"sample_id": sample_ids, "sample_no": np.arange(len(sample_ids)), **arrays}))
 
 
 def pack_dosages(matrix: GenotypeMatrix) -> PackedDosages:
-    ranking = rank(matrix.samples.select("sample_id"), ["sample_id"])
-    if ranking.count > MAX_SAMPLES:
-        raise ValueError(f"Matrix products take at most {MAX_SAMPLES} samples, not {ranking.count}.")
-    samples = ranking.rows.selectExpr("sample_id", "place - 1 AS sample_no")
-    slots = samples.selectExpr(
+    sample_ids = pa.array(matrix.sorted_sample_ids(MAX_SAMPLES), pa.string())
+    slots = _sample_frame(matrix.spark, sample_ids).selectExpr(
         "sample_id",
         f"int(sample_no div {SAMPLES_PER_WORD}) AS word_no",
         f"int(sample_no % {SAMPLES_PER_WORD} * 2) AS shift",
@@ -79,7 +81,7 @@ def pack_dosages(matrix: GenotypeMatrix) -> PackedDosages:
         .agg(F.expr("sum(x) / sum(n_x) / 2 AS dosage_freq"), F.expr("collect_list(struct(word_no, word)) AS packed"))
         .selectExpr(*VARIANT_KEY, "dosage_freq", "packed.word_no AS word_nos", "packed.word AS words")
     )
-    return PackedDosages(materialize(rows), samples, ranking.count)
+    return PackedDosages(materialize(rows), sample_ids)
 
 
 def row_blocks(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
@@ -129,8 +131,8 @@ def sum_over_blocks(
 ) -> np.ndarray:
     """Add up a samples-by-columns matrix over all blocks of packed rows.
 
-    Each task sums its own blocks. Those sums are cut into chunks and added across the cluster, so only the final
-    matrix is collected, whatever the number of tasks.
+    Each task sums its own blocks. Unless those sums are small in all, they are cut into chunks and added across the
+    cluster, so that only the final matrix is collected, whatever the number of tasks.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,12 +151,10 @@ def sum_over_blocks(
     result = np.zeros(shape)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     schema = "start bigint, cells binary"
-    summed = (
-        rows.coalesce(_TASKS_PER_CORE * cores)
-        .mapInArrow(task_sum, schema)
-        .repartition(min(cores, result.size // _CHUNK_CELLS + 1), "start")
-        .mapInArrow(chunk_sums, schema)
-    )
+    summed = rows.coalesce(_TASKS_PER_CORE * cores).mapInArrow(task_sum, schema)
+    if _TASKS_PER_CORE * cores * result.size > _BLOCK_CELLS:
+        n_reducers = min(cores, result.size // _CHUNK_CELLS + 1)
+        summed = summed.repartition(n_reducers, "start").mapInArrow(chunk_sums, schema)
     for start, values in _chunks(summed.toArrow().to_batches()):
         result.ravel()[start : start + len(values)] = values
     return result

@@ -33,7 +33,7 @@ class GeneticScore:
             return centre(*unpack(block, n_samples)).T @ block["weight"].to_numpy()[:, None]
 
         weighted = packed.rows.drop("dosage_freq").join(self.weights, VARIANT_KEY).drop(*VARIANT_KEY)
-        sums = packed.by_sample("sums", sum_over_blocks(weighted, term, (n_samples, 1)))
+        sums = packed.samples(sums=sum_over_blocks(weighted, term, (n_samples, 1)))
         return sums.select("sample_id", (F.get("sums", 0) + F.lit(self.intercept)).alias("predicted"))
 
     def publish(self, root: str) -> "GeneticScore":

@@ -20,17 +20,13 @@ def resolve_keys(rows: DataFrame, key: str) -> DataFrame:
 
     Rows agree exactly when their smallest equals their largest, which a partial aggregate finds however hot the key.
     """
-    fields = [name for name in rows.columns if name != key]
-    record = F.struct(*(f"`{name}`" for name in fields))
-    resolved = (
-        rows.where(F.col(key).isNotNull())
+    record = f"struct({', '.join(f'`{name}`' for name in rows.columns if name != key)})"
+    return (
+        rows.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(
-            F.when(F.min(record) == F.max(record), F.min(record)).alias("agreed"),
-            F.count("*").alias("n_copies"),
-        )
+        .agg(F.expr(f"if(min({record}) = max({record}), min({record}), NULL) AS agreed"), F.expr("count(*) AS n_copies"))
+        .select(key, "agreed.*", "n_copies", F.expr("agreed IS NULL AS conflict"))
     )
-    return resolved.select(key, "agreed.*", "n_copies", F.isnull("agreed").alias("conflict"))
 
 
 def key_by(rows: DataFrame, key: str) -> KeyedRows:
@@ -46,8 +42,7 @@ def with_traits(matrix: Matrix, registry: DataFrame) -> Matrix:
 
     The registry is cut down to the cohort first, as it may list far more people than were genotyped.
     """
-    in_cohort = registry.join(matrix.sample_side(matrix.samples.select("sample_id")), "sample_id", "left_semi")
-    annotated = matrix.annotate_samples(matrix.sample_side(resolve_keys(in_cohort, "sample_id").drop("n_copies")))
+    in_cohort = registry.join(matrix.samples, "sample_id", "left_semi")
+    samples = matrix.samples.join(resolve_keys(in_cohort, "sample_id"), "sample_id", "left")
     status = F.expr("CASE WHEN conflict THEN 'conflict' WHEN NOT conflict THEN 'matched' ELSE 'absent' END")
-    annotated.samples = annotated.samples.withColumn("match_status", status).drop("conflict")
-    return annotated
+    return matrix.with_samples(samples.withColumn("match_status", status).drop("conflict", "n_copies"))

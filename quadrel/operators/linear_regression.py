@@ -16,7 +16,7 @@ from quadrel.functions.distributions import student_t_p_value
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.functions.literals import nested_literal
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import collect_bounded, materialize
+from quadrel.scaling import collect_bounded
 
 STATISTICS = ["beta", "standard_error", "t_stat", "p_value"]
 MAX_STRATA = 10_000
@@ -43,7 +43,8 @@ def linear_scan(
     """
     strata, levels = [within] if within else [], [intercept_per] if intercept_per else []
     width = 1 + len(covariates)
-    design = materialize(_design(matrix, [trait, *covariates], strata, levels))
+    matrix = matrix.with_saved_samples()
+    design = _design(matrix, [trait, *covariates], strata, levels)
     null_models = _null_models(design, width, strata)
 
     x = F.when(F.isnotnull("raw_0"), dosage())
@@ -64,17 +65,23 @@ def linear_scan(
 
 
 def _design(matrix: GenotypeMatrix, variables: Sequence[str], strata: list[str], levels: list[str]) -> DataFrame:
-    """The complete samples. `raw_i` is variable i, the trait first, and `var_i` is that less its level's mean."""
+    """A row per sample, all null for an incomplete one.
+
+    `raw_i` is variable i, the trait first, and `var_i` is that less the mean of the sample's level.
+    """
     labels, numbers = [*strata, *levels], range(len(variables))
-    raw = (f"double({variable}) AS raw_{i}" for i, variable in enumerate(variables))
-    complete = matrix.samples.selectExpr("sample_id", *labels, *raw).dropna()
+    values = dict(zip(labels, labels)) | {f"raw_{i}": f"double({variable})" for i, variable in enumerate(variables)}
+    is_complete = " AND ".join(f"{value} IS NOT NULL" for value in values.values())
+    rows = matrix.samples.selectExpr(
+        "sample_id", *(f"if({is_complete}, {value}, NULL) AS {name}" for name, value in values.items())
+    )
     if not levels:
-        return complete.selectExpr("*", "bigint(NULL) AS level_size", *(f"raw_{i} AS var_{i}" for i in numbers))
-    means = complete.groupBy(labels).agg(
+        return rows.selectExpr("*", "bigint(NULL) AS level_size", *(f"raw_{i} AS var_{i}" for i in numbers))
+    means = rows.groupBy(labels).agg(
         F.count("*").alias("level_size"), *(F.avg(f"raw_{i}").alias(f"mean_{i}") for i in numbers)
     )
-    return complete.join(matrix.sample_side(means), labels).selectExpr(
-        *complete.columns, "level_size", *(f"raw_{i} - mean_{i} AS var_{i}" for i in numbers)
+    return rows.join(matrix.sample_side(means), labels, "left").selectExpr(
+        *rows.columns, "level_size", *(f"raw_{i} - mean_{i} AS var_{i}" for i in numbers)
     )
 
 
@@ -83,7 +90,8 @@ def _null_models(design: DataFrame, width: int, strata: list[str]) -> Column:
     pairs = combinations_with_replacement(range(width), 2)
     products = ", ".join(f"count(*) * covar_pop(var_{i}, var_{j})" for i, j in pairs)
     squares = ", ".join(f"sum(raw_{i} * raw_{i})" for i in range(width))
-    moments = design.groupBy(*strata).agg(
+    complete = design.where("raw_0 IS NOT NULL")
+    moments = complete.groupBy(*strata).agg(
         F.expr("count(*) AS n"),
         F.expr("coalesce(bigint(round(sum(1 / level_size))), 1) AS n_intercepts"),
         F.expr("sum(raw_0) AS sum_y"),

@@ -17,7 +17,7 @@ from quadrel.functions.distributions import normal_p_value
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.blocks import MAX_SAMPLES, VARIANT_KEY_SCHEMA, row_blocks
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import collect_bounded, materialize
+from quadrel.scaling import collect_bounded
 
 # A larger log odds ratio means that the outcomes are separated or nearly so, and the test is meaningless.
 MAX_COEFFICIENT = 10.0
@@ -38,11 +38,12 @@ def logistic_scan(matrix: GenotypeMatrix, trait: str, covariates: Sequence[str]
     """
     names = [f"var_{i}" for i in range(1 + len(covariates))]
     values = (f"double({variable}) AS {name}" for variable, name in zip([f"boolean({trait})", *covariates], names))
-    complete = materialize(matrix.samples.selectExpr("sample_id", *values).dropna())
-    rows = sorted(collect_bounded(complete.groupBy(names).count(), MAX_SAMPLES, "covariate patterns"))
+    matrix = matrix.with_saved_samples()
+    samples = matrix.samples.selectExpr("sample_id", *values)
+    rows = sorted(collect_bounded(samples.dropna().groupBy(names).count(), MAX_SAMPLES, "covariate patterns"))
     patterns = np.array(rows, dtype=float).reshape(len(rows), len(names) + 1)
     numbered = pa.table(dict(zip(names, patterns.T)) | {"pattern": np.arange(len(rows))})
-    membership = complete.join(matrix.sample_side(matrix.spark.createDataFrame(numbered)), names)
+    membership = samples.join(matrix.sample_side(matrix.spark.createDataFrame(numbered)), names, "left")
 
     counts = {name: F.count_if(dosage() == copies) for copies, name in enumerate(_COUNTS)}
     # A variant's list has at most one element per pattern.

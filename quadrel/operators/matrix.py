@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 
 from quadrel.functions.genome import VARIANT_KEY
-from quadrel.scaling import broadcast_if_small
+from quadrel.scaling import broadcast_if_small, collect_bounded, materialize, run_together
 
 Aggregates = Mapping[str, Column]
 
@@ -27,75 +27,108 @@ class GenotypeMatrix:
     broadcast to them when they fit, and variant fields are joined after aggregation.
     """
 
-    def __init__(self, variants: DataFrame, samples: DataFrame, entries: DataFrame):
+    def __init__(
+        self,
+        variants: DataFrame,
+        samples: DataFrame,
+        entries: DataFrame,
+        *,
+        n_samples: int | None = None,
+        has_other_samples: bool = False,
+    ):
+        """A known `n_samples` saves a count. With `has_other_samples`, the entries of unlisted samples are ignored."""
+        self.spark = entries.sparkSession
         self.variants = variants
         self.samples = samples
-        self.entries = entries
-        self.spark = entries.sparkSession
+        self._entries = entries
+        self._n_samples = n_samples
+        self._has_other_samples = has_other_samples
+        self._samples_are_saved = False
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        if not self._has_other_samples:
+            return self._entries
+        return self.entries_with(self.samples.select("sample_id")).select(self._entries.columns)
 
     @cached_property
     def n_variants(self) -> int:
         return self.variants.count()
 
-    @cached_property
+    @property
     def n_samples(self) -> int:
-        return self.samples.count()
+        if self._n_samples is None:
+            self._n_samples = self.samples.count()
+        return self._n_samples
+
+    def sorted_sample_ids(self, limit: int) -> list[str]:
+        rows = collect_bounded(self.samples.select("sample_id"), limit, "samples")
+        self._n_samples = len(rows)
+        return sorted(row.sample_id for row in rows)
 
     def sample_side(self, per_sample: DataFrame) -> DataFrame:
         """Prepare a frame with at most one row per sample for a join."""
         return broadcast_if_small(per_sample, self.n_samples)
 
+    def with_samples(self, samples: DataFrame) -> Self:
+        """The matrix with other columns for the same samples."""
+        changed = copy.copy(self)
+        changed.samples, changed._samples_are_saved = samples, False
+        return changed
+
     def annotate_samples(self, fields: DataFrame) -> Self:
         """Add the columns of a frame with at most one row per `sample_id`. Samples that it lacks get nulls."""
-        annotated = copy.copy(self)
-        annotated.samples = self.samples.join(fields, "sample_id", "left")
-        annotated.n_samples = self.n_samples
-        return annotated
-
-    def keep_samples(self, samples: DataFrame) -> "GenotypeMatrix":
+        return self.with_samples(self.samples.join(fields, "sample_id", "left"))
+
+    def with_saved_samples(self) -> Self:
+        """The matrix with its samples computed and counted once, for operators that read them several times."""
+        if self._samples_are_saved:
+            return self
+        samples, _ = run_together(self.spark, lambda: materialize(self.samples), lambda: self.n_samples)
+        saved = self.with_samples(samples)
+        saved._samples_are_saved = True
+        return saved
+
+    def keep_samples(self, samples: DataFrame, n_samples: int | None = None) -> "GenotypeMatrix":
         """The matrix over a subset of its samples."""
-        kept = GenotypeMatrix(self.variants, samples, self.entries)
-        kept.entries = self.entries.join(kept.sample_side(samples.select("sample_id")), "sample_id", "left_semi")
-        return kept
+        return GenotypeMatrix(self.variants, samples, self._entries, n_samples=n_samples, has_other_samples=True)
 
     def keep_entries(self, condition: Column) -> "GenotypeMatrix":
         """The matrix with only the entries for which the condition is true."""
-        kept = GenotypeMatrix(self.variants, self.samples, self.entries.where(condition))
-        kept.n_samples = self.n_samples
-        return kept
+        return self._with_same_samples(self.variants, self._entries.where(condition))
 
-    def keep_variants(self, variants: DataFrame) -> "GenotypeMatrix":
+    def keep_variants(self, variants: DataFrame, n_variants: int | None = None) -> "GenotypeMatrix":
         """The matrix over a subset of its variants."""
-        kept = GenotypeMatrix(variants, self.samples, self.entries)
-        keys = broadcast_if_small(variants.select(VARIANT_KEY), kept.n_variants)
-        kept.entries = self.entries.join(keys, VARIANT_KEY, "left_semi")
-        return kept
+        keys = broadcast_if_small(variants.select(VARIANT_KEY), variants.count() if n_variants is None else n_variants)
+        return self._with_same_samples(variants, self._entries.join(keys, VARIANT_KEY, "left_semi"))
+
+    def _with_same_samples(self, variants: DataFrame, entries: DataFrame) -> "GenotypeMatrix":
+        return GenotypeMatrix(
+            variants, self.samples, entries, n_samples=self._n_samples, has_other_samples=self._has_other_samples
+        )
+
+    def entries_with(self, sample_fields: DataFrame | None) -> DataFrame:
+        """The entries with the columns of a frame that has exactly one row for each of the matrix's samples."""
+        if sample_fields is None:
+            return self.entries
+        return self._entries.join(self.sample_side(sample_fields), "sample_id")
 
     def flatten(self, variant_fields: Sequence[Column | str], sample_fields: Sequence[Column | str]) -> DataFrame:
         """One row per entry, with the chosen fields of its variant and its sample."""
         variants = broadcast_if_small(self.variants.select(*VARIANT_KEY, *variant_fields), self.n_variants)
         samples = self.sample_side(self.samples.select("sample_id", *sample_fields))
-        return self.entries.join(variants, VARIANT_KEY, "left").join(samples, "sample_id", "left")
+        return self._entries.join(variants, VARIANT_KEY, "left").join(samples, "sample_id")
 
     def summarise_samples(self, aggregates: Aggregates) -> DataFrame:
         """Every sample with aggregates over its entries, which are null if it has none."""
-        summary = self.entries.groupBy("sample_id").agg(*named(aggregates))
+        summary = self._entries.groupBy("sample_id").agg(*named(aggregates))
         return self.samples.drop(*aggregates).join(summary, "sample_id", "left")
 
     def summarise_variants(self, aggregates: Aggregates, sample_fields: DataFrame | None = None) -> DataFrame:
-        """Every variant with aggregates over its entries, which are null if it has none.
-
-        The aggregates may use the columns of `sample_fields`; these are null for the samples that it lacks.
-        """
+        """Every variant with aggregates over `entries_with(sample_fields)`, which are null if it has no entries."""
         summary = self.entries_with(sample_fields).groupBy(VARIANT_KEY).agg(*named(aggregates))
         return self.variants.drop(*aggregates).join(summary, VARIANT_KEY, "left")
 
     def summarise_groups(self, aggregates: Aggregates, sample_fields: DataFrame, by: Sequence[str]) -> DataFrame:
         """Aggregates for each variant and group of samples that has entries. `by` names `sample_fields` columns."""
         return self.entries_with(sample_fields).groupBy(*VARIANT_KEY, *by).agg(*named(aggregates))
-
-    def entries_with(self, sample_fields: DataFrame | None) -> DataFrame:
-        """The entries with the columns of a frame that has at most one row per sample."""
-        if sample_fields is None:
-            return self.entries
-        return self.entries.join(self.sample_side(sample_fields), "sample_id", "left")

@@ -47,7 +47,7 @@ class Components:
     @cached_property
     def scores(self) -> DataFrame:
         """Each `sample_id` with its `sample_no` and `scores`, an array with one element per component."""
-        return self.packed.by_sample("scores", self.vectors * np.sqrt(self.eigenvalues))
+        return self.packed.samples(scores=self.vectors * np.sqrt(self.eigenvalues))
 
     def eigenvalue_table(self) -> DataFrame:
         numbers = np.arange(1, len(self.eigenvalues) + 1, dtype=np.int32)

@@ -13,7 +13,7 @@ from quadrel.functions.calls import allele_balance, call_tallies, dosage, is_het
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import Aggregates, GenotypeMatrix, named
 from quadrel.operators.quality_metrics import equilibrium_tests, with_equilibrium_test
-from quadrel.scaling import materialize
+from quadrel.scaling import materialize, run_together
 
 VARIANT_MEASURES = ["n_called", "alt_freq", "p_value_hwe"]
 
@@ -32,9 +32,9 @@ class Thresholds:
     min_p_value_hwe: float = 1e-6
 
 
-def is_balanced(thresholds: Thresholds = Thresholds()) -> Column:
+def is_balanced(thresholds: Thresholds = Thresholds(), longest_ad: int | None = None) -> Column:
     """Whether an entry's reads fit its call; null without a call or a balance."""
-    balance, alternates = allele_balance(), dosage()
+    balance, alternates = allele_balance(longest_ad), dosage()
     return (
         F.when(is_het(), balance.between(thresholds.min_het_balance, thresholds.max_het_balance))
         .when(alternates == 0, balance <= thresholds.max_hom_ref_balance)
@@ -66,14 +66,18 @@ def judge_samples(
     matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds(), also: Aggregates | None = None
 ) -> DataFrame:
     """Every sample with `n_entries`, `dp_mean`, `call_rate` and `kept`, and further aggregates from the same pass."""
+    return _with_sample_verdict(_measure_samples(matrix, also), matrix.n_variants, thresholds)
+
+
+def _measure_samples(matrix: GenotypeMatrix, also: Aggregates | None) -> DataFrame:
     measures = {"n_entries": F.count("*"), "n_called": F.count("gt"), "dp_mean": F.avg("dp")} | dict(also or {})
-    passes = f"dp_mean >= {thresholds.min_mean_depth} AND call_rate >= {thresholds.min_call_rate}"
-    return (
-        matrix.summarise_samples(measures)
-        .fillna(0, ["n_entries", "n_called"])
-        .withColumn("call_rate", F.expr(f"try_divide(n_called, {matrix.n_variants})"))
-        .withColumn("kept", F.expr(f"({passes}) IS TRUE"))
-    )
+    return matrix.summarise_samples(measures).fillna(0, ["n_entries", "n_called"])
+
+
+def _with_sample_verdict(measured: DataFrame, n_variants: int, thresholds: Thresholds) -> DataFrame:
+    call_rate = f"try_divide(n_called, {n_variants})"
+    passes = f"dp_mean >= {thresholds.min_mean_depth} AND {call_rate} >= {thresholds.min_call_rate}"
+    return measured.withColumns({"call_rate": F.expr(call_rate), "kept": F.expr(f"({passes}) IS TRUE")})
 
 
 def judge_variants(matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -89,17 +93,28 @@ def _verdict(thresholds: Thresholds) -> Column:
              ELSE 'disequilibrium' END""")
 
 
-def filter_samples(
-    matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds(), also: Aggregates | None = None
-) -> tuple[GenotypeMatrix, DataFrame]:
+def _saved_sample_verdicts(matrix: GenotypeMatrix, thresholds: Thresholds, also: Aggregates | None) -> DataFrame:
+    measured, n_variants = run_together(
+        matrix.spark, lambda: materialize(_measure_samples(matrix, also)), lambda: matrix.n_variants
+    )
+    return _with_sample_verdict(measured, n_variants, thresholds)
+
+
+def filter_samples(matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds()) -> tuple[GenotypeMatrix, DataFrame]:
     """The matrix without shallow and badly called samples, and the result of `judge_samples`."""
-    judged = materialize(judge_samples(matrix, thresholds, also))
-    return matrix.keep_samples(judged.where("kept").drop("kept")), judged
+    judged = _saved_sample_verdicts(matrix, thresholds, None)
+    return matrix.keep_samples(judged.where("kept").select(matrix.samples.columns)), judged
 
 
-def filter_calls(matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds()) -> GenotypeMatrix:
-    """The matrix with only the calls whose reads fit their genotype."""
-    return matrix.keep_entries(is_balanced(thresholds))
+def filter_samples_and_calls(
+    matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds(), also: Aggregates | None = None
+) -> tuple[GenotypeMatrix, DataFrame]:
+    """Like `filter_samples`, then keeping only balanced calls. The samples gain the columns of `judge_samples`."""
+    judged = _saved_sample_verdicts(matrix, thresholds, {"longest_ad": F.expr("max(array_size(ad))"), **(also or {})})
+    kept = judged.where("kept")
+    n_kept, longest_ad = kept.selectExpr("count(*)", "max(longest_ad)").first()
+    good_samples = matrix.keep_samples(kept.drop("kept", "longest_ad"), n_kept)
+    return good_samples.keep_entries(is_balanced(thresholds, longest_ad)), judged.drop("longest_ad")
 
 
 def filter_variants(matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds()) -> tuple[GenotypeMatrix, DataFrame]:
@@ -112,12 +127,12 @@ def clean(
     matrix: GenotypeMatrix, thresholds: Thresholds = Thresholds(), sample_tallies: Aggregates | None = None
 ) -> "CleanedMatrix":
     """Apply all three filters. Kept samples gain the `sample_tallies`, taken over all their original entries."""
-    good_samples, _ = filter_samples(matrix, thresholds, sample_tallies)
-    return CleanedMatrix(filter_calls(good_samples, thresholds), thresholds)
+    calls, _ = filter_samples_and_calls(matrix, thresholds, sample_tallies)
+    return CleanedMatrix(calls, thresholds)
 
 
 class CleanedMatrix(GenotypeMatrix):
-    """The matrix `calls` after the variant filter. Its variants gain the `VARIANT_MEASURES`.
+    """The result of `filter_samples_and_calls` after the variant filter. Its variants gain the `VARIANT_MEASURES`.
 
     Whether a variant stays depends only on its own entries. Summaries by variant therefore judge it in the same
     aggregation and drop it afterwards, which saves a pass over the entries and a join of them to the kept variants.
@@ -133,8 +148,9 @@ class CleanedMatrix(GenotypeMatrix):
             self._sites.join(kept.select(*VARIANT_KEY, *VARIANT_MEASURES), VARIANT_KEY),
             calls.samples,
             calls.entries.join(kept, VARIANT_KEY, "left_semi"),
+            n_samples=calls.n_samples,
         )
-        self.n_samples = calls.n_samples
+        self._samples_are_saved = True
 
     def summarise_variants(self, aggregates: Aggregates, sample_fields: DataFrame | None = None) -> DataFrame:
         wanted = F.struct(*named(aggregates)).alias("wanted")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.calls import alt_frequency, call_tallies, dosage, genotype_class, is_het
-from quadrel.functions.distributions import expected_het_frequency, hardy_weinberg_p_value
 from quadrel.functions.genome import VARIANT_KEY, allele_kind, is_biallelic
+from quadrel.functions.hardy_weinberg import expected_het_frequency, hardy_weinberg_p_value
 from quadrel.operators.matrix import Aggregates, GenotypeMatrix
 from quadrel.scaling import materialize
 

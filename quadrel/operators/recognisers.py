@@ -6,7 +6,8 @@ string for nobody. Being a column expression, it works on batches and streams al
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
+from math import isqrt
 from os.path import commonprefix
 from typing import Any
 
@@ -22,6 +23,9 @@ Finder = Callable[[list[str]], Iterable[str]]
 MAX_NAMES = 2_000_000
 MAX_PATTERN_NAMES = 5_000
 
+_SCRIPT_GAP = 4096
+_BRANCHES_PER_RANGE = 8
+
 
 def name_list_recogniser(names: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES) -> Recogniser:
     """Find the leftmost, then longest, of the names in a one-column frame, literally and without word boundaries.
@@ -43,22 +47,35 @@ def name_list_recogniser(names: DataFrame, max_pattern_names: int = MAX_PATTERN_
 
 
 def _name_pattern(names: Sequence[str]) -> str:
-    """The lookahead passes over most positions of a text with one test instead of one per first letter."""
+    """A lookahead for a few wide ranges, roughly one per script, passes over most positions of a text cheaply."""
     if not names:
         return ""
-    first_letters = "".join(sorted({re.escape(name[0]) for name in names}))
-    return f"(?=[{first_letters}]){_prefix_tree(names)}"
+    ranges = []
+    for letter in sorted({name[0] for name in names}):
+        if not ranges or ord(letter) - ord(ranges[-1][-1]) > _SCRIPT_GAP:
+            ranges.append([])
+        ranges[-1].append(letter)
+    return f"(?=[{''.join(map(_letter_range, ranges))}]){_prefix_tree(names)}"
 
 
 def _prefix_tree(endings: Sequence[str]) -> str:
     """A pattern for the longest of some sorted, distinct texts, in which shared prefixes are tried only once."""
-    branches = []
-    for _, group in groupby(filter(None, endings), key=lambda ending: ending[0]):
+    branches = {}
+    for letter, group in groupby(filter(None, endings), key=lambda ending: ending[0]):
         alike = list(group)
         prefix = commonprefix(alike)
         rest = _prefix_tree([ending.removeprefix(prefix) for ending in alike]) if len(alike) > 1 else ""
-        branches.append(re.escape(prefix) + rest)
-    return f"(?:{'|'.join(branches)}){'' if endings[0] else '?'}"
+        branches[letter] = re.escape(prefix) + rest
+    choices = branches.values()
+    if len(branches) > _BRANCHES_PER_RANGE:
+        # Java tries alternatives one by one, so they are bundled behind a test of their first letters' range.
+        bundles = batched(branches, max(_BRANCHES_PER_RANGE, isqrt(len(branches))))
+        choices = (f"(?=[{_letter_range(letters)}])(?:{'|'.join(map(branches.get, letters))})" for letters in bundles)
+    return f"(?:{'|'.join(choices)}){'' if endings[0] else '?'}"
+
+
+def _letter_range(letters: Sequence[str]) -> str:
+    return f"{re.escape(letters[0])}-{re.escape(letters[-1])}"
 
 
 def _automaton_finder(names: Sequence[str]) -> Finder:

@@ -62,7 +62,7 @@ def relatedness(matrix: GenotypeMatrix, at_least: float | None = None, tile_word
     if at_least is not None:
         pairs = pairs.where(F.col("relatedness") >= at_least)
     for side in "ab":
-        names = packed.samples.selectExpr(f"sample_no AS no_{side}", f"sample_id AS sample_{side}")
+        names = packed.samples().selectExpr(f"sample_no AS no_{side}", f"sample_id AS sample_{side}")
         pairs = pairs.join(matrix.sample_side(names), f"no_{side}")
     return pairs.select("sample_a", "sample_b", "n_shared", "relatedness")
 

@@ -26,7 +26,8 @@ def _tested(scan: DataFrame) -> DataFrame:
 
 
 def _by_p_value(scan: DataFrame) -> Ranking:
-    return rank(_tested(scan), ["p_value", *VARIANT_KEY])
+    # Saved first: a p-value recomputed after a lost executor may differ in its last bit and cross into another run.
+    return rank(materialize(_tested(scan)), ["p_value", *VARIANT_KEY])
 
 
 def contig_offsets(variants: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.pca import Components, principal_components
 from quadrel.operators.relatedness import relatedness
 from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
-from quadrel.scaling import materialize
 from quadrel.sources.matrix_store import read_matrix
 from quadrel.storage import scratch_folder
 
@@ -60,9 +59,7 @@ def _with_scores_and_split(matrix: GenotypeMatrix) -> tuple[GenotypeMatrix, Comp
     """Give the samples their ancestry `scores`, and mark every fifth in id order as `held_out` for evaluation."""
     components = principal_components(matrix, k=10)
     scores = components.scores.selectExpr("sample_id", "scores", f"(sample_no + 1) % {HOLD_OUT_EVERY} = 0 AS held_out")
-    annotated = matrix.annotate_samples(scores)
-    annotated.samples = materialize(annotated.samples)
-    return annotated, components
+    return matrix.annotate_samples(scores).with_saved_samples(), components
 
 
 def ancestry_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

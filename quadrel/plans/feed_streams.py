@@ -16,7 +16,7 @@ from quadrel.sources.tables import read_table, stream_table
 from quadrel.storage import scratch_folder
 from quadrel.streaming.mention_counts import deduplicated_counts, running_counts
 from quadrel.streaming.mention_flow import ingest_posts
-from quadrel.streaming.runs import append_new_rows
+from quadrel.streaming.runs import append_new_rows, small_state
 from quadrel.streaming.upserts import keep_greatest, upsert_new_rows
 
 
@@ -34,7 +34,8 @@ def post_quality_metrics(spark: SparkSession, data_dir: str, folder: str | None
     """Lines passed and dropped per minute, by cause."""
     minutes = line_quality(parse_feed(_lines(spark, data_dir)))
     latest = keep_greatest(["minute_start"], "n_lines")
-    return upsert_new_rows(minutes, folder or scratch_folder(spark, "line-quality"), latest).read()
+    folder = folder or scratch_folder(spark, "line-quality")
+    return upsert_new_rows(minutes, folder, latest, settings=small_state(spark)).read()
 
 
 def first_person_stream(

@@ -15,12 +15,17 @@ BROADCAST_BYTES = 128 << 20
 BYTES_PER_COLUMN = 24
 CONCURRENT_JOBS = 8
 
+# The writer checks the size from the first row on, because one line of a wide VCF file can take megabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def fits_broadcast(n_rows: int, row_bytes: int) -> bool:
+    return n_rows * row_bytes <= BROADCAST_BYTES
+
 
 def broadcast_if_small(frame: DataFrame, n_rows: int, row_bytes: int | None = None) -> DataFrame:
     """Hint a broadcast if `n_rows` rows fit the budget. Otherwise the join shuffles, and AQE splits hot keys."""
-    if row_bytes is None:
-        row_bytes = BYTES_PER_COLUMN * len(frame.columns)
-    return F.broadcast(frame) if n_rows * row_bytes <= BROADCAST_BYTES else frame
+    return F.broadcast(frame) if fits_broadcast(n_rows, row_bytes or BYTES_PER_COLUMN * len(frame.columns)) else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -52,7 +57,7 @@ def save_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, for bulky frames: later passes prune columns and split big partitions by row group."""
-    return save(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows", **{"parquet.block.size": 8 << 20})
+    return save(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows", **_SMALL_ROW_GROUPS)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many small steps generate the same code again and again. These let it be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
@@ -19,6 +23,10 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A local disk is listed faster by one thread than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # The default manager starts a `readlink` process for every rename on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 

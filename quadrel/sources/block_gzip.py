@@ -13,18 +13,21 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 
 BLOCK_GZIP_SUFFIX = ".bgz"
-SPLIT_BYTES = 32 << 20
 
 # A BGZF member header: the gzip magic with an extra field, whose `BC` entry holds the member's size less one.
 _BLOCK_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00(..)", re.DOTALL)
 _HEADER_BYTES = 18
+_MIN_SPLIT_BYTES = 1 << 20
+_MAX_SPLIT_BYTES = 128 << 20
 _MAX_BLOCK_BYTES = 1 << 16
 _READ_BYTES = 1 << 18
 _BATCH_BYTES = 8 << 20
 
 
-def read_block_gzip(spark: SparkSession, files: Sequence[Row], split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_block_gzip(spark: SparkSession, files: Sequence[Row], split_bytes: int | None = None) -> DataFrame:
     """Read files given by `path` and `length` into `file_id`, `split_start`, `serial` and `raw_line`."""
+    cores, total_bytes = spark.sparkContext.defaultParallelism, sum(file.length for file in files)
+    split_bytes = split_bytes or min(max(total_bytes // cores, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
     splits = [(file.path, start) for file in files for start in range(0, file.length, split_bytes)]
     shared_splits = spark.sparkContext.broadcast(splits)
 
@@ -35,8 +38,7 @@ def read_block_gzip(spark: SparkSession, files: Sequence[Row], split_bytes: int
                 with _open(path) as stream:
                     yield from _batched(path, start, _lines_of_split(stream, start, start + split_bytes))
 
-    wanted_tasks = max(spark.sparkContext.defaultParallelism, sum(file.length for file in files) // split_bytes)
-    numbers = spark.range(len(splits), numPartitions=max(1, min(len(splits), wanted_tasks)))
+    numbers = spark.range(len(splits), numPartitions=max(1, min(len(splits), max(cores, total_bytes // split_bytes))))
     return numbers.mapInArrow(read, "file_id string, split_start bigint, serial bigint, raw_line string")
 
 

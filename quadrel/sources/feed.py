@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.text import matches
 from quadrel.scaling import with_column_once
-from quadrel.sources.tables import SCHEMAS
+from quadrel.sources.tables import SCHEMAS, stream_reader
 
 HAS_TEXT = "post_text IS NOT NULL"
 
@@ -24,7 +24,7 @@ def stream_feed(spark: SparkSession, folder: str, recorded: bool = False) -> Dat
     Files hold the feed's own lines, which have neither id nor arrival time. In a `recorded` feed each line is instead
     a JSON object with all three fields, so that it can be replayed on its original clock.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = stream_reader(spark).option("recursiveFileLookup", True)
     if recorded:
         return reader.schema(SCHEMAS["posts"]).json(folder)
     return reader.text(folder).selectExpr(

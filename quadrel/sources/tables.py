@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder. Each is `<name>.parquet`, either one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _VARIANT_KEY = "contig string, pos bigint, ref_allele string, alt_alleles string"
 _LINES = "file_id bigint, line_no bigint, raw_line string"
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A file stream that takes every new file. By default Spark skips those dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table incrementally. The path is a one-choice glob because the file source refuses a bare file."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

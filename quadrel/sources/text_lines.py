@@ -4,44 +4,61 @@ Every text format here is parsed from that shape, so a parser works alike on fil
 and can say where a bad record came from. For files, `file_id` is the path.
 """
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.scaling import broadcast_if_small, collect_bounded, materialize, stage
-from quadrel.sources.block_gzip import BLOCK_GZIP_SUFFIX, SPLIT_BYTES, read_block_gzip
+from quadrel.scaling import broadcast_if_small, collect_bounded, stage
+from quadrel.sources.block_gzip import BLOCK_GZIP_SUFFIX, read_block_gzip
 
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_FILES = 1_000_000
+# At 128 MB each, this many splits hold over 300 TB, and a pair of numbers for each still fits a broadcast.
+MAX_SPLITS = 2_500_000
 
-_BYTES_PER_SPLIT_ROW = 256
+_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*", split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, pattern: str = "*", split_bytes: int | None = None) -> DataFrame:
     """The lines of the files at or under `path` whose names match a glob pattern."""
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return read_listed_lines(listing, split_bytes)
 
 
-def read_listed_lines(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_listed_lines(listing: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """The lines of the files in a frame of `path` and `length`.
 
     Splits of a file are read in parallel and staged, so decompression is paid once however many passes follow.
     A line's number is its place in its split plus the sizes of the splits before.
     """
     files = collect_bounded(listing.select("path", "length").coalesce(1), MAX_FILES, "files in one delivery")
-    pieces = stage(_read_splits(listing.sparkSession, files, split_bytes), "lines")
-    sizes = pieces.groupBy("file_id", "split_start").agg(F.max("serial").alias("last"), F.count("*").alias("n"))
-    lines_so_far = F.sum("n").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = materialize(sizes.select("file_id", "split_start", (lines_so_far - F.col("last")).alias("shift")))
-    return pieces.join(
-        broadcast_if_small(shifts, shifts.count(), _BYTES_PER_SPLIT_ROW), ["file_id", "split_start"]
-    ).selectExpr("file_id", "serial + shift AS line_no", "raw_line")
+    pieces = _read_splits(listing.sparkSession, files, split_bytes)
+    pieces = stage(pieces.withColumn("split_key", F.xxhash64("file_id", "split_start")), "lines")
+    numbered = pieces.join(_line_number_shifts(pieces), "split_key")
+    return numbered.selectExpr("file_id", "serial + shift AS line_no", "raw_line")
 
 
-def _read_splits(spark: SparkSession, files: Sequence[Row], split_bytes: int) -> DataFrame:
+def _line_number_shifts(pieces: DataFrame) -> DataFrame:
+    """For each `split_key`, the `shift` that turns the split's serials into line numbers."""
+    extents = pieces.groupBy("file_id", "split_start", "split_key").agg(F.max("serial"), F.count("*"))
+    splits = sorted(collect_bounded(extents, MAX_SPLITS, "file splits"))
+    lines_so_far, shifts = Counter(), {}
+    for file_id, _, split_key, last_serial, n_lines in splits:
+        lines_so_far[file_id] += n_lines
+        shifts[split_key] = lines_so_far[file_id] - last_serial
+    if len(shifts) < len(splits):
+        raise RuntimeError("Two file splits have the same hash. Read the files in two deliveries.")
+    schema = pa.schema({"split_key": pa.int64(), "shift": pa.int64()})
+    table = pa.table([list(shifts), list(shifts.values())], schema=schema)
+    return broadcast_if_small(pieces.sparkSession.createDataFrame(table), len(shifts))
+
+
+def _read_splits(spark: SparkSession, files: Sequence[Row], split_bytes: int | None) -> DataFrame:
     """`file_id`, `split_start`, `raw_line` and a `serial` that rises by one from line to line within a split."""
     compressed = [file for file in files if file.path.endswith(BLOCK_GZIP_SUFFIX)]
     others = [file.path for file in files if not file.path.endswith(BLOCK_GZIP_SUFFIX)]
@@ -50,7 +67,7 @@ def _read_splits(spark: SparkSession, files: Sequence[Row], split_bytes: int) ->
         frames.append(read_block_gzip(spark, compressed, split_bytes))
     if others:
         frames.append(
-            spark.read.text(others).selectExpr(
+            spark.read.text([_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in others]).selectExpr(
                 "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
                 "_metadata.file_block_start AS split_start",
                 "monotonically_increasing_id() AS serial",

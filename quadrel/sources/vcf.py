@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.functions.text import matches, read_decimal, read_integer
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import broadcast_if_small, materialize, spread
+from quadrel.scaling import broadcast_if_small, fits_broadcast, materialize, spread
 
 VCF_FILES = "*.{vcf,gz,bgz}"
 LINE_KEY = ["file_id", "line_no"]
@@ -20,6 +20,7 @@ LINE_KEY = ["file_id", "line_no"]
 # CHROM, POS, ID, REF, ALT, QUAL, FILTER, INFO and FORMAT come before the samples' cells.
 _FIXED_FIELDS = 9
 _COUNT = "[0-9]{1,9}"
+_UNPADDED_COUNT = f"(?!0[0-9]){_COUNT}"
 _BYTES_PER_LINE_KEY = 256
 
 
@@ -91,18 +92,26 @@ class VcfDelivery:
     def entries(self) -> DataFrame:
         """One row per current record and sample. `ad_text` keeps AD as written where it has leading zeros."""
         # The records to pass over are normally few, so it is these that are joined to the bulky lines.
-        records = self._sites.where("status NOT IN ('empty', 'header')").select(LINE_KEY)
-        skipped = materialize(records.join(self._current, LINE_KEY, "left_anti"))
-        names = self._headers.select("file_id", "sample_ids")
-        return _expand_cells(
-            spread(self._lines.where("raw_line != '' AND NOT startswith(raw_line, '#')"))
-            .join(broadcast_if_small(skipped, skipped.count(), _BYTES_PER_LINE_KEY), LINE_KEY, "left_anti")
-            .join(broadcast_if_small(names, self._n_files, _BYTES_PER_LINE_KEY + self._header_bytes), "file_id")
-        )
+        places = self._sites.where("status NOT IN ('empty', 'header')").select(LINE_KEY)
+        skipped = materialize(places.join(self._current, LINE_KEY, "left_anti"))
+        records = spread(self._lines.where("raw_line != '' AND NOT startswith(raw_line, '#')"))
+        current = records.join(broadcast_if_small(skipped, skipped.count(), _BYTES_PER_LINE_KEY), LINE_KEY, "left_anti")
+        return _expand_cells(self._with_sample_ids(current))
 
     def matrix(self) -> GenotypeMatrix:
         return GenotypeMatrix(self.variants(), self.samples(), self.entries())
 
+    def _with_sample_ids(self, records: DataFrame) -> DataFrame:
+        """Give records their file's `sample_ids`. Many wide headers are first reduced to the few distinct ones."""
+        if fits_broadcast(self._n_files, _BYTES_PER_LINE_KEY + self._header_bytes):
+            return records.join(F.broadcast(self._headers), "file_id")
+        headers = self._headers.selectExpr("*", "sha2(array_join(sample_ids, '\\t'), 256) AS layout")
+        layouts = materialize(headers.select("layout", "sample_ids").dropDuplicates(["layout"]))
+        files = broadcast_if_small(headers.select("file_id", "layout"), self._n_files, _BYTES_PER_LINE_KEY)
+        return records.join(files, "file_id").join(
+            broadcast_if_small(layouts, layouts.count(), self._header_bytes), "layout"
+        )
+
 
 def alternate_alleles(variants: DataFrame) -> DataFrame:
     """A flat row for each alternate allele of each variant. `filters` is text, empty for a variant that passed."""
@@ -161,6 +170,7 @@ def _info_value(key: str) -> Column:
 def _expand_cells(records: DataFrame) -> DataFrame:
     """Read each sample's cell by its record's own FORMAT. Values that are absent or unreadable become null."""
     keys = ("gt", "ad", "dp", "gq")
+    cell_texts = f"slice(fields, {_FIXED_FIELDS + 1}, size(fields))"
     cells = (
         records.selectExpr("sample_ids", "split(raw_line, '\\t') AS fields")
         .select("*", *_variant_key(), F.expr("split(get(fields, 8), ':') AS format"))
@@ -169,24 +179,27 @@ def _expand_cells(records: DataFrame) -> DataFrame:
             "size(split(alt_alleles, ',')) AS n_alternates",
             *(f"int(array_position(format, '{key.upper()}')) - 1 AS {key}_index" for key in keys),
         )
-        .selectExpr("*", f"posexplode(slice(fields, {_FIXED_FIELDS + 1}, size(fields))) AS (column_no, cell)")
+        .selectExpr("*", f"inline(arrays_zip(sample_ids, {cell_texts})) AS (sample_id, cell)")
         .selectExpr("*", "split(cell, ':') AS parts")
         .selectExpr(
             *VARIANT_KEY,
-            "sample_ids[column_no] AS sample_id",
+            "sample_id",
             "n_alternates",
             *(f"get(parts, {key}_index) AS {key}" for key in keys),
         )
-        .withColumn("ad", F.when(matches(F.col("ad"), f"{_COUNT}(?:,{_COUNT})*+"), F.col("ad")))
+        .withColumn("is_plain_pair", matches(F.col("ad"), f"{_UNPADDED_COUNT},{_UNPADDED_COUNT}"))
     )
+    # Nearly every AD is two plain numbers, and only the others pay for the general pattern and a split.
+    is_other_list = ~F.col("is_plain_pair") & matches(F.col("ad"), f"{_COUNT}(?:,{_COUNT})*+")
+    pair = F.expr("array(int(substring_index(ad, ',', 1)), int(substring_index(ad, ',', -1)))")
     return cells.select(
         *VARIANT_KEY,
         "sample_id",
         _read_call().alias("gt"),
-        F.expr("CAST(split(ad, ',') AS array<int>) AS ad"),
+        F.when(F.col("is_plain_pair"), pair).when(is_other_list, F.split("ad", ",").cast("array<int>")).alias("ad"),
         read_integer(F.col("dp"), pattern=_COUNT).alias("dp"),
         read_integer(F.col("gq"), pattern=_COUNT).alias("gq"),
-        F.expr("if(ad RLIKE '(?<![0-9])0[0-9]', ad, NULL) AS ad_text"),
+        F.when(is_other_list & F.col("ad").rlike("(?<![0-9])0[0-9]"), F.col("ad")).alias("ad_text"),
     )
 
 

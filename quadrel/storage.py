@@ -30,6 +30,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def file_signature(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's modification time and size, to tell whether it has changed."""
+    file_system, located = hadoop_path(spark, path)
+    status = file_system.getFileStatus(located)
+    return status.getModificationTime(), status.getLen()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, located = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import WINDOW_KEY, Windows, count_mentions, resolve_players, with_first_person
 from quadrel.operators.recognisers import Recogniser
-from quadrel.streaming.runs import AppendedTable, append_new_rows
+from quadrel.streaming.runs import LARGE_STATE, AppendedTable, append_new_rows, small_state
 from quadrel.streaming.upserts import UpsertTable, add_up, keep_greatest, upsert_new_rows
 
 
 def running_counts(mentions: DataFrame, folder: str, windows: Windows = Windows(), *also: Column) -> UpsertTable:
     """Counts by time of arrival, with any further aggregates. Open windows are included and nothing is ever late."""
     counts = count_mentions(mentions, "received_at", windows, *also)
-    return upsert_new_rows(counts, folder, keep_greatest(WINDOW_KEY, "mentions"))
+    latest = keep_greatest(WINDOW_KEY, "mentions")
+    return upsert_new_rows(counts, folder, latest, settings=small_state(mentions.sparkSession))
 
 
 def counts_by_time_of_writing(mentions: DataFrame, folder: str, windows: Windows = Windows()) -> AppendedTable:
@@ -23,7 +24,7 @@ def counts_by_time_of_writing(mentions: DataFrame, folder: str, windows: Windows
     """
     dated = mentions.where("created_at IS NOT NULL").select("created_at", "person", "name_canonical")
     counts = count_mentions(dated.withWatermark("created_at", windows.grace), "created_at", windows)
-    return append_new_rows(counts, folder)
+    return append_new_rows(counts, folder, small_state(mentions.sparkSession))
 
 
 def deduplicated_counts(
@@ -48,4 +49,4 @@ def deduplicated_counts(
         new_posts = batch.where("is_new").select("first_line.*")
         return count_mentions(resolve_players(new_posts, roster), "received_at", windows)
 
-    return upsert_new_rows(first_lines, folder, add_up(WINDOW_KEY, "mentions"), increments)
+    return upsert_new_rows(first_lines, folder, add_up(WINDOW_KEY, "mentions"), increments, LARGE_STATE)

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from quadrel.operators.recognisers import Recogniser
 from quadrel.scaling import run_together, save
 from quadrel.sources.delimited import read_roster
 from quadrel.sources.feed import HAS_TEXT, parse_feed, parse_posts, stream_feed
-from quadrel.storage import VersionedFolder
-from quadrel.streaming.runs import AppendedTable, append_new_rows, expect_or_drop
+from quadrel.storage import VersionedFolder, file_signature
+from quadrel.streaming.runs import AppendedTable, append_new_rows, expect_or_drop, small_state
 
 TEXT_RULE = "has_text"
 
@@ -44,7 +44,7 @@ class FlowTables:
     counts: AppendedTable
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class MentionFlow:
     """Five tables under `output_folder`: posts, the roster, posts with a person, mentions and counts.
 
@@ -61,6 +61,7 @@ class MentionFlow:
     clock: Column | None = None
     recorded: bool = False
     windows: Windows = Windows()
+    _roster: tuple[tuple[int, int], DataFrame] | None = field(default=None, init=False, repr=False)
 
     def run(self) -> FlowTables:
         """Take the files that have arrived through all stages."""
@@ -74,7 +75,7 @@ class MentionFlow:
         if self.clock is None:
             events = events.unionByName(self._tick(), allowMissingColumns=True)
         counts = count_mentions(events.withWatermark("ingested_at", self.windows.grace), "ingested_at", self.windows)
-        closed = append_new_rows(counts.where("mentions > 0"), f"{self.output_folder}/counts")
+        closed = append_new_rows(counts.where("mentions > 0"), f"{self.output_folder}/counts", small_state(self.spark))
         return FlowTables(posts, roster, persons, mentions, closed)
 
     def run_live(self, interval_seconds: float = 30) -> Iterator[FlowTables]:
@@ -98,8 +99,13 @@ class MentionFlow:
         return posts, append_new_rows(named, f"{self.output_folder}/persons")
 
     def _load_roster(self) -> DataFrame:
-        with VersionedFolder(self.spark, f"{self.output_folder}/roster").publish() as folder:
-            return save(read_roster(self.spark, self.roster_file), folder)
+        """Replace the roster table by the file, on the first run and whenever the file has changed since."""
+        signature = file_signature(self.spark, self.roster_file)
+        if self._roster is None or self._roster[0] != signature:
+            with VersionedFolder(self.spark, f"{self.output_folder}/roster").publish() as folder:
+                table = save(read_roster(self.spark, self.roster_file), folder)
+            self._roster = signature, table
+        return self._roster[1]
 
     def _tick(self) -> DataFrame:
         """Record the present time and return the stream of such ticks.

@@ -1,17 +1,32 @@
 """Run a stream over the input that has arrived since its last run, and count what its quality rules drop."""
 
 import logging
+import threading
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+Settings = Mapping[str, str]
+
+# For a state that grows with the input: kept on the executors' disks instead of their heaps.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 10
+_CORES_PER_SMALL_PARTITION = 4
 
 _log = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 
 def expect_or_drop(rows: DataFrame, name: str, rule: str) -> DataFrame:
@@ -19,9 +34,33 @@ def expect_or_drop(rows: DataFrame, name: str, rule: str) -> DataFrame:
     return rows.observe(name, F.expr(f"count_if(({rule}) IS NOT TRUE) AS dropped")).where(rule)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> Counter[str]:
+def small_state(spark: SparkSession) -> Settings:
+    """For a state of only some rows per time window: few partitions, as each commits its own files in every batch."""
+    partitions = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_PARTITION)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: Settings) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so its own need to hold only for that moment."""
+    with _starting:
+        usual = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in usual.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Settings | None = None
+) -> Counter[str]:
     """Process all input that the checkpoint has not seen, then stop. Returns the rows dropped by each rule."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), settings or {})
     observed, finished = {}, False
     try:
         # Spark keeps only the latest progress reports, so a long run gathers them as it goes.
@@ -54,8 +93,8 @@ class AppendedTable:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
 
-def append_new_rows(stream: DataFrame, folder: str) -> AppendedTable:
+def append_new_rows(stream: DataFrame, folder: str, settings: Settings | None = None) -> AppendedTable:
     """Catch a stream up into the table in `folder`, which also holds the stream's checkpoint."""
-    path = f"{folder}/rows"
-    dropped = catch_up(stream.writeStream.format("parquet").option("path", path), f"{folder}/checkpoint")
-    return AppendedTable(stream.sparkSession, path, stream.schema, dropped)
+    spark, path = stream.sparkSession, f"{folder}/rows"
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return AppendedTable(spark, path, stream.schema, catch_up(spark, writer, f"{folder}/checkpoint", settings))

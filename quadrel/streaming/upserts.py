@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadrel.storage import VersionedFolder
-from quadrel.streaming.runs import catch_up
+from quadrel.streaming.runs import Settings, catch_up
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -54,16 +54,17 @@ class BatchFolders:
     def _bases(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/bases")
 
-    def batches(self) -> list[str]:
-        """The folder of every batch so far, whether or not a base stands for it."""
-        return list(self._changes.versions().values())
-
     def live(self) -> list[str]:
         """The newest base and the later batches, oldest first."""
         base = sorted(self._bases.versions().items())[-1:]
         later = [(batch, path) for batch, path in self._changes.versions().items() if not base or batch > base[0][0]]
         return [path for _, path in base + sorted(later)]
 
+    def superseded(self) -> list[str]:
+        """The batches and bases that a newer base stands for, which a retention rule may remove."""
+        complete = {*self._changes.versions().values(), *self._bases.versions().values()}
+        return sorted(complete - set(self.live()))
+
     def add(self, batch_id: int, write_changes: Callable[[str], object], write_base: Callable[[str], object]) -> None:
         with self._changes.publish(batch_id) as folder:
             write_changes(folder)
@@ -93,6 +94,7 @@ def upsert_new_rows(
     folder: str,
     merge: Merge,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    settings: Settings | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> UpsertTable:
     """Catch a stream up into the keyed table in `folder`, which also holds the stream's checkpoint.
@@ -101,5 +103,5 @@ def upsert_new_rows(
     """
     table = UpsertTable(BatchFolders(stream.sparkSession, folder, compact_every), prepare(stream).schema, merge)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(prepare(batch), batch_id))
-    catch_up(writer.outputMode("update"), f"{folder}/checkpoint")
+    catch_up(stream.sparkSession, writer.outputMode("update"), f"{folder}/checkpoint", settings)
     return table

@@ -9,7 +9,7 @@ from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.scaling import broadcast_if_small, materialize
 from quadrel.sources.matrix_store import MATRIX_TABLES, write_matrix
-from quadrel.sources.tables import SCHEMAS
+from quadrel.sources.tables import SCHEMAS, stream_reader
 from quadrel.sources.text_lines import FILE_LISTING_SCHEMA, read_listed_lines
 from quadrel.sources.vcf import LINE_KEY, VCF_FILES, VcfDelivery
 from quadrel.streaming.runs import catch_up
@@ -33,18 +33,19 @@ class GrowingMatrix:
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
         self._spark = spark
         self._checkpoint = f"{folder}/checkpoint"
-        self._folders = BatchFolders(spark, folder, compact_every)
+        self.folders = BatchFolders(spark, folder, compact_every)
 
     def ingest(self, vcf_folder: str) -> None:
         """Import the files under `vcf_folder` that have not been imported yet."""
         # The stream carries only file names. Each batch then reads its files in parallel splits.
-        arrivals = self._spark.readStream.load(
+        arrivals = stream_reader(self._spark).load(
             vcf_folder, "binaryFile", FILE_LISTING_SCHEMA, recursiveFileLookup=True, pathGlobFilter=VCF_FILES
         )
-        catch_up(arrivals.select("path", "length").writeStream.foreachBatch(self._add_files), self._checkpoint)
+        writer = arrivals.select("path", "length").writeStream.foreachBatch(self._add_files)
+        catch_up(self._spark, writer, self._checkpoint)
 
     def read(self) -> GenotypeMatrix:
-        live = self._folders.live()
+        live = self.folders.live()
         if len(live) <= 1:
             return GenotypeMatrix(*(self._table(name, live) for name in MATRIX_TABLES))
 
@@ -62,14 +63,14 @@ class GrowingMatrix:
 
     def rejected(self) -> DataFrame:
         """The unsound records of all deliveries so far."""
-        return self._table("rejected", self._folders.batches())
+        return self._table("rejected", self.folders.live())
 
     def _add_files(self, files: DataFrame, batch_id: int) -> None:
         delivery = VcfDelivery(read_listed_lines(files))
-        self._folders.add(
+        self.folders.add(
             batch_id,
             lambda folder: write_matrix(delivery.matrix(), folder, rejected=delivery.rejected()),
-            lambda folder: write_matrix(self.read(), folder),
+            lambda folder: write_matrix(self.read(), folder, rejected=self.rejected()),
         )
 
     def _table(self, name: str, folders: list[str]) -> DataFrame:

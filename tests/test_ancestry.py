@@ -3,6 +3,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pytest
 
+from quadrel.operators import blocks
 from quadrel.operators.ancestry import cluster_samples
 from quadrel.operators.blocks import pack_dosages
 from quadrel.operators.genetic_score import GeneticScore
@@ -162,3 +163,10 @@ def test_models_cope_with_no_or_one_training_sample(spark, tmp_path, phenotypes)
     populations = [row.predicted_population for row in ancestry.ancestry_classifier(spark, folder).collect()]
     traits = [row.predicted for row in ancestry.trait_predictor(spark, folder).collect()]
     assert (populations, traits) == ((["ALDA"] * 3, [4.0] * 3) if phenotypes else ([None] * 3, [None] * 3))
+
+
+def test_small_blocks_and_chunked_sums_give_the_same_components(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_CELLS", 500)
+    monkeypatch.setattr(blocks, "_CHUNK_CELLS", 999)
+    found = principal_components(read_matrix(spark, awkward_dir), k=3)
+    assert found.eigenvalues == pytest.approx(DenseMatrix.read(awkward_dir).components(3)[0])

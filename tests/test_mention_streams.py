@@ -121,3 +121,12 @@ def test_frequent_authors_keep_their_bounds(spark, data_dir):
     assert {author for author, n in exact.items() if n > 0.005 * total} <= {row.author_id for row in rows}
     for author, n_posts, n_total in rows:
         assert n_total == total and exact[author] >= 0.004 * total and abs(n_posts - exact[author]) <= 0.001 * total
+
+
+def test_ids_seen_while_the_roster_was_empty_stay_known(spark, tmp_path):
+    data = write_tables(tmp_path / "data", person_names=[("朧",)], posts=[(1, minute(1), post_line("朧", id="7"))])
+    assert feed_streams.mention_counts_deduplicated(spark, data, str(tmp_path / "counts")).isEmpty()
+    add_rows(data, "roster", [("朧", "朧鞍")])
+    add_rows(data, "posts", [(2, minute(11), post_line("朧", id="7")), (3, minute(21), post_line("朧", id="8"))])
+    counts = feed_streams.mention_counts_deduplicated(spark, data, str(tmp_path / "counts"))
+    assert window_counts(counts) == {(18, "朧鞍"): 1, (20, "朧鞍"): 1}

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from quadrel.functions.distributions import hardy_weinberg_p_value, neg_log10, student_t_p_value
+from quadrel.functions.distributions import neg_log10, student_t_p_value
+from quadrel.functions.hardy_weinberg import hardy_weinberg_p_value
 from quadrel.operators.ranking import rank
 from quadrel.operators.scan_results import thin_manhattan
 from quadrel.operators.summaries import Bins, frequent_values, histogram

@@ -61,6 +61,7 @@ def test_a_batch_that_fails_after_its_write_counts_once_across_compactions(spark
         table = run()
         assert rows_of(table.read()) == [(0, 10 * delivery), *((run_id, 1) for run_id in range(1, delivery + 1))]
         assert len(table.folders.live()) <= 2
+    assert len(table.folders.superseded()) == 3
 
 
 def test_bad_flight_records_are_quarantined_once_with_their_reason(spark, tmp_path):

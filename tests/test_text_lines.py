@@ -45,7 +45,7 @@ def test_plain_text_is_numbered_across_splits(spark, tmp_path, settings):
 def test_formats_mix_in_one_folder_and_files_are_named_by_path(spark, tmp_path):
     folder = tmp_path / "a b+c%20"
     folder.mkdir()
-    contents = {"1.vcf": b"x\r\ny", "2.gz": gzip.compress(b"x\r\ny"), "3.bgz": block_gzip(b"x\r\ny")}
+    contents = {"1[x].vcf": b"x\r\ny", "2.gz": gzip.compress(b"x\r\ny"), "3.bgz": block_gzip(b"x\r\ny")}
     for name, content in (contents | {"4.bgz": b""}).items():
         (folder / name).write_bytes(content)
     rows = sorted(map(tuple, read_lines(spark, str(folder)).collect()))
