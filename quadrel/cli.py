@@ -111,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     mentions.add_argument("--recorded", action="store_true", help="replay a recorded feed on its own clock")
     mentions.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
 
-    deletes = add("compare-deletes", _compare_deletes, "csv_path", "location", "namespace", "rewrite_table", "mark_table")
+    deletes = add(
+        "compare-deletes", _compare_deletes, "csv_path", "location", "namespace", "rewrite_table", "mark_table"
+    )
     deletes.add_argument("--where", default=ATLANTA_TO_WASHINGTON, help="the rows to delete, as a SQL condition")
     return parser
 

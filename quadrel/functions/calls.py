@@ -20,7 +20,9 @@ def is_het() -> Column:
 
 def genotype_class() -> Column:
     """`hom_ref`, `het` or `hom_var`; null for a missing call."""
-    return F.expr(f"CASE WHEN {_IS_HET} THEN 'het' WHEN {_FIRST} = 0 THEN 'hom_ref' WHEN {_FIRST} > 0 THEN 'hom_var' END")
+    return F.expr(
+        f"CASE WHEN {_IS_HET} THEN 'het' WHEN {_FIRST} = 0 THEN 'hom_ref' WHEN {_FIRST} > 0 THEN 'hom_var' END"
+    )
 
 
 def dosage() -> Column:

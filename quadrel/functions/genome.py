@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 VARIANT_KEY = ["contig", "pos", "ref_allele", "alt_alleles"]
 
 # The human chromosomes in genome order.
-CHROMOSOMES = [*map(str, range(1, 23)), "X", "Y", "MT"]
+AUTOSOMES = [str(number) for number in range(1, 23)]
+CHROMOSOMES = [*AUTOSOMES, "X", "Y", "MT"]
 
 
 def contig_rank() -> Column:

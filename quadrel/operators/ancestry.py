@@ -73,7 +73,8 @@ def _best_centres(means: np.ndarray, counts: np.ndarray, k: int, seed: int) -> n
                 break
         return centres
 
-    return min((run() for _ in range(_RESTARTS)), key=lambda found: counts @ _squared_distances(means, found).min(axis=1))
+    runs = (run() for _ in range(_RESTARTS))
+    return min(runs, key=lambda found: counts @ _squared_distances(means, found).min(axis=1))
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

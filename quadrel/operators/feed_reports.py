@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrel.operators.mentions import Windows, posts_with_person, with_first_person
+from quadrel.operators.mentions import Windows, count_mentions, posts_with_person, with_first_person
 from quadrel.operators.recognisers import Recogniser, name_list_recogniser
 from quadrel.scaling import broadcast_if_small
 
@@ -84,6 +84,28 @@ def top_players(counts: DataFrame, k: int = 3) -> DataFrame:
     ).where(f"place <= {k}")
 
 
+def surges(mentions: DataFrame, baseline_minutes: int = 30, min_score: float = 4) -> DataFrame:
+    """The minutes in which a player is mentioned far more often than in the `baseline_minutes` before.
+
+    `expected` is the mean of those minutes, silent ones included, and `score` the excess in Poisson standard
+    deviations. One mention is added to the variance, so that a player's first few mentions are no surge.
+    """
+    counts = count_mentions(mentions, "received_at", Windows(length="1 minute", slide="1 minute"))
+    by_time = Window.partitionBy("name_canonical").orderBy(F.unix_seconds("window_start"))
+    earlier = F.sum("mentions").over(by_time.rangeBetween(-60 * baseline_minutes, -1))
+    return (
+        counts.withColumn("expected", F.zeroifnull(earlier) / baseline_minutes)
+        .selectExpr(
+            "window_start AS minute_start",
+            "name_canonical",
+            "mentions",
+            "expected",
+            "(mentions - expected) / sqrt(expected + 1) AS score",
+        )
+        .where(f"score >= {min_score}")
+    )
+
+
 def persons_off_roster(posts: DataFrame, recogniser: Recogniser, roster: DataFrame) -> DataFrame:
     """First persons who are no alias. `n_hiding` counts their posts that go on to name a player."""
     find_alias = name_list_recogniser(roster.select("name_alias"))

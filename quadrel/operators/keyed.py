@@ -24,7 +24,10 @@ def resolve_keys(rows: DataFrame, key: str) -> DataFrame:
     return (
         rows.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(F.expr(f"if(min({record}) = max({record}), min({record}), NULL) AS agreed"), F.expr("count(*) AS n_copies"))
+        .agg(
+            F.expr(f"if(min({record}) = max({record}), min({record}), NULL) AS agreed"),
+            F.expr("count(*) AS n_copies"),
+        )
         .select(key, "agreed.*", "n_copies", F.expr("agreed IS NULL AS conflict"))
     )
 

@@ -145,7 +145,11 @@ def _add_up_levels(cells: DataFrame, sums: list[str], strata: list[str]) -> Data
 
 
 def _solve(summed: DataFrame, width: int) -> DataFrame:
-    """Turn each row's sums and null model into dosage's coefficient and its test."""
+    """Turn each row's sums and null model into dosage's coefficient and its test.
+
+    `x_ss` is dosage's centred sum of squares and `cov_i` its centred product with variable i. `own_ss` and `own_cov`
+    are what remains of these once the levels and the covariates' orthonormal axes are taken out.
+    """
     axes = range(width - 1)
     centred = [f"x_var_{i} - try_divide(x * called_var_{i}, n_x) AS cov_{i}" for i in range(width)]
     projected = [
@@ -154,20 +158,19 @@ def _solve(summed: DataFrame, width: int) -> DataFrame:
     ]
     own_ss = " - ".join(["x_ss", "between_levels", *(f"pow(along_{axis}, 2)" for axis in axes)])
     own_cov = " - ".join(["cov_0", *(f"along_{axis} * projected_y[{axis}]" for axis in axes)])
+    is_unique = f"x_ss > 0 AND own_ss > {_NEGLIGIBLE} * x_ss"
+    leaves_residual = f"left_ss > {_NEGLIGIBLE} * total_ss"
     return (
         summed.selectExpr("*", "try_divide(x, n_x) AS mean_x", "try_divide(n_x * xx - x * x, n_x) AS x_ss", *centred)
         .selectExpr("*", *projected)
         .selectExpr("*", f"{own_ss} AS own_ss", f"{own_cov} AS own_cov")
-        .selectExpr(
-            "*",
-            f"if(x_ss > 0 AND own_ss > {_NEGLIGIBLE} * x_ss, residual_ss - own_cov * own_cov / own_ss, NULL) AS left_ss",
-        )
+        .selectExpr("*", f"if({is_unique}, residual_ss - own_cov * own_cov / own_ss, NULL) AS left_ss")
         .selectExpr(
             "*",
             "try_divide(n * x, n_x) AS sum_x",
             "x_raw_0 + mean_x * (sum_y - called_raw_0) AS y_transpose_x",
-            f"if(left_ss > {_NEGLIGIBLE} * total_ss, own_cov / own_ss, NULL) AS beta",
-            f"if(left_ss > {_NEGLIGIBLE} * total_ss, sqrt(left_ss / dof / own_ss), NULL) AS standard_error",
+            f"if({leaves_residual}, own_cov / own_ss, NULL) AS beta",
+            f"if({leaves_residual}, sqrt(left_ss / dof / own_ss), NULL) AS standard_error",
         )
         .selectExpr("*", "beta / standard_error AS t_stat")
         .withColumn("p_value", student_t_p_value("t_stat", "dof"))

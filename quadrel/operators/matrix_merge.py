@@ -27,25 +27,14 @@ def merge_report(stored: GenotypeMatrix, delivered_variants: DataFrame, merged:
     """Each merged variant's `outcome` (`added`, `replaced` or `kept`) and `n_called`.
 
     For replaced variants, `n_compared` counts the samples called in both versions and `n_changed` those whose calls
-    differ. Only these variants' entries are joined.
+    differ.
     """
     was_stored = stored.variants.select(*VARIANT_KEY, F.lit("replaced").alias("outcome"))
     outcomes = materialize(
         delivered_variants.select(VARIANT_KEY).join(was_stored, VARIANT_KEY, "left").fillna("added", ["outcome"])
     )
     replaced = outcomes.where("outcome = 'replaced'").select(VARIANT_KEY)
-    replaced = broadcast_if_small(replaced, replaced.count())
-
-    def replaced_calls(matrix: GenotypeMatrix, name: str) -> DataFrame:
-        calls = matrix.entries.where("gt IS NOT NULL").join(replaced, VARIANT_KEY, "left_semi")
-        return calls.selectExpr(*VARIANT_KEY, "sample_id", f"gt AS {name}")
-
-    differences = (
-        replaced_calls(stored, "old_gt")
-        .join(replaced_calls(merged, "new_gt"), [*VARIANT_KEY, "sample_id"])
-        .groupBy(VARIANT_KEY)
-        .agg(F.expr("count(*) AS n_compared"), F.expr("count_if(old_gt != new_gt) AS n_changed"))
-    )
+    differences = _compare_calls(stored, merged, replaced, by=VARIANT_KEY)
     return (
         merged.summarise_variants({"n_called": F.count("gt")})
         .join(outcomes, VARIANT_KEY, "left")
@@ -57,3 +46,29 @@ def merge_report(stored: GenotypeMatrix, delivered_variants: DataFrame, merged:
             *(f"if(outcome = 'replaced', coalesce({name}, 0), NULL) AS {name}" for name in ("n_compared", "n_changed")),
         )
     )
+
+
+def sample_concordance(stored: GenotypeMatrix, delivered: GenotypeMatrix) -> DataFrame:
+    """Each delivered sample's `n_compared` calls that are also stored, the `n_changed` ones, and `concordance`."""
+    shared = materialize(delivered.variants.select(VARIANT_KEY).join(stored.variants, VARIANT_KEY, "left_semi"))
+    return (
+        delivered.samples.join(_compare_calls(stored, delivered, shared, by=["sample_id"]), "sample_id", "left")
+        .fillna(0, ["n_compared", "n_changed"])
+        .withColumn("concordance", F.expr("1 - try_divide(n_changed, n_compared)"))
+    )
+
+
+def _compare_calls(old: GenotypeMatrix, new: GenotypeMatrix, variant_keys: DataFrame, by: list[str]) -> DataFrame:
+    """Count the calls made in both matrices and those that differ. Only the given variants' entries are joined."""
+    keys = broadcast_if_small(variant_keys, variant_keys.count())
+
+    def calls(matrix: GenotypeMatrix, name: str) -> DataFrame:
+        called = matrix.entries.where("gt IS NOT NULL").join(keys, VARIANT_KEY, "left_semi")
+        return called.selectExpr(*VARIANT_KEY, "sample_id", f"gt AS {name}")
+
+    return (
+        calls(old, "old_gt")
+        .join(calls(new, "new_gt"), [*VARIANT_KEY, "sample_id"])
+        .groupBy(by)
+        .agg(F.expr("count(*) AS n_compared"), F.expr("count_if(old_gt != new_gt) AS n_changed"))
+    )

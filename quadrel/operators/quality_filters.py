@@ -158,7 +158,8 @@ class CleanedMatrix(GenotypeMatrix):
         return self._sites.join(self._kept(tallied).select(*VARIANT_KEY, "wanted.*"), VARIANT_KEY)
 
     def summarise_groups(self, aggregates: Aggregates, sample_fields: DataFrame, by: Sequence[str]) -> DataFrame:
-        groups = self.calls.summarise_groups(self._tallies | {"wanted": F.struct(*named(aggregates))}, sample_fields, by)
+        wanted = F.struct(*named(aggregates))
+        groups = self.calls.summarise_groups(self._tallies | {"wanted": wanted}, sample_fields, by)
         # A variant's list has one element per group of samples, so the cohort bounds it.
         tallied = groups.groupBy(VARIANT_KEY).agg(
             *(F.sum(name).alias(name) for name in self._tallies),

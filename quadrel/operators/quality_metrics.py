@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.calls import alt_frequency, call_tallies, dosage, genotype_class, is_het
-from quadrel.functions.genome import VARIANT_KEY, allele_kind, is_biallelic
+from quadrel.functions.genome import AUTOSOMES, VARIANT_KEY, allele_kind, is_biallelic
 from quadrel.functions.hardy_weinberg import expected_het_frequency, hardy_weinberg_p_value
 from quadrel.operators.matrix import Aggregates, GenotypeMatrix
 from quadrel.scaling import materialize
@@ -28,7 +28,8 @@ def variant_metrics(matrix: GenotypeMatrix) -> DataFrame:
     """Call counts, call rate, carriers, and depth and quality statistics of every variant."""
     carriers = {"n_het": F.count_if(is_het()), "n_non_ref": F.count_if(dosage() > 0)}
     summary = matrix.summarise_variants(_entry_statistics() | carriers).fillna(0, list(carriers))
-    return _with_call_rate(summary, matrix.n_samples).select(*VARIANT_KEY, *CALL_COLUMNS, *carriers, *_DEPTH_AND_QUALITY)
+    columns = [*VARIANT_KEY, *CALL_COLUMNS, *carriers, *_DEPTH_AND_QUALITY]
+    return _with_call_rate(summary, matrix.n_samples).select(columns)
 
 
 def _entry_statistics() -> dict[str, Column]:
@@ -97,9 +98,7 @@ def allele_counts(matrix: GenotypeMatrix) -> DataFrame:
 
 def sample_allele_metrics(matrix: GenotypeMatrix) -> DataFrame:
     """Each sample's calls by class, its alternate allele copies by kind, and the ratios that expose bad samples."""
-    class_counts = {
-        f"n_{name}": f"sum(if(genotype_class = '{name}', n, 0))" for name in ("hom_ref", "het", "hom_var")
-    }
+    class_counts = {f"n_{name}": f"sum(if(genotype_class = '{name}', n, 0))" for name in ("hom_ref", "het", "hom_var")}
     kind_counts = {
         f"n_{kind}": f"sum(n * (int(one_kind <=> '{kind}') + int(other_kind <=> '{kind}')))"
         for kind in ("insertion", "deletion", "transition", "transversion")
@@ -136,6 +135,25 @@ def sample_allele_metrics(matrix: GenotypeMatrix) -> DataFrame:
     )
 
 
+def infer_sex(matrix: GenotypeMatrix, min_het_ratio: float = 0.25, min_calls: int = 20) -> DataFrame:
+    """Every sample with `het_ratio`, its heterozygosity on X over that on the autosomes, and `inferred_female`.
+
+    With one X the ratio is near 0 and with two near 1. It is null for a sample with under `min_calls` calls on X.
+    """
+    regions = {"x": F.expr("contig = 'X'"), "autosomal": F.col("contig").isin(AUTOSOMES)}
+    counts = {}
+    for name, is_inside in regions.items():
+        counts[f"n_{name}_calls"] = F.count_if(is_inside & F.isnotnull("gt"))
+        counts[f"n_{name}_het"] = F.count_if(is_inside & is_het())
+    ratio = "try_divide(n_x_het * n_autosomal_calls, n_x_calls * n_autosomal_het)"
+    return (
+        matrix.summarise_samples(counts)
+        .fillna(0, list(counts))
+        .selectExpr("*", f"if(n_x_calls >= {min_calls}, {ratio}, NULL) AS het_ratio")
+        .selectExpr("*", f"het_ratio >= {min_het_ratio} AS inferred_female")
+    )
+
+
 def _called_alternate(copy: int) -> Column:
     """The text of one of a call's alleles, or null if it is not an alternate."""
     number = f"get(gt, {copy})"

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.functions.distributions import chi_square_of_p_value, neg_log10
+from quadrel.functions.distributions import chi_square_of_p_value, neg_log10, normal_p_value
 from quadrel.functions.genome import VARIANT_KEY, contig_rank
 from quadrel.operators.ranking import Ranking, rank
 from quadrel.scaling import broadcast_if_small, collect_bounded, materialize
@@ -111,3 +111,30 @@ def adjust_for_multiple_tests(scan: DataFrame, false_discovery_rate: float = 0.0
         "q_value",
         f"q_value <= {false_discovery_rate} AS discovery",
     )
+
+
+def meta_analysis(scans: DataFrame) -> DataFrame:
+    """Pool each variant's `beta` and `standard_error` from separate groups of samples by inverse variance.
+
+    `i_squared` is the share of the groups' disagreement that chance does not explain (Higgins and Thompson 2002).
+    """
+    weight = "pow(standard_error, -2)"
+    return (
+        scans.where("beta IS NOT NULL")
+        .groupBy(VARIANT_KEY)
+        .agg(
+            F.expr("count(*) AS n_groups"),
+            F.expr("sum(n) AS n"),
+            *(F.expr(f"sum({weight} * pow(beta, {power})) AS moment_{power}") for power in range(3)),
+        )
+        .selectExpr("*", "moment_2 - moment_1 * moment_1 / moment_0 AS cochran_q")
+        .selectExpr(
+            *VARIANT_KEY,
+            "n_groups",
+            "n",
+            "moment_1 / moment_0 AS beta",
+            "pow(moment_0, -0.5) AS standard_error",
+            "if(n_groups > 1, 1 - (n_groups - 1) / greatest(cochran_q, n_groups - 1), NULL) AS i_squared",
+        )
+        .withColumn("p_value", normal_p_value("beta / standard_error"))
+    )

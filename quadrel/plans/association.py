@@ -42,6 +42,11 @@ def association_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_scan(matrix, _DESIGN.trait, within="super_population").drop(*_SUMS, "t_stat")
 
 
+def association_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's effects within the populations pooled into one test, with how far they disagree."""
+    return scan_results.meta_analysis(association_by_population(spark, data_dir))
+
+
 def association_scan_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every stored variant against the yes-or-no trait `purple_hair`, adjusted for sex."""
     return logistic_scan(matrix_with_traits(spark, data_dir), "purple_hair", _DESIGN.covariates)

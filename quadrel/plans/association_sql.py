@@ -33,7 +33,8 @@ def _scan(variants: str, calls: str, samples: str, stratum: str = "0", level: st
             sum(y * y) - xy * xy / xx AS rss, dof > 0 AND xx > 1e-9 AND isfinite(rss) AND rss > 1e-9 AS fits
         FROM adjusted GROUP BY {KEY}, stratum),
     estimates AS (
-        SELECT *, CASE WHEN fits THEN xy / xx END AS beta, CASE WHEN fits THEN sqrt(rss / dof / xx) END AS standard_error,
+        SELECT *, CASE WHEN fits THEN xy / xx END AS beta,
+            CASE WHEN fits THEN sqrt(rss / dof / xx) END AS standard_error,
             beta / standard_error AS t_stat, t_stat ^ 2 / (dof + t_stat ^ 2) AS explained
         FROM sums),
     scan AS (

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.jobs.imports import merge_vcf, validate_vcf
+from quadrel.operators.matrix_merge import sample_concordance
 from quadrel.sources.matrix_store import read_matrix
 from quadrel.sources.tables import read_table
+from quadrel.sources.vcf import VcfDelivery
 from quadrel.storage import scratch_folder
 
 
@@ -13,6 +15,12 @@ def vcf_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_vcf(read_table(spark, data_dir, "vcf_lines"), scratch_folder(spark, "validation"))
 
 
+def delivery_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each sample's delivered calls agree with its stored ones, to catch swapped samples before a merge."""
+    delivered = VcfDelivery(read_table(spark, data_dir, "vcf_lines")).matrix()
+    return sample_concordance(read_matrix(spark, data_dir), delivered)
+
+
 def matrix_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix merged with the delivery, and report which variants and calls changed."""
     lines = read_table(spark, data_dir, "vcf_lines")

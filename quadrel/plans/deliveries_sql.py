@@ -10,6 +10,15 @@ VCF_VALIDATION_REPORT = f"""
         count(*) FILTER (l.status = 'sound' AND c.status IS NULL) AS n_superseded, count(c.status) AS n_current
     FROM classified l LEFT JOIN current_records c USING (file_id, line_no) GROUP BY file_id"""
 
+DELIVERY_CONCORDANCE = f"""
+    WITH {VCF_ENTRIES},
+    pairs AS (SELECT sample_id, g.gt = d.gt AS agrees FROM genotypes g JOIN delivered d USING ({KEY}, sample_id))
+    SELECT sample_id, count(agrees) AS n_compared, count(*) FILTER (NOT agrees) AS n_changed,
+        avg(agrees::INT) AS concordance
+    FROM (SELECT DISTINCT unnest(fields[10:]) AS sample_id FROM split_lines WHERE raw_line LIKE '#CHROM%')
+        LEFT JOIN pairs USING (sample_id)
+    GROUP BY sample_id"""
+
 MATRIX_MERGE_DELIVERY = f"""
     WITH {VCF_ENTRIES},
     outcomes AS (

@@ -30,6 +30,11 @@ def window_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.top_players(sliding_window_count(spark, data_dir), k=3)
 
 
+def mention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which talk about a player flares up, which mark the highlights of a match."""
+    return feed_reports.surges(mentions_in(_lines(spark, data_dir), data_dir))
+
+
 def mention_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed rule, how many posts survive each stage of the mention flow."""
     posts, roster = parse_posts(_lines(spark, data_dir)), read_table(spark, data_dir, "roster")

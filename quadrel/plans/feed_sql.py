@@ -12,6 +12,18 @@ WINDOW_TOP_PLAYERS = f"""
         name_canonical, mentions, mentions / sum(mentions) OVER (PARTITION BY window_start) AS mention_share
     FROM ({SLIDING_WINDOW_COUNT}) QUALIFY place <= 3"""
 
+MENTION_SURGES = f"""
+    WITH {MENTIONS},
+    minutes AS (
+        SELECT date_trunc('minute', received_at) AS minute_start, name_canonical, count(*) AS mentions
+        FROM resolved GROUP BY ALL),
+    compared AS (
+        SELECT this.*, coalesce(sum(earlier.mentions), 0) / 30 AS expected
+        FROM minutes this LEFT JOIN minutes earlier ON this.name_canonical IS NOT DISTINCT FROM earlier.name_canonical
+            AND date_diff('minute', earlier.minute_start, this.minute_start) BETWEEN 1 AND 30
+        GROUP BY ALL)
+    SELECT *, (mentions - expected) / sqrt(expected + 1) AS score FROM compared WHERE score >= 4"""
+
 MENTION_FUNNEL = f"""
     WITH {MENTIONS},
     stages AS (

@@ -8,7 +8,7 @@ from quadrel.functions.genome import VARIANT_KEY, frequency_bin, panel_frequency
 from quadrel.jobs.quality_control import run_quality_control
 from quadrel.operators import quality_filters, quality_metrics
 from quadrel.operators.summaries import Bins, histogram
-from quadrel.plans.inputs import cleaned_matrix
+from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
 from quadrel.scaling import materialize
 from quadrel.sources.matrix_store import read_matrix
 from quadrel.sources.tables import read_table
@@ -35,6 +35,13 @@ def sample_qc_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_rates.selectExpr("'call_rate' AS metric", "*").union(qualities.selectExpr("'gq_mean' AS metric", "*"))
 
 
+def sample_sex_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's sex as its X calls show it against the recorded one. A mismatch suggests mixed-up samples."""
+    samples = quality_metrics.infer_sex(matrix_with_traits(spark, data_dir))
+    mismatch = F.expr("inferred_female != is_female AS mismatch")
+    return samples.select("sample_id", "n_x_calls", "het_ratio", "inferred_female", "is_female", mismatch)
+
+
 def variant_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call rate, carriers, depth and call quality of every variant."""
     return quality_metrics.variant_metrics(read_matrix(spark, data_dir))

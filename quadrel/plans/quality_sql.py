@@ -1,6 +1,15 @@
 """DuckDB definitions of the queries in `quality`."""
 
-from quadrel.plans.inputs_sql import CLEANED, ENTRIES, IS_BALANCED, JUDGED_SAMPLES, KEY, TESTED_VARIANTS, frequency_bin
+from quadrel.plans.inputs_sql import (
+    CLEANED,
+    ENTRIES,
+    IS_BALANCED,
+    JUDGED_SAMPLES,
+    KEY,
+    TESTED_VARIANTS,
+    TRAITS,
+    frequency_bin,
+)
 
 _DEPTH_AND_QUALITY = """
     avg(dp) AS dp_mean, stddev_pop(dp) AS dp_stdev, min(dp) AS dp_min, max(dp) AS dp_max,
@@ -61,6 +70,17 @@ SAMPLE_QC_HISTOGRAMS = """
         (low + (high - low) * (nullif(bin, 50) + 1) / 50) / 100 AS bin_end, count(numerator) AS n
     FROM (SELECT *, unnest(range(-1, 51)) AS bin FROM limits) LEFT JOIN placed USING (metric, bin) GROUP BY ALL"""
 
+SAMPLE_SEX_CHECK = f"""
+    WITH {TRAITS}, {ENTRIES},
+    shares AS (
+        SELECT sample_id, is_female, count(gt) FILTER (contig = 'X') AS n_x_calls,
+            avg((genotype_class = 'het')::INT) FILTER (contig = 'X') AS on_x,
+            avg((genotype_class = 'het')::INT) FILTER (contig SIMILAR TO '[1-9]|1[0-9]|2[0-2]') AS on_autosomes
+        FROM traits LEFT JOIN entries USING (sample_id) GROUP BY ALL)
+    SELECT sample_id, n_x_calls, if(n_x_calls >= 20, on_x / nullif(on_autosomes, 0), NULL) AS het_ratio,
+        het_ratio > 0.25 - 1e-12 AS inferred_female, is_female, inferred_female != is_female AS mismatch
+    FROM shares"""
+
 ALLELE_FREQUENCIES = f"""
     WITH alleles AS (
         SELECT {KEY}, unnest(range(len(texts)))::INT AS allele_no, unnest(texts) AS allele

@@ -95,7 +95,8 @@ def _matrix(random: Random) -> tuple[list[tuple], list[tuple]]:
                 gt, ad = ([0, 1], [5, 5]) if index == 9 else ([0, 0], [9, 0])
             if number == 6 or random.random() < (0.2 if index == 3 else 0.003):
                 gt = None
-            optional = (None if random.random() < 0.02 else value for value in (ad, depth, random.randint(0, 30 + index)))
+            quality = random.randint(0, 30 + index)
+            optional = (None if random.random() < 0.02 else value for value in (ad, depth, quality))
             genotypes.append((*key, sample, gt, *optional))
     return variants, genotypes
 
@@ -115,8 +116,9 @@ def _phenotypes(random: Random, genotypes: list[tuple]) -> list[tuple]:
         if index not in (18, 19)
     ]
     repeats_and_conflicts = [rows[20], rows[20], (*rows[21][:4], None), (*rows[22][:4], 999)]
-    strangers = [(None, "ALDA", True, True, 1), ("", "NA", True, None, 2), ("NA", "", None, None, 3), ("X1", "", *[None] * 3)]
-    return [*rows, *repeats_and_conflicts, *strangers, (SAMPLES[19], *[None] * 4), (None,) * 5]
+    strangers = [(None, "ALDA", True, True, 1), ("", "NA", True, None, 2), ("NA", "", None, None, 3)]
+    blanks = [("X1", "", None, None, None), (SAMPLES[19], *[None] * 4), (None,) * 5]
+    return [*rows, *repeats_and_conflicts, *strangers, *blanks]
 
 
 def _vcf_lines(random: Random, variants: list[tuple]) -> list[tuple]:
@@ -127,7 +129,7 @@ def _vcf_lines(random: Random, variants: list[tuple]) -> list[tuple]:
         "GQ": [".", "9.5", ""],
         "FT": ["."],
     }
-    infos = ["AF=0.5;MQ=60", "MAX_AF=0.9;KNOWN;MQ=1e1;AF=1.5e-2,.", ".", "AF=.;AF=0.2;MQ=NaN", "AF=x,0.3;XMQ=2", "MQ=1=2"]
+    infos = "AF=0.5;MQ=60 MAX_AF=0.9;KNOWN;MQ=1e1;AF=1.5e-2,. . AF=.;AF=0.2;MQ=NaN AF=x,0.3;XMQ=2 MQ=1=2".split()
     formats = ["GT:AD:DP:GQ"] * 12 + ["GT:DP:GQ:AD", "FT:GQ:AD:GT:DP", "GT:GQ"]
 
     def record(key: tuple, samples: list[str], layout: str | None = None) -> str:
@@ -135,13 +137,14 @@ def _vcf_lines(random: Random, variants: list[tuple]) -> list[tuple]:
         frequencies, cells = [random.uniform(0.1, 0.8) for _ in "abc"], []
         for sample in samples:
             gt, ad = _call(random, frequencies[SAMPLES.index(sample) % 3], key[3].count(",") + 1, 2, 12)
-            values = {"GT": random.choice("///|").join(map(str, gt)), "AD": ",".join(map(str, ad)), "DP": "12", "GQ": "40"}
+            call = random.choice("///|").join(map(str, gt))
+            values = {"GT": call, "AD": ",".join(map(str, ad)), "DP": "12", "GQ": "40"}
             cell = [
                 random.choice(odd_values[name]) if random.random() < 0.01 else values.get(name, "PASS")
                 for name in layout.split(":")
             ]
             cells.append(":".join(cell[: 2 if random.random() < 0.01 else None]))
-        site = [random.choice(choices) for choices in (["v1", "."], ["9.5", ".", "1e2", "1d"], ["PASS", ".", "q10;s50"])]
+        site = [random.choice(choices.split()) for choices in ("v1 .", "9.5 . 1e2 1d", "PASS . q10;s50")]
         return "\t".join([key[0], str(key[1]), site[0], *key[2:], *site[1:], random.choice(infos), layout, *cells])
 
     shuffled = random.sample(SAMPLES, len(SAMPLES))
@@ -176,7 +179,7 @@ def _posts(random: Random) -> list[tuple]:
             **{name: value for name, value in fields.items() if random.random() < 0.9},
         )
         lines.append((arrival, line))
-    lines += [lines[30], (7, post_line("長" * 20_000 + "審判と朧"))]
+    lines += [lines[30], (7, post_line("長" * 20_000 + "審判と朧")), *[(45.5, post_line("朧"))] * 9]
     ids = random.sample(range(10_000), len(lines))
     return [(line_id, minute(arrival), line) for line_id, (arrival, line) in zip(ids, lines)]
 
@@ -192,7 +195,9 @@ def _labels(random: Random) -> list[tuple]:
 
 def _flights(random: Random) -> list[tuple]:
     routes = [("ATL", "IAD"), ("IAD", "ATL"), ("atl", "IAD"), ("ATL ", "IAD"), ("SEA", "JFK")]
-    mixed = [(random.choice([1, -2]), 1011245, random.choice([-5, 300, 301]), 500, *random.choice(routes)) for _ in range(60)]
+    mixed = [
+        (random.choice([1, -2]), 1011245, random.choice([-5, 300, 301]), 500, *random.choice(routes)) for _ in range(60)
+    ]
     match, other = (1011245, 0, 500, "ATL", "IAD"), (1011245, 0, 500, "SEA", "JFK")
     files = {3: [match] * 4, 4: [other] * 5, 5: [match] + [other] * 99, 1 << 40: [match] + [other] * 100}
     return mixed + [(file_id, *row) for file_id, rows in files.items() for row in rows]

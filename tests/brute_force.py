@@ -66,7 +66,8 @@ class DenseMatrix:
         return rows
 
     def ancestry_adjusted_scan(self) -> list[tuple]:
-        return self.scan(least_squares, self.trait("caffeine_consumption"), self.trait("is_female"), self.components(3)[1])
+        _, scores, _ = self.components(3)
+        return self.scan(least_squares, self.trait("caffeine_consumption"), self.trait("is_female"), scores)
 
 
 def _is_determined(design: np.ndarray) -> bool:

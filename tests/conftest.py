@@ -7,6 +7,9 @@ from quadrel.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
 
+# The tests' queries are too short to repay the optimising compiler.
+QUICK_JVM = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -23,7 +26,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(4, {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
+    session = build_session(4, QUICK_JVM | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 

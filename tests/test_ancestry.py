@@ -147,7 +147,9 @@ def test_the_saved_score_beats_the_mean_and_scores_new_samples_alike(spark, shar
 def test_held_out_traits_do_not_affect_predictions(spark, awkward_dir, tmp_path, query):
     tables = awkward_tables()
     held_out = {sample for (sample,) in sorted(tables["cohort"])[4::5]}
-    tables["phenotypes"] = [(row[0], "X", True, True, 99) if row[0] in held_out else row for row in tables["phenotypes"]]
+    tables["phenotypes"] = [
+        (row[0], "X", True, True, 99) if row[0] in held_out else row for row in tables["phenotypes"]
+    ]
     original, changed = (
         [(row[0], row[-1]) for row in query(spark, folder).collect()]
         for folder in (awkward_dir, write_tables(tmp_path, **tables))

@@ -31,7 +31,8 @@ def make_table(spark, tmp_path):
 
 
 def contents(table: DeletableTable) -> dict[int, tuple[str, bytes]]:
-    return {file.file_id: (file.path, Path(file.path.removeprefix("file:")).read_bytes()) for file in table.files().collect()}
+    files = table.files().collect()
+    return {file.file_id: (file.path, Path(file.path.removeprefix("file:")).read_bytes()) for file in files}
 
 
 def n_marks(table: DeletableTable) -> int:
@@ -130,7 +131,8 @@ def test_the_comparison_gives_equal_figures_in_both_modes_and_on_a_rerun(spark,
     write_lines(tmp_path / "csv/1.csv", [FLIGHT_HEADER, "01011245,6,602,ATL,IAD", "", "1,-8,1,IAD,ATL", "1,NA,1,A,B"])
     write_lines(tmp_path / "csv/2.csv", [FLIGHT_HEADER, "1,-8,1,IAD,ATL"])
     arguments = (spark, str(tmp_path / "csv"), str(tmp_path / "tables"), f"test_{unique_name()}", "copied", "marked")
-    expected = [(mode, *route) for mode in DELETE_MODES for route in [("ATL", "IAD", 1, 0, 0), ("IAD", "ATL", 2, 2, -16)]]
+    routes = [("ATL", "IAD", 1, 0, 0), ("IAD", "ATL", 2, 2, -16)]
+    expected = [(mode, *route) for mode in DELETE_MODES for route in routes]
     for _ in range(2):
         assert_same_rows(compare_delete_modes(*arguments), expected)
 
@@ -141,13 +143,15 @@ def test_the_comparison_gives_equal_figures_in_both_modes_and_on_a_rerun(spark,
         for moment in ("before", "after")
     }
     assert paths[MARK, "before"] == paths[MARK, "after"] and paths[REWRITE, "before"] != paths[REWRITE, "after"]
-    assert rows_of(spark.read.parquet(f"{folder}/rejected.parquet").drop("file_id")) == [(5, "bad_number", "1,NA,1,A,B")]
+    rejected = spark.read.parquet(f"{folder}/rejected.parquet")
+    assert rows_of(rejected.drop("file_id")) == [(5, "bad_number", "1,NA,1,A,B")]
 
 
 def test_a_strict_load_records_why_each_file_was_refused(spark, awkward_dir, tmp_path):
     load_whole_files(read_table(spark, awkward_dir, "flight_lines"), str(tmp_path), f"test_{unique_name()}.t")
     verdicts = spark.read.parquet(f"{VersionedFolder(spark, str(tmp_path / 'loads')).current()}/verdicts.parquet")
-    assert rows_of(verdicts.select("file_id", "reason")) == [(1, None), (2, "field_count"), (3, None), (4, "empty_field")]
+    reasons = dict(rows_of(verdicts.select("file_id", "reason")))
+    assert reasons == {1: None, 2: "field_count", 3: None, 4: "empty_field"}
 
 
 def test_marks_point_to_exactly_the_matching_rows(spark, data_dir):

@@ -94,7 +94,8 @@ def test_ingested_posts_are_stamped_once(spark, data_dir, tmp_path):
 def test_reach_is_close_to_the_true_number_of_authors(spark, data_dir):
     sql = f"""
         WITH {MENTIONS}, timed AS (SELECT *, received_at AS moment FROM resolved), {WINDOWED}
-        SELECT window_start, window_end, name_canonical, count(*), count(DISTINCT author_id) FROM windowed GROUP BY ALL"""
+        SELECT window_start, window_end, name_canonical, count(*), count(DISTINCT author_id)
+        FROM windowed GROUP BY ALL"""
     estimated, exact = rows_of(feed_streams.player_reach(spark, data_dir)), rows_of(run_sql(data_dir, sql))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     assert [row[4] for row in estimated] == pytest.approx([row[4] for row in exact], rel=0.05)

@@ -1,3 +1,5 @@
+from collections import defaultdict
+from math import erfc
 from statistics import NormalDist, median
 
 import numpy as np
@@ -5,10 +7,10 @@ import pytest
 
 from quadrel.operators.linear_regression import linear_scan
 from quadrel.operators.logistic_regression import logistic_scan
-from quadrel.plans import association
+from quadrel.plans import association, association_sql
 from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
 from tests.brute_force import DenseMatrix, least_squares, logistic
-from tests.helpers import assert_same_rows, matrix_tables, write_tables
+from tests.helpers import assert_same_rows, matrix_tables, rows_of, run_sql, write_tables
 
 TRAIT = "caffeine_consumption"
 
@@ -36,6 +38,21 @@ def test_inflation_comes_from_the_exact_median(spark, data_dir):
     assert_same_rows(association.confounding_check(spark, data_dir), expected)
 
 
+def test_meta_analysis_is_the_weighted_mean_of_the_populations(spark, data_dir):
+    groups = defaultdict(list)
+    for row in rows_of(run_sql(data_dir, association_sql.ASSOCIATION_BY_POPULATION)):
+        if row[6] is not None:
+            groups[row[:4]].append(row[5:8])
+    expected = []
+    for key, fits in groups.items():
+        sizes, betas, errors = np.array(fits).T
+        beta, error = np.average(betas, weights=errors**-2), (errors**-2).sum() ** -0.5
+        q, dof = (((betas - beta) / errors) ** 2).sum(), len(fits) - 1
+        i_squared = ((q - dof) / q if q > dof else 0.0) if dof else None
+        expected.append((*key, len(fits), int(sizes.sum()), beta, error, i_squared, erfc(abs(beta) / error / 2**0.5)))
+    assert_same_rows(association.association_meta_analysis(spark, data_dir), expected)
+
+
 def test_intercept_per_label_equals_indicator_covariates_in_a_cleaned_matrix(spark, awkward_dir):
     dense = DenseMatrix.read(awkward_dir, cleaned=True)
     labels = [sample["super_population"] for sample in dense.samples]

@@ -43,9 +43,9 @@ def test_hardy_weinberg_handles_a_large_cohort_and_no_calls(spark):
 
 
 def test_small_tails_keep_their_precision(spark):
-    columns = [student_t_p_value("2", "10"), student_t_p_value("-30", "200"), student_t_p_value("0", "5"), neg_log10("0")]
+    tails = [student_t_p_value("2", "10"), student_t_p_value("-30", "200"), student_t_p_value("0", "5")]
     expected = (0.0733880347707403, 5.724161208827695e-76, 1, 300)
-    assert tuple(spark.range(1).select(columns).first()) == pytest.approx(expected, rel=1e-10, abs=0)
+    assert tuple(spark.range(1).select(*tails, neg_log10("0")).first()) == pytest.approx(expected, rel=1e-10, abs=0)
 
 
 def test_ranking_spreads_a_hot_value_over_several_runs(spark, settings):
@@ -68,7 +68,8 @@ def test_histogram_edges_are_exact(spark):
 
 
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
-    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 2300 THEN 'over' WHEN id > 298300 THEN 'under' ELSE string(id) END"
+    value = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 2300 THEN 'over'
+                    WHEN id > 298300 THEN 'under' ELSE string(id) END"""
     found = frequent_values(spark.range(300_000).selectExpr(f"{value} AS v"), "v", 0.005, 0.001).collect()
     assert {row.v: row.estimate for row in found} == pytest.approx({"hot": 100_000, "over": 1533}, abs=300)
     assert {row.n_total for row in found} == {300_000}
