@@ -19,6 +19,7 @@ SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     # A genotype takes about three bytes of Parquet, so the default 4 MB floor on a split leaves cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     # A local disk is listed faster by one thread than by a Spark job.

@@ -57,6 +57,8 @@ class DeletableTable:
         namespace, _, table = name.rpartition(".")
         if not namespace or not all(part.isidentifier() for part in name.split(".")):
             raise ValueError(f"{name!r} is not of the form namespace.table.")
+        # The catalog would resolve a relative path against its warehouse instead of the working directory.
+        location = make_folder(spark, location)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{location}/{namespace}.db')}")
         for old in (name, f"{name}_marks"):
             if spark.catalog.tableExists(old):

@@ -25,8 +25,10 @@ _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*", split_bytes: int | None = None) -> DataFrame:
-    """The lines of the files at or under `path` whose names match a glob pattern."""
+    """The lines of the files at or under `path` whose names match a glob pattern. There must be at least one."""
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    if not listing.inputFiles():
+        raise FileNotFoundError(f"No file in {path} matches {pattern}.")
     return read_listed_lines(listing, split_bytes)
 
 

@@ -25,9 +25,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder if it is absent, and return its full URI."""
     file_system, located = hadoop_path(spark, path)
     file_system.mkdirs(located)
-    return path
+    return file_system.makeQualified(located).toString()
 
 
 def file_signature(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -1,3 +1,4 @@
+from os.path import relpath
 from pathlib import Path
 
 import pytest
@@ -117,6 +118,14 @@ def test_a_null_in_a_required_column_fails_the_whole_append(spark, make_table):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_a_relative_location_with_odd_characters_is_taken_from_the_working_directory(spark, tmp_path):
+    table = DeletableTable.create(spark, f"test_{unique_name()}.t", SCHEMA, relpath(tmp_path / "it's here"), MARK)
+    table.append(frame(spark, ROWS))
+    table.delete("delay = 1")
+    table.purge(min_marked_share=1)
+    assert_same_rows(table.read(), SURVIVORS)
+
+
 def test_only_external_tables_are_replaced(spark, make_table, tmp_path):
     table = make_table(MARK)
     assert DeletableTable.create(spark, table.name, SCHEMA, str(tmp_path), REWRITE).read().isEmpty()

@@ -64,6 +64,12 @@ def test_a_second_import_wholly_replaces_the_matrix(spark, tmp_path):
     assert (matrix.n_variants, rows_of(matrix.samples), matrix.entries.count()) == (1, [("c",)], 1)
 
 
+def test_a_folder_without_vcf_files_is_refused(spark, tmp_path):
+    write_lines(tmp_path / "in/notes.txt", ["not a VCF file"])
+    with pytest.raises(FileNotFoundError, match="No file"):
+        import_vcf(spark, str(tmp_path / "in"), str(tmp_path / "matrix"))
+
+
 def test_streamed_files_in_any_order_give_the_matrix_of_one_import(spark, tmp_path):
     inbox, folder = tmp_path / "in", str(tmp_path / "growing")
     deliveries = {"2.vcf.bgz": SECOND, "1.vcf": FIRST, "3.vcf": vcf("a b", "1 10 . A G . . . GT ./. 1/1")}
@@ -110,8 +116,8 @@ def test_the_study_runs_from_files_to_plots(spark, awkward_dir, tmp_path):
     for file_id in {row[0] for row in tables["vcf_lines"]}:
         lines = [line for owner, _, line in tables["vcf_lines"] if owner == file_id]
         write_lines(base / f"vcf/{file_id + 500}.vcf.bgz", lines)
-    registry = [("sample_id", "super_population", "is_female", "purple_hair", "caffeine_consumption"), *tables["phenotypes"]]
-    fields = (["NA" if value is None else '"' + str(value).replace('"', '""') + '"' for value in row] for row in registry)
+    registry = [read_table(spark, awkward_dir, "phenotypes").columns, *tables["phenotypes"]]
+    fields = (["NA" if x is None else '"' + str(x).replace('"', '""') + '"' for x in row] for row in registry)
     write_lines(base / "phenotypes/registry.tsv", ["\t".join(row) for row in fields])
 
     outputs = {name: published(spark, base / "study", name) for name in run_association_study(spark, str(base))}
