@@ -5,8 +5,9 @@ two tile-by-tile matrices whatever the size of the cohort, and a pair of samples
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import combinations_with_replacement, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.blocks import SAMPLES_PER_WORD, decode, dense_words, pack_dosages, row_blocks, standardise
 from quadrel.operators.matrix import GenotypeMatrix
 
+Batches = Iterator[pa.RecordBatch]
+
+_TILE_PAIR = ["tile_a", "tile_b"]
+_STRIP_KEY = [*_TILE_PAIR, "first_row"]
+_STRIP_ROWS = 64
+
 _SLAB_SCHEMA = "tile_a bigint, tile_b bigint, frequencies binary, words_a binary, words_b binary"
+_STRIP_SCHEMA = "tile_a bigint, tile_b bigint, first_row bigint, cells binary"
+_PAIR_SCHEMA = "no_a bigint, no_b bigint, n_shared bigint, relatedness double"
 
 
 def relatedness(matrix: GenotypeMatrix, at_least: float | None = None, tile_words: int = 64) -> DataFrame:
@@ -26,77 +35,94 @@ def relatedness(matrix: GenotypeMatrix, at_least: float | None = None, tile_word
     It is about 1 for a sample and itself or its duplicate, 0.5 for first-degree relatives and 0 for strangers. The
     full result grows with the square of the cohort; `at_least` keeps only the pairs that reach a value.
     """
-    packed = pack_dosages(matrix)
-    n_samples, spark = packed.n_samples, matrix.spark
-    n_tiles = -(-n_samples // (tile_words * SAMPLES_PER_WORD))
+    packed, spark = pack_dosages(matrix), matrix.spark
+    product = _TiledProduct(packed.n_samples, packed.n_polymorphic, tile_words, at_least)
+    n_tiles = -(-packed.n_samples // product.tile_size)
     n_tile_pairs = max(1, n_tiles * (n_tiles + 1) // 2)
     # With fewer tile pairs than cores, the variants of each are shared out and the partial products added.
-    n_shares = -(-spark.sparkContext.defaultParallelism // n_tile_pairs)
+    n_shares = max(1, spark.sparkContext.defaultParallelism // n_tile_pairs)
 
-    slabs = packed.polymorphic.drop(*VARIANT_KEY).mapInArrow(
-        partial(_cut_slabs, n_samples=n_samples, tile_words=tile_words), _SLAB_SCHEMA
-    )
-    if packed.n_polymorphic == 0:
-        slabs = spark.range(n_tiles).selectExpr(
-            "id AS tile_a",
-            f"explode(sequence(id, {n_tiles - 1})) AS tile_b",
-            *(f"binary('') AS {name}" for name in ("frequencies", "words_a", "words_b")),
-        )
-    pairs = (
+    if packed.n_polymorphic:
+        slabs = packed.polymorphic.drop(*VARIANT_KEY).mapInArrow(product.cut_slabs, _SLAB_SCHEMA)
+    else:
+        slabs = spark.range(n_tiles).selectExpr("id AS tile_a", f"explode(sequence(id, {n_tiles - 1})) AS tile_b")
+    slabs = (
         slabs.withColumn("share", F.spark_partition_id() % n_shares)
-        .repartition(n_tile_pairs * n_shares, "tile_a", "tile_b", "share")
-        .sortWithinPartitions("tile_a", "tile_b")
-        .mapInArrow(
-            partial(
-                _multiply_tiles,
-                n_samples=n_samples,
-                n_variants=max(1, packed.n_polymorphic),
-                tile_size=tile_words * SAMPLES_PER_WORD,
-                at_least=at_least if n_shares == 1 else None,
-            ),
-            "no_a bigint, no_b bigint, n_shared bigint, relatedness double",
-        )
+        .repartition(n_tile_pairs * n_shares, *_TILE_PAIR, "share")
+        .sortWithinPartitions(_TILE_PAIR)
     )
-    if n_shares > 1:
-        pairs = pairs.groupBy("no_a", "no_b").agg(*(F.sum(name).alias(name) for name in ("n_shared", "relatedness")))
-    if at_least is not None:
-        pairs = pairs.where(F.col("relatedness") >= at_least)
+    if n_shares == 1:
+        pairs = slabs.mapInArrow(lambda batches: product.list_pairs(product.multiply(batches)), _PAIR_SCHEMA)
+    else:
+        strips = slabs.mapInArrow(product.multiply, _STRIP_SCHEMA).repartition(*_STRIP_KEY)
+        pairs = strips.sortWithinPartitions(_STRIP_KEY).mapInArrow(product.list_pairs, _PAIR_SCHEMA)
+
+    samples = packed.samples()
     for side in "ab":
-        names = packed.samples().selectExpr(f"sample_no AS no_{side}", f"sample_id AS sample_{side}")
+        names = samples.selectExpr(f"sample_no AS no_{side}", f"sample_id AS sample_{side}")
         pairs = pairs.join(matrix.sample_side(names), f"no_{side}")
     return pairs.select("sample_a", "sample_b", "n_shared", "relatedness")
 
 
-def _cut_slabs(batches: Iterator[pa.RecordBatch], n_samples: int, tile_words: int) -> Iterator[pa.RecordBatch]:
-    """For each block of variants and pair of tiles, a *slab*: the block's frequencies and both tiles' words."""
-    widest = max(n_samples // SAMPLES_PER_WORD, min(n_samples, tile_words * SAMPLES_PER_WORD))
-    for block in row_blocks(batches, cells_per_row=widest):
-        words, frequencies = dense_words(block, n_samples), block["dosage_freq"].to_numpy().tobytes()
-        tiles = [words[:, start : start + tile_words].tobytes() for start in range(0, words.shape[1], tile_words)]
-        for a, b in combinations_with_replacement(range(len(tiles)), 2):
-            yield pa.RecordBatch.from_pylist(
-                [{"tile_a": a, "tile_b": b, "frequencies": frequencies, "words_a": tiles[a], "words_b": tiles[b]}]
-            )
+@dataclass(frozen=True)
+class _TiledProduct:
+    """The three steps that run inside tasks."""
+
+    n_samples: int
+    n_variants: int
+    tile_words: int
+    at_least: float | None
+
+    @property
+    def tile_size(self) -> int:
+        return self.tile_words * SAMPLES_PER_WORD
 
+    def cut_slabs(self, batches: Batches) -> Batches:
+        """For each block of variants and pair of tiles, a *slab*: the block's frequencies and both tiles' words."""
+        widest = max(self.n_samples // SAMPLES_PER_WORD, min(self.n_samples, self.tile_size))
+        for block in row_blocks(batches, cells_per_row=widest):
+            words, frequencies = dense_words(block, self.n_samples), block["dosage_freq"].to_numpy().tobytes()
+            starts = range(0, words.shape[1], self.tile_words)
+            tiles = [words[:, start : start + self.tile_words].tobytes() for start in starts]
+            for a, b in combinations_with_replacement(range(len(tiles)), 2):
+                yield _one_row(tile_a=a, tile_b=b, frequencies=frequencies, words_a=tiles[a], words_b=tiles[b])
 
-def _multiply_tiles(
-    batches: Iterator[pa.RecordBatch], n_samples: int, n_variants: int, tile_size: int, at_least: float | None
-) -> Iterator[pa.RecordBatch]:
-    """Add up the products of slabs that arrive sorted by tile pair, one slab in memory at a time."""
-    slabs = (slab for batch in batches for slab in batch.to_pylist())
-    for tiles, tile_slabs in groupby(slabs, key=lambda slab: (slab["tile_a"], slab["tile_b"])):
-        nos_a, nos_b = (np.arange(tile * tile_size, min((tile + 1) * tile_size, n_samples)) for tile in tiles)
-        products, shared = np.zeros((2, len(nos_a), len(nos_b)))
-        for slab in filter(lambda slab: slab["frequencies"], tile_slabs):
-            frequencies = np.frombuffer(slab["frequencies"])
-            codes_a, codes_b = (
-                decode(np.frombuffer(slab[side], dtype="<i8").reshape(len(frequencies), -1), len(nos))
-                for side, nos in (("words_a", nos_a), ("words_b", nos_b))
+    def multiply(self, sorted_slabs: Batches) -> Batches:
+        """Add up each tile pair's products and shared calls, and cut the two matrices into *strips* of rows."""
+        for (tile_a, tile_b), slabs in _grouped(sorted_slabs, _TILE_PAIR):
+            widths = {"words_a": len(self._sample_nos(tile_a)), "words_b": len(self._sample_nos(tile_b))}
+            sums = np.zeros((2, *widths.values()))
+            for slab in slabs if self.n_variants else ():
+                frequencies = np.frombuffer(slab["frequencies"])
+                codes_a, codes_b = (
+                    decode(np.frombuffer(slab[side], dtype="<i8").reshape(len(frequencies), -1), width)
+                    for side, width in widths.items()
+                )
+                sums[0] += standardise(codes_a, frequencies).T @ standardise(codes_b, frequencies) / self.n_variants
+                sums[1] += (codes_a > 0).astype(np.float32).T @ (codes_b > 0).astype(np.float32)
+            for first_row in range(0, sums.shape[1], _STRIP_ROWS):
+                cells = sums[:, first_row : first_row + _STRIP_ROWS].tobytes()
+                yield _one_row(tile_a=tile_a, tile_b=tile_b, first_row=first_row, cells=cells)
+
+    def list_pairs(self, sorted_strips: Batches) -> Batches:
+        """Add up the shares of each strip and list its wanted cells."""
+        for (tile_a, tile_b, first_row), strips in _grouped(sorted_strips, _STRIP_KEY):
+            nos_a, nos_b = self._sample_nos(tile_a)[first_row : first_row + _STRIP_ROWS], self._sample_nos(tile_b)
+            values, shared = sum(np.frombuffer(strip["cells"]) for strip in strips).reshape(2, len(nos_a), len(nos_b))
+            wanted = nos_a[:, None] <= nos_b
+            a, b = np.nonzero(wanted if self.at_least is None else wanted & (values >= self.at_least))
+            yield pa.record_batch(
+                {"no_a": nos_a[a], "no_b": nos_b[b], "n_shared": shared[a, b].astype(int), "relatedness": values[a, b]}
             )
-            products += standardise(codes_a, frequencies).T @ standardise(codes_b, frequencies) / n_variants
-            shared += (codes_a > 0).astype(np.float32).T @ (codes_b > 0).astype(np.float32)
-        wanted = nos_a[:, None] <= nos_b
-        a, b = np.nonzero(wanted if at_least is None else wanted & (products >= at_least))
-        yield pa.record_batch(
-            {"no_a": nos_a[a], "no_b": nos_b[b], "n_shared": shared[a, b].astype(int), "relatedness": products[a, b]}
-        )
+
+    def _sample_nos(self, tile: int) -> np.ndarray:
+        return np.arange(tile * self.tile_size, min((tile + 1) * self.tile_size, self.n_samples))
+
+
+def _one_row(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])
+
+
+def _grouped(batches: Batches, key: list[str]) -> Iterator[tuple[tuple, Iterator[dict]]]:
+    """Runs of rows with the same key. They are streamed, so a run never has to fit in memory."""
+    return groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter(*key))
