@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrel.scaling import materialize
 
-_FILE_MEASURES = {"rows": "n_rows", "marks": "n_marks", "bytes": "n_bytes"}
+_FILE_MEASURES = {"files": "data_files", "rows": "n_rows", "marks": "n_marks", "bytes": "n_bytes"}
 
 
 def delete_costs(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -23,23 +23,19 @@ def delete_costs(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def compare_listings(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two results of `DeletableTable.files` by `file_id`.
+    """Compare two results of `DeletableTable.statistics` by `file_id`.
 
-    Gives rows, marks and bytes `_before` and `_after`, and `file_change`: `added`, `removed`, `replaced`, `marked`
-    or `untouched`.
+    Gives files, rows, marks and bytes `_before` and `_after`, and `file_change`: `added`, `removed`, `replaced`,
+    `marked` or `untouched`.
     """
-    both = before.selectExpr("*", "'before' AS moment").unionByName(after.selectExpr("*", "'after' AS moment"))
-    totals = [
-        F.expr(f"sum(if(moment = '{moment}', {column}, 0)) AS {name}_{moment}")
-        for moment in ("before", "after")
-        for name, column in _FILE_MEASURES.items()
-    ]
-    paths = [F.expr(f"min(if(moment = '{moment}', path, NULL)) AS path_{moment}") for moment in ("before", "after")]
+    old, new = (
+        listing.selectExpr("file_id", *(f"{column} AS {name}_{moment}" for name, column in _FILE_MEASURES.items()))
+        for listing, moment in ((before, "before"), (after, "after"))
+    )
     change = F.expr("""
-        CASE WHEN path_before IS NULL THEN 'added'
-             WHEN path_after IS NULL THEN 'removed'
-             WHEN path_before != path_after THEN 'replaced'
+        CASE WHEN files_before IS NULL THEN 'added'
+             WHEN files_after IS NULL THEN 'removed'
+             WHEN files_before != files_after THEN 'replaced'
              WHEN marks_after > marks_before THEN 'marked'
              ELSE 'untouched' END""")
-    files = both.groupBy("file_id").agg(*totals, *paths)
-    return files.withColumn("file_change", change).drop("path_before", "path_after")
+    return old.join(new, "file_id", "full").withColumn("file_change", change).fillna(0)

@@ -11,6 +11,7 @@ from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.blocks import PackedDosages, centre, sum_over_blocks, unpack
 from quadrel.operators.linear_regression import linear_scan
 from quadrel.operators.matrix import GenotypeMatrix
+from quadrel.operators.moments import moments
 from quadrel.operators.pca import Components
 from quadrel.scaling import materialize, save
 from quadrel.storage import VersionedFolder
@@ -89,14 +90,7 @@ def _calibrate(training: DataFrame, variables: list[str]) -> tuple[float, list[f
     The effects' slope is held to at most 1. It may correct linked variants that count twice, but it must not
     undo the shrinkage, which on the training samples would always seem to help.
     """
-    values = [f"double({variable})" for variable in variables]
-    means, covariances = training.selectExpr(
-        f"array({', '.join(f'avg({value})' for value in values)})",
-        f"array({', '.join(f'covar_pop({a}, {b})' for i, a in enumerate(values) for b in values[i:])})",
-    ).first()
-    scatter = np.zeros((len(values), len(values)))
-    scatter[np.triu_indices(len(values))] = covariances
-    scatter += np.triu(scatter, 1).T
+    _, means, scatter = moments(training, variables)[()]
     effect_slope = np.linalg.lstsq(scatter[1:, 1:], scatter[1:, 0], rcond=1e-10)[0][0].clip(0, 1)
     ancestry_slopes = np.linalg.lstsq(scatter[2:, 2:], scatter[2:, 0] - effect_slope * scatter[2:, 1], rcond=1e-10)[0]
     slopes = np.append(effect_slope, ancestry_slopes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.operators.matrix import GenotypeMatrix
+from quadrel.scaling import broadcast_if_small, materialize
 
 Matrix = TypeVar("Matrix", bound=GenotypeMatrix)
 
@@ -34,10 +35,14 @@ def resolve_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def key_by(rows: DataFrame, key: str) -> KeyedRows:
     """Split rows into one per key, with `n_copies`, and the rest, with a `reason`."""
-    resolved = resolve_keys(rows, key)
-    without_key = rows.where(F.isnull(key)).withColumn("reason", F.lit("missing_key"))
-    conflicting = rows.join(resolved.where("conflict"), key, "left_semi").withColumn("reason", F.lit("conflict"))
-    return KeyedRows(resolved.where("NOT conflict").drop("conflict"), without_key.unionByName(conflicting))
+    resolved = materialize(resolve_keys(rows, key))
+    conflicts = resolved.where("conflict").select(key, F.lit("conflict").alias("reason"))
+    rejected = (
+        rows.join(broadcast_if_small(conflicts, conflicts.count()), key, "left")
+        .where(F.isnull(key) | F.isnotnull("reason"))
+        .fillna("missing_key", ["reason"])
+    )
+    return KeyedRows(resolved.where("NOT conflict").drop("conflict"), rejected)
 
 
 def with_traits(matrix: Matrix, registry: DataFrame) -> Matrix:

@@ -5,10 +5,9 @@ The covariates are the same for every variant, so they are factored once and pro
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.calls import dosage
@@ -16,10 +15,9 @@ from quadrel.functions.distributions import student_t_p_value
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.functions.literals import nested_literal
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import collect_bounded
+from quadrel.operators.moments import Moments, moments
 
 STATISTICS = ["beta", "standard_error", "t_stat", "p_value"]
-MAX_STRATA = 10_000
 
 # A sum of squares that a projection shrinks below this share of its size is rounding error.
 _NEGLIGIBLE = 1e-11
@@ -77,31 +75,26 @@ def _design(matrix: GenotypeMatrix, variables: Sequence[str], strata: list[str],
     )
     if not levels:
         return rows.selectExpr("*", "bigint(NULL) AS level_size", *(f"raw_{i} AS var_{i}" for i in numbers))
+    # A variable that does not vary within a level must centre to exactly 0, which its rounded mean may miss.
     means = rows.groupBy(labels).agg(
-        F.count("*").alias("level_size"), *(F.avg(f"raw_{i}").alias(f"mean_{i}") for i in numbers)
+        F.expr("count(*) AS level_size"),
+        *(F.expr(f"avg(raw_{i}) AS mean_{i}") for i in numbers),
+        *(F.expr(f"min(raw_{i}) < max(raw_{i}) AS varies_{i}") for i in numbers),
     )
     return rows.join(matrix.sample_side(means), labels, "left").selectExpr(
-        *rows.columns, "level_size", *(f"raw_{i} - mean_{i} AS var_{i}" for i in numbers)
+        *rows.columns,
+        "level_size",
+        *(f"(raw_{i} - mean_{i}) * int(varies_{i}) AS var_{i}" for i in numbers),
     )
 
 
 def _null_models(design: DataFrame, width: int, strata: list[str]) -> Column:
     """A constant array with each stratum's fit of the trait on everything but dosage."""
-    pairs = combinations_with_replacement(range(width), 2)
-    products = ", ".join(f"count(*) * covar_pop(var_{i}, var_{j})" for i, j in pairs)
-    squares = ", ".join(f"sum(raw_{i} * raw_{i})" for i in range(width))
-    complete = design.where("raw_0 IS NOT NULL")
-    moments = complete.groupBy(*strata).agg(
-        F.expr("count(*) AS n"),
-        F.expr("coalesce(bigint(round(sum(1 / level_size))), 1) AS n_intercepts"),
-        F.expr("sum(raw_0) AS sum_y"),
-        F.expr(f"array({products}) AS products"),
-        F.expr(f"array({squares}) AS squares"),
-    )
-    models = [
-        {name: row[name] for name in strata} | _fit_null_model(row, width)
-        for row in collect_bounded(moments, MAX_STRATA, "groups of samples to scan separately")
-    ]
+    variables = [*(f"var_{i}" for i in range(width)), "raw_0", "coalesce(1 / level_size, 0)"]
+    groups = moments(design.where("raw_0 IS NOT NULL"), variables, strata)
+    models = [dict(zip(strata, key)) | _fit_null_model(group, width) for key, group in groups.items()]
+    if not models and not strata:
+        models = [{"n": 0}]
     labels = "".join(f"{name}: {design.schema[name].dataType.simpleString()}, " for name in strata)
     return nested_literal(
         models,
@@ -110,16 +103,13 @@ def _null_models(design: DataFrame, width: int, strata: list[str]) -> Column:
     )
 
 
-def _fit_null_model(moments: Row, width: int) -> dict:
+def _fit_null_model(group: Moments, width: int) -> dict:
     """Factor the covariates. A model that cannot be fitted lacks `residual_ss`, which nulls its statistics."""
-    model = {"n": moments.n, "dof": moments.n - moments.n_intercepts - width, "sum_y": moments.sum_y}
-    if model["dof"] < 1:
-        return model
-    scatter = np.zeros((width, width))
-    scatter[np.triu_indices(width)] = moments.products
-    scatter += np.triu(scatter, 1).T
+    sum_y, n_levels = group.n * group.means[width:]
+    model = {"n": group.n, "dof": group.n - max(1, round(n_levels)) - width, "sum_y": sum_y}
+    scatter = group.scatter[:width, :width]
     spread = np.sqrt(np.diag(scatter).clip(0))
-    if (spread <= _NEGLIGIBLE * np.sqrt(moments.squares)).any():
+    if model["dof"] < 1 or (spread <= _NEGLIGIBLE * np.sqrt(group.n) * np.abs(group.means[:width])).any():
         return model
     if (np.linalg.eigvalsh((scatter / np.outer(spread, spread))[1:, 1:]) <= _NEGLIGIBLE).any():
         return model

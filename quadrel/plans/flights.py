@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from quadrel.jobs.flights import ATLANTA_TO_WASHINGTON, ROUTE, load_whole_files
 from quadrel.operators.delete_costs import compare_listings, delete_costs
 from quadrel.scaling import materialize, run_together
+from quadrel.sources.catalog import scratch_namespace
 from quadrel.sources.deletable_table import DELETE_MODES, MARK, REWRITE, DeletableTable
 from quadrel.sources.flight_csv import FLIGHT_COLUMNS, FLIGHT_SCHEMA, infer_column_types, parse_flights, sound_flights
 from quadrel.sources.tables import read_table, stream_table
-from quadrel.storage import scratch_folder, unique_name
+from quadrel.storage import scratch_folder
 from quadrel.streaming.flight_load import load_arriving_flights
 
 LONG_DELAY = "delay > 300"
@@ -25,7 +26,8 @@ def flight_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered file wholly or not at all, and say which were refused."""
     lines = read_table(spark, data_dir, "flight_lines")
-    return load_whole_files(lines, scratch_folder(spark, "flights"), _scratch_table_name()).drop("reason")
+    namespace, location = scratch_namespace(spark)
+    return load_whole_files(lines, location, f"{namespace}.flights").drop("reason")
 
 
 def flight_stream_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -35,15 +37,11 @@ def flight_stream_load(spark: SparkSession, data_dir: str, folder: str | None =
     return flights.read()
 
 
-def _scratch_table_name() -> str:
-    return f"scratch_{unique_name()}.flights"
-
-
 def _stored_copy(spark: SparkSession, data_dir: str, delete_mode: str, one_file_per_id: bool = True) -> DeletableTable:
     """A new table with the rows of `flights`, either in their original files or in files of the scan's size."""
     flights = read_table(spark, data_dir, "flights")
-    location = scratch_folder(spark, "flights")
-    table = DeletableTable.create(spark, _scratch_table_name(), FLIGHT_SCHEMA, location, delete_mode)
+    namespace, location = scratch_namespace(spark)
+    table = DeletableTable.create(spark, f"{namespace}.flights", FLIGHT_SCHEMA, location, delete_mode)
     cores = spark.sparkContext.defaultParallelism
     table.append(flights.repartition(cores, "file_id") if one_file_per_id else flights.drop("file_id"))
     return table
@@ -82,9 +80,9 @@ def delete_file_changes(spark: SparkSession, data_dir: str, condition: str = ATL
 
     def changes(delete_mode: str) -> DataFrame:
         table = _stored_copy(spark, data_dir, delete_mode)
-        before = materialize(table.files())
+        before = materialize(table.statistics())
         table.delete(condition)
-        return compare_listings(before, table.files()).selectExpr(
+        return compare_listings(before, table.statistics()).selectExpr(
             f"'{delete_mode}' AS delete_mode",
             "file_id",
             "file_change",
@@ -104,9 +102,9 @@ def purge_marked_rows(spark: SparkSession, data_dir: str, min_marked_share: floa
     table = _stored_copy(spark, data_dir, MARK)
     table.delete(ATLANTA_TO_WASHINGTON)
     table.delete(LONG_DELAY)
-    before = materialize(table.files())
+    before = materialize(table.statistics())
     table.purge(min_marked_share)
-    return compare_listings(before, table.files()).selectExpr(
+    return compare_listings(before, table.statistics()).selectExpr(
         "file_id",
         "rows_before",
         "marks_before",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadrel.scaling import broadcast_if_small, collect_bounded, run_together
+from quadrel.sources.catalog import ensure_namespace, replace_table, sql_text
 from quadrel.sources.constraints import conform
 from quadrel.storage import glob, make_folder, unique_name
 
@@ -30,7 +31,9 @@ DELETE_MODES = (REWRITE, MARK)
 MAX_FILES = 1_000_000
 
 # A mark names the physical file too, so it can never apply to that file's replacement.
-_ROW_ADDRESS = ["row_position", "file_id", "data_file"]
+_MARK_SCHEMA = "row_position bigint, file_id bigint, data_file string"
+_FILE_KEY = ["file_id", "data_file"]
+_ROW_ADDRESS = ["row_position", *_FILE_KEY]
 _BYTES_PER_MARK = 112
 
 
@@ -55,29 +58,11 @@ class DeletableTable:
         if delete_mode not in DELETE_MODES:
             raise ValueError(f"The delete mode must be one of {DELETE_MODES}, not {delete_mode!r}.")
         namespace, _, table = name.rpartition(".")
-        if not namespace or not all(part.isidentifier() for part in name.split(".")):
-            raise ValueError(f"{name!r} is not of the form namespace.table.")
-        # The catalog would resolve a relative path against its warehouse instead of the working directory.
-        location = make_folder(spark, location)
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{location}/{namespace}.db')}")
-        for old in (name, f"{name}_marks"):
-            if spark.catalog.tableExists(old):
-                if spark.catalog.getTable(old).tableType != "EXTERNAL":
-                    raise ValueError(f"{old} is not an external table, so replacing it would destroy it.")
-                spark.sql(f"DROP TABLE {old}")
-
-        folder = f"{location}/{table}/{unique_name()}"
-        spark.sql(f"""
-            CREATE TABLE {name} ({schema}, file_id bigint) USING parquet PARTITIONED BY (file_id)
-            LOCATION {_quoted(make_folder(spark, f"{folder}/data"))}
-            TBLPROPERTIES (
-                'delete.mode' = '{delete_mode}',
-                'data.folder' = {_quoted(f"{folder}/data")},
-                'declared.columns' = {_quoted(schema)})""")
-        spark.sql(f"""
-            CREATE TABLE {name}_marks (row_position bigint, file_id bigint, data_file string)
-            USING parquet PARTITIONED BY (file_id, data_file)
-            LOCATION {_quoted(make_folder(spark, f"{folder}/marks"))}""")
+        ensure_namespace(spark, namespace, location)
+        folder = make_folder(spark, f"{location}/{table}/{unique_name()}")
+        properties = {"delete.mode": delete_mode, "data.folder": f"{folder}/data", "declared.columns": schema}
+        replace_table(spark, name, f"{schema}, file_id bigint", f"{folder}/data", ["file_id"], properties)
+        replace_table(spark, f"{name}_marks", _MARK_SCHEMA, f"{folder}/marks", _FILE_KEY)
         spark.sql(f"""
             CREATE OR REPLACE VIEW {name}_live AS
             SELECT kept.* FROM {name} AS kept LEFT ANTI JOIN {name}_marks AS marks
@@ -95,7 +80,7 @@ class DeletableTable:
             rows = rows.withColumn("file_id", F.spark_partition_id().cast("bigint") + first_free)
         written = self._write_files(conform(rows, f"{self._schema}, file_id bigint NOT NULL"))
         if written:
-            partitions = (f"PARTITION (file_id = {id_}) LOCATION {_quoted(path)}" for id_, path in written.items())
+            partitions = (f"{_partition(file_id)} LOCATION {sql_text(path)}" for file_id, path in written.items())
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
 
     def read(self) -> DataFrame:
@@ -113,30 +98,43 @@ class DeletableTable:
 
     def purge(self, min_marked_share: float = 0.01) -> None:
         """Replace each file that has at least this share of marked rows by its live rows, and drop its marks."""
-        files = self.files().where("n_marks > 0")
-        marked = collect_bounded(files.select("file_id", "data_file", "n_marks", "n_rows"), MAX_FILES, "marked files")
-        due = {file.file_id for file in marked if file.n_marks / file.n_rows >= min_marked_share}
+        marked_ids = self._file_ids(self._marks_name)
+        if not marked_ids:
+            return
+        marked = collect_bounded(self.statistics().where(_is_one_of(marked_ids)), MAX_FILES, "marked files")
+        due = {file.file_id for file in marked if file.n_marks and file.n_marks / file.n_rows >= min_marked_share}
         self._replace_files(due, self._live())
         # Marks left behind by a purge that was stopped point to no live file either, and go with the rest.
-        needed = {f"file_id={file.file_id}/data_file={file.data_file}" for file in marked if file.file_id not in due}
-        self._drop_partitions(self._marks_name, set(self._partitions(self._marks_name)) - needed)
+        needed = {(str(file.file_id), name) for file in marked if file.file_id not in due for name in file.data_files}
+        self._drop_partitions(self._marks_name, self._partitions(self._marks_name) - needed)
 
     def files(self) -> DataFrame:
-        """The data files: `file_id`, `data_file`, `path`, `n_bytes`, `n_rows` as stored, and `n_marks`.
+        """The data files: `file_id`, `data_file`, `path` and `n_bytes`.
 
-        The frame is lazy, so save it before an operation to compare it with the state afterwards.
+        This and `statistics` are lazy, so save them before an operation to compare them with the state afterwards.
         """
-        stored = self.spark.table(self.name).groupBy(
+        first_rows = self.spark.table(self.name).where("_metadata.row_index = 0")
+        return first_rows.selectExpr(
             "file_id",
-            F.expr("_metadata.file_name AS data_file"),
-            F.expr("_metadata.file_path AS path"),
-            F.expr("_metadata.file_size AS n_bytes"),
+            "_metadata.file_name AS data_file",
+            "_metadata.file_path AS path",
+            "_metadata.file_size AS n_bytes",
+        )
+
+    def statistics(self) -> DataFrame:
+        """For each `file_id`: its `data_files` (normally one), `n_bytes`, `n_marks`, and `n_rows` as stored."""
+        marks = self.spark.table(self._marks_name).groupBy(_FILE_KEY).agg(F.expr("count(*) AS n_marks"))
+        rows = self.spark.table(self.name).groupBy("file_id").agg(F.expr("count(*) AS n_rows"))
+        return (
+            self.files()
+            .join(marks, _FILE_KEY, "left")
+            .unionByName(rows, allowMissingColumns=True)
+            .groupBy("file_id")
+            .agg(
+                F.expr("sort_array(collect_list(data_file)) AS data_files"),
+                *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_bytes", "n_marks", "n_rows")),
+            )
         )
-        listing = stored.agg(F.count("*").alias("n_rows"))
-        if self.delete_mode == REWRITE:
-            return listing.selectExpr("*", "0L AS n_marks")
-        marks = self.spark.table(self._marks_name).groupBy("file_id", "data_file").agg(F.count("*").alias("n_marks"))
-        return listing.join(marks, ["file_id", "data_file"], "left").fillna(0, ["n_marks"])
 
     def marked_rows(self) -> DataFrame:
         """The row that each mark points to, with its `file_id` and `row_position`."""
@@ -166,11 +164,11 @@ class DeletableTable:
             return
         written = self._write_files(survivors.where(_is_one_of(file_ids)).select(*self.columns, "file_id"))
         swaps = (
-            f"ALTER TABLE {self.name} PARTITION (file_id = {file_id}) SET LOCATION {_quoted(path)}"
+            f"ALTER TABLE {self.name} {_partition(file_id)} SET LOCATION {sql_text(path)}"
             for file_id, path in written.items()
         )
         run_together(self.spark, *(partial(self.spark.sql, swap) for swap in swaps))
-        self._drop_partitions(self.name, [f"file_id={file_id}" for file_id in file_ids if file_id not in written])
+        self._drop_partitions(self.name, [(file_id,) for file_id in file_ids if file_id not in written])
         self.spark.catalog.refreshTable(self.name)
 
     def _write_files(self, rows: DataFrame) -> dict[int, str]:
@@ -179,17 +177,21 @@ class DeletableTable:
         rows.write.partitionBy("file_id").parquet(folder)
         return {int(path.rpartition("=")[2]): path for path in glob(self.spark, f"{folder}/file_id=*")}
 
-    def _partitions(self, table: str) -> list[str]:
+    def _partitions(self, table: str) -> set[tuple[str, ...]]:
+        """The values of each partition, as text."""
         listed = collect_bounded(self.spark.sql(f"SHOW PARTITIONS {table}"), MAX_FILES, "files")
-        return [row.partition for row in listed]
+        return {tuple(part.partition("=")[2] for part in row.partition.split("/")) for row in listed}
 
     def _file_ids(self, table: str) -> set[int]:
-        return {int(name.partition("/")[0].partition("=")[2]) for name in self._partitions(table)}
+        return {int(values[0]) for values in self._partitions(table)}
+
+    def _drop_partitions(self, table: str, partitions: Collection[tuple]) -> None:
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(_partition(*values) for values in partitions)}")
+
 
-    def _drop_partitions(self, table: str, names: Collection[str]) -> None:
-        if names:
-            specs = ("PARTITION (" + name.replace("=", " = '").replace("/", "', ") + "')" for name in names)
-            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(specs)}")
+def _partition(*values: int | str) -> str:
+    return f"PARTITION ({', '.join(f'{name} = {sql_text(str(value))}' for name, value in zip(_FILE_KEY, values))})"
 
 
 def _file_ids_in(rows: DataFrame) -> set[int]:
@@ -198,7 +200,3 @@ def _file_ids_in(rows: DataFrame) -> set[int]:
 
 def _is_one_of(file_ids: Collection[int]) -> Column:
     return F.expr(f"file_id IN ({', '.join(map(str, sorted(file_ids)))})")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from quadrel.scaling import run_together
 from quadrel.sources.constraints import conform
 from quadrel.sources.flight_csv import FLIGHT_SCHEMA, parse_flights, rejected_flights, sound_flights
-from quadrel.streaming.runs import AppendedTable, append_new_rows
+from quadrel.streaming.runs import StoredTable, append_new_rows
 
 
-def load_arriving_flights(lines: DataFrame, folder: str) -> tuple[AppendedTable, AppendedTable]:
+def load_arriving_flights(lines: DataFrame, folder: str) -> tuple[StoredTable, StoredTable]:
     """Append a stream's sound records to a typed table and the others to a quarantine, and return the two.
 
     Each output has its own checkpoint and commit log, so neither loses or repeats a row if the other fails.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import WINDOW_KEY, Windows, count_mentions, resolve_players, with_first_person
 from quadrel.operators.recognisers import Recogniser
-from quadrel.streaming.runs import LARGE_STATE, AppendedTable, append_new_rows, small_state
+from quadrel.streaming.runs import LARGE_STATE, StoredTable, append_new_rows, small_state
 from quadrel.streaming.upserts import UpsertTable, add_up, keep_greatest, upsert_new_rows
 
 
@@ -16,7 +16,7 @@ def running_counts(mentions: DataFrame, folder: str, windows: Windows = Windows(
     return upsert_new_rows(counts, folder, latest, settings=small_state(mentions.sparkSession))
 
 
-def counts_by_time_of_writing(mentions: DataFrame, folder: str, windows: Windows = Windows()) -> AppendedTable:
+def counts_by_time_of_writing(mentions: DataFrame, folder: str, windows: Windows = Windows()) -> StoredTable:
     """Counts by `created_at`, appended once when their window closes.
 
     Windows close at the end of each call, so one call is one delivery. A late mention counts only in those of its

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import Windows, count_mentions, posts_with_person, resolve_players
 from quadrel.operators.recognisers import Recogniser
-from quadrel.scaling import run_together, save
+from quadrel.scaling import run_together
+from quadrel.sources.catalog import replace_table
 from quadrel.sources.delimited import read_roster
 from quadrel.sources.feed import HAS_TEXT, parse_feed, parse_posts, stream_feed
 from quadrel.storage import VersionedFolder, file_signature
-from quadrel.streaming.runs import AppendedTable, append_new_rows, expect_or_drop, small_state
+from quadrel.streaming.runs import StoredTable, append_new_rows, expect_or_drop, small_state
 
 TEXT_RULE = "has_text"
 
 
-def ingest_posts(lines: DataFrame, folder: str, clock: Column | None = None) -> AppendedTable:
+def ingest_posts(lines: DataFrame, folder: str, clock: Column | None = None) -> StoredTable:
     """Append the feed's new posts to a table, stamped `ingested_at` by the clock, which is processing time by default.
 
     Lines without text are dropped and counted under `TEXT_RULE`.
@@ -28,7 +29,7 @@ def ingest_posts(lines: DataFrame, folder: str, clock: Column | None = None) ->
     return append_new_rows(expect_or_drop(parsed, TEXT_RULE, HAS_TEXT), folder)
 
 
-def record_mentions(lines: DataFrame, roster_file: str, recogniser: Recogniser, folder: str) -> AppendedTable:
+def record_mentions(lines: DataFrame, roster_file: str, recogniser: Recogniser, folder: str) -> StoredTable:
     """Append the mentions in the feed's new lines to a table in one step, for callers who need no tables between."""
     named = posts_with_person(parse_posts(lines), recogniser)
     mentions = resolve_players(named, read_roster(lines.sparkSession, roster_file))
@@ -37,11 +38,16 @@ def record_mentions(lines: DataFrame, roster_file: str, recogniser: Recogniser,
 
 @dataclass(frozen=True)
 class FlowTables:
-    posts: AppendedTable
-    roster: DataFrame
-    persons: AppendedTable
-    mentions: AppendedTable
-    counts: AppendedTable
+    posts: StoredTable
+    roster: StoredTable
+    persons: StoredTable
+    mentions: StoredTable
+    counts: StoredTable
+
+    def register(self, namespace: str) -> None:
+        """Make the tables readable by name, as `<namespace>.posts` and so on, in an existing catalog namespace."""
+        for name, table in vars(self).items():
+            replace_table(table.spark, f"{namespace}.{name}", table.schema.toDDL(), table.path)
 
 
 @dataclass(eq=False)
@@ -61,12 +67,12 @@ class MentionFlow:
     clock: Column | None = None
     recorded: bool = False
     windows: Windows = Windows()
-    _roster: tuple[tuple[int, int], DataFrame] | None = field(default=None, init=False, repr=False)
+    _roster: tuple[tuple[int, int], StoredTable] | None = field(default=None, init=False, repr=False)
 
     def run(self) -> FlowTables:
         """Take the files that have arrived through all stages."""
         (posts, persons), roster = run_together(self.spark, self._find_persons, self._load_roster)
-        resolved = resolve_players(persons.stream(), roster)
+        resolved = resolve_players(persons.stream(), roster.read())
         mentions = append_new_rows(
             resolved.select("line_id", "post_id", "ingested_at", "person", "name_canonical"),
             f"{self.output_folder}/mentions",
@@ -92,7 +98,7 @@ class MentionFlow:
         ends = windows.selectExpr("window.end AS window_end")
         return not ends.join(tables.counts.read(), "window_end", "left_anti").isEmpty()
 
-    def _find_persons(self) -> tuple[AppendedTable, AppendedTable]:
+    def _find_persons(self) -> tuple[StoredTable, StoredTable]:
         lines = stream_feed(self.spark, self.feed_folder, self.recorded)
         posts = ingest_posts(lines, f"{self.output_folder}/posts", self.clock)
         named = posts_with_person(posts.stream(), self.recogniser)
@@ -103,8 +109,9 @@ class MentionFlow:
         signature = file_signature(self.spark, self.roster_file)
         if self._roster is None or self._roster[0] != signature:
             with VersionedFolder(self.spark, f"{self.output_folder}/roster").publish() as folder:
-                table = save(read_roster(self.spark, self.roster_file), folder)
-            self._roster = signature, table
+                rows = read_roster(self.spark, self.roster_file)
+                rows.write.parquet(folder)
+            self._roster = signature, StoredTable(self.spark, folder, rows.schema)
         return self._roster[1]
 
     def _tick(self) -> DataFrame:

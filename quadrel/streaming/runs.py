@@ -4,7 +4,7 @@ import logging
 import threading
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,13 +78,13 @@ def catch_up(
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """A Parquet table that a stream appends to exactly once, with what the rules `dropped` in the latest run."""
+class StoredTable:
+    """A Parquet table, with the rows that each rule `dropped` on their way to it in the latest run."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    dropped: Counter[str]
+    dropped: Counter[str] = field(default_factory=Counter)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -93,8 +93,8 @@ class AppendedTable:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
 
-def append_new_rows(stream: DataFrame, folder: str, settings: Settings | None = None) -> AppendedTable:
-    """Catch a stream up into the table in `folder`, which also holds the stream's checkpoint."""
+def append_new_rows(stream: DataFrame, folder: str, settings: Settings | None = None) -> StoredTable:
+    """Append a stream's new rows, exactly once, to the table in `folder`, which also holds the checkpoint."""
     spark, path = stream.sparkSession, f"{folder}/rows"
     writer = stream.writeStream.format("parquet").option("path", path)
-    return AppendedTable(spark, path, stream.schema, catch_up(spark, writer, f"{folder}/checkpoint", settings))
+    return StoredTable(spark, path, stream.schema, catch_up(spark, writer, f"{folder}/checkpoint", settings))

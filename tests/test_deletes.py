@@ -79,7 +79,7 @@ def test_rows_appended_after_deleting_everything_stay(spark, make_table, delete_
 def test_a_rewrite_that_was_stopped_midway_can_be_run_again(spark, make_table, monkeypatch):
     table = make_table(REWRITE)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped midway"):
-        fail_statement(patch, spark, "(file_id = 4) SET LOCATION")
+        fail_statement(patch, spark, "(file_id = '4') SET LOCATION")
         table.delete("delay = 1")
     assert_same_rows(table.read(), [*SURVIVORS, ("a", 1, 2), ("a", 1, 4)])
     table.delete("delay = 1")

@@ -33,7 +33,7 @@ def window_counts(counts) -> dict[tuple, int]:
     return by_window
 
 
-def test_the_flow_resumes_without_losing_or_repeating_rows(make_flow, tmp_path):
+def test_the_flow_resumes_without_losing_or_repeating_rows(spark, make_flow, tmp_path):
     def deliver(name: str, *lines: tuple[float, str]):
         write_lines(tmp_path / "feed" / name, [recorded_line(minute(time), line) for time, line in lines])
         return make_flow(clock=F.col("received_at"), recorded=True).run()
@@ -50,8 +50,11 @@ def test_the_flow_resumes_without_losing_or_repeating_rows(make_flow, tmp_path):
     third = deliver("3.json", (100, post_line("審判")))
     closed = {(-4, "朧鞍"): 1, (-2, "朧鞍"): 2, (0, "朧鞍"): 2, (10, "珀嶺"): 1, (12, "珀嶺"): 1}
     assert window_counts(third.counts.read()) == closed
-    assert rows_of(third.roster) == [("審判", "主審")]
-    assert [table.read().count() for table in (third.posts, third.persons, third.mentions)] == [7, 6, 4]
+    assert rows_of(third.roster.read()) == [("審判", "主審")]
+
+    third.register("default")
+    sizes = {"posts": 7, "roster": 1, "persons": 6, "mentions": 4, "counts": 5}
+    assert {name: spark.table(name).count() for name in sizes} == sizes
 
 
 def test_live_windows_close_while_the_feed_is_silent(make_flow, tmp_path):
