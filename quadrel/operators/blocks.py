@@ -156,7 +156,7 @@ def sum_over_blocks(
         n_reducers = min(cores, result.size // _CHUNK_CELLS + 1)
         summed = summed.repartition(n_reducers, "start").mapInArrow(chunk_sums, schema)
     for start, values in _chunks(summed.toArrow().to_batches()):
-        result.ravel()[start : start + len(values)] = values
+        result.ravel()[start : start + len(values)] += values
     return result
 
 

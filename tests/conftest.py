@@ -7,8 +7,13 @@ from quadrel.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
 
-# The tests' queries are too short to repay the optimising compiler.
-QUICK_JVM = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"}
+TEST_SETTINGS = {
+    # Adaptive execution would merge the small test data into one partition and so hide mistakes across partitions.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    # The tests' queries are too short to repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+}
 
 
 def pytest_addoption(parser):
@@ -26,7 +31,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(4, QUICK_JVM | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
+    session = build_session(4, TEST_SETTINGS | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -49,7 +49,7 @@ def test_small_tails_keep_their_precision(spark):
 
 
 def test_ranking_spreads_a_hot_value_over_several_runs(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+    settings({"spark.sql.shuffle.partitions": "7"})
     random = Random(3)
     rows = [(random.choice([0.5, random.random()]), key, random.random() + key / 50) for key in range(400)]
     ranking = rank(spark.createDataFrame(rows, "p double, key int, x double"), ["p", "key"])
