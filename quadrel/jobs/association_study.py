@@ -36,7 +36,8 @@ def ancestry_adjusted_scan(
     matrix: GenotypeMatrix, components: Components, design: StudyDesign = StudyDesign()
 ) -> DataFrame:
     """Scan a matrix whose samples have traits, correcting for the covariates and the leading components."""
-    ancestry = (f"get(scores, {i})" for i in range(design.n_ancestry_covariates))
+    # A component beyond the matrix's rank is 0 for everyone, which leaves the fits without a unique solution.
+    ancestry = (f"coalesce(get(scores, {i}), 0)" for i in range(design.n_ancestry_covariates))
     return linear_scan(matrix.annotate_samples(components.scores), design.trait, [*design.covariates, *ancestry])
 
 

@@ -28,6 +28,9 @@ LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Spark would clear a page of up to 64 MB for every hash table and sorter, however few rows it gets.
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

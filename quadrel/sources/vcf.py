@@ -127,6 +127,18 @@ def alternate_alleles(variants: DataFrame) -> DataFrame:
     )
 
 
+def entries_as_text(entries: DataFrame) -> DataFrame:
+    """Imported entries with `gt` and `ad` spelt as in a VCF cell, such as `0/1` and `7,5`."""
+    return entries.selectExpr(
+        *VARIANT_KEY,
+        "sample_id",
+        "array_join(CAST(gt AS array<string>), '/') AS gt",
+        "coalesce(ad_text, array_join(CAST(ad AS array<string>), ',')) AS ad",
+        "dp",
+        "gq",
+    )
+
+
 def _variant_key() -> list[Column]:
     """The variant key in a record's `fields`."""
     return [

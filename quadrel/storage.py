@@ -45,12 +45,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave the setting out."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or not in_use.startswith(make_folder(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quadrel-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quadrel-"))
     return context.getCheckpointDir()
 
 

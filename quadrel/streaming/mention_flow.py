@@ -91,8 +91,13 @@ class MentionFlow:
             yield self.run()
             time.sleep(max(0.0, started + interval_seconds - time.monotonic()))
 
-    def has_open_windows(self, tables: FlowTables) -> bool:
-        """Whether the latest mention still waits for a window to close, for callers who want to stop when none does."""
+    def run_until_closed(self, interval_seconds: float = 30) -> FlowTables:
+        """Run live until the clock has closed the windows of every mention so far, as after the end of a match."""
+        if self.clock is not None:
+            raise ValueError("Only the ingestion clock advances while the feed is silent.")
+        return next(tables for tables in self.run_live(interval_seconds) if not self._has_open_windows(tables))
+
+    def _has_open_windows(self, tables: FlowTables) -> bool:
         latest = tables.mentions.read().selectExpr("max(ingested_at) AS ingested_at")
         windows = latest.select(F.window("ingested_at", self.windows.length, self.windows.slide))
         ends = windows.selectExpr("window.end AS window_end")

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrel.functions.calls import dosage
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.scaling import broadcast_if_small, materialize
@@ -61,6 +62,15 @@ class GrowingMatrix:
             entries.join(stale, identity, "left_anti").drop("part"),
         )
 
+    def variant_summary(self) -> DataFrame:
+        """Each variant with the `file_id` of its current record, its entries with and without a call, and dosage."""
+        counts = {
+            "n_called": F.count("gt"),
+            "n_missing": F.count_if(F.isnull("gt")),
+            "total_dosage": F.sum(dosage()),
+        }
+        return self.read().summarise_variants(counts).fillna(0, list(counts)).select(*VARIANT_KEY, "file_id", *counts)
+
     def rejected(self) -> DataFrame:
         """The unsound records of all deliveries so far."""
         return self._table("rejected", self.folders.live())

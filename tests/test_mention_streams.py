@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from quadrel.operators.mentions import Windows
 from quadrel.operators.recognisers import name_list_recogniser
 from quadrel.plans import feed, feed_streams
-from quadrel.plans.inputs import mentions_in
+from quadrel.plans.inputs import listed_names, mentions_in
 from quadrel.plans.inputs_sql import MENTIONS, POSTS, WINDOWED
 from quadrel.sources.tables import stream_table
 from quadrel.streaming.mention_counts import counts_by_time_of_writing
-from quadrel.streaming.mention_flow import TEXT_RULE, MentionFlow
+from quadrel.streaming.mention_flow import TEXT_RULE, MentionFlow, record_mentions
 from tests.helpers import add_rows, minute, post_line, recorded_line, rows_of, run_sql, write_lines, write_tables
 
 
@@ -64,10 +64,21 @@ def test_live_windows_close_while_the_feed_is_silent(make_flow, tmp_path):
     for number, lines in enumerate(deliveries):
         write_lines(tmp_path / "feed" / f"{number}.json", lines)
         next(runs)
-    tables = next(tables for _, tables in zip(range(30), runs) if not flow.has_open_windows(tables))
+    tables = flow.run_until_closed(interval_seconds=0.5)
     assert rows_of(tables.counts.read().groupBy("name_canonical").sum("mentions")) == [("朧鞍", 4), ("珀嶺", 2)]
 
 
+def test_every_matching_roster_row_gives_one_mention_across_restarts(spark, tmp_path):
+    data, roster = write_tables(tmp_path / "data", person_names=[("朧",)]), tmp_path / "roster.csv"
+    roster.write_bytes('name_alias,name_canonical\r\n朧, a\r\n朧, a\r\n朧,\r\n朧,""\r\n朧 ,b\r\n,朧\r\n朧,007'.encode())
+    for line_id in (1, 2):
+        add_rows(data, "posts", [(line_id, minute(0), post_line("朧"))])
+        lines = stream_table(spark, data, "posts")
+        table = record_mentions(lines, str(roster), listed_names(spark, data), str(tmp_path / "mentions"))
+    expected = [(line_id, name) for line_id in (1, 2) for name in (" a", " a", None, "", "007")]
+    assert rows_of(table.read().select("line_id", "name_canonical")) == rows_of(expected)
+
+
 def test_a_late_mention_counts_only_in_windows_that_are_still_open(spark, tmp_path):
     data = write_tables(tmp_path / "data", person_names=[("朧",)], roster=[("朧", "朧鞍")])
     deliveries = [

@@ -5,8 +5,10 @@ from statistics import NormalDist, median
 import numpy as np
 import pytest
 
+from quadrel.jobs.association_study import ancestry_adjusted_scan
 from quadrel.operators.linear_regression import linear_scan
 from quadrel.operators.logistic_regression import logistic_scan
+from quadrel.operators.pca import principal_components
 from quadrel.plans import association, association_sql
 from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
 from tests.brute_force import DenseMatrix, least_squares, logistic
@@ -71,6 +73,11 @@ def test_logistic_scan_takes_a_numeric_covariate(spark, awkward_dir):
     assert_same_rows(scan, dense.scan(logistic, *map(dense.trait, ["purple_hair", "is_female", TRAIT])))
 
 
+def test_too_few_components_null_the_adjusted_fits_but_keep_the_samples(degenerate):
+    scan = ancestry_adjusted_scan(degenerate, principal_components(degenerate, k=1))
+    assert rows_of(scan.select("n", "beta").distinct()) == [(8, None)]
+
+
 @pytest.fixture(scope="module")
 def degenerate(spark, tmp_path_factory):
     """At positions 1 to 5: ordinary, constant, never called, equal to sex, and a perfect predictor of both traits."""
