@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.jobs.imports import PHENOTYPE_TEXT_COLUMNS, import_vcf
 from quadrel.operators.keyed import with_traits
-from quadrel.operators.linear_regression import linear_scan
+from quadrel.operators.linear_regression import packed_linear_scan
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.pca import Components, principal_components
 from quadrel.operators.quality_filters import Thresholds, balance_summary, balance_tallies, clean
@@ -38,7 +38,8 @@ def ancestry_adjusted_scan(
     """Scan a matrix whose samples have traits, correcting for the covariates and the leading components."""
     # A component beyond the matrix's rank is 0 for everyone, which leaves the fits without a unique solution.
     ancestry = (f"coalesce(get(scores, {i}), 0)" for i in range(design.n_ancestry_covariates))
-    return linear_scan(matrix.annotate_samples(components.scores), design.trait, [*design.covariates, *ancestry])
+    samples = matrix.annotate_samples(components.scores).samples
+    return packed_linear_scan(components.packed, samples, design.trait, [*design.covariates, *ancestry])
 
 
 def run_association_study(
@@ -64,31 +65,31 @@ def run_association_study(
         lambda: clean(with_traits(imported, registry), design.thresholds, balance_tallies(design.thresholds)),
         partial(contig_offsets, imported.variants),
     )
-
+    components = principal_components(cleaned, design.n_components)
+    scans = {
+        "unadjusted": packed_linear_scan(components.packed, cleaned.samples, design.trait),
+        "adjusted": ancestry_adjusted_scan(cleaned, components, design),
+    }
+    summaries = {
+        "report": _report(imported, cleaned, n_variants_kept=components.packed.rows.count()),
+        "eigenvalues": components.eigenvalue_table().coalesce(1),
+        "scores": components.scores.drop("sample_no"),
+    }
     with VersionedFolder(spark, f"{base_folder}/study").publish() as folder:
-
-        def save_scan(name: str, scan: DataFrame) -> dict[str, DataFrame]:
-            stored = save_all(folder, **{name: scan})[name]
-            plots = {f"{name}_manhattan": manhattan(stored, offsets), f"{name}_qq": quantile_quantile(stored)}
-            return {name: stored} | save_all(folder, **plots)
-
-        def unadjusted() -> dict[str, DataFrame]:
-            tables = save_scan("unadjusted", linear_scan(cleaned, design.trait))
-            return tables | save_all(folder, report=_report(imported, cleaned, tables["unadjusted"].count()))
-
-        def adjusted() -> dict[str, DataFrame]:
-            components = principal_components(cleaned, design.n_components)
-            eigenvalues, scores = components.eigenvalue_table().coalesce(1), components.scores.drop("sample_no")
-            ancestry, scan = run_together(
-                spark,
-                partial(save_all, folder, eigenvalues=eigenvalues, scores=scores),
-                lambda: save_scan("adjusted", ancestry_adjusted_scan(cleaned, components, design)),
-            )
-            return ancestry | scan
-
-        first, second = run_together(spark, unadjusted, adjusted)
-    _log.info("Quality control: %s", first["report"].first().asDict())
-    return first | second
+        saved = run_together(
+            spark,
+            partial(save_all, folder, **summaries),
+            *(partial(_save_with_plots, folder, name, scan, offsets) for name, scan in scans.items()),
+        )
+    tables = {name: table for group in saved for name, table in group.items()}
+    _log.info("Quality control: %s", tables["report"].first().asDict())
+    return tables
+
+
+def _save_with_plots(folder: str, name: str, scan: DataFrame, offsets: DataFrame) -> dict[str, DataFrame]:
+    stored = save_all(folder, **{name: scan})[name]
+    plots = {f"{name}_manhattan": manhattan(stored, offsets), f"{name}_qq": quantile_quantile(stored)}
+    return {name: stored} | save_all(folder, **plots)
 
 
 def _report(imported: GenotypeMatrix, cleaned: GenotypeMatrix, n_variants_kept: int) -> DataFrame:

@@ -5,7 +5,7 @@ shuffle carries one word per 32 entries, and every later pass reads the packed r
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quadrel.functions.calls import dosage
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import materialize
+from quadrel.scaling import collect_bounded, materialize
 
 VARIANT_KEY_SCHEMA = "contig string, pos bigint, ref_allele string, alt_alleles string"
 
@@ -59,6 +59,13 @@ class PackedDosages:
         """Each `sample_id` with its `sample_no`, from 0, and with its row of each given matrix as an array column."""
         return _sample_frame(self.rows.sparkSession, self.sample_ids, **matrices)
 
+    def sample_values(self, samples: DataFrame, variables: Sequence[str]) -> np.ndarray:
+        """SQL expressions over a frame with a row per packed sample, as a matrix in code order. Null becomes NaN."""
+        selected = samples.selectExpr("sample_id", *(f"double({variable})" for variable in variables))
+        rows = {sample_id: values for sample_id, *values in collect_bounded(selected, self.n_samples, "samples")}
+        ordered = [rows[sample_id] for sample_id in self.sample_ids.to_pylist()]
+        return np.array(ordered, dtype=float).reshape(self.n_samples, len(variables))
+
 
 def _sample_frame(spark: SparkSession, sample_ids: pa.Array, **matrices: np.ndarray) -> DataFrame:
     arrays = {name: list_array(values) for name, values in matrices.items()}

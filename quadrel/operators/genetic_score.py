@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.blocks import PackedDosages, centre, sum_over_blocks, unpack
-from quadrel.operators.linear_regression import linear_scan
-from quadrel.operators.matrix import GenotypeMatrix
+from quadrel.operators.linear_regression import packed_linear_scan
 from quadrel.operators.moments import moments
 from quadrel.operators.pca import Components
 from quadrel.scaling import materialize, save
@@ -52,7 +51,7 @@ class GeneticScore:
 
 
 def fit_genetic_score(
-    matrix: GenotypeMatrix, components: Components, trait: str, expected_causal: float = 2, effect_size: float = 0.4
+    samples: DataFrame, components: Components, trait: str, expected_causal: float = 2, effect_size: float = 0.4
 ) -> GeneticScore:
     """Learn a score from the samples whose `trait`, a SQL expression, is not null.
 
@@ -62,7 +61,7 @@ def fit_genetic_score(
     ancestry, and the ancestry part is folded into the weights, so that scoring new samples needs no components.
     """
     packed = components.packed
-    n_training, variance = matrix.samples.selectExpr(f"count({trait})", f"var_pop(double({trait}))").first()
+    n_training, variance = samples.selectExpr(f"count({trait})", f"var_pop(double({trait}))").first()
     k = min(len(components.eigenvalues), n_training // _SAMPLES_PER_COMPONENT)
     ancestry = [f"scores[{i}]" for i in range(k)]
 
@@ -70,13 +69,13 @@ def fit_genetic_score(
     prior_log_odds = np.log(expected_causal / max(expected_causal, packed.n_polymorphic))
     shrinkage = f"({prior_variance}D / ({prior_variance}D + pow(standard_error, 2)))"
     log_odds = f"{prior_log_odds}D + (log1p(-{shrinkage}) + {shrinkage} * t_stat * t_stat) / 2"
-    effects = linear_scan(matrix, trait, ancestry).selectExpr(
+    effects = packed_linear_scan(packed, samples, trait, ancestry).selectExpr(
         *VARIANT_KEY, f"coalesce(beta * {shrinkage} / (1 + exp(-({log_odds}))), 0) AS weight"
     )
     variants = materialize(components.loadings().join(effects, VARIANT_KEY))
     effect_sums = GeneticScore(variants.drop("loadings"), 0.0).predict(packed)
 
-    training = matrix.samples.where(f"({trait}) IS NOT NULL").join(effect_sums, "sample_id")
+    training = samples.where(f"({trait}) IS NOT NULL").join(effect_sums, "sample_id")
     intercept, slopes = _calibrate(training, [trait, "predicted", *ancestry]) if n_training else (None, [0.0])
     along_ancestry = " + ".join(["0", *(f"{slope}D * loadings[{i}]" for i, slope in enumerate(slopes[1:]))])
     normaliser = f"sqrt(2 * dosage_freq * (1 - dosage_freq) * {packed.n_polymorphic})"

@@ -4,9 +4,10 @@ The covariates are the same for every variant, so they are factored once and pro
 (Lovell 1963). Missing and filtered calls take the variant's mean dosage. Centred, they are zero and need no rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,14 @@ from quadrel.functions.calls import dosage
 from quadrel.functions.distributions import student_t_p_value
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.functions.literals import nested_literal
+from quadrel.operators.blocks import VARIANT_KEY_SCHEMA, PackedDosages, row_blocks, unpack
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.moments import Moments, moments
 
 STATISTICS = ["beta", "standard_error", "t_stat", "p_value"]
 
+_RESULTS = ["n", "sum_x", "y_transpose_x", *STATISTICS]
+
 # A sum of squares that a projection shrinks below this share of its size is rounding error.
 _NEGLIGIBLE = 1e-11
 
@@ -59,7 +63,35 @@ def linear_scan(
         summed = matrix.summarise_variants(sums, design).select(
             *VARIANT_KEY, *sums, F.lit(0.0).alias("between_levels"), F.inline(null_models)
         )
-    return _solve(summed, width).select(*VARIANT_KEY, *strata, "n", "sum_x", "y_transpose_x", *STATISTICS)
+    return _solve(summed, width).select(*VARIANT_KEY, *strata, *_RESULTS)
+
+
+def packed_linear_scan(
+    packed: PackedDosages, samples: DataFrame, trait: str, covariates: Sequence[str] = ()
+) -> DataFrame:
+    """`linear_scan` for the variants that have calls, from dosages that were packed for principal components.
+
+    The sums become matrix products over the packed rows, which spares each further scan a pass over the entries.
+    """
+    values = packed.sample_values(samples, [trait, *covariates])
+    is_complete, width = np.isfinite(values).all(axis=1), values.shape[1]
+    values = values[is_complete]
+    model = _fit_null_model(Moments.of(values), values[:, 0].sum(), n_levels=1) if len(values) else {"n": 0}
+    shared, n_samples = samples.sparkSession.sparkContext.broadcast((is_complete, values)), packed.n_samples
+    names = ["n_x", "x", "xx", *(f"{factor}_var_{i}" for factor in ("x", "called") for i in range(width))]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, variables = shared.value
+        for block in row_blocks(batches, cells_per_row=n_samples):
+            codes = unpack(block, n_samples)[0][:, used]
+            called = (codes > 0).astype(float)
+            x = codes - called
+            columns = [called.sum(1), x.sum(1), (x * x).sum(1), *(x @ variables).T, *(called @ variables).T]
+            yield pa.record_batch([*block.select(VARIANT_KEY).columns, *columns], [*VARIANT_KEY, *names])
+
+    summed = packed.rows.mapInArrow(sums, ", ".join([VARIANT_KEY_SCHEMA, *(f"{name} double" for name in names)]))
+    summed = summed.selectExpr("*", "x_var_0 AS x_raw_0", "called_var_0 AS called_raw_0", "0D AS between_levels")
+    return _solve(summed.select("*", F.inline(_model_array([model]))), width).select(*VARIANT_KEY, *_RESULTS)
 
 
 def _design(matrix: GenotypeMatrix, variables: Sequence[str], strata: list[str], levels: list[str]) -> DataFrame:
@@ -91,11 +123,16 @@ def _design(matrix: GenotypeMatrix, variables: Sequence[str], strata: list[str],
 def _null_models(design: DataFrame, width: int, strata: list[str]) -> Column:
     """A constant array with each stratum's fit of the trait on everything but dosage."""
     variables = [*(f"var_{i}" for i in range(width)), "raw_0", "coalesce(1 / level_size, 0)"]
-    groups = moments(design.where("raw_0 IS NOT NULL"), variables, strata)
-    models = [dict(zip(strata, key)) | _fit_null_model(group, width) for key, group in groups.items()]
-    if not models and not strata:
-        models = [{"n": 0}]
+    models = []
+    for key, (n, means, scatter) in moments(design.where("raw_0 IS NOT NULL"), variables, strata).items():
+        sum_y, n_levels = n * means[width:]
+        fit = _fit_null_model(Moments(n, means[:width], scatter[:width, :width]), sum_y, max(1, round(n_levels)))
+        models.append(dict(zip(strata, key)) | fit)
     labels = "".join(f"{name}: {design.schema[name].dataType.simpleString()}, " for name in strata)
+    return _model_array(models if models or strata else [{"n": 0}], labels)
+
+
+def _model_array(models: list[dict], labels: str = "") -> Column:
     return nested_literal(
         models,
         f"""array<struct<{labels}n: bigint, dof: bigint, sum_y: double, total_ss: double, residual_ss: double,
@@ -103,13 +140,12 @@ def _null_models(design: DataFrame, width: int, strata: list[str]) -> Column:
     )
 
 
-def _fit_null_model(group: Moments, width: int) -> dict:
+def _fit_null_model(group: Moments, sum_y: float, n_levels: int) -> dict:
     """Factor the covariates. A model that cannot be fitted lacks `residual_ss`, which nulls its statistics."""
-    sum_y, n_levels = group.n * group.means[width:]
-    model = {"n": group.n, "dof": group.n - max(1, round(n_levels)) - width, "sum_y": sum_y}
-    scatter = group.scatter[:width, :width]
+    n, means, scatter = group
+    model = {"n": n, "dof": n - n_levels - len(means), "sum_y": sum_y}
     spread = np.sqrt(np.diag(scatter).clip(0))
-    if model["dof"] < 1 or (spread <= _NEGLIGIBLE * np.sqrt(group.n) * np.abs(group.means[:width])).any():
+    if model["dof"] < 1 or (spread <= _NEGLIGIBLE * np.sqrt(n) * np.abs(means)).any():
         return model
     if (np.linalg.eigvalsh((scatter / np.outer(spread, spread))[1:, 1:]) <= _NEGLIGIBLE).any():
         return model

@@ -66,9 +66,10 @@ def _compare_calls(old: GenotypeMatrix, new: GenotypeMatrix, variant_keys: DataF
         called = matrix.entries.where("gt IS NOT NULL").join(keys, VARIANT_KEY, "left_semi")
         return called.selectExpr(*VARIANT_KEY, "sample_id", f"gt AS {name}")
 
+    # Entries compress so well that Spark, going by their file size, might broadcast far more than it expects.
     return (
         calls(old, "old_gt")
-        .join(calls(new, "new_gt"), [*VARIANT_KEY, "sample_id"])
+        .join(calls(new, "new_gt").hint("merge"), [*VARIANT_KEY, "sample_id"])
         .groupBy(by)
         .agg(F.expr("count(*) AS n_compared"), F.expr("count_if(old_gt != new_gt) AS n_changed"))
     )

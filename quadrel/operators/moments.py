@@ -20,6 +20,11 @@ class Moments(NamedTuple):
     means: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "Moments":
+        centred = rows - rows.mean(axis=0)
+        return cls(len(rows), rows.mean(axis=0), centred.T @ centred)
+
 
 def moments(rows: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, Moments]:
     """The moments of non-null SQL expressions for each group that has rows. Without `by`, the one key is `()`."""

@@ -73,7 +73,7 @@ def ancestry_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def trait_predictor(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Every sample's caffeine consumption as predicted by a saved genetic score, learnt without the held-out values."""
     matrix, components = _with_scores_and_split(matrix_with_traits(spark, data_dir))
-    model = fit_genetic_score(matrix, components, "if(held_out, NULL, caffeine_consumption)")
+    model = fit_genetic_score(matrix.samples, components, "if(held_out, NULL, caffeine_consumption)")
     predictions = model.publish(model_folder or scratch_folder(spark, "genetic-score")).predict(components.packed)
     samples = matrix.annotate_samples(predictions).samples
     return samples.select("sample_id", "caffeine_consumption", "held_out", "predicted")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.jobs.association_study import StudyDesign, ancestry_adjusted_scan
 from quadrel.operators import scan_results
-from quadrel.operators.linear_regression import linear_scan
+from quadrel.operators.linear_regression import linear_scan, packed_linear_scan
 from quadrel.operators.logistic_regression import logistic_scan
-from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.pca import principal_components
 from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
 from quadrel.scaling import run_together
@@ -29,11 +28,8 @@ def association_scan_covariates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def association_scan_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every variant of the cleaned matrix against caffeine consumption, adjusted for sex and three components."""
-    return _adjusted_scan(cleaned_matrix(spark, data_dir)).drop(*_SUMS)
-
-
-def _adjusted_scan(matrix: GenotypeMatrix) -> DataFrame:
-    return ancestry_adjusted_scan(matrix, principal_components(matrix, _DESIGN.n_ancestry_covariates))
+    matrix = cleaned_matrix(spark, data_dir)
+    return ancestry_adjusted_scan(matrix, principal_components(matrix, _DESIGN.n_ancestry_covariates)).drop(*_SUMS)
 
 
 def association_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +71,11 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def confounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test statistics are inflated before and after correcting for sex and ancestry."""
     matrix = cleaned_matrix(spark, data_dir)
+    components = principal_components(matrix, _DESIGN.n_ancestry_covariates)
     before, after = run_together(
         spark,
-        lambda: scan_results.inflation(linear_scan(matrix, _DESIGN.trait)),
-        lambda: scan_results.inflation(_adjusted_scan(matrix)),
+        lambda: scan_results.inflation(packed_linear_scan(components.packed, matrix.samples, _DESIGN.trait)),
+        lambda: scan_results.inflation(ancestry_adjusted_scan(matrix, components)),
     )
     return before.selectExpr("'unadjusted' AS model", "*").union(after.selectExpr("'adjusted' AS model", "*"))
 

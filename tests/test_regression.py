@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from quadrel.jobs.association_study import ancestry_adjusted_scan
-from quadrel.operators.linear_regression import linear_scan
+from quadrel.operators.blocks import pack_dosages
+from quadrel.operators.linear_regression import linear_scan, packed_linear_scan
 from quadrel.operators.logistic_regression import logistic_scan
 from quadrel.operators.pca import principal_components
 from quadrel.plans import association, association_sql
@@ -106,6 +107,8 @@ def test_linear_fits_that_are_not_unique_or_leave_no_residual_are_null(degenerat
     assert len(rows) == 5
     assert {row.pos for row in rows if row.p_value is not None} == testable
     assert {row.pos for row in rows if row.beta is not None} == testable
+    from_packed = packed_linear_scan(pack_dosages(degenerate), degenerate.samples, trait, covariates)
+    assert_same_rows(from_packed, [row for row in rows if row.pos != 3])
 
 
 def test_logistic_fits_without_a_finite_unique_maximum_are_null(degenerate):
