@@ -23,6 +23,7 @@ Finder = Callable[[list[str]], Iterable[str]]
 MAX_NAMES = 2_000_000
 MAX_PATTERN_NAMES = 5_000
 
+_MAX_PATTERN_DEPTH = 200
 _SCRIPT_GAP = 4096
 _BRANCHES_PER_RANGE = 8
 
@@ -39,7 +40,7 @@ def name_list_recogniser(names: DataFrame, max_pattern_names: int = MAX_PATTERN_
     if len(rows) > max_pattern_names:
         rows = collect_bounded(listed.distinct(), MAX_NAMES, "names to recognise")
     distinct = sorted({row.name for row in rows})
-    if len(distinct) > max_pattern_names:
+    if len(distinct) > max_pattern_names or max(map(len, distinct), default=0) > _MAX_PATTERN_DEPTH:
         shared = names.sparkSession.sparkContext.broadcast(distinct)
         return model_recogniser(lambda: _automaton_finder(shared.value))
     pattern = _name_pattern(distinct)

@@ -9,6 +9,7 @@ The property `delete.mode` says how rows are deleted:
 - `rewrite` replaces each file that holds a match by its other rows.
 - `mark` records the matches' positions in the table `<name>_marks`, and readers leave those rows out.
 
+When several tasks write one `file_id`, it is stored in several parts, which are replaced together.
 SQL readers use the view `<name>_live`. There is one writer at a time.
 """
 
@@ -175,7 +176,7 @@ class DeletableTable:
         """Write rows where no reader looks yet, and return the folder of each `file_id`."""
         folder = f"{self._folder}/{unique_name()}"
         rows.write.partitionBy("file_id").parquet(folder)
-        return {int(path.rpartition("=")[2]): path for path in glob(self.spark, f"{folder}/file_id=*")}
+        return {int(path.rpartition("=")[2]): path for path in glob(self.spark, folder, "file_id=*")}
 
     def _partitions(self, table: str) -> set[tuple[str, ...]]:
         """The values of each partition, as text."""

@@ -21,14 +21,16 @@ _UTC_MILLISECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-
 def stream_feed(spark: SparkSession, folder: str, recorded: bool = False) -> DataFrame:
     """New files under a folder as a stream of `line_id`, `received_at` and `raw_line`.
 
-    Files hold the feed's own lines, which have neither id nor arrival time. In a `recorded` feed each line is instead
-    a JSON object with all three fields, so that it can be replayed on its original clock.
+    Files hold the feed's own lines. These arrive when their file was written, and their id is a hash of file and
+    content. In a `recorded` feed each line is instead a JSON object with all three fields, for replays.
     """
     reader = stream_reader(spark).option("recursiveFileLookup", True)
     if recorded:
         return reader.schema(SCHEMAS["posts"]).json(folder)
     return reader.text(folder).selectExpr(
-        "bigint(NULL) AS line_id", "timestamp(NULL) AS received_at", "value AS raw_line"
+        "xxhash64(_metadata.file_path, value) AS line_id",
+        "_metadata.file_modification_time AS received_at",
+        "value AS raw_line",
     )
 
 

@@ -4,7 +4,6 @@ Every text format here is parsed from that shape, so a parser works alike on fil
 and can say where a bad record came from. For files, `file_id` is the path.
 """
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
@@ -15,14 +14,13 @@ from pyspark.sql import functions as F
 
 from quadrel.scaling import broadcast_if_small, collect_bounded, stage
 from quadrel.sources.block_gzip import BLOCK_GZIP_SUFFIX, read_block_gzip
+from quadrel.storage import literal_path
 
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_FILES = 1_000_000
 # At 128 MB each, this many splits hold over 300 TB, and a pair of numbers for each still fits a broadcast.
 MAX_SPLITS = 2_500_000
 
-_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
-
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*", split_bytes: int | None = None) -> DataFrame:
     """The lines of the files at or under `path` whose names match a glob pattern. There must be at least one."""
@@ -69,7 +67,7 @@ def _read_splits(spark: SparkSession, files: Sequence[Row], split_bytes: int | N
         frames.append(read_block_gzip(spark, compressed, split_bytes))
     if others:
         frames.append(
-            spark.read.text([_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in others]).selectExpr(
+            spark.read.text([literal_path(path) for path in others]).selectExpr(
                 "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
                 "_metadata.file_block_start AS split_start",
                 "monotonically_increasing_id() AS serial",

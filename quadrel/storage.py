@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: scratch space and outputs that are replaced atomically."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -38,8 +39,14 @@ def file_signature(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getModificationTime(), status.getLen()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, located = hadoop_path(spark, pattern)
+def literal_path(path: str) -> str:
+    """Escape the characters that Hadoop and Spark's readers would take for a glob."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a pattern, sorted."""
+    file_system, located = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
@@ -84,7 +91,7 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, by number."""
-        folders = (marker.rpartition("/")[0] for marker in glob(self.spark, f"{self.root}/v*-*/{COMPLETE_MARKER}"))
+        folders = (marker.rpartition("/")[0] for marker in glob(self.spark, self.root, f"v*-*/{COMPLETE_MARKER}"))
         return {_version_number(folder): folder for folder in folders}
 
     def current(self) -> str:
@@ -96,7 +103,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """Folders older than the current version, complete or not."""
         newest = max(self.versions(), default=0)
-        return [folder for folder in glob(self.spark, f"{self.root}/v*-*") if _version_number(folder) < newest]
+        return [folder for folder in glob(self.spark, self.root, "v*-*") if _version_number(folder) < newest]
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:

@@ -109,7 +109,7 @@ class MentionFlow:
         named = posts_with_person(posts.stream(), self.recogniser)
         return posts, append_new_rows(named, f"{self.output_folder}/persons")
 
-    def _load_roster(self) -> DataFrame:
+    def _load_roster(self) -> StoredTable:
         """Replace the roster table by the file, on the first run and whenever the file has changed since."""
         signature = file_signature(self.spark, self.roster_file)
         if self._roster is None or self._roster[0] != signature:

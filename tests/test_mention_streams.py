@@ -1,5 +1,6 @@
 """All names and posts here are made up for the tests."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
@@ -11,9 +12,11 @@ from quadrel.operators.recognisers import name_list_recogniser
 from quadrel.plans import feed, feed_streams
 from quadrel.plans.inputs import listed_names, mentions_in
 from quadrel.plans.inputs_sql import MENTIONS, POSTS, WINDOWED
+from quadrel.sources.feed import stream_feed
 from quadrel.sources.tables import stream_table
 from quadrel.streaming.mention_counts import counts_by_time_of_writing
 from quadrel.streaming.mention_flow import TEXT_RULE, MentionFlow, record_mentions
+from quadrel.streaming.runs import append_new_rows
 from tests.helpers import add_rows, minute, post_line, recorded_line, rows_of, run_sql, write_lines, write_tables
 
 
@@ -68,6 +71,14 @@ def test_live_windows_close_while_the_feed_is_silent(make_flow, tmp_path):
     assert rows_of(tables.counts.read().groupBy("name_canonical").sum("mentions")) == [("朧鞍", 4), ("珀嶺", 2)]
 
 
+def test_plain_feed_lines_arrive_with_their_file_even_if_it_is_weeks_old(spark, tmp_path):
+    times = {"new": minute(100_000), "old": minute(0)}
+    for name, time in times.items():
+        os.utime(write_lines(tmp_path / "feed" / name, [name]), (time.timestamp(), time.timestamp()))
+        lines = append_new_rows(stream_feed(spark, str(tmp_path / "feed")), str(tmp_path / "lines")).read()
+    assert dict(rows_of(lines.where("line_id IS NOT NULL").select("raw_line", "received_at"))) == times
+
+
 def test_every_matching_roster_row_gives_one_mention_across_restarts(spark, tmp_path):
     data, roster = write_tables(tmp_path / "data", person_names=[("朧",)]), tmp_path / "roster.csv"
     roster.write_bytes('name_alias,name_canonical\r\n朧, a\r\n朧, a\r\n朧,\r\n朧,""\r\n朧 ,b\r\n,朧\r\n朧,007'.encode())

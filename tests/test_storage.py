@@ -7,7 +7,8 @@ from quadrel.storage import VersionedFolder, checkpoint_folder, scratch_folder
 
 
 def test_a_failed_version_is_never_current_and_nothing_is_removed(spark, tmp_path):
-    output = VersionedFolder(spark, str(tmp_path))
+    root = tmp_path / "odd [name]"
+    output = VersionedFolder(spark, str(root))
     with pytest.raises(FileNotFoundError):
         output.current()
     with output.publish() as first:
@@ -19,7 +20,7 @@ def test_a_failed_version_is_never_current_and_nothing_is_removed(spark, tmp_pat
     with output.publish() as second:
         Path(second).mkdir()
     assert (output.current(), output.superseded()) == (f"file:{second}", [f"file:{first}"])
-    assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(root.iterdir())) == 3
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
