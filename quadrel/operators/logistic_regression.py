@@ -2,6 +2,7 @@
 
 Samples with the same outcome and covariates form a *pattern*. The likelihood depends only on how many samples of
 each pattern have each dosage, so Spark reduces the entries to those counts and the tasks run Newton's method on them.
+That suits categorical covariates. With a continuous one, every sample is a pattern and nothing is saved.
 """
 
 from collections.abc import Iterator, Sequence

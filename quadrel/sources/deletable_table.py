@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from quadrel.scaling import broadcast_if_small, collect_bounded, run_together
 from quadrel.sources.catalog import ensure_namespace, replace_table, sql_text
 from quadrel.sources.constraints import conform
-from quadrel.storage import glob, make_folder, unique_name
+from quadrel.storage import VersionedFolder, glob, make_folder
 
 REWRITE, MARK = "rewrite", "mark"
 DELETE_MODES = (REWRITE, MARK)
@@ -46,7 +46,7 @@ class DeletableTable:
         self._marks_name = f"{name}_marks"
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
         self.delete_mode = properties["delete.mode"]
-        self._folder = properties["data.folder"]
+        self._writes = VersionedFolder(spark, properties["data.folder"])
         self._schema = properties["declared.columns"]
         self.columns = StructType.fromDDL(self._schema).names
 
@@ -56,11 +56,27 @@ class DeletableTable:
 
         `schema` is DDL, in which `NOT NULL` makes a column required. The data goes to a new folder under `location`.
         """
+        with _table_folder(spark, name, location).publish() as folder:
+            return cls._register(spark, name, schema, location, delete_mode, make_folder(spark, folder))
+
+    @classmethod
+    def recover(cls, spark: SparkSession, name: str, schema: str, location: str, delete_mode: str) -> "DeletableTable":
+        """Enter a table that `create` made into a catalog that has lost it, as a new local session's has."""
+        folder = _table_folder(spark, name, location).current()
+        table, latest = cls._register(spark, name, schema, location, delete_mode, folder), {}
+        for _, write in sorted(table._writes.versions().items()):
+            latest |= table._file_folders(write)
+        table._add_partitions(latest)
+        spark.catalog.recoverPartitions(table._marks_name)
+        return table
+
+    @classmethod
+    def _register(
+        cls, spark: SparkSession, name: str, schema: str, location: str, delete_mode: str, folder: str
+    ) -> "DeletableTable":
         if delete_mode not in DELETE_MODES:
             raise ValueError(f"The delete mode must be one of {DELETE_MODES}, not {delete_mode!r}.")
-        namespace, _, table = name.rpartition(".")
-        ensure_namespace(spark, namespace, location)
-        folder = make_folder(spark, f"{location}/{table}/{unique_name()}")
+        ensure_namespace(spark, name.rpartition(".")[0], location)
         properties = {"delete.mode": delete_mode, "data.folder": f"{folder}/data", "declared.columns": schema}
         replace_table(spark, name, f"{schema}, file_id bigint", f"{folder}/data", ["file_id"], properties)
         replace_table(spark, f"{name}_marks", _MARK_SCHEMA, f"{folder}/marks", _FILE_KEY)
@@ -76,13 +92,15 @@ class DeletableTable:
 
         Rows may bring a `file_id` that the table does not have yet. Otherwise each task's rows get a new one.
         """
+        taken = self._file_ids(self.name)
         if "file_id" not in rows.columns:
-            first_free = max(self._file_ids(self.name), default=0) + 1
+            first_free = max(taken, default=0) + 1
             rows = rows.withColumn("file_id", F.spark_partition_id().cast("bigint") + first_free)
-        written = self._write_files(conform(rows, f"{self._schema}, file_id bigint NOT NULL"))
-        if written:
-            partitions = (f"{_partition(file_id)} LOCATION {sql_text(path)}" for file_id, path in written.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
+        with self._writes.publish() as folder:
+            written = self._write_files(conform(rows, f"{self._schema}, file_id bigint NOT NULL"), folder)
+            if taken & written.keys():
+                raise ValueError(f"{self.name} already has the file_id {min(taken & written.keys())}.")
+        self._add_partitions(written)
 
     def read(self) -> DataFrame:
         """The live rows, with their `file_id`."""
@@ -153,7 +171,7 @@ class DeletableTable:
     def _live(self) -> DataFrame:
         """The addressed rows without the marked ones. Only files that have marks go through the join."""
         stored = self._addressed()
-        marked_ids = self._file_ids(self._marks_name) if self.delete_mode == MARK else ()
+        marked_ids = self._file_ids(self._marks_name)
         if not marked_ids:
             return stored
         has_marks = _is_one_of(marked_ids)
@@ -163,21 +181,33 @@ class DeletableTable:
     def _replace_files(self, file_ids: Collection[int], survivors: DataFrame) -> None:
         if not file_ids:
             return
-        written = self._write_files(survivors.where(_is_one_of(file_ids)).select(*self.columns, "file_id"))
+        with self._writes.publish() as folder:
+            written = self._write_files(survivors.where(_is_one_of(file_ids)).select(*self.columns, "file_id"), folder)
+            # An empty folder tells `recover` that a file has no rows left.
+            emptied = set(file_ids) - written.keys()
+            for file_id in emptied:
+                make_folder(self.spark, f"{folder}/file_id={file_id}")
         swaps = (
             f"ALTER TABLE {self.name} {_partition(file_id)} SET LOCATION {sql_text(path)}"
             for file_id, path in written.items()
         )
         run_together(self.spark, *(partial(self.spark.sql, swap) for swap in swaps))
-        self._drop_partitions(self.name, [(file_id,) for file_id in file_ids if file_id not in written])
+        self._drop_partitions(self.name, [(file_id,) for file_id in emptied])
         self.spark.catalog.refreshTable(self.name)
 
-    def _write_files(self, rows: DataFrame) -> dict[int, str]:
+    def _write_files(self, rows: DataFrame, folder: str) -> dict[int, str]:
         """Write rows where no reader looks yet, and return the folder of each `file_id`."""
-        folder = f"{self._folder}/{unique_name()}"
         rows.write.partitionBy("file_id").parquet(folder)
+        return self._file_folders(folder)
+
+    def _file_folders(self, folder: str) -> dict[int, str]:
         return {int(path.rpartition("=")[2]): path for path in glob(self.spark, folder, "file_id=*")}
 
+    def _add_partitions(self, folders: dict[int, str]) -> None:
+        if folders:
+            partitions = (f"{_partition(file_id)} LOCATION {sql_text(path)}" for file_id, path in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
+
     def _partitions(self, table: str) -> set[tuple[str, ...]]:
         """The values of each partition, as text."""
         listed = collect_bounded(self.spark.sql(f"SHOW PARTITIONS {table}"), MAX_FILES, "files")
@@ -191,6 +221,10 @@ class DeletableTable:
             self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(_partition(*values) for values in partitions)}")
 
 
+def _table_folder(spark: SparkSession, name: str, location: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{location}/{name.rpartition('.')[2]}")
+
+
 def _partition(*values: int | str) -> str:
     return f"PARTITION ({', '.join(f'{name} = {sql_text(str(value))}' for name, value in zip(_FILE_KEY, values))})"
 

@@ -118,6 +118,19 @@ def test_a_null_in_a_required_column_fails_the_whole_append(spark, make_table):
     assert_same_rows(table.read(), ROWS)
 
 
+@pytest.mark.parametrize("delete_mode", DELETE_MODES)
+def test_a_table_is_recovered_from_its_folder_without_its_refused_appends(spark, make_table, tmp_path, delete_mode):
+    table = make_table(delete_mode)
+    table.delete("delay = 1")
+    table.purge(min_marked_share=1)
+    table.append(frame(spark, [("a", 1, 5)]))
+    with pytest.raises(ValueError, match="already has the file_id 3"):
+        table.append(frame(spark, [("x", 0, 3), ("x", 0, 6)]))
+    spark.sql(f"DROP NAMESPACE {table.name.partition('.')[0]} CASCADE")
+    recovered = DeletableTable.recover(spark, table.name, SCHEMA, str(tmp_path), delete_mode)
+    assert_same_rows(recovered.read(), [*SURVIVORS, ("a", 1, 5)])
+
+
 def test_a_relative_location_with_odd_characters_is_taken_from_the_working_directory(spark, tmp_path):
     table = DeletableTable.create(spark, f"test_{unique_name()}.t", SCHEMA, relpath(tmp_path / "it's here"), MARK)
     table.append(frame(spark, ROWS))

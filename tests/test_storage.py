@@ -12,7 +12,7 @@ def test_a_failed_version_is_never_current_and_nothing_is_removed(spark, tmp_pat
     with pytest.raises(FileNotFoundError):
         output.current()
     with output.publish() as first:
-        Path(first).mkdir()
+        Path(first).mkdir(parents=True)
     with pytest.raises(OSError, match="stopped"), output.publish() as failed:
         Path(failed).mkdir()
         raise OSError("stopped")
