@@ -6,8 +6,10 @@ regression on a span's spelling and surroundings picks the names among them.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import groupby
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ from quadrel.storage import VersionedFolder
 MAX_FEATURES = 1 << 18
 MAX_OUTLINES = 1 << 14
 
+_MIN_NEIGHBOUR_SHARE = 0.002
 _REGULARISATION = 1e-5
 _ITERATIONS = 30
 
@@ -58,20 +61,28 @@ class SpanRules:
     leaders: str
     followers: str
 
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {shape[:length] for shape in self.shapes for length in range(1, len(shape) + 1)}
+
     def candidates(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
         """The start, end and features of each span that could be a name, from left to right."""
         scripts = text.translate(_SCRIPTS)
-        for start in range(len(text)):
-            if start and scripts[start] == scripts[start - 1] and text[start - 1] not in self.leaders:
+        for start, script in enumerate(scripts):
+            if script not in self._beginnings:
+                continue
+            if start and script == scripts[start - 1] and text[start - 1] not in self.leaders:
                 continue
-            shape = ""
+            shape = script
             for end in range(start + 1, min(start + self.longest, len(text)) + 1):
-                if not shape.endswith(scripts[end - 1]):
-                    shape += scripts[end - 1]
-                    if not any(known.startswith(shape) for known in self.shapes):
-                        break
-                if shape in self.shapes and (scripts[end : end + 1] != shape[-1] or text[end] in self.followers):
+                following = scripts[end : end + 1]
+                script_changes = following != shape[-1]
+                if (script_changes or text[end] in self.followers) and shape in self.shapes:
                     yield start, end, _features(text, scripts, start, end, shape)
+                if script_changes:
+                    shape += following
+                    if shape not in self._beginnings:
+                        break
 
 
 def _features(text: str, scripts: str, start: int, end: int, shape: str) -> list[str]:
@@ -198,12 +209,20 @@ def _learn_span_rules(usable: DataFrame) -> SpanRules:
         .count()
         .orderBy(F.desc("count"), "outline")
         .limit(MAX_OUTLINES)
-        .select("outline.*")
+        .selectExpr("outline.*", "count AS n")
         .collect()
     )
+
+    def usual(side: str) -> str:
+        """Labels cut short by mistake scatter over many neighbours, each of which would add useless candidates."""
+        counts = Counter()
+        for row in outlines:
+            counts[row[side]] += row.n
+        return "".join(sorted(letter for letter, n in counts.items() if n >= _MIN_NEIGHBOUR_SHARE * counts.total()))
+
     return SpanRules(
         shapes=sorted({row.shape for row in outlines}),
         longest=max((row.size for row in outlines), default=0),
-        leaders="".join(sorted({row.leader for row in outlines})),
-        followers="".join(sorted({row.follower for row in outlines})),
+        leaders=usual("leader"),
+        followers=usual("follower"),
     )

@@ -61,9 +61,9 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits but much work per row. Large scans are not shuffled."""
+    """Share a scan with much work per row equally among the cores, unless it has enough splits to even out."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -28,7 +28,7 @@ class VcfDelivery:
     """A set of VCF files, each with its own header and order of samples.
 
     One pass reduces every line to a narrow row of site fields, on which validation and the choice of current records
-    run. Only the entries need the full lines again, and these are expanded where they lie, without a shuffle.
+    run. Only the entries need the full lines again, and a large delivery's are expanded where they lie.
     """
 
     def __init__(self, lines: DataFrame):
