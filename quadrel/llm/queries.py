@@ -1,19 +1,32 @@
 """Ready-made queries of `(spark, data_dir)`: each corpus operator with production settings, on its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrel.llm.chat_threads import format_chats, thread_messages
 from quadrel.llm.decontamination import find_contamination
 from quadrel.llm.exact_dedup import exact_duplicates
+from quadrel.llm.language_id import fit_language_model, identify_languages
+from quadrel.llm.learning import fold_of
+from quadrel.llm.license_scan import scan_licenses
+from quadrel.llm.license_texts import BASE_PHRASES
+from quadrel.llm.packing import pack_documents
 from quadrel.llm.sharding import assign_shards, shard_of
 from quadrel.llm.simhash import Ring, near_duplicates
 from quadrel.llm.substring_dedup import remove_repeated_passages
 from quadrel.llm.tables import read_documents, read_table
+from quadrel.llm.toxicity import fit_toxicity_model, score_toxicity
 
 REPEAT_WORDS = 20
 SHINGLE_WORDS = 3
 NEAR_DUPLICATE_RING = Ring(max_distance=3)
 N_SHARDS = 40
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+SEQUENCE_TOKENS = 4096
+TOXIC_FROM = 0.3
 BENCHMARK_WORDS = 10
 
 
@@ -29,6 +42,21 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "kept")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has one of the base licence phrases, and the labels of everything the scan found."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("findings", lambda found: found["template"].isin(*BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, its stored size and checksum, and its shard once one more is appended."""
     text = F.coalesce("text", F.lit(""))
@@ -43,6 +71,32 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as chat text, in reply order and without quotes."""
+    return format_chats(thread_messages(read_table(spark, data_dir, "conversations")))
+
+
+def cost_balanced_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents with the production tokenizer. Its folder defaults to the variable `TOKENIZER_DIR`."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of the documents are held out, to judge the model by."""
+    training_labels = read_table(spark, data_dir, "labels").where(~_held_out(4, 2))
+    model = fit_toxicity_model(read_table(spark, data_dir, "documents"), training_labels)
+    scored = score_toxicity(read_documents(spark, data_dir), model, TOXIC_FROM)
+    return scored.select("doc_id", _held_out(4, 2), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy that stays and the number of copies."""
     return exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
@@ -59,3 +113,14 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A fifth of the documents are held out of training, to judge the model by."""
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(~_held_out(5, 0)))
+    identified = identify_languages(read_documents(spark, data_dir), model)
+    return identified.select("doc_id", _held_out(5, 0), "lang_pred", "score")
+
+
+def _held_out(n_folds: int, fold: int) -> Column:
+    return fold_of("doc_id", n_folds).eqNullSafe(fold).alias("held_out")
