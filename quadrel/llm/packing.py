@@ -3,10 +3,13 @@
 With attention confined to each document, a piece of n tokens costs a·n + b·n², so equally full sequences can differ
 widely in cost, and the slowest holds up its whole batch. Pieces are therefore placed longest first, each into the
 cheapest sequence that still has room for it. Documents are dealt by hash into *pools* of a few hundred sequences,
-which are packed independently; no source or group of copies can crowd one.
+which are packed independently; no source, group of copies or repeated row can crowd one.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.llm import arrays
-from quadrel.llm.documents import map_texts
+from quadrel.llm.documents import text_chunks, text_rows
 from quadrel.llm.tokenizing import Encoder
 
 _PIECES = (
@@ -50,7 +53,7 @@ def pack_documents(
     room for it. Each pool, of about `pool_bytes` of text, uses the fewest sequences that can hold its tokens.
 
     A null or empty text is just the end id. Long texts fill as many sequences as they need. Rows with null or repeated
-    ids, and repeated rows, are each packed. Ties go by `doc_id`, so the result does not depend on the partitioning.
+    ids, and repeated rows, are each packed. Ties go by `doc_id`, so distinct rows pack alike on any partitioning.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if capacity < 1:
@@ -60,6 +63,13 @@ def pack_documents(
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_pools = (n_rows * _ROW_OVERHEAD_BYTES + (n_bytes or 0)) // pool_bytes + 1
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = defaultdict(count)
+        for chunk in text_chunks(batches):
+            rows = chunk.drop_columns("text")
+            repeats = pa.array([next(seen[row]) for row in zip(*rows.to_pydict().values())])
+            yield rows.append_column("repeat", repeats).append_column("ids", encoder.encode(chunk["text"]))
+
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
         n_ids, ids = arrays.read_binary_column(pool["ids"], id_type)
@@ -78,8 +88,8 @@ def pack_documents(
             }
         )
 
-    encoded = map_texts(docs, lambda texts: {"ids": encoder.encode(texts)}, "ids binary")
-    pooled = encoded.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_pools)))
+    encoded = text_rows(docs).mapInArrow(encode, "doc_id long, text_hash long, repeat long, ids binary")
+    pooled = encoded.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text_hash", "repeat"), F.lit(n_pools)))
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 

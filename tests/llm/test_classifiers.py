@@ -30,7 +30,8 @@ def language_model(spark):
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     rows = [(n, f"{speak('ka', n, 40)} {INSULTS[n % 3] if n % 5 == 0 else ''}") for n in range(200)] + odd_rows()
-    labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (9001, 0), (9009, 0), (7777, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(200)]
+    labels += [(0, 0), (1, None), (None, 1), (9001, 0), (9009, 0), (7777, 1)]
     return toxicity.fit_toxicity_model(frame(spark, rows), frame(spark, labels, "doc_id long, toxic int"))
 
 
