@@ -35,6 +35,6 @@ def run_quality_control(
 
     site_columns = matrix.variants.drop(*VARIANT_MEASURES).columns
     variants = judged_variants.where("kept").select(*site_columns, *VARIANT_MEASURES)
-    cleaned = calls.with_samples(calls.samples.select(matrix.samples.columns)).keep_variants(variants, variants_kept)
+    cleaned = calls.with_samples(calls.samples.select(matrix.samples.columns)).keep_variants(variants)
     funnel = matrix.spark.createDataFrame(pa.table(counts)).coalesce(1)
     return publish_matrix(cleaned, output, funnel=funnel), funnel

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 
 from quadrel.functions.genome import VARIANT_KEY
-from quadrel.scaling import broadcast_if_small, collect_bounded, materialize, run_together
+from quadrel.scaling import broadcast_if_small, broadcast_measured, materialize, run_together
 
 Aggregates = Mapping[str, Column]
 
@@ -24,7 +24,8 @@ class GenotypeMatrix:
     its entries, while filtering entries leaves both axes whole.
 
     Entries outnumber both axes by orders of magnitude, so the methods here avoid shuffling them: sample fields are
-    broadcast to them when they fit, and variant fields are joined after aggregation.
+    broadcast to them when they fit, and variant fields are joined after aggregation. A published matrix is
+    bucketed by variant, so its entries also stay in place when variants are too many to broadcast.
     """
 
     def __init__(
@@ -61,11 +62,6 @@ class GenotypeMatrix:
             self._n_samples = self.samples.count()
         return self._n_samples
 
-    def sorted_sample_ids(self, limit: int) -> list[str]:
-        rows = collect_bounded(self.samples.select("sample_id"), limit, "samples")
-        self._n_samples = len(rows)
-        return sorted(row.sample_id for row in rows)
-
     def sample_side(self, per_sample: DataFrame) -> DataFrame:
         """Prepare a frame with at most one row per sample for a join."""
         return broadcast_if_small(per_sample, self.n_samples)
@@ -97,9 +93,9 @@ class GenotypeMatrix:
         """The matrix with only the entries for which the condition is true."""
         return self._with_same_samples(self.variants, self._entries.where(condition))
 
-    def keep_variants(self, variants: DataFrame, n_variants: int | None = None) -> "GenotypeMatrix":
+    def keep_variants(self, variants: DataFrame) -> "GenotypeMatrix":
         """The matrix over a subset of its variants."""
-        keys = broadcast_if_small(variants.select(VARIANT_KEY), variants.count() if n_variants is None else n_variants)
+        keys = broadcast_measured(variants.select(VARIANT_KEY))
         return self._with_same_samples(variants, self._entries.join(keys, VARIANT_KEY, "left_semi"))
 
     def _with_same_samples(self, variants: DataFrame, entries: DataFrame) -> "GenotypeMatrix":
@@ -115,7 +111,7 @@ class GenotypeMatrix:
 
     def flatten(self, variant_fields: Sequence[Column | str], sample_fields: Sequence[Column | str]) -> DataFrame:
         """One row per entry, with the chosen fields of its variant and its sample."""
-        variants = broadcast_if_small(self.variants.select(*VARIANT_KEY, *variant_fields), self.n_variants)
+        variants = broadcast_measured(self.variants.select(*VARIANT_KEY, *variant_fields))
         samples = self.sample_side(self.samples.select("sample_id", *sample_fields))
         return self._entries.join(variants, VARIANT_KEY, "left").join(samples, "sample_id")
 

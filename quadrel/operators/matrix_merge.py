@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import broadcast_if_small, materialize
+from quadrel.scaling import broadcast_measured, materialize
 
 
 def merge_matrices(stored: GenotypeMatrix, delivered: GenotypeMatrix) -> GenotypeMatrix:
-    """`stored` with each delivered variant added, or put in place of the old one with all its entries."""
-    keys = broadcast_if_small(delivered.variants.select(VARIANT_KEY), delivered.n_variants)
+    """`stored` with each delivered variant added, or put in place of the old one with all its entries.
+
+    Columns that only `stored` has, such as the measures of a cleaned matrix, are null for delivered rows.
+    """
+    keys = broadcast_measured(delivered.variants.select(VARIANT_KEY))
 
     def merged(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(keys, VARIANT_KEY, "left_anti").unionByName(new.select(old.columns))
+        return old.join(keys, VARIANT_KEY, "left_anti").unionByName(new, allowMissingColumns=True).select(old.columns)
 
     newcomers = delivered.samples.join(stored.samples, "sample_id", "left_anti")
     return GenotypeMatrix(
@@ -60,7 +63,7 @@ def sample_concordance(stored: GenotypeMatrix, delivered: GenotypeMatrix) -> Dat
 
 def _compare_calls(old: GenotypeMatrix, new: GenotypeMatrix, variant_keys: DataFrame, by: list[str]) -> DataFrame:
     """Count the calls made in both matrices and those that differ. Only the given variants' entries are joined."""
-    keys = broadcast_if_small(variant_keys, variant_keys.count())
+    keys = broadcast_measured(variant_keys)
 
     def calls(matrix: GenotypeMatrix, name: str) -> DataFrame:
         called = matrix.entries.where("gt IS NOT NULL").join(keys, VARIANT_KEY, "left_semi")

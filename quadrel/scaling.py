@@ -8,6 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from quadrel.storage import checkpoint_folder, scratch_folder
 
@@ -28,6 +29,24 @@ def broadcast_if_small(frame: DataFrame, n_rows: int, row_bytes: int | None = No
     return F.broadcast(frame) if fits_broadcast(n_rows, row_bytes or BYTES_PER_COLUMN * len(frame.columns)) else frame
 
 
+def broadcast_measured(frame: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, for rows of any width, such as variant keys. One pass adds up their bytes."""
+    width = F.lit(BYTES_PER_COLUMN * len(frame.columns))
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            width += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            # As JSON, a nested value takes at least two bytes for every eight that it takes in memory.
+            width += 4 * F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    (n_bytes,) = frame.agg(F.sum(width)).first()
+    return F.broadcast(frame) if fits_broadcast(1, n_bytes or 0) else frame
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """A number of tasks for a shuffle that must not be coalesced: the configured one, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that is small by nature, and fail rather than truncate if it is not."""
     rows = frame.take(limit + 1)

@@ -6,9 +6,9 @@ from contextlib import suppress
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from quadrel.storage import make_folder, scratch_folder, unique_name
+from quadrel.storage import literal_path, make_folder, scratch_folder, unique_name
 
 
 def sql_text(text: str) -> str:
@@ -63,3 +63,28 @@ def replace_table(
         pairs = (f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(" ".join(clauses))
+
+
+def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], n_buckets: int) -> None:
+    """Write a new Parquet folder with one sorted file per bucket. Spark needs a table name for that, but briefly."""
+    spark, name = rows.sparkSession, f"bucketed_{unique_name()}"
+    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+    try:
+        writer.saveAsTable(name, "parquet", path=make_folder(spark, folder))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, key: Sequence[str], n_buckets: int, schema: str | None = None
+) -> DataFrame:
+    """What `write_bucketed` wrote, in a form that Spark joins and groups by `key` without a shuffle."""
+    name, columns = f"bucketed_{unique_name()}", ", ".join(key)
+    spark.sql(f"""
+        CREATE TABLE {name} ({schema or spark.read.parquet(literal_path(folder)).schema.toDDL()}) USING parquet
+        CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {n_buckets} BUCKETS
+        LOCATION {sql_text(make_folder(spark, folder))}""")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

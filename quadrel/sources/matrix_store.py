@@ -1,9 +1,17 @@
-"""Genotype matrices at rest: the tables `variants`, `cohort` and `genotypes` in one folder."""
+"""Genotype matrices at rest: the tables `variants`, `cohort` and `genotypes` in one folder.
+
+A *published* matrix has its variants and entries bucketed and sorted alike by variant key. That one shuffle spares all
+later joins and aggregates by variant theirs.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import save_all
+from quadrel.scaling import run_together, save_all, shuffle_width
+from quadrel.sources.catalog import read_bucketed, write_bucketed
 from quadrel.sources.tables import read_table
 from quadrel.storage import VersionedFolder
 
@@ -15,19 +23,41 @@ def read_matrix(spark: SparkSession, data_dir: str) -> GenotypeMatrix:
     return GenotypeMatrix(*(read_table(spark, data_dir, name) for name in MATRIX_TABLES))
 
 
-def write_matrix(matrix: GenotypeMatrix, folder: str, **side_tables: DataFrame) -> GenotypeMatrix:
-    """Write a matrix, and any tables that belong with it, as a new data folder. Returns the stored copy."""
-    stored = save_all(folder, variants=matrix.variants, cohort=matrix.samples, genotypes=matrix.entries, **side_tables)
-    return GenotypeMatrix(*(stored[name] for name in MATRIX_TABLES))
+def write_matrix(matrix: GenotypeMatrix, folder: str, **side_tables: DataFrame) -> None:
+    """Write a matrix as it lies, and any tables that belong with it, as a new data folder."""
+    save_all(folder, variants=matrix.variants, cohort=matrix.samples, genotypes=matrix.entries, **side_tables)
+
+
+def publish_matrix(
+    matrix: GenotypeMatrix, root: str, n_buckets: int | None = None, **side_tables: DataFrame
+) -> GenotypeMatrix:
+    """Replace the matrix under `root`, all tables at once. Returns the stored copy.
+
+    There is a bucket for each shuffle partition of the session, unless `n_buckets` says otherwise.
+    """
+    spark = matrix.spark
+    n_buckets = n_buckets or shuffle_width(spark)
+    layout = spark.range(1, numPartitions=1).selectExpr(f"{n_buckets} AS n_buckets")
+    with VersionedFolder(spark, root).publish() as folder:
 
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            write_bucketed(rows, f"{folder}/{name}.parquet", VARIANT_KEY, n_buckets)
+            return read_bucketed(spark, f"{folder}/{name}.parquet", VARIANT_KEY, n_buckets, rows.schema.toDDL())
 
-def publish_matrix(matrix: GenotypeMatrix, root: str, **side_tables: DataFrame) -> GenotypeMatrix:
-    """Replace the matrix under `root`, all tables at once. Returns the stored copy."""
-    with VersionedFolder(matrix.spark, root).publish() as folder:
-        return write_matrix(matrix, folder, **side_tables)
+        entries, variants, others = run_together(
+            spark,
+            partial(store, "genotypes", matrix.entries),
+            partial(store, "variants", matrix.variants),
+            partial(save_all, folder, cohort=matrix.samples, layout=layout, **side_tables),
+        )
+    return GenotypeMatrix(variants, others["cohort"], entries)
 
 
 def read_published_matrix(spark: SparkSession, root: str) -> GenotypeMatrix:
     """The current matrix under `root`, with every column that was written."""
     folder = VersionedFolder(spark, root).current()
-    return GenotypeMatrix(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in MATRIX_TABLES))
+    (n_buckets,) = spark.read.parquet(f"{folder}/layout.parquet").first()
+    variants, entries = (
+        read_bucketed(spark, f"{folder}/{name}.parquet", VARIANT_KEY, n_buckets) for name in ("variants", "genotypes")
+    )
+    return GenotypeMatrix(variants, spark.read.parquet(f"{folder}/cohort.parquet"), entries)

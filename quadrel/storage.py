@@ -32,11 +32,10 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def file_signature(spark: SparkSession, path: str) -> tuple[int, int]:
-    """A file's modification time and size, to tell whether it has changed."""
-    file_system, located = hadoop_path(spark, path)
-    status = file_system.getFileStatus(located)
-    return status.getModificationTime(), status.getLen()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, located = hadoop_path(spark, source)
+    if not file_system.rename(located, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def literal_path(path: str) -> str:
@@ -73,6 +72,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside `parent`, and remove just that folder when the block ends without an error."""
+    folder = make_folder(spark, f"{parent}/{unique_name()}")
+    yield folder
+    file_system, located = hadoop_path(spark, folder)
+    file_system.delete(located, True)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 

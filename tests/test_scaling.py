@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quadrel import scaling
+from quadrel.operators.quality_filters import filter_variants
 from quadrel.plans import (
     association,
     association_sql,
@@ -20,6 +21,7 @@ from quadrel.plans import (
     quality,
     quality_sql,
 )
+from quadrel.sources.matrix_store import publish_matrix, read_matrix, read_published_matrix
 from quadrel.sources.tables import read_table
 from quadrel.sources.vcf import VcfDelivery
 from tests.helpers import assert_same_rows, physical_plan, run_sql
@@ -57,6 +59,24 @@ def test_entries_are_scanned_once_and_aggregated_before_any_shuffle(spark, awkwa
     assert operators[operators.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_a_published_matrix_is_filtered_and_flattened_in_place(spark, awkward_dir, tmp_path, settings, monkeypatch):
+    publish_matrix(read_matrix(spark, awkward_dir), str(tmp_path), n_buckets=5)
+    settings(NO_AUTOMATIC_BROADCAST)
+    monkeypatch.setattr("quadrel.operators.matrix.broadcast_measured", lambda variants: variants)
+    matrix = read_published_matrix(spark, str(tmp_path))
+    for entries in (filter_variants(matrix)[0].entries, matrix.flatten(["rsid"], [])):
+        operators = operators_above(physical_plan(entries), r"FileScan.*gt#")
+        assert "SortMergeJoin" in operators and "Exchange" not in operators
+    assert matrix.flatten(["qual"], []).where("qual = 30").count() == matrix.entries.count()
+
+
+def test_a_broadcast_is_hinted_by_measured_bytes(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 10_000)
+    for length, is_hinted in ((1, True), (1500, False)):
+        keys = spark.range(10).selectExpr("id", f"repeat('A', {length}) AS allele", "array(id) AS nested")
+        assert (scaling.broadcast_measured(keys) is not keys) == is_hinted
+
+
 def test_vcf_cells_are_expanded_without_a_shuffle_join(spark, awkward_dir, settings):
     settings(NO_AUTOMATIC_BROADCAST)
     assert "hashpartitioning" not in physical_plan(VcfDelivery(read_table(spark, awkward_dir, "vcf_lines")).entries())
