@@ -1,5 +1,8 @@
 """Group and label samples by their ancestry scores, given as an array column `scores`."""
 
+from itertools import groupby
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,83 +12,71 @@ from quadrel.scaling import collect_bounded, materialize
 
 MAX_POPULATIONS = 10_000
 
-_GRID_CELLS = 1 << 18
-_RESTARTS = 40
 _MAX_ITERATIONS = 500
 _SCORE_DIGITS = 9
 
 
-def cluster_samples(samples: DataFrame, dimensions: int, k: int = 5, seed: int = 0) -> DataFrame:
+class _Run(NamedTuple):
+    """One k-means run: its centres, and the sum of squared distances before they last moved."""
+
+    cost: float
+    centres: list[list[float]]
+
+
+def cluster_samples(
+    samples: DataFrame, dimensions: int, k: int = 5, seed: int = 0, restarts: int = 40, trial_iterations: int = 5
+) -> DataFrame:
     """K-means over the first `dimensions` scores: each `sample_id` with `cluster_no` and `centre_distance`.
 
-    Clusters are numbered from 1 by their smallest id. One k-means run often stops at a poor split, and restarts on
-    the full data are costly, so the restarts run on a grid summary of fixed size. Spark then refines the best centres
-    on all the samples until none changes cluster.
+    Clusters are numbered from 1 by their smallest id. One k-means run often stops at a poor split, so `restarts` runs
+    advance together, in one aggregation per step. After `trial_iterations` the best goes on alone until no sample
+    changes cluster. Only centres are ever collected.
     """
-    axes = [f"axis_{i}" for i in range(dimensions)]
     # Rounding makes identical samples identical points.
-    coordinates = (f"round(coalesce(get(scores, {i}), 0), {_SCORE_DIGITS}) AS {axis}" for i, axis in enumerate(axes))
-    points = materialize(samples.selectExpr("sample_id", *coordinates))
-    cells = _grid_summary(points, axes, k)
-    centres = _best_centres(cells[:, 1:], cells[:, 0], min(k, len(cells)), seed) if len(cells) else cells[:, 1:]
+    coordinates = ", ".join(f"round(coalesce(get(scores, {i}), 0), {_SCORE_DIGITS})" for i in range(dimensions))
+    points = materialize(samples.selectExpr("sample_id", f"array({coordinates}) AS point"))
+    runs = [_Run(0.0, [])] * restarts
+    for _ in range(k):
+        runs = _add_centres(points, runs, dimensions, seed)
+    n_clusters = len(runs[0].centres)
+    for _ in range(trial_iterations if n_clusters else 0):
+        runs = _move_centres(points, runs, dimensions)
+    best = min(runs)
     for _ in range(_MAX_ITERATIONS):
-        members = points.groupBy(_nearest(centres, axes)["cluster_no"])
-        clusters = sorted(row[1:] for row in members.agg(F.min("sample_id"), *map(F.avg, axes)).collect())
-        previous, centres = centres, np.array([cluster[1:] for cluster in clusters]).reshape(-1, dimensions)
-        if len(centres) < min(k, len(cells)):
-            # A cluster has lost all its samples, so it starts again at the one that is served worst.
-            farthest = points.orderBy(_nearest(centres, axes).desc(), "sample_id").select(axes).first()
-            centres = np.vstack([centres, farthest])
-        elif not clusters or _squared_distances(previous, centres).min(axis=1).max() < 1e-24:
-            assigned = points.select("sample_id", _nearest(centres, axes).alias("nearest"))
-            return assigned.select("sample_id", "nearest.cluster_no", "nearest.centre_distance")
+        (moved,) = _move_centres(points, [best], dimensions) or [best]
+        if len(moved.centres) < n_clusters:
+            (moved,) = _add_centres(points, [moved], dimensions, seed)
+        elif np.allclose(moved.centres, best.centres, rtol=0, atol=1e-12):
+            assigned = _assign(points, [moved], dimensions)
+            return assigned.selectExpr("sample_id", "cluster + 1 AS cluster_no", "sqrt(squared) AS centre_distance")
+        best = moved
     raise ArithmeticError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations.")
 
 
-def _grid_summary(points: DataFrame, axes: list[str], k: int) -> np.ndarray:
-    """A sorted row of count and mean for each occupied grid cell. The grid is refined until it separates `k` points."""
-    (extent,) = points.selectExpr(f"greatest(0D, {', '.join(f'max({axis}) - min({axis})' for axis in axes)})").first()
-    steps = max(2, int(_GRID_CELLS ** (1 / len(axes))))
-    finest = 10.0**-_SCORE_DIGITS / 2
-    while True:
-        extent = max(extent / steps, finest)
-        cells = points.groupBy(*(F.floor(F.col(axis) / extent) for axis in axes)).agg(F.count("*"), *map(F.avg, axes))
-        rows = sorted(collect_bounded(cells, k * (steps + 1) ** len(axes), "grid cells"))
-        if len(rows) >= k or extent == finest:
-            return np.array([row[len(axes) :] for row in rows], dtype=float).reshape(-1, 1 + len(axes))
-
-
-def _best_centres(means: np.ndarray, counts: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii 2007) over the grid cells."""
-    random = np.random.default_rng(seed)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, means.shape[1])), counts
-        for _ in range(k):
-            centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
-            odds = counts * _squared_distances(means, centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
-            weights = (_squared_distances(means, centres).argmin(axis=1) == np.arange(k)[:, None]) * counts
-            if not weights.any(axis=1).all():
-                break
-            previous, centres = centres, weights @ means / weights.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    runs = (run() for _ in range(_RESTARTS))
-    return min(runs, key=lambda found: counts @ _squared_distances(means, found).min(axis=1))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _nearest(centres: np.ndarray, axes: list[str]) -> Column:
-    """A struct of `centre_distance` and `cluster_no` for the nearest centre."""
-    distances = (" + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip(axes, centre)) for centre in centres)
-    candidates = (f"struct(sqrt({squared}), {number})" for number, squared in enumerate(distances, 1))
-    return F.expr(f"array_min(array({', '.join(candidates)}))").cast("struct<centre_distance: double, cluster_no: int>")
+def _assign(points: DataFrame, runs: list[_Run], dimensions: int) -> DataFrame:
+    """Each point once per `run`, with its nearest `cluster` and `squared` distance; null if the run has no centre."""
+    squared = " + ".join(f"pow(point[{i}] - centre[{i}], 2)" for i in range(dimensions))
+    all_centres = nested_literal([run.centres for run in runs], "array<array<array<double>>>")
+    nearest = f"array_min(transform(centres, (centre, n) -> named_struct('squared', {squared}, 'cluster', n)))"
+    tried = points.select("*", F.posexplode(all_centres).alias("run", "centres"))
+    return tried.withColumn("nearest", F.expr(nearest)).select("sample_id", "point", "run", "nearest.*")
+
+
+def _add_centres(points: DataFrame, runs: list[_Run], dimensions: int, seed: int) -> list[_Run]:
+    """Give each run a point drawn by its squared distance (Arthur and Vassilvitskii 2007), if any is not a centre."""
+    uniform = f"(shiftrightunsigned(xxhash64(sample_id, run, {len(runs[0].centres)}, {seed}), 12) + 1) / pow(2, 52)"
+    candidates = _assign(points, runs, dimensions).where("nvl(squared, 1) > 0")
+    drawn = dict(candidates.groupBy("run").agg(F.expr(f"max_by(point, ln({uniform}) / nvl(squared, 1))")).collect())
+    return [_Run(run.cost, [*run.centres, drawn[n]]) if n in drawn else run for n, run in enumerate(runs)]
+
+
+def _move_centres(points: DataFrame, runs: list[_Run], dimensions: int) -> list[_Run]:
+    """Move each centre to the mean of its points, or drop it if it has none. Centres are ordered by smallest id."""
+    mean = F.array(*(F.avg(F.get("point", i)) for i in range(dimensions)))
+    members = _assign(points, runs, dimensions).groupBy("run", "cluster")
+    clusters = members.agg(F.min("sample_id"), F.sum("squared").alias("cost"), mean.alias("mean")).drop("cluster")
+    by_run = (list(rows) for _, rows in groupby(sorted(clusters.collect()), key=lambda row: row.run))
+    return [_Run(sum(row.cost for row in rows), [row.mean for row in rows]) for rows in by_run]
 
 
 def predict_populations(samples: DataFrame, label: Column, dimensions: int) -> DataFrame:

@@ -11,19 +11,17 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.calls import dosage
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import collect_bounded, materialize
+from quadrel.operators.ranking import rank
+from quadrel.scaling import materialize
 
 VARIANT_KEY_SCHEMA = "contig string, pos bigint, ref_allele string, alt_alleles string"
 
-# Bounds a packed row (750 kB) and each vector over the samples (16 MB). The number of variants has no bound.
-MAX_SAMPLES = 2_000_000
-
 SAMPLES_PER_WORD = 32
 
 _BLOCK_CELLS = 1 << 23
@@ -36,15 +34,13 @@ _CODES_OF_BYTE = (np.arange(256, dtype=np.uint8)[:, None] >> np.arange(0, 8, 2,
 class PackedDosages:
     """`rows` has the key of each variant with calls, `dosage_freq` (half its mean dosage), `word_nos` and `words`.
 
-    A sample's code is 0 without a call, else its dosage plus 1. Codes follow the order of the sorted `sample_ids`.
+    A sample's code is 0 without a call, else its dosage plus 1. Codes follow `sample_no`, which `numbers` gives for
+    each `sample_id`: its place in id order, from 0. Ids never leave Spark; only numeric vectors over the samples do.
     """
 
     rows: DataFrame
-    sample_ids: pa.Array
-
-    @property
-    def n_samples(self) -> int:
-        return len(self.sample_ids)
+    numbers: DataFrame
+    n_samples: int
 
     @cached_property
     def polymorphic(self) -> DataFrame:
@@ -57,24 +53,27 @@ class PackedDosages:
 
     def samples(self, **matrices: np.ndarray) -> DataFrame:
         """Each `sample_id` with its `sample_no`, from 0, and with its row of each given matrix as an array column."""
-        return _sample_frame(self.rows.sparkSession, self.sample_ids, **matrices)
+        arrays = {name: list_array(values) for name, values in matrices.items()}
+        vectors = self.rows.sparkSession.createDataFrame(pa.table({"sample_no": np.arange(self.n_samples), **arrays}))
+        return vectors.join(self.numbers, "sample_no").select("sample_id", "sample_no", *matrices)
 
     def sample_values(self, samples: DataFrame, variables: Sequence[str]) -> np.ndarray:
         """SQL expressions over a frame with a row per packed sample, as a matrix in code order. Null becomes NaN."""
-        selected = samples.selectExpr("sample_id", *(f"double({variable})" for variable in variables))
-        rows = {sample_id: values for sample_id, *values in collect_bounded(selected, self.n_samples, "samples")}
-        ordered = [rows[sample_id] for sample_id in self.sample_ids.to_pylist()]
-        return np.array(ordered, dtype=float).reshape(self.n_samples, len(variables))
+        values = (f"double({variable}) AS var_{i}" for i, variable in enumerate(variables))
+        numbered = samples.selectExpr("sample_id", *values).join(self.numbers, "sample_id")
+        return numeric_matrix(numbered.drop("sample_id"), order="sample_no")
 
 
-def _sample_frame(spark: SparkSession, sample_ids: pa.Array, **matrices: np.ndarray) -> DataFrame:
-    arrays = {name: list_array(values) for name, values in matrices.items()}
-    return spark.createDataFrame(pa.table({"sample_id": sample_ids, "sample_no": np.arange(len(sample_ids)), **arrays}))
+def numeric_matrix(frame: DataFrame, order: str) -> np.ndarray:
+    """The other columns of a numeric frame as a matrix, fetched through Arrow, with its rows sorted by `order`."""
+    table = frame.toArrow().sort_by(order).drop_columns(order)
+    return np.column_stack([column.to_numpy().astype(float) for column in table.columns])
 
 
 def pack_dosages(matrix: GenotypeMatrix) -> PackedDosages:
-    sample_ids = pa.array(matrix.sorted_sample_ids(MAX_SAMPLES), pa.string())
-    slots = _sample_frame(matrix.spark, sample_ids).selectExpr(
+    ranking = rank(matrix.samples.select("sample_id"), ["sample_id"])
+    numbers = ranking.rows.selectExpr("sample_id", "place - 1 AS sample_no")
+    slots = numbers.selectExpr(
         "sample_id",
         f"int(sample_no div {SAMPLES_PER_WORD}) AS word_no",
         f"int(sample_no % {SAMPLES_PER_WORD} * 2) AS shift",
@@ -88,12 +87,16 @@ def pack_dosages(matrix: GenotypeMatrix) -> PackedDosages:
         .agg(F.expr("sum(x) / sum(n_x) / 2 AS dosage_freq"), F.expr("collect_list(struct(word_no, word)) AS packed"))
         .selectExpr(*VARIANT_KEY, "dosage_freq", "packed.word_no AS word_nos", "packed.word AS words")
     )
-    return PackedDosages(materialize(rows), sample_ids)
+    return PackedDosages(materialize(rows), matrix.sample_side(numbers), ranking.count)
+
+
+def block_height(cells_per_row: int) -> int:
+    """How many rows give a dense block of a fixed size, however wide the cohort."""
+    return max(1, _BLOCK_CELLS // max(1, cells_per_row))
 
 
 def row_blocks(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a block's dense form has a fixed size, however wide the cohort."""
-    height = max(1, _BLOCK_CELLS // max(1, cells_per_row))
+    height = block_height(cells_per_row)
     for batch in batches:
         for start in range(0, len(batch), height):
             yield batch.slice(start, height)

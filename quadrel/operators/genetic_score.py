@@ -15,8 +15,6 @@ from quadrel.operators.pca import Components
 from quadrel.scaling import materialize, save
 from quadrel.storage import VersionedFolder
 
-_SAMPLES_PER_COMPONENT = 20
-
 
 @dataclass(frozen=True)
 class GeneticScore:
@@ -51,7 +49,12 @@ class GeneticScore:
 
 
 def fit_genetic_score(
-    samples: DataFrame, components: Components, trait: str, expected_causal: float = 2, effect_size: float = 0.4
+    samples: DataFrame,
+    components: Components,
+    trait: str,
+    expected_causal: float = 2,
+    effect_size: float = 0.4,
+    samples_per_component: int = 20,
 ) -> GeneticScore:
     """Learn a score from the samples whose `trait`, a SQL expression, is not null.
 
@@ -59,10 +62,11 @@ def fit_genetic_score(
     shrunk to its posterior mean under a prior of `expected_causal` variants whose effects spread by `effect_size`
     standard deviations of the trait (Wakefield 2009). The trait is then fitted on the sum of these effects and on
     ancestry, and the ancestry part is folded into the weights, so that scoring new samples needs no components.
+    To avoid overfitting, one leading component is used for every `samples_per_component` training samples.
     """
     packed = components.packed
     n_training, variance = samples.selectExpr(f"count({trait})", f"var_pop(double({trait}))").first()
-    k = min(len(components.eigenvalues), n_training // _SAMPLES_PER_COMPONENT)
+    k = min(len(components.eigenvalues), n_training // samples_per_component)
     ancestry = [f"scores[{i}]" for i in range(k)]
 
     prior_variance = effect_size**2 * (variance or 0.0)

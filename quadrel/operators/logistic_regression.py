@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from quadrel.functions.calls import dosage
 from quadrel.functions.distributions import normal_p_value
 from quadrel.functions.genome import VARIANT_KEY
-from quadrel.operators.blocks import MAX_SAMPLES, VARIANT_KEY_SCHEMA, row_blocks
+from quadrel.operators.blocks import VARIANT_KEY_SCHEMA, numeric_matrix, row_blocks
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import collect_bounded
+from quadrel.operators.ranking import rank
 
 # A larger log odds ratio means that the outcomes are separated or nearly so, and the test is meaningless.
 MAX_COEFFICIENT = 10.0
@@ -41,10 +41,9 @@ def logistic_scan(matrix: GenotypeMatrix, trait: str, covariates: Sequence[str]
     values = (f"double({variable}) AS {name}" for variable, name in zip([f"boolean({trait})", *covariates], names))
     matrix = matrix.with_saved_samples()
     samples = matrix.samples.selectExpr("sample_id", *values)
-    rows = sorted(collect_bounded(samples.dropna().groupBy(names).count(), MAX_SAMPLES, "covariate patterns"))
-    patterns = np.array(rows, dtype=float).reshape(len(rows), len(names) + 1)
-    numbered = pa.table(dict(zip(names, patterns.T)) | {"pattern": np.arange(len(rows))})
-    membership = samples.join(matrix.sample_side(matrix.spark.createDataFrame(numbered)), names, "left")
+    numbered = rank(samples.dropna().groupBy(names).count(), names).rows.withColumn("pattern", F.col("place") - 1)
+    patterns = numeric_matrix(numbered.drop("place"), order="pattern")
+    membership = samples.join(matrix.sample_side(numbered), names, "left")
 
     counts = {name: F.count_if(dosage() == copies) for copies, name in enumerate(_COUNTS)}
     # A variant's list has at most one element per pattern.

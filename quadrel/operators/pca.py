@@ -2,7 +2,7 @@
 
 Z has a row for each of the m polymorphic variants and a column per sample: the standardised dosage over sqrt(m), or
 0 without a call. Z stays distributed. Spark multiplies Z'Z with blocks of vectors over the samples, and only those
-vectors are held in one place.
+vectors are held in one place: 2 kB per sample, however many variants there are.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,13 +26,10 @@ from quadrel.operators.blocks import (
 )
 from quadrel.operators.matrix import GenotypeMatrix
 
-# Up to this many samples Z'Z takes at most 32 MB and is formed in one pass. Wider cohorts are solved iteratively.
-DIRECT_SAMPLES = 2048
-
 _ZERO_EIGENVALUE = 1e-10
 _RESIDUAL_TOLERANCE = 1e-7
-_SPARE_VECTORS = 10
-_BASIS_BLOCKS = 6
+_ROUNDING = 1e-12
+_BASIS_BLOCKS = 4
 _MAX_PASSES = 300
 
 
@@ -69,68 +66,57 @@ class Components:
         return self.packed.polymorphic.mapInArrow(project, schema)
 
 
-def principal_components(matrix: GenotypeMatrix, k: int = 10, direct_samples: int = DIRECT_SAMPLES) -> Components:
-    """The `k` leading components, or fewer if Z's rank is lower."""
+def principal_components(matrix: GenotypeMatrix, k: int = 10, block_width: int = 64) -> Components:
+    """The `k` leading components, or fewer if Z's rank is lower.
+
+    Each pass over the packed rows multiplies `block_width` vectors (at least `k`). Unpacking dominates a pass, so a
+    wide block costs little more than one vector and needs far fewer passes. A narrower one saves memory.
+    """
     packed = pack_dosages(matrix)
     if packed.n_polymorphic == 0:
         return Components(packed, np.zeros(0), np.zeros((packed.n_samples, 0)))
-    if packed.n_samples <= direct_samples:
-        values, vectors = _falling_eigenpairs(_gram_times(packed, None))
-    else:
-        values, vectors = _leading_eigenpairs(partial(_gram_times, packed), packed.n_samples, k)
-    found = np.count_nonzero(values[:k] > _ZERO_EIGENVALUE * max(values[0], 1))
+    values, vectors = _leading_eigenpairs(partial(_gram_times, packed), packed.n_samples, k, max(k, block_width))
+    found = np.count_nonzero(values > _ZERO_EIGENVALUE * values.max(initial=1))
     values, vectors = values[:found], vectors[:, :found]
     return Components(packed, values, vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(found)]))
 
 
-def _gram_times(packed: PackedDosages, vectors: np.ndarray | None) -> np.ndarray:
-    """Z'Z times the vectors, or Z'Z itself without any, in one pass over the packed rows."""
+def _gram_times(packed: PackedDosages, vectors: np.ndarray) -> np.ndarray:
+    """Z'Z times the vectors, in one pass over the packed rows."""
     n_samples = packed.n_samples
     shared = packed.rows.sparkSession.sparkContext.broadcast(vectors)
 
     def term(block: pa.RecordBatch) -> np.ndarray:
         z = standardise(*unpack(block, n_samples))
-        return z.T @ (z if shared.value is None else z @ shared.value)
+        return z.T @ (z @ shared.value)
 
-    shape = (n_samples, n_samples) if vectors is None else vectors.shape
-    product = sum_over_blocks(packed.polymorphic.drop(*VARIANT_KEY), term, shape)
+    product = sum_over_blocks(packed.polymorphic.drop(*VARIANT_KEY), term, vectors.shape)
     shared.destroy()
     return product / packed.n_polymorphic
 
 
-def _falling_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values, vectors = np.linalg.eigh(symmetric)
-    return values[::-1], vectors[:, ::-1]
-
-
 def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Restarted block Lanczos: grow a basis by the residuals of its best vectors until the first `k` have none.
+    """Block Lanczos with thick restarts (Wu and Simon, 2000). `projected` is the matrix in terms of `basis`.
 
-    A pass costs much the same for one vector as for twenty, so blocks need far fewer passes than single vectors.
+    What the newest block's image has outside the basis is both the next block and the source of every residual.
     """
-    width = min(size, k + _SPARE_VECTORS)
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width))).Q
-    image = multiply(basis)
+    basis, projected = np.empty((size, 0)), np.empty((0, 0))
+    block = np.linalg.qr(np.random.default_rng(0).standard_normal((size, min(size, width)))).Q
     for _ in range(_MAX_PASSES):
-        values, rotation = _falling_eigenpairs(basis.T @ image)
-        vectors = basis @ rotation[:, :width]
-        residuals = image @ rotation[:, :width] - vectors * values[:width]
-        errors = np.linalg.norm(residuals, axis=0)
-        unsettled = errors > _RESIDUAL_TOLERANCE * values[:width] + _ZERO_EIGENVALUE * values[0]
-        if not unsettled[:k].any():
-            return values[:k], vectors[:, :k]
-        if basis.shape[1] + width > _BASIS_BLOCKS * width:
-            best = rotation[:, : _BASIS_BLOCKS // 2 * width]
-            basis, image = basis @ best, image @ best
-        fresh = _new_directions(residuals[:, unsettled] / errors[unsettled], basis)
-        basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
+        basis, outside, added = np.hstack([basis, block]), multiply(block), block.shape[1]
+        projected = np.pad(projected, (0, added))
+        projected[-added:] = outside.T @ basis
+        outside -= basis @ projected[-added:].T
+        values, rotation = (np.flip(part, axis=-1) for part in np.linalg.eigh(projected, UPLO="L"))
+        errors = np.linalg.norm(outside @ rotation[-added:, :k], axis=0)
+        if (errors <= _RESIDUAL_TOLERANCE * values[:k] + _ZERO_EIGENVALUE * values[0]).all():
+            return values[:k], basis @ rotation[:, :k]
+        directions, lengths, _ = np.linalg.svd(outside, full_matrices=False)
+        directions = directions[:, lengths > _ROUNDING * values[0]]
+        block = np.linalg.qr(directions - basis @ (basis.T @ directions)).Q
+        if basis.shape[1] + block.shape[1] > _BASIS_BLOCKS * width:
+            kept = _BASIS_BLOCKS // 2 * width
+            basis, projected = basis @ rotation[:, :kept], np.diag(values[:kept])
     raise ArithmeticError(f"The principal components did not converge in {_MAX_PASSES} passes.")
-
-
-def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what unit vectors add to `basis`. Projecting twice removes the rounding error."""
-    directions, lengths, _ = np.linalg.svd(candidates - basis @ (basis.T @ candidates), full_matrices=False)
-    directions = directions[:, lengths > 1e-6]
-    return np.linalg.qr(directions - basis @ (basis.T @ directions)).Q

@@ -1,7 +1,7 @@
 """The genetic relationship matrix Z'Z, as a tiled matrix product.
 
 Samples are cut into tiles and each pair of tiles is multiplied on its own, from packed dosages. A task thus holds
-two tile-by-tile matrices whatever the size of the cohort, and a pair of samples becomes a row only in the result.
+three tile-by-tile matrices whatever the size of the cohort, and a pair of samples becomes a row only in the result.
 """
 
 from collections.abc import Iterator
@@ -26,17 +26,21 @@ _STRIP_ROWS = 64
 
 _SLAB_SCHEMA = "tile_a bigint, tile_b bigint, frequencies binary, words_a binary, words_b binary"
 _STRIP_SCHEMA = "tile_a bigint, tile_b bigint, first_row bigint, cells binary"
-_PAIR_SCHEMA = "no_a bigint, no_b bigint, n_shared bigint, relatedness double"
+_PAIR_SCHEMA = "no_a bigint, no_b bigint, n_shared bigint, relatedness double, standard_error double"
 
 
-def relatedness(matrix: GenotypeMatrix, at_least: float | None = None, tile_words: int = 64) -> DataFrame:
+def relatedness(
+    matrix: GenotypeMatrix, at_least: float | None = None, margin: float = 0, tile_words: int = 64
+) -> DataFrame:
     """`sample_a`, `sample_b` (not before it), `n_shared` variants called in both, and their `relatedness`.
 
-    It is about 1 for a sample and itself or its duplicate, 0.5 for first-degree relatives and 0 for strangers. The
-    full result grows with the square of the cohort; `at_least` keeps only the pairs that reach a value.
+    It is about 1 for a sample and itself or its duplicate, 0.5 for first-degree relatives and 0 for strangers. Being a
+    mean over the variants it has a `standard_error`, which is large if they are few or a rare one dominates. The full
+    result grows with the square of the cohort; `at_least` keeps only the pairs that exceed a value by `margin`
+    standard errors.
     """
     packed, spark = pack_dosages(matrix), matrix.spark
-    product = _TiledProduct(packed.n_samples, packed.n_polymorphic, tile_words, at_least)
+    product = _TiledProduct(packed.n_samples, packed.n_polymorphic, tile_words, at_least, margin)
     n_tiles = -(-packed.n_samples // product.tile_size)
     n_tile_pairs = max(1, n_tiles * (n_tiles + 1) // 2)
     # With fewer tile pairs than cores, the variants of each are shared out and the partial products added.
@@ -57,11 +61,10 @@ def relatedness(matrix: GenotypeMatrix, at_least: float | None = None, tile_word
         strips = slabs.mapInArrow(product.multiply, _STRIP_SCHEMA).repartition(*_STRIP_KEY)
         pairs = strips.sortWithinPartitions(_STRIP_KEY).mapInArrow(product.list_pairs, _PAIR_SCHEMA)
 
-    samples = packed.samples()
     for side in "ab":
-        names = samples.selectExpr(f"sample_no AS no_{side}", f"sample_id AS sample_{side}")
-        pairs = pairs.join(matrix.sample_side(names), f"no_{side}")
-    return pairs.select("sample_a", "sample_b", "n_shared", "relatedness")
+        names = packed.numbers.selectExpr(f"sample_no AS no_{side}", f"sample_id AS sample_{side}")
+        pairs = pairs.join(names, f"no_{side}")
+    return pairs.select("sample_a", "sample_b", "n_shared", "relatedness", "standard_error")
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,7 @@ class _TiledProduct:
     n_variants: int
     tile_words: int
     at_least: float | None
+    margin: float
 
     @property
     def tile_size(self) -> int:
@@ -88,18 +92,20 @@ class _TiledProduct:
                 yield _one_row(tile_a=a, tile_b=b, frequencies=frequencies, words_a=tiles[a], words_b=tiles[b])
 
     def multiply(self, sorted_slabs: Batches) -> Batches:
-        """Add up each tile pair's products and shared calls, and cut the two matrices into *strips* of rows."""
+        """Add up each tile pair's products, their squares and shared calls, and cut these into *strips* of rows."""
         for (tile_a, tile_b), slabs in _grouped(sorted_slabs, _TILE_PAIR):
             widths = {"words_a": len(self._sample_nos(tile_a)), "words_b": len(self._sample_nos(tile_b))}
-            sums = np.zeros((2, *widths.values()))
+            sums = np.zeros((3, *widths.values()))
             for slab in slabs if self.n_variants else ():
                 frequencies = np.frombuffer(slab["frequencies"])
                 codes_a, codes_b = (
                     decode(np.frombuffer(slab[side], dtype="<i8").reshape(len(frequencies), -1), width)
                     for side, width in widths.items()
                 )
-                sums[0] += standardise(codes_a, frequencies).T @ standardise(codes_b, frequencies) / self.n_variants
-                sums[1] += (codes_a > 0).astype(np.float32).T @ (codes_b > 0).astype(np.float32)
+                z_a, z_b = standardise(codes_a, frequencies), standardise(codes_b, frequencies)
+                sums[0] += z_a.T @ z_b / self.n_variants
+                sums[1] += (z_a**2).T @ z_b**2 / self.n_variants
+                sums[2] += (codes_a > 0).astype(np.float32).T @ (codes_b > 0).astype(np.float32)
             for first_row in range(0, sums.shape[1], _STRIP_ROWS):
                 cells = sums[:, first_row : first_row + _STRIP_ROWS].tobytes()
                 yield _one_row(tile_a=tile_a, tile_b=tile_b, first_row=first_row, cells=cells)
@@ -108,12 +114,14 @@ class _TiledProduct:
         """Add up the shares of each strip and list its wanted cells."""
         for (tile_a, tile_b, first_row), strips in _grouped(sorted_strips, _STRIP_KEY):
             nos_a, nos_b = self._sample_nos(tile_a)[first_row : first_row + _STRIP_ROWS], self._sample_nos(tile_b)
-            values, shared = sum(np.frombuffer(strip["cells"]) for strip in strips).reshape(2, len(nos_a), len(nos_b))
+            values, squares, shared = sum(np.frombuffer(strip["cells"]) for strip in strips).reshape(3, len(nos_a), -1)
+            errors = np.sqrt((squares - values**2).clip(0) / max(1, self.n_variants))
             wanted = nos_a[:, None] <= nos_b
-            a, b = np.nonzero(wanted if self.at_least is None else wanted & (values >= self.at_least))
-            yield pa.record_batch(
-                {"no_a": nos_a[a], "no_b": nos_b[b], "n_shared": shared[a, b].astype(int), "relatedness": values[a, b]}
-            )
+            if self.at_least is not None:
+                wanted &= values - self.margin * errors >= self.at_least
+            a, b = np.nonzero(wanted)
+            columns = [nos_a[a], nos_b[b], shared[a, b].astype(int), values[a, b], errors[a, b]]
+            yield pa.record_batch(columns, ["no_a", "no_b", "n_shared", "relatedness", "standard_error"])
 
     def _sample_nos(self, tile: int) -> np.ndarray:
         return np.arange(tile * self.tile_size, min((tile + 1) * self.tile_size, self.n_samples))

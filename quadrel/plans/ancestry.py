@@ -7,8 +7,10 @@ from quadrel.functions.genome import VARIANT_KEY
 from quadrel.functions.literals import nested_literal
 from quadrel.operators.ancestry import cluster_samples, predict_populations
 from quadrel.operators.genetic_score import fit_genetic_score
+from quadrel.operators.linkage import prune_linked_variants
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.pca import Components, principal_components
+from quadrel.operators.quality_filters import clean
 from quadrel.operators.relatedness import relatedness
 from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
 from quadrel.sources.matrix_store import read_matrix
@@ -42,12 +44,17 @@ def pca_population_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genetic relationship matrix of the cohort, one row per cell of its upper triangle."""
-    return relatedness(read_matrix(spark, data_dir))
+    return relatedness(read_matrix(spark, data_dir)).drop("standard_error")
 
 
-def related_samples(spark: SparkSession, data_dir: str, at_least: float = 0.35) -> DataFrame:
-    """Pairs of different samples that look like duplicates or first-degree relatives."""
-    return relatedness(read_matrix(spark, data_dir), at_least).where("sample_a != sample_b")
+def related_samples(spark: SparkSession, data_dir: str, at_least: float = 0.35, margin: float = 1.645) -> DataFrame:
+    """Pairs of different samples that are duplicates or first-degree relatives, with 95% confidence."""
+    return relatedness(read_matrix(spark, data_dir), at_least, margin).where("sample_a != sample_b")
+
+
+def linkage_pruning(spark: SparkSession, data_dir: str, distance: int = 500_000, max_r2: float = 0.1) -> DataFrame:
+    """How strongly each cleaned variant is correlated with those near it, and whether an unlinked set retains it."""
+    return prune_linked_variants(clean(read_matrix(spark, data_dir)), distance, max_r2).report
 
 
 def ancestry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from quadrel.operators import blocks
 from quadrel.operators.ancestry import cluster_samples
 from quadrel.operators.blocks import pack_dosages
 from quadrel.operators.genetic_score import GeneticScore
+from quadrel.operators.linkage import prune_linked_variants
 from quadrel.operators.pca import principal_components
 from quadrel.operators.relatedness import relatedness
-from quadrel.plans import ancestry
+from quadrel.plans import ancestry, quality
 from quadrel.sources.matrix_store import read_matrix
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import DenseMatrix
@@ -47,18 +48,30 @@ def test_scatter_uses_the_cleaned_matrix(spark, data_dir):
     assert_same_rows(ancestry.pca_population_scatter(spark, data_dir), expected)
 
 
-def test_the_iterative_solver_for_wide_cohorts_finds_the_same_components(spark, awkward_dir):
+def test_a_narrow_block_that_has_to_restart_finds_the_same_components(spark, awkward_dir):
     eigenvalues, scores, _ = DenseMatrix.read(awkward_dir).components(4)
-    found = principal_components(read_matrix(spark, awkward_dir), k=4, direct_samples=0)
+    found = principal_components(read_matrix(spark, awkward_dir), k=4, block_width=8)
     assert found.eigenvalues == pytest.approx(eigenvalues, rel=1e-9)
     assert found.vectors * np.sqrt(found.eigenvalues) == pytest.approx(scores, abs=1e-5)
 
 
-@pytest.mark.parametrize("direct_samples", [0, 100])
-def test_a_matrix_of_low_rank_has_fewer_components(spark, tmp_path, direct_samples):
+@pytest.mark.parametrize("block_width", [1, 64])
+def test_a_matrix_of_low_rank_has_fewer_components(spark, tmp_path, block_width):
     dosages = [[0, 1, 2] * 10, [2, 1, 0] * 10, [0, 2] * 15, [0] * 30, [2] * 30]
     matrix = read_matrix(spark, write_tables(tmp_path, **matrix_tables(dosages)))
-    assert len(principal_components(matrix, k=10, direct_samples=direct_samples).eigenvalues) == 2
+    assert len(principal_components(matrix, k=10, block_width=block_width).eigenvalues) == 2
+
+
+def test_the_components_of_a_wide_cohort_obey_their_laws(spark, tmp_path):
+    random = np.random.default_rng(3)
+    dosages = random.binomial(2, random.uniform(0.1, 0.9, (300, 4))[:, np.arange(2100) % 4])
+    found = principal_components(read_matrix(spark, write_tables(tmp_path, **matrix_tables(dosages.tolist()))))
+    scores = np.array([row.scores for row in sorted(found.scores.collect())])
+    p = dosages.mean(axis=1, keepdims=True) / 2
+    z = (dosages - 2 * p) / np.sqrt(2 * p * (1 - p) * len(p))
+    assert found.eigenvalues == pytest.approx(np.linalg.svd(z, compute_uv=False)[:10] ** 2)
+    assert scores.T @ scores == pytest.approx(np.diag(found.eigenvalues), abs=1e-8)
+    assert z.T @ (z @ scores) == pytest.approx(scores * found.eigenvalues, abs=1e-5)
 
 
 def all_relatedness(data_dir: str) -> list[tuple]:
@@ -74,14 +87,70 @@ def all_relatedness(data_dir: str) -> list[tuple]:
 def test_relatedness_matches_dense_products(spark, data_dir):
     expected = all_relatedness(data_dir)
     assert_same_rows(ancestry.sample_relatedness(spark, data_dir), expected)
-    close = [row for row in expected if row[0] != row[1] and row[3] >= 0.35]
+    dense = DenseMatrix.read(data_dir)
+    z = dict(zip(dense.sample_ids, dense.normalised()[2].T))
+    pairs = ((*row, z[row[0]] * z[row[1]]) for row in expected if row[0] != row[1] and row[3] >= 0.35)
+    with_errors = [(*row, terms.std() * len(terms) ** 0.5) for *row, terms in pairs]
+    close = [row for row in with_errors if row[3] - 1.645 * row[4] >= 0.35]
     assert_same_rows(ancestry.related_samples(spark, data_dir), close)
 
 
+@pytest.mark.parametrize(("n_variants", "relatives"), [(60, {(0, 1)}), (1200, {(0, 1), (2, 3)})])
+def test_planted_relatives_are_found_and_strangers_are_not(spark, tmp_path, n_variants, relatives):
+    random = np.random.default_rng(4)
+    haplotypes = random.random((2, n_variants, 100)) < random.uniform(0.01, 0.5, (n_variants, 1))
+    haplotypes[:, :, 1], haplotypes[0, :, 3] = haplotypes[:, :, 0], haplotypes[0, :, 2]
+    folder = write_tables(tmp_path, **matrix_tables(haplotypes.sum(axis=0).tolist()))
+    found = {(int(row[0][1:]), int(row[1][1:])) for row in ancestry.related_samples(spark, folder).collect()}
+    assert relatives <= found <= {(0, 1), (2, 3)}
+
+
+def test_the_sex_check_flags_exactly_a_planted_swap(spark, tmp_path):
+    tables = matrix_tables(np.random.default_rng(5).binomial(2, 0.4, (120, 12)).tolist())
+    is_female = {sample: number % 2 == 0 for number, (sample,) in enumerate(tables["cohort"])}
+    tables["variants"] = [("X", *row[1:]) if row[1] > 60 else row for row in tables["variants"]]
+    tables["genotypes"] = [
+        ("X", *row[1:5], row[5] if is_female[row[4]] else row[5][:1], *row[6:]) if row[1] > 60 else row
+        for row in tables["genotypes"]
+    ]
+    recorded = is_female | {"S0004": False, "S0007": True}
+    folder = write_tables(tmp_path, phenotypes=[(s, None, sex, None, None) for s, sex in recorded.items()], **tables)
+    rows = quality.sample_sex_check(spark, folder).collect()
+    assert {row.sample_id: row.inferred_female for row in rows} == is_female
+    assert {row.sample_id for row in rows if row.mismatch} == {"S0004", "S0007"}
+
+
+def assert_pruned(report, dense: DenseMatrix, distance: int, threshold: float) -> None:
+    rows = {row[:4]: row for row in report.collect()}
+    called = {key: x for key, x in zip(dense.keys, dense.dosages) if np.isfinite(x).any()}
+    filled = {key: np.where(np.isnan(x), np.nanmean(x), x) for key, x in called.items()}
+    assert set(rows) == set(filled)
+    for key, x in filled.items():
+        near = [other for other in filled if other != key and other[0] == key[0] and abs(other[1] - key[1]) <= distance]
+        r2 = [np.corrcoef(x, filled[other])[0, 1] ** 2 if x.std() * filled[other].std() else 0 for other in near]
+        linked = [other for other, value in zip(near, r2) if value > threshold]
+        assert rows[key][4:7] == (len(near), len(linked), pytest.approx(max(r2, default=None), abs=1e-9))
+        assert rows[key].retained != any(rows[other].retained for other in linked)
+
+
+def test_retained_variants_are_unlinked_and_cover_the_others(spark, data_dir):
+    assert_pruned(ancestry.linkage_pruning(spark, data_dir), DenseMatrix.read(data_dir, cleaned=True), 500_000, 0.1)
+
+
+def test_pruning_reaches_across_small_blocks_and_filters_the_matrix(spark, awkward_dir):
+    pruning = prune_linked_variants(read_matrix(spark, awkward_dir), distance=140, max_r2=0.02, block_variants=3)
+    assert_pruned(pruning.report, DenseMatrix.read(awkward_dir), 140, 0.02)
+    retained = {row[:4] for row in pruning.report.where("retained").collect()}
+    assert 10 < len(retained) < 80
+    matrix = pruning.matrix()
+    assert {row[:4] for row in matrix.variants.collect()} == {row[:4] for row in matrix.entries.collect()} == retained
+
+
 @pytest.mark.parametrize("at_least", [None, 0.2])
 def test_relatedness_does_not_depend_on_the_tiling(spark, awkward_dir, at_least):
     expected = [row for row in all_relatedness(awkward_dir) if at_least is None or row[3] >= at_least]
-    assert_same_rows(relatedness(read_matrix(spark, awkward_dir), at_least, tile_words=1), expected)
+    found = relatedness(read_matrix(spark, awkward_dir), at_least, tile_words=1)
+    assert_same_rows(found.drop("standard_error"), expected)
 
 
 def test_samples_without_polymorphic_variants_are_unrelated_and_form_one_cluster(spark, tmp_path):
