@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrel.jobs.imports import PHENOTYPE_TEXT_COLUMNS, import_vcf
+from quadrel.jobs.imports import import_vcf
 from quadrel.operators.keyed import with_traits
 from quadrel.operators.linear_regression import packed_linear_scan
 from quadrel.operators.matrix import GenotypeMatrix
@@ -15,7 +15,7 @@ from quadrel.operators.pca import Components, principal_components
 from quadrel.operators.quality_filters import Thresholds, balance_summary, balance_tallies, clean
 from quadrel.operators.scan_results import contig_offsets, manhattan, quantile_quantile
 from quadrel.scaling import run_together, save_all
-from quadrel.sources.delimited import read_tsv
+from quadrel.sources.delimited import read_phenotypes
 from quadrel.storage import VersionedFolder, is_folder
 
 _log = logging.getLogger(__name__)
@@ -23,23 +23,27 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StudyDesign:
-    """The trait under study, and what the adjusted scan corrects for."""
+    """The trait under study, what the adjusted scan corrects for, and the registry's column of sample ids."""
 
     trait: str = "caffeine_consumption"
     covariates: Sequence[str] = ("is_female",)
     n_components: int = 10
     n_ancestry_covariates: int = 3
     thresholds: Thresholds = Thresholds()
+    sample_key: str = "sample_id"
+
+    @property
+    def adjustments(self) -> list[str]:
+        """The covariates and leading `scores`. One beyond the matrix's rank is 0, which leaves no unique fit."""
+        return [*self.covariates, *(f"coalesce(get(scores, {i}), 0)" for i in range(self.n_ancestry_covariates))]
 
 
 def ancestry_adjusted_scan(
     matrix: GenotypeMatrix, components: Components, design: StudyDesign = StudyDesign()
 ) -> DataFrame:
     """Scan a matrix whose samples have traits, correcting for the covariates and the leading components."""
-    # A component beyond the matrix's rank is 0 for everyone, which leaves the fits without a unique solution.
-    ancestry = (f"coalesce(get(scores, {i}), 0)" for i in range(design.n_ancestry_covariates))
     samples = matrix.annotate_samples(components.scores).samples
-    return packed_linear_scan(components.packed, samples, design.trait, [*design.covariates, *ancestry])
+    return packed_linear_scan(components.packed, samples, design.trait, design.adjustments)
 
 
 def run_association_study(
@@ -58,7 +62,7 @@ def run_association_study(
     imported, registry = run_together(
         spark,
         partial(import_vcf, spark, f"{base_folder}/vcf", f"{base_folder}/matrix"),
-        partial(read_tsv, spark, f"{base_folder}/phenotypes", PHENOTYPE_TEXT_COLUMNS, multiline),
+        partial(read_phenotypes, spark, f"{base_folder}/phenotypes", design.sample_key, multiline),
     )
     cleaned, offsets = run_together(
         spark,

@@ -94,6 +94,33 @@ def packed_linear_scan(
     return _solve(summed.select("*", F.inline(_model_array([model]))), width).select(*VARIANT_KEY, *_RESULTS)
 
 
+def sparse_linear_scan(
+    matrix: GenotypeMatrix, units: DataFrame, amounts: DataFrame, trait: str, covariates: Sequence[str] = ()
+) -> DataFrame:
+    """`linear_scan` on a whole number that is 0 for most samples, in place of dosage.
+
+    `amounts` has the key columns of `units`, `sample_id` and a positive `amount`; other samples have 0. Returns `units`
+    with `n`, `n_carriers` (the fitted samples with an amount) and the amount's `STATISTICS`.
+    """
+    key, width = amounts.drop("sample_id", "amount").columns, 1 + len(covariates)
+    variables = [f"var_{i}" for i in range(width)]
+    design = _design(matrix.with_saved_samples(), [trait, *covariates], [], []).where("raw_0 IS NOT NULL")
+    cohort = moments(design, variables).get(())
+    totals = cohort.n * cohort.means if cohort else np.zeros(width)
+    model = _fit_null_model(cohort, totals[0], n_levels=1) if cohort else {"n": 0}
+    sums = {"n_carriers": "count(*)", "x": "sum(amount)", "xx": "sum(amount * amount)"}
+    sums |= {f"x_{name}": f"sum(amount * {name})" for name in variables}
+    carriers = amounts.join(matrix.sample_side(design), "sample_id")
+    summed = (
+        units.join(carriers.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items())), key, "left")
+        .fillna(0, list(sums))
+        .select("*", F.inline(_model_array([model])))
+        .withColumns({f"called_{name}": F.lit(total) for name, total in zip(variables, totals)})
+        .selectExpr("*", "n AS n_x", "x_var_0 AS x_raw_0", "called_var_0 AS called_raw_0", "0D AS between_levels")
+    )
+    return _solve(summed, width).select(*units.columns, "n", "n_carriers", *STATISTICS)
+
+
 def _design(matrix: GenotypeMatrix, variables: Sequence[str], strata: list[str], levels: list[str]) -> DataFrame:
     """A row per sample, all null for an incomplete one.
 

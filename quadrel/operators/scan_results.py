@@ -3,19 +3,16 @@
 A *scan* is any frame with the variant key and `p_value`. Variants that could not be tested are left out.
 """
 
-from itertools import accumulate
-
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrel.functions.distributions import chi_square_of_p_value, neg_log10, normal_p_value
 from quadrel.functions.genome import VARIANT_KEY, contig_rank
 from quadrel.operators.ranking import Ranking, rank
-from quadrel.scaling import broadcast_if_small, collect_bounded, materialize
+from quadrel.scaling import broadcast_measured, materialize
 
 GENOME_WIDE_SIGNIFICANCE = 5e-8
-MAX_CONTIGS = 1_000_000
 
 # The median of the chi-square distribution with one degree of freedom.
 _NULL_MEDIAN = 0.4549364231
@@ -32,13 +29,9 @@ def _by_p_value(scan: DataFrame) -> Ranking:
 
 def contig_offsets(variants: DataFrame) -> DataFrame:
     """Each `contig` with its `offset` along the genome, taking a contig's last variant as its length."""
-    lengths = variants.groupBy("contig").agg(F.max("pos").alias("length")).select(contig_rank(), "contig", "length")
-    contigs = sorted(collect_bounded(lengths, MAX_CONTIGS, "contigs"))
-    offsets = list(accumulate((row.length for row in contigs), initial=0))[:-1]
-    table = pa.table(
-        {"contig": pa.array([row.contig for row in contigs], pa.string()), "offset": pa.array(offsets, pa.int64())}
-    )
-    return broadcast_if_small(variants.sparkSession.createDataFrame(table), len(contigs))
+    lengths = variants.groupBy("contig").agg(F.max("pos").alias("length"))
+    offset = F.sum("length").over(Window.orderBy(contig_rank(), "contig")) - F.col("length")
+    return broadcast_measured(materialize(lengths.select("contig", offset.alias("offset"))))
 
 
 def manhattan(scan: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -113,6 +106,32 @@ def adjust_for_multiple_tests(scan: DataFrame, false_discovery_rate: float = 0.0
     )
 
 
+def lead_variants(scan: DataFrame, distance: int = 500_000) -> DataFrame:
+    """The peaks of a scan: variants with the smallest p-value within `distance`, ties going to the earliest.
+
+    Each has its `beta`, whether it is `significant`, and counts of the variants near it, itself included. Only the
+    best variant of each stretch of `distance` can lead, so a variant is compared with three others at most.
+    """
+    tested = scan.where("p_value IS NOT NULL")
+    merit = F.struct("p_value", *VARIANT_KEY[1:], "beta").alias("variant")
+    variants = materialize(tested.select("contig", F.expr(f"pos div {distance + 1} AS stretch"), merit))
+    candidates = variants.groupBy("contig", "stretch").agg(F.min("variant").alias("lead"))
+    return (
+        candidates.withColumn("stretch", F.expr("explode(sequence(stretch - 1, stretch + 1))"))
+        .join(variants, ["contig", "stretch"])
+        .where(f"abs(variant.pos - lead.pos) <= {distance}")
+        .groupBy("contig", "lead")
+        .agg(
+            F.expr("count_if(variant < lead) AS n_better"),
+            F.expr("count(*) AS n_near"),
+            F.expr(f"count_if(variant.p_value < {GENOME_WIDE_SIGNIFICANCE}) AS n_significant"),
+        )
+        .where("n_better = 0")
+        .select("*", "lead.*", F.expr(f"lead.p_value < {GENOME_WIDE_SIGNIFICANCE} AS significant"))
+        .select(*VARIANT_KEY, "beta", "p_value", "significant", "n_near", "n_significant")
+    )
+
+
 def meta_analysis(scans: DataFrame) -> DataFrame:
     """Pool each variant's `beta` and `standard_error` from separate groups of samples by inverse variance.
 

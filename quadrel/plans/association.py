@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.jobs.association_study import StudyDesign, ancestry_adjusted_scan
 from quadrel.operators import scan_results
+from quadrel.operators.burden import burden_scan
 from quadrel.operators.linear_regression import linear_scan, packed_linear_scan
 from quadrel.operators.logistic_regression import logistic_scan
 from quadrel.operators.pca import principal_components
@@ -32,6 +33,19 @@ def association_scan_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     return ancestry_adjusted_scan(matrix, principal_components(matrix, _DESIGN.n_ancestry_covariates)).drop(*_SUMS)
 
 
+def association_lead_variants(spark: SparkSession, data_dir: str, distance: int = 500_000) -> DataFrame:
+    """The peaks of the ancestry-adjusted scan: the variants that are the most significant within a distance."""
+    return scan_results.lead_variants(association_scan_ancestry(spark, data_dir), distance)
+
+
+def rare_variant_burden(spark: SparkSession, data_dir: str, region_length: int = 1_000_000) -> DataFrame:
+    """Test the variants too rare for the study's scans, pooled by region and adjusted for sex and ancestry."""
+    cleaned = cleaned_matrix(spark, data_dir)
+    calls = cleaned.calls.annotate_samples(principal_components(cleaned, _DESIGN.n_ancestry_covariates).scores)
+    max_alt_freq = _DESIGN.thresholds.min_alt_freq
+    return burden_scan(calls, _DESIGN.trait, _DESIGN.adjustments, region_length, max_alt_freq).drop("t_stat")
+
+
 def association_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every stored variant within each population, to see whether an effect holds apart from ancestry."""
     matrix = matrix_with_traits(spark, data_dir)

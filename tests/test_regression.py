@@ -10,8 +10,10 @@ from quadrel.operators.blocks import pack_dosages
 from quadrel.operators.linear_regression import linear_scan, packed_linear_scan
 from quadrel.operators.logistic_regression import logistic_scan
 from quadrel.operators.pca import principal_components
+from quadrel.operators.scan_results import lead_variants
 from quadrel.plans import association, association_sql
 from quadrel.plans.inputs import cleaned_matrix, matrix_with_traits
+from quadrel.plans.inputs_sql import CLEANED, KEY
 from tests.brute_force import DenseMatrix, least_squares, logistic
 from tests.helpers import assert_same_rows, matrix_tables, rows_of, run_sql, write_tables
 
@@ -114,3 +116,49 @@ def test_linear_fits_that_are_not_unique_or_leave_no_residual_are_null(degenerat
 def test_logistic_fits_without_a_finite_unique_maximum_are_null(degenerate):
     rows = logistic_scan(degenerate, "purple_hair", ["is_female"]).collect()
     assert {row.pos: row.beta is not None for row in rows} == {1: True, 2: False, 3: False, 4: False, 5: False}
+
+
+def brute_force_leads(scan: list[tuple], distance: int) -> list[tuple]:
+    leads = []
+    for row in scan:
+        near = [other for other in scan if other[0] == row[0] and abs(other[1] - row[1]) <= distance]
+        if row == min(near, key=lambda other: (other[5], other[:4])):
+            leads.append((*row, row[5] < 5e-8, len(near), sum(other[5] < 5e-8 for other in near)))
+    return leads
+
+
+def test_lead_variants_are_the_peaks_of_the_dense_scan(spark, data_dir):
+    scan = DenseMatrix.read(data_dir, cleaned=True).ancestry_adjusted_scan()
+    expected = brute_force_leads([(*row[:4], row[5], row[8]) for row in scan if row[8] is not None], 500_000)
+    assert_same_rows(association.association_lead_variants(spark, data_dir), expected)
+
+
+def test_leads_among_tied_and_chained_neighbours(spark):
+    random = np.random.default_rng(2)
+    sites = {(str(n % 2), n // 4 + 1, "A", "CG"[n // 2 % 2]) for n in random.integers(1200, size=300).tolist()}
+    scan = [(*site, 1.0, float(10.0 ** -random.integers(5, 10))) for site in sorted(sites)]
+    rows = spark.createDataFrame(scan, ["contig", "pos", "ref_allele", "alt_alleles", "beta", "p_value"])
+    assert_same_rows(lead_variants(rows, distance=7), brute_force_leads(scan, 7))
+
+
+def test_burdens_match_a_dense_fit(spark, data_dir):
+    sql = f"""
+        WITH {CLEANED}
+        SELECT contig, (pos - 1) // 1000000 * 1000000 + 1, concat_ws(':', {KEY}), sample_id, dosage
+        FROM calls SEMI JOIN (
+            FROM tallies WHERE alt_freq > 0 AND alt_freq <= 0.01 AND alt_alleles NOT LIKE '%,%'
+        ) USING ({KEY}) WHERE dosage > 0"""
+    dense, regions = DenseMatrix.read(data_dir, cleaned=True), defaultdict(list)
+    for contig, start, *carrier in rows_of(run_sql(data_dir, sql)):
+        regions[contig, start].append(carrier)
+    expected = []
+    for region, carriers in regions.items():
+        burden = [sum(x for _, carrier, x in carriers if carrier == sample_id) for sample_id in dense.sample_ids]
+        traits = map(dense.trait, ("caffeine_consumption", "is_female"))
+        y, x, *others = np.column_stack([next(traits), burden, *traits, dense.components(3)[1]]).T
+        design = np.column_stack([x, np.ones(len(x)), *others])
+        used = np.isfinite(design).all(axis=1) & np.isfinite(y)
+        beta, error, _, p_value = least_squares(design[used], y[used])
+        counts = len({variant for variant, _, _ in carriers}), int(used.sum()), int((x[used] > 0).sum())
+        expected.append((*region, *counts, beta, error, p_value))
+    assert_same_rows(association.rare_variant_burden(spark, data_dir), expected)
