@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 INTEGER = r"-?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
@@ -20,3 +22,14 @@ def read_integer(text: Column, data_type: str = "int", pattern: str = INTEGER) -
 def read_decimal(text: Column) -> Column:
     """The number, or null if the text is not a decimal with an optional exponent."""
     return F.when(matches(text, DECIMAL), text.try_cast("double"))
+
+
+def type_width(text: Column) -> Column:
+    """The place, from 1, of the narrowest of `TYPES_BY_WIDTH` that holds the text; null if it is null or empty."""
+    is_integer = matches(text, INTEGER)
+    return (
+        F.when(is_integer & text.try_cast("int").isNotNull(), 1)
+        .when(is_integer & text.try_cast("bigint").isNotNull(), 2)
+        .when(matches(text, DECIMAL), 3)
+        .when(text != "", 4)
+    )

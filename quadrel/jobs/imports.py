@@ -6,18 +6,17 @@ from quadrel.operators.keyed import KeyedRows, key_by
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.matrix_merge import merge_matrices, merge_report
 from quadrel.scaling import save_all
-from quadrel.sources.delimited import read_tsv
+from quadrel.sources.block_gzip import SPLIT_BYTES
+from quadrel.sources.delimited import read_phenotypes
 from quadrel.sources.matrix_store import publish_matrix
 from quadrel.sources.text_lines import read_lines
 from quadrel.sources.vcf import VCF_FILES, VcfDelivery, alternate_alleles
 from quadrel.storage import VersionedFolder
 
-PHENOTYPE_TEXT_COLUMNS = ("sample_id", "super_population")
 
-
-def import_vcf(spark: SparkSession, vcf_path: str, output: str) -> GenotypeMatrix:
+def import_vcf(spark: SparkSession, vcf_path: str, output: str, split_bytes: int = SPLIT_BYTES) -> GenotypeMatrix:
     """Store VCF files as one matrix, with the unsound records beside it as `rejected`. Later paths win overlaps."""
-    delivery = VcfDelivery(read_lines(spark, vcf_path, VCF_FILES))
+    delivery = VcfDelivery(read_lines(spark, vcf_path, VCF_FILES, split_bytes))
     return publish_matrix(delivery.matrix(), output, rejected=delivery.rejected())
 
 
@@ -28,6 +27,13 @@ def import_vcf_sites(spark: SparkSession, vcf_path: str, output: str) -> DataFra
         return save_all(folder, alleles=alleles)["alleles"]
 
 
+def import_vcf_info(spark: SparkSession, vcf_path: str, output: str) -> DataFrame:
+    """Store every INFO value of VCF files as the table `info`, typed by the header of its own file."""
+    values = VcfDelivery(read_lines(spark, vcf_path, VCF_FILES)).info_values()
+    with VersionedFolder(spark, output).publish() as folder:
+        return save_all(folder, info=values)["info"]
+
+
 def validate_vcf(lines: DataFrame, output: str) -> DataFrame:
     """Account for every line of a delivery, and store its bad records as the table `quarantine`."""
     delivery = VcfDelivery(lines)
@@ -43,8 +49,10 @@ def merge_vcf(stored: GenotypeMatrix, lines: DataFrame, output: str) -> DataFram
     return merge_report(stored, delivered.variants, merged)
 
 
-def import_phenotypes(spark: SparkSession, tsv_path: str, output: str, multiline: bool = False) -> KeyedRows:
-    """Store a tab-separated registry as the table `phenotypes`, keyed by sample, and the other rows as `rejected`."""
-    keyed, rejected = key_by(read_tsv(spark, tsv_path, PHENOTYPE_TEXT_COLUMNS, multiline), "sample_id")
+def import_phenotypes(
+    spark: SparkSession, tsv_path: str, output: str, multiline: bool = False, key: str = "sample_id"
+) -> KeyedRows:
+    """Store a tab-separated registry as the table `phenotypes`, one row per `key`, and the other rows as `rejected`."""
+    keyed, rejected = key_by(read_phenotypes(spark, tsv_path, key, multiline), "sample_id")
     with VersionedFolder(spark, output).publish() as folder:
         return KeyedRows(*save_all(folder, phenotypes=keyed, rejected=rejected).values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import broadcast_if_small, materialize
+from quadrel.scaling import broadcast_measured, materialize
 
 Matrix = TypeVar("Matrix", bound=GenotypeMatrix)
 
@@ -16,30 +16,31 @@ class KeyedRows(NamedTuple):
     rejected: DataFrame
 
 
-def resolve_keys(rows: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key, with `n_copies` and `conflict`. Fields are null if the key's rows differ.
+def resolve_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key without nulls, with `n_copies` and `conflict`. Fields are null if the key's rows differ.
 
     Rows agree exactly when their smallest equals their largest, which a partial aggregate finds however hot the key.
     """
-    record = f"struct({', '.join(f'`{name}`' for name in rows.columns if name != key)})"
+    record = f"struct({', '.join(f'`{name}`' for name in rows.columns if name not in key)})"
     return (
-        rows.where(F.isnotnull(key))
-        .groupBy(key)
+        rows.dropna(subset=key)
+        .groupBy(*key)
         .agg(
             F.expr(f"if(min({record}) = max({record}), min({record}), NULL) AS agreed"),
             F.expr("count(*) AS n_copies"),
         )
-        .select(key, "agreed.*", "n_copies", F.expr("agreed IS NULL AS conflict"))
+        .select(*key, "agreed.*", "n_copies", F.expr("agreed IS NULL AS conflict"))
     )
 
 
-def key_by(rows: DataFrame, key: str) -> KeyedRows:
+def key_by(rows: DataFrame, *key: str) -> KeyedRows:
     """Split rows into one per key, with `n_copies`, and the rest, with a `reason`."""
-    resolved = materialize(resolve_keys(rows, key))
-    conflicts = resolved.where("conflict").select(key, F.lit("conflict").alias("reason"))
+    resolved = materialize(resolve_keys(rows, *key))
+    conflicts = resolved.where("conflict").select(*key, F.lit("conflict").alias("reason"))
+    lacks_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in key))
     rejected = (
-        rows.join(broadcast_if_small(conflicts, conflicts.count()), key, "left")
-        .where(F.isnull(key) | F.isnotnull("reason"))
+        rows.join(broadcast_measured(conflicts), list(key), "left")
+        .where(lacks_key | F.isnotnull("reason"))
         .fillna("missing_key", ["reason"])
     )
     return KeyedRows(resolved.where("NOT conflict").drop("conflict"), rejected)

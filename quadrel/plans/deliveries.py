@@ -1,8 +1,9 @@
-"""Checks and merges of the raw VCF delivery in `vcf_lines`."""
+"""Checks and merges of the raw VCF delivery in `vcf_lines`, and deliveries made from the stored matrix."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.jobs.imports import merge_vcf, validate_vcf
+from quadrel.jobs.vcf_export import EXPORTED_FILES, export_vcf
 from quadrel.operators.matrix_merge import sample_concordance
 from quadrel.sources.matrix_store import read_matrix
 from quadrel.sources.tables import read_table
@@ -25,3 +26,18 @@ def matrix_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix merged with the delivery, and report which variants and calls changed."""
     lines = read_table(spark, data_dir, "vcf_lines")
     return merge_vcf(read_matrix(spark, data_dir), lines, scratch_folder(spark, "merged"))
+
+
+def vcf_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored matrix as compressed VCF files, and read their records back."""
+    folder = export_vcf(read_matrix(spark, data_dir), output or scratch_folder(spark, "export"))
+    records = spark.read.text(folder, pathGlobFilter=EXPORTED_FILES).where("NOT startswith(value, '#')")
+    return records.selectExpr(r"split(value, '\t', 10) AS fields").selectExpr(
+        "fields[0] AS contig",
+        "bigint(fields[1]) AS pos",
+        "fields[3] AS ref_allele",
+        "fields[4] AS alt_alleles",
+        "fields[2] AS id_text",
+        "fields[6] AS filter_text",
+        "nvl(get(fields, 9), '') AS cells",
+    )

@@ -30,3 +30,17 @@ MATRIX_MERGE_DELIVERY = f"""
         if(outcome = 'replaced', count(old_gt = new_gt), NULL) AS n_compared,
         if(outcome = 'replaced', count(*) FILTER (old_gt != new_gt), NULL) AS n_changed
     FROM outcomes LEFT JOIN versions USING ({KEY}) GROUP BY {KEY}, outcome"""
+
+VCF_EXPORT = rf"""
+    WITH cells AS (
+        SELECT {KEY}, string_agg(concat_ws(':', coalesce(array_to_string(gt, '/'), './.'),
+            coalesce(array_to_string(ad, ','), '.'), coalesce(dp::TEXT, '.'), coalesce(gq::TEXT, '.')
+        ), chr(9) ORDER BY sample_id) AS cells
+        FROM (FROM variants, cohort) LEFT JOIN genotypes USING ({KEY}, sample_id) GROUP BY ALL)
+    SELECT {KEY}, coalesce(rsid, '.') AS id_text,
+        CASE WHEN len(filters) = 0 THEN 'PASS' ELSE coalesce(array_to_string(filters, ';'), '.') END AS filter_text,
+        coalesce(cells, '') AS cells
+    FROM variants LEFT JOIN cells USING ({KEY})
+    WHERE NOT regexp_matches(concat(contig, ref_allele, alt_alleles, id_text, filter_text), '[\t\r\n]')
+        AND pos BETWEEN 1 AND 999999999999999999 AND contig NOT LIKE '#%'
+        AND NOT list_has_any([contig, ref_allele, alt_alleles], ['', '.'])"""

@@ -1,4 +1,4 @@
-"""Lines of `.bgz` files, which Spark's text source would return as undecoded bytes.
+"""Inflate byte ranges of `.bgz` files, which Spark's text source would return undecoded.
 
 Such a file is normally block gzip (BGZF): a chain of small gzip members, each stating its size. It is therefore read
 by many tasks, a byte range each. Ordinary gzip under the same suffix can only be streamed by one task.
@@ -6,40 +6,36 @@ by many tasks, a byte range each. Ordinary gzip under the same suffix can only b
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
+
+from quadrel.scaling import shuffle_width
 
 BLOCK_GZIP_SUFFIX = ".bgz"
+SPLIT_BYTES = 16 << 20
 
 # A BGZF member header: the gzip magic with an extra field, whose `BC` entry holds the member's size less one.
 _BLOCK_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00(..)", re.DOTALL)
 _HEADER_BYTES = 18
-_MIN_SPLIT_BYTES = 1 << 20
-_MAX_SPLIT_BYTES = 128 << 20
 _MAX_BLOCK_BYTES = 1 << 16
 _READ_BYTES = 1 << 18
-_BATCH_BYTES = 8 << 20
 
 
-def read_block_gzip(spark: SparkSession, files: Sequence[Row], split_bytes: int | None = None) -> DataFrame:
-    """Read files given by `path` and `length` into `file_id`, `split_start`, `serial` and `raw_line`."""
-    cores, total_bytes = spark.sparkContext.defaultParallelism, sum(file.length for file in files)
-    split_bytes = split_bytes or min(max(total_bytes // cores, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
-    splits = [(file.path, start) for file in files for start in range(0, file.length, split_bytes)]
-    shared_splits = spark.sparkContext.broadcast(splits)
+def inflate_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Turn a batch or stream of `path` and `length` into `file_id`, `split_start` and `text`, cut at line ends."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                path, start = shared_splits.value[number]
-                with _open(path) as stream:
-                    yield from _batched(path, start, _lines_of_split(stream, start, start + split_bytes))
+    def inflate_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            with _open(split["file_id"]) as stream:
+                for text in _text_of_range(stream, split["split_start"], split["split_start"] + split_bytes):
+                    yield pa.RecordBatch.from_pylist([split | {"text": text}])
 
-    numbers = spark.range(len(splits), numPartitions=max(1, min(len(splits), max(cores, total_bytes // split_bytes))))
-    return numbers.mapInArrow(read, "file_id string, split_start bigint, serial bigint, raw_line string")
+    starts = f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L)) AS split_start"
+    splits = files.selectExpr("path AS file_id", starts).repartition(shuffle_width(files.sparkSession))
+    return splits.mapInArrow(inflate_splits, "file_id string, split_start bigint, text binary")
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -48,48 +44,27 @@ def _open(path: str) -> pa.NativeFile:
     return file_system.open_input_file(location)
 
 
-def _batched(path: str, start: int, lines: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    serial = 0
-    while True:
-        texts, size = [], 0
-        for line in lines:
-            texts.append(line.removesuffix(b"\r").decode(errors="replace"))
-            size += len(line) + len(path)
-            if size >= _BATCH_BYTES:
-                break
-        if not texts:
-            return
-        yield pa.record_batch(
-            {
-                "file_id": pa.repeat(path, len(texts)),
-                "split_start": pa.repeat(start, len(texts)),
-                "serial": range(serial, serial + len(texts)),
-                "raw_line": texts,
-            }
-        )
-        serial += len(texts)
-
-
-def _lines_of_split(stream: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    """The lines that follow a line break inside a block starting in `[start, end)`, and at 0 the first line too."""
+def _text_of_range(stream: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    """The blocks that start in `[start, end)`, with both ends moved on to the next line break, like a text split."""
     if not _BLOCK_HEADER.match(stream.read_at(_HEADER_BYTES, 0)):
         if start > 0:
             return
         end = stream.size()
-    pending, is_ours = [], start == 0
+    pending, has_begun = [], start == 0
     for member_start, text in _inflate(stream, _next_block(stream, start) if start else 0):
-        past_end = member_start >= end
-        if past_end and not is_ours:
-            return
-        *finished, unfinished = text.split(b"\n")
-        for piece in finished:
-            if is_ours:
-                yield b"".join([*pending, piece])
-            if past_end:
+        if not has_begun:
+            if member_start >= end:
                 return
-            pending, is_ours = [], True
-        pending.append(unfinished)
-    if is_ours and any(pending):
+            _, has_begun, text = text.partition(b"\n")
+        head, line_break, tail = text.partition(b"\n") if member_start >= end else text.rpartition(b"\n")
+        if not line_break:
+            pending.append(text)
+            continue
+        yield b"".join([*pending, head])
+        if member_start >= end:
+            return
+        pending = [tail]
+    if any(pending):
         yield b"".join(pending)
 
 

@@ -28,6 +28,18 @@ def read_tsv(spark: SparkSession, path: str, text_columns: Collection[str] = (),
     return rows.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in texts})
 
 
+def read_tsv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Like `read_tsv`, with every column left as text."""
+    rows = spark.read.csv(path, **TSV_OPTIONS, multiLine=multiline, enforceSchema=False)
+    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+    return numbered.replace("", None).toDF(*rows.columns)
+
+
+def read_phenotypes(spark: SparkSession, path: str, key: str = "sample_id", multiline: bool = False) -> DataFrame:
+    """Read a registry whose column `key` holds the sample ids, which becomes `sample_id`."""
+    return read_tsv(spark, path, (key, "super_population"), multiline).withColumnRenamed(key, "sample_id")
+
+
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
     """Read `name_alias` and `name_canonical` from headed UTF-8 CSV, as text and without trimming."""
     # With a null marker that never occurs, only a bare empty field is null and a quoted one stays empty text.

@@ -6,7 +6,7 @@ Line 1 is the header and any later non-empty line is a record. There is no quoti
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.functions.text import DECIMAL, INTEGER, matches, read_integer
+from quadrel.functions.text import TYPES_BY_WIDTH, read_integer, type_width
 from quadrel.scaling import with_column_once
 
 FLIGHT_TYPES = {"flight_date": "int", "delay": "int", "distance": "int", "origin": "string", "destination": "string"}
@@ -15,8 +15,6 @@ FLIGHT_SCHEMA = ", ".join(f"{name} {data_type} NOT NULL" for name, data_type in
 
 IS_RECORD = "line_no > 1 AND raw_line != ''"
 
-_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
-
 
 def parse_flights(lines: DataFrame) -> DataFrame:
     """Each record's typed fields, with a `reason` if it is unsound: `field_count`, `empty_field` or `bad_number`."""
@@ -43,19 +41,9 @@ def rejected_flights(records: DataFrame) -> DataFrame:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and column, the narrowest of int, bigint, double and string that fits all its values."""
     columns = range(len(FLIGHT_COLUMNS))
-    widths = []
-    for index in columns:
-        text = F.expr(f"get(fields, {index})")
-        is_integer = matches(text, INTEGER)
-        widths.append(
-            F.when(is_integer & text.try_cast("int").isNotNull(), 1)
-            .when(is_integer & text.try_cast("bigint").isNotNull(), 2)
-            .when(matches(text, DECIMAL), 3)
-            .when(text != "", 4)
-            .alias(f"width_{index}")
-        )
+    widths = (type_width(F.get("fields", index)).alias(f"width_{index}") for index in columns)
     profiles = ", ".join(f"struct(max(width_{i}) AS width, count(width_{i}) AS n_values)" for i in columns)
-    type_names = ", ".join(f"'{name}'" for name in _TYPES_BY_WIDTH)
+    type_names = ", ".join(f"'{name}'" for name in TYPES_BY_WIDTH)
     headers = lines.where("line_no = 1").selectExpr("file_id", "split(raw_line, ',') AS names")
     return (
         lines.selectExpr("file_id", f"if({IS_RECORD}, split(raw_line, ','), NULL) AS fields")

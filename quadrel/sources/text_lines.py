@@ -4,74 +4,52 @@ Every text format here is parsed from that shape, so a parser works alike on fil
 and can say where a bad record came from. For files, `file_id` is the path.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from quadrel.scaling import broadcast_if_small, collect_bounded, stage
-from quadrel.sources.block_gzip import BLOCK_GZIP_SUFFIX, read_block_gzip
-from quadrel.storage import literal_path
+from quadrel.scaling import broadcast_measured, materialize, stage
+from quadrel.sources.block_gzip import BLOCK_GZIP_SUFFIX, SPLIT_BYTES, inflate_files
 
-FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-MAX_FILES = 1_000_000
-# At 128 MB each, this many splits hold over 300 TB, and a pair of numbers for each still fits a broadcast.
-MAX_SPLITS = 2_500_000
+_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLIT_KEY = ["file_id", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*", split_bytes: int | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, pattern: str = "*", split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The lines of the files at or under `path` whose names match a glob pattern. There must be at least one."""
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    if not listing.inputFiles():
+    lines = lines_by_split(lambda: spark.read, path, pattern, split_bytes)
+    if not lines.inputFiles():
         raise FileNotFoundError(f"No file in {path} matches {pattern}.")
-    return read_listed_lines(listing, split_bytes)
-
-
-def read_listed_lines(listing: DataFrame, split_bytes: int | None = None) -> DataFrame:
-    """The lines of the files in a frame of `path` and `length`.
-
-    Splits of a file are read in parallel and staged, so decompression is paid once however many passes follow.
-    A line's number is its place in its split plus the sizes of the splits before.
+    return number_lines(lines)
+
+
+def lines_by_split(
+    reader: Callable[[], DataFrameReader | DataStreamReader], path: str, pattern: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """A batch or stream of `file_id`, `split_start` and `raw_line`, with the lines of a split together and in order."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    is_block_gzip = F.col("_metadata.file_name").endswith(BLOCK_GZIP_SUFFIX)
+    compressed = reader().load(path, "binaryFile", _FILE_LISTING_SCHEMA, **options).where(is_block_gzip)
+    inflated = inflate_files(compressed, split_bytes).selectExpr("*", r"explode(split(string(text), '\n')) AS line")
+    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    others = reader().load(path, "text", **options).where(~is_block_gzip)
+    return others.selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
+        "_metadata.file_block_start AS split_start",
+        "value AS raw_line",
+    ).union(inflated.selectExpr(*_SPLIT_KEY, without_return))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number a batch of `lines_by_split`: a line's place in its split plus the sizes of the splits before.
+
+    The lines are staged, so decompression is paid once however many passes follow.
     """
-    files = collect_bounded(listing.select("path", "length").coalesce(1), MAX_FILES, "files in one delivery")
-    pieces = _read_splits(listing.sparkSession, files, split_bytes)
-    pieces = stage(pieces.withColumn("split_key", F.xxhash64("file_id", "split_start")), "lines")
-    numbered = pieces.join(_line_number_shifts(pieces), "split_key")
+    staged = stage(lines.withColumn("serial", F.monotonically_increasing_id()), "lines")
+    splits = staged.groupBy(_SPLIT_KEY).agg(F.max("serial").alias("last_serial"), F.count("*").alias("n_lines"))
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    shifts = materialize(splits.select(*_SPLIT_KEY, (last_line_no - F.col("last_serial")).alias("shift")))
+    numbered = staged.join(broadcast_measured(shifts), _SPLIT_KEY)
     return numbered.selectExpr("file_id", "serial + shift AS line_no", "raw_line")
-
-
-def _line_number_shifts(pieces: DataFrame) -> DataFrame:
-    """For each `split_key`, the `shift` that turns the split's serials into line numbers."""
-    extents = pieces.groupBy("file_id", "split_start", "split_key").agg(F.max("serial"), F.count("*"))
-    splits = sorted(collect_bounded(extents, MAX_SPLITS, "file splits"))
-    lines_so_far, shifts = Counter(), {}
-    for file_id, _, split_key, last_serial, n_lines in splits:
-        lines_so_far[file_id] += n_lines
-        shifts[split_key] = lines_so_far[file_id] - last_serial
-    if len(shifts) < len(splits):
-        raise RuntimeError("Two file splits have the same hash. Read the files in two deliveries.")
-    schema = pa.schema({"split_key": pa.int64(), "shift": pa.int64()})
-    table = pa.table([list(shifts), list(shifts.values())], schema=schema)
-    return broadcast_if_small(pieces.sparkSession.createDataFrame(table), len(shifts))
-
-
-def _read_splits(spark: SparkSession, files: Sequence[Row], split_bytes: int | None) -> DataFrame:
-    """`file_id`, `split_start`, `raw_line` and a `serial` that rises by one from line to line within a split."""
-    compressed = [file for file in files if file.path.endswith(BLOCK_GZIP_SUFFIX)]
-    others = [file.path for file in files if not file.path.endswith(BLOCK_GZIP_SUFFIX)]
-    frames = []
-    if compressed or not others:
-        frames.append(read_block_gzip(spark, compressed, split_bytes))
-    if others:
-        frames.append(
-            spark.read.text([literal_path(path) for path in others]).selectExpr(
-                "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS serial",
-                "value AS raw_line",
-            )
-        )
-    return reduce(DataFrame.unionByName, frames)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.functions.text import matches, read_decimal, read_integer
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import broadcast_if_small, fits_broadcast, materialize, spread
+from quadrel.scaling import broadcast_if_small, broadcast_measured, fits_broadcast, materialize, spread
 
 VCF_FILES = "*.{vcf,gz,bgz}"
 LINE_KEY = ["file_id", "line_no"]
@@ -21,7 +21,8 @@ LINE_KEY = ["file_id", "line_no"]
 _FIXED_FIELDS = 9
 _COUNT = "[0-9]{1,9}"
 _UNPADDED_COUNT = f"(?!0[0-9]){_COUNT}"
-_BYTES_PER_LINE_KEY = 256
+_BYTES_PER_ROW = 48
+_QUOTED = r'"(?:[^"\\]|\\.)*+"'
 
 
 class VcfDelivery:
@@ -38,13 +39,18 @@ class VcfDelivery:
             .groupBy("file_id")
             .agg(F.expr("split(min_by(raw_line, line_no), '\\t') AS names"))
             .selectExpr(
-                "file_id", "size(names) AS width", f"slice(names, {_FIXED_FIELDS + 1}, size(names)) AS sample_ids"
+                "file_id",
+                "monotonically_increasing_id() AS file_no",
+                "size(names) AS width",
+                f"slice(names, {_FIXED_FIELDS + 1}, size(names)) AS sample_ids",
             )
         )
-        self._n_files, self._header_bytes = self._headers.selectExpr(
-            "count(*)", "coalesce(max(octet_length(array_join(sample_ids, '')) + 16 * width), 0)"
+        self._n_files, self._file_bytes, self._header_bytes = self._headers.selectExpr(
+            "count(*)",
+            f"coalesce(max(octet_length(string(file_id))), 0) + {_BYTES_PER_ROW}",
+            "coalesce(max(octet_length(array_join(sample_ids, '')) + 16 * width), 0)",
         ).first()
-        widths = broadcast_if_small(self._headers.select("file_id", "width"), self._n_files, _BYTES_PER_LINE_KEY)
+        widths = broadcast_if_small(self._headers.drop("sample_ids"), self._n_files, self._file_bytes)
         self._sites = materialize(_classify(lines.join(widths, "file_id", "left")))
 
     @cached_property
@@ -86,28 +92,81 @@ class VcfDelivery:
             *LINE_KEY,
         )
 
+    def info_values(self) -> DataFrame:
+        """One row per current record, `info_key` and comma-separated value, numbered by `value_no` from 1.
+
+        A flag has one row, with `value_no` 0. Of a repeated key the first counts. `declared_type` comes from the header
+        of the record's own file, and `value_number` is read unless that declares something other than a number.
+        """
+        attributes = F.regexp_replace("raw_line", _QUOTED, "")
+        key, declared_type = (F.regexp_extract(attributes, f"[<,]{name}=([^,>]*)", 1) for name in ("ID", "Type"))
+        declared = materialize(
+            self._lines.where("startswith(raw_line, '##INFO=')")
+            .groupBy("file_id", key.alias("info_key"))
+            .agg(F.nullif(F.min_by(declared_type, "line_no"), F.lit("")).alias("declared_type"))
+        )
+        items = (
+            self._current.selectExpr("*", "split(info, ';') AS items")
+            .selectExpr("*", "transform(items, item -> substring_index(item, '=', 1)) AS keys")
+            .selectExpr("*", "posexplode(items) AS (index, item)")
+            .selectExpr("*", "keys[index] AS info_key")
+            .where("info_key NOT IN ('', '.') AND array_position(keys, info_key) = index + 1")
+        )
+        values = "if(item = info_key, NULL, split(substring(item, length(info_key) + 2), ','))"
+        is_numeric = F.expr("nvl(declared_type, 'Float') IN ('Integer', 'Float')")
+        return (
+            items.join(broadcast_measured(declared), ["file_id", "info_key"], "left")
+            .selectExpr("*", f"posexplode_outer({values}) AS (place, value)")
+            .select(
+                *VARIANT_KEY,
+                "info_key",
+                F.expr("nvl(place + 1, 0) AS value_no"),
+                "declared_type",
+                F.expr("nullif(nullif(value, ''), '.') AS value_text"),
+                F.when(is_numeric, read_decimal(F.col("value"))).alias("value_number"),
+            )
+        )
+
     def samples(self) -> DataFrame:
         return self._headers.selectExpr("explode(sample_ids) AS sample_id").distinct()
 
     def entries(self) -> DataFrame:
         """One row per current record and sample. `ad_text` keeps AD as written where it has leading zeros."""
-        # The records to pass over are normally few, so it is these that are joined to the bulky lines.
-        places = self._sites.where("status NOT IN ('empty', 'header')").select(LINE_KEY)
-        skipped = materialize(places.join(self._current, LINE_KEY, "left_anti"))
         records = spread(self._lines.where("raw_line != '' AND NOT startswith(raw_line, '#')"))
-        current = records.join(broadcast_if_small(skipped, skipped.count(), _BYTES_PER_LINE_KEY), LINE_KEY, "left_anti")
-        return _expand_cells(self._with_sample_ids(current))
+        files = broadcast_if_small(self._headers.select("file_id", "file_no"), self._n_files, self._file_bytes)
+        return _expand_cells(self._with_sample_ids(self._only_current(records.join(files, "file_id"))))
 
     def matrix(self) -> GenotypeMatrix:
         return GenotypeMatrix(self.variants(), self.samples(), self.entries())
 
+    def _only_current(self, records: DataFrame) -> DataFrame:
+        """The records to pass over are normally few, so it is these that are joined to the bulky lines.
+
+        They are held as one mask of bits per 64 lines. If even that is too much to broadcast, only the files that have
+        such records are shuffled.
+        """
+        key, bit = ["file_no", "word"], "shiftleft(1L, int(line_no & 63))"
+        places = self._sites.where("status NOT IN ('empty', 'header')").select(*LINE_KEY, "file_no")
+        skipped = places.join(self._current, LINE_KEY, "left_anti").withColumn("word", F.shiftright("line_no", 6))
+        masks = materialize(skipped.groupBy(key).agg(F.expr(f"bit_or({bit}) AS skipped")))
+
+        def unmasked(rows: DataFrame, side: DataFrame) -> DataFrame:
+            joined = rows.withColumn("word", F.shiftright("line_no", 6)).join(side, key, "left")
+            return joined.where(f"(nvl(skipped, 0L) & {bit}) = 0").select(records.columns)
+
+        if fits_broadcast(masks.count(), _BYTES_PER_ROW):
+            return unmasked(records, F.broadcast(masks))
+        touched = broadcast_if_small(masks.select("file_no").distinct(), self._n_files)
+        whole_files = records.join(touched, "file_no", "left_anti")
+        return whole_files.unionByName(unmasked(records.join(touched, "file_no", "left_semi"), masks))
+
     def _with_sample_ids(self, records: DataFrame) -> DataFrame:
         """Give records their file's `sample_ids`. Many wide headers are first reduced to the few distinct ones."""
-        if fits_broadcast(self._n_files, _BYTES_PER_LINE_KEY + self._header_bytes):
+        if fits_broadcast(self._n_files, self._file_bytes + self._header_bytes):
             return records.join(F.broadcast(self._headers), "file_id")
         headers = self._headers.selectExpr("*", "sha2(array_join(sample_ids, '\\t'), 256) AS layout")
         layouts = materialize(headers.select("layout", "sample_ids").dropDuplicates(["layout"]))
-        files = broadcast_if_small(headers.select("file_id", "layout"), self._n_files, _BYTES_PER_LINE_KEY)
+        files = broadcast_if_small(headers.select("file_id", "layout"), self._n_files, self._file_bytes + 64)
         return records.join(files, "file_id").join(
             broadcast_if_small(layouts, layouts.count(), self._header_bytes), "layout"
         )
@@ -154,15 +213,20 @@ def _classify(lines: DataFrame) -> DataFrame:
     status = """
         CASE WHEN raw_line = '' THEN 'empty'
              WHEN startswith(raw_line, '#') THEN 'header'
-             WHEN NOT size(fields) <=> width THEN 'bad_width'
+             WHEN NOT n_fields <=> width THEN 'bad_width'
              WHEN pos > 0 AND contig NOT IN ('', '.') AND ref_allele NOT IN ('', '.') AND alt_alleles NOT IN ('', '.')
              THEN 'sound' ELSE 'bad_site' END"""
     return (
-        lines.selectExpr("*", "split(raw_line, '\\t') AS fields")
+        lines.selectExpr(
+            "*",
+            f"split(raw_line, '\\t', {_FIXED_FIELDS}) AS fields",
+            "octet_length(raw_line) - octet_length(replace(raw_line, '\\t')) + 1 AS n_fields",
+        )
         .select("*", *_variant_key())
         .selectExpr("*", f"{status} AS status")
         .selectExpr(
             *LINE_KEY,
+            "file_no",
             "status",
             *VARIANT_KEY,
             "get(fields, 2) AS rsid",

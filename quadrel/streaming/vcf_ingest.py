@@ -1,6 +1,6 @@
 """Keep a genotype matrix up to date as VCF files arrive."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quadrel.functions.calls import dosage
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import broadcast_if_small, materialize
+from quadrel.scaling import broadcast_measured, materialize
 from quadrel.sources.matrix_store import MATRIX_TABLES, write_matrix
 from quadrel.sources.tables import SCHEMAS, stream_reader
-from quadrel.sources.text_lines import FILE_LISTING_SCHEMA, read_listed_lines
+from quadrel.sources.text_lines import lines_by_split, number_lines
 from quadrel.sources.vcf import LINE_KEY, VCF_FILES, VcfDelivery
 from quadrel.streaming.runs import catch_up
 from quadrel.streaming.upserts import COMPACT_EVERY, BatchFolders
@@ -38,12 +38,8 @@ class GrowingMatrix:
 
     def ingest(self, vcf_folder: str) -> None:
         """Import the files under `vcf_folder` that have not been imported yet."""
-        # The stream carries only file names. Each batch then reads its files in parallel splits.
-        arrivals = stream_reader(self._spark).load(
-            vcf_folder, "binaryFile", FILE_LISTING_SCHEMA, recursiveFileLookup=True, pathGlobFilter=VCF_FILES
-        )
-        writer = arrivals.select("path", "length").writeStream.foreachBatch(self._add_files)
-        catch_up(self._spark, writer, self._checkpoint)
+        lines = lines_by_split(partial(stream_reader, self._spark), vcf_folder, VCF_FILES)
+        catch_up(lines.writeStream.foreachBatch(self._add_delivery).option("checkpointLocation", self._checkpoint))
 
     def read(self) -> GenotypeMatrix:
         live = self.folders.live()
@@ -55,7 +51,7 @@ class GrowingMatrix:
         age = F.row_number().over(Window.partitionBy(VARIANT_KEY).orderBy(*map(F.desc, [*LINE_KEY, "part"])))
         identity = [*VARIANT_KEY, "part"]
         stale = materialize(variants.withColumn("age", age).where("age > 1").select(identity))
-        stale = broadcast_if_small(stale, stale.count())
+        stale = broadcast_measured(stale)
         return GenotypeMatrix(
             variants.join(stale, identity, "left_anti").drop("part"),
             self._table("cohort", live).distinct(),
@@ -75,8 +71,8 @@ class GrowingMatrix:
         """The unsound records of all deliveries so far."""
         return self._table("rejected", self.folders.live())
 
-    def _add_files(self, files: DataFrame, batch_id: int) -> None:
-        delivery = VcfDelivery(read_listed_lines(files))
+    def _add_delivery(self, lines: DataFrame, batch_id: int) -> None:
+        delivery = VcfDelivery(number_lines(lines))
         self.folders.add(
             batch_id,
             lambda folder: write_matrix(delivery.matrix(), folder, rejected=delivery.rejected()),

@@ -1,15 +1,21 @@
+import gzip
+from pathlib import Path
+
 import pytest
 
-from quadrel.functions.genome import VARIANT_KEY
+from quadrel.functions.genome import VARIANT_KEY, genome_order
 from quadrel.jobs.association_study import run_association_study
-from quadrel.jobs.imports import import_phenotypes, import_vcf, import_vcf_sites, merge_vcf
+from quadrel.jobs.imports import import_phenotypes, import_vcf, import_vcf_info, import_vcf_sites, merge_vcf
+from quadrel.jobs.keyed_import import import_keyed_table
+from quadrel.jobs.quality_control import run_quality_control
+from quadrel.jobs.vcf_export import export_vcf
 from quadrel.sources.matrix_store import read_matrix, read_published_matrix
 from quadrel.sources.tables import read_table
 from quadrel.storage import VersionedFolder
 from quadrel.streaming.vcf_ingest import GrowingMatrix
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import DenseMatrix, imported_copy, least_squares
-from tests.helpers import assert_same_rows, rows_of, vcf_header, write_lines
+from tests.helpers import assert_same_rows, rows_of, vcf_header, write_lines, write_tables
 
 
 def vcf(samples: str, *records: str) -> list[str]:
@@ -95,11 +101,80 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path):
         assert rows_of(getattr(twice, table)) == rows_of(getattr(once, table))
 
 
-def test_phenotypes_are_typed_keyed_and_accounted_for(spark, tmp_path):
+def test_a_delivery_merges_into_a_cleaned_matrix(spark, awkward_dir, tmp_path):
+    cleaned, _ = run_quality_control(read_matrix(spark, awkward_dir), str(tmp_path))
+    report = merge_vcf(cleaned, read_table(spark, awkward_dir, "vcf_lines"), str(tmp_path))
+    variants = read_published_matrix(spark, str(tmp_path)).variants.join(report.drop("n_called"), VARIANT_KEY)
+    measured = variants.selectExpr("outcome", "n_called IS NOT NULL").distinct()
+    assert rows_of(measured) == [("added", False), ("kept", True), ("replaced", False)]
+
+
+def test_a_file_of_many_blocks_is_imported_by_many_tasks(spark, tmp_path):
+    lines = [line for file_id, _, line in awkward_tables()["vcf_lines"] if file_id == 2]
+    plain = import_vcf(spark, write_lines(tmp_path / "a.vcf", lines), str(tmp_path / "plain"))
+    split = import_vcf(spark, write_lines(tmp_path / "a.vcf.bgz", lines), str(tmp_path / "split"), split_bytes=700)
+    assert (tmp_path / "a.vcf.bgz").stat().st_size > 10 * 700
+    assert rows_of(split.variants.drop("file_id")) == rows_of(plain.variants.drop("file_id"))
+    assert rows_of(split.entries) == rows_of(plain.entries)
+
+
+def test_info_values_are_typed_by_their_own_files_header(spark, tmp_path):
+    declared = ['##INFO=<Description="no,Type=Float",ID=N,Type=String>', "##INFO=<ID=N,Number=1,Type=Integer>"]
+    write_lines(tmp_path / "in/1.vcf", declared + vcf("a", "1 1 . A G . . N=5;DB;;.;N=6;X=a=b,,-1e1;=3 GT 0"))
+    write_lines(tmp_path / "in/2.vcf", declared[1:] + vcf("a", "1 2 . A G . . N=5,. GT 0"))
+    values = import_vcf_info(spark, str(tmp_path / "in"), str(tmp_path / "info"))
+    assert rows_of(values.drop("contig", "ref_allele", "alt_alleles")) == [
+        (1, "DB", 0, None, None, None),
+        (1, "N", 1, "String", "5", None),
+        (1, "X", 1, None, "a=b", None),
+        (1, "X", 2, None, None, None),
+        (1, "X", 3, None, "-1e1", -10.0),
+        (2, "N", 1, "Integer", "5", 5.0),
+        (2, "N", 2, "Integer", None, None),
+    ]
+
+
+def test_an_export_is_ordered_and_imports_to_the_same_matrix(spark, tmp_path):
+    tables = awkward_tables()
+    exact = ("7", 5, "A", "C,T", None, 1 / 3, ["q10", "s50"], {"af": [1e-9, None], "mq": 59.25})
+    unwritable = [("7", 6, "A", "C", "a\tb", None, None, None), ("7", 7, ".", "C", None, None, None, None)]
+    tables["variants"] += [exact, *unwritable]
+    matrix = read_matrix(spark, write_tables(tmp_path / "data", **tables))
+    folder = export_vcf(matrix, str(tmp_path / "export"), n_files=3)
+    imported = import_vcf(spark, folder, str(tmp_path / "again"))
+
+    files = [gzip.decompress(file.read_bytes()).decode() for file in sorted(Path(folder).glob("part*.vcf.gz"))]
+    assert len(files) == 3 and all(text.startswith("##fileformat") and text.count("#CHROM") == 1 for text in files)
+    sites = [line.split("\t")[:2] for text in files for line in text.splitlines() if line[0] != "#"]
+    assert sites == [[row.contig, str(row.pos)] for row in imported.variants.orderBy(genome_order()).collect()]
+    assert exact in rows_of(imported.variants.select(matrix.variants.columns))
+    has_value = "gt IS NOT NULL OR ad IS NOT NULL OR dp IS NOT NULL OR gq IS NOT NULL"
+    assert rows_of(imported.entries.drop("ad_text").where(has_value)) == rows_of(matrix.entries.where(has_value))
+    rejected = published(spark, tmp_path / "export", "rejected")
+    assert rows_of(rejected.select("pos", "reason")) == [(6, "separator_in_text"), (7, "bad_site")]
+
+
+def test_any_table_is_imported_under_a_key_of_several_columns(spark, tmp_path):
+    lines = ["a.b|No|reason|x", "07|1|true|1", "07|1|true|1", "7|1|NA|2.5", "8|1|false|", "8|1|false|3", "9||true|4"]
+    path = write_lines(tmp_path / "table.tsv", [line.replace("|", "\t") for line in lines])
+    rows, rejected, description = import_keyed_table(spark, path, ["No", "a.b"], str(tmp_path / "out"))
+    assert rows.columns == lines[0].split("|")
+    assert rows_of(rows) == [("07", 1, True, 1.0), ("7", 1, None, 2.5)]
+    assert rows_of(rejected.select("row.x", "reason")) == [("3", "conflict"), ("4", "missing_key"), (None, "conflict")]
+    assert rows_of(description) == [
+        ("No", 1, "int", 2, 2, 3),
+        ("a.b", 2, "int", 2, 2, 3),
+        ("reason", None, "boolean", 2, 1, 3),
+        ("x", None, "double", 2, 2, 3),
+    ]
+
+
+@pytest.mark.parametrize("key", ["sample_id", "Sample"])
+def test_phenotypes_are_typed_keyed_and_accounted_for(spark, tmp_path, key):
     rows = ["007| a |true|1", "007| a |true|1", "8|b|NA|999", "9|b|true|1", "9|b|true|NA", "NA|b|false|2", '10|""||NA']
-    header = "sample_id|super_population|is_female|cups"
+    header = f"{key}|super_population|is_female|cups"
     path = write_lines(tmp_path / "registry.tsv", [line.replace("|", "\t") for line in [header, *rows]])
-    keyed, rejected = import_phenotypes(spark, path, str(tmp_path / "out"))
+    keyed, rejected = import_phenotypes(spark, path, str(tmp_path / "out"), key=key)
     assert [data_type for _, data_type in keyed.dtypes] == ["string", "string", "boolean", "int", "bigint"]
     assert rows_of(keyed) == [("007", " a ", True, 1, 2), ("10", None, None, None, 1), ("8", "b", None, 999, 1)]
     assert rows_of(rejected.select("sample_id", "reason")) == [("9", "conflict")] * 2 + [(None, "missing_key")]
