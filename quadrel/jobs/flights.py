@@ -44,7 +44,7 @@ def compare_delete_modes(
             routes, _ = run_together(
                 spark,
                 partial(materialize, totals),
-                partial(save_all, folder, **{f"{table.delete_mode}_files_{moment}": table.files()}),
+                partial(save_all, folder, **{f"{table.delete_mode}_files_{moment}": table.listing()}),
             )
             return routes.selectExpr("*", f"'{table.delete_mode}' AS delete_mode", f"'{moment}' AS moment")
 
@@ -70,6 +70,26 @@ def compare_delete_modes(
     )
 
 
+def trace_storage(table: DeletableTable, condition: Column | str, output: str) -> DataFrame:
+    """Delete from a table and then purge all its marks, looking at its whole folder before, between and after.
+
+    The listings are published under `output` as `loaded`, `deleted` and `purged`. Returns `DeletableTable.storage` for
+    each of those `moment`s.
+    """
+    with VersionedFolder(table.spark, output).publish() as folder:
+
+        def observe(moment: str) -> DataFrame:
+            totals = table.storage().selectExpr(f"'{table.delete_mode}' AS delete_mode", f"'{moment}' AS moment", "*")
+            save_listing = partial(save_all, folder, **{moment: table.listing()})
+            return run_together(table.spark, partial(materialize, totals), save_listing)[0]
+
+        loaded = observe("loaded")
+        table.delete(condition)
+        deleted = observe("deleted")
+        table.purge(min_marked_share=0)
+        return loaded.union(deleted).union(observe("purged"))
+
+
 def load_whole_files(lines: DataFrame, location: str, table_name: str, delete_mode: str = REWRITE) -> DataFrame:
     """Create or replace a flights table and append each numbered file that has no bad record.
 

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.jobs.flights import ATLANTA_TO_WASHINGTON, ROUTE, load_whole_files
+from quadrel.jobs.flights import ATLANTA_TO_WASHINGTON, ROUTE, load_whole_files, trace_storage
 from quadrel.operators.delete_costs import compare_listings, delete_costs
-from quadrel.scaling import materialize, run_together
+from quadrel.scaling import materialize, run_together, shuffle_width
 from quadrel.sources.catalog import scratch_namespace
 from quadrel.sources.deletable_table import DELETE_MODES, MARK, REWRITE, DeletableTable
 from quadrel.sources.flight_csv import FLIGHT_COLUMNS, FLIGHT_SCHEMA, infer_column_types, parse_flights, sound_flights
@@ -42,8 +42,9 @@ def _stored_copy(spark: SparkSession, data_dir: str, delete_mode: str, one_file_
     flights = read_table(spark, data_dir, "flights")
     namespace, location = scratch_namespace(spark)
     table = DeletableTable.create(spark, f"{namespace}.flights", FLIGHT_SCHEMA, location, delete_mode)
-    cores = spark.sparkContext.defaultParallelism
-    table.append(flights.repartition(cores, "file_id") if one_file_per_id else flights.drop("file_id"))
+    # Ranges follow the files' sizes, so a very large file gets a task to itself.
+    by_file = flights.repartitionByRange(shuffle_width(spark), "file_id")
+    table.append(by_file if one_file_per_id else flights.drop("file_id"))
     return table
 
 
@@ -114,6 +115,17 @@ def purge_marked_rows(spark: SparkSession, data_dir: str, min_marked_share: floa
     )
 
 
+def table_location_listing(spark: SparkSession, data_dir: str, condition: str = ATLANTA_TO_WASHINGTON) -> DataFrame:
+    """What lies in the folders of a rewriting and a marking table after the load, a delete and a purge."""
+
+    def trace(delete_mode: str) -> DataFrame:
+        table = _stored_copy(spark, data_dir, delete_mode, one_file_per_id=False)
+        return trace_storage(table, condition, scratch_folder(spark, "listings"))
+
+    rewritten, marked = run_together(spark, *(partial(trace, mode) for mode in DELETE_MODES))
+    return rewritten.union(marked)
+
+
 def delete_cost_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deleting each route would cost by rewriting and by marking, to choose a table's delete mode."""
     return delete_costs(read_table(spark, data_dir, "flights"), ROUTE)

@@ -1,41 +1,43 @@
 """Catalog tables on plain Parquet that take checked appends and row-level deletes.
 
-A table is an external table partitioned by `file_id`, so Spark's catalog records which data files are live. Files
-are never changed or removed: new ones are written to a new folder, and partitions are then added, pointed at their
-replacements or dropped. Each such step is atomic, so an operation that was stopped can simply be run again.
-
 The property `delete.mode` says how rows are deleted:
 
 - `rewrite` replaces each file that holds a match by its other rows.
 - `mark` records the matches' positions in the table `<name>_marks`, and readers leave those rows out.
 
-When several tasks write one `file_id`, it is stored in several parts, which are replaced together.
-SQL readers use the view `<name>_live`. There is one writer at a time.
+Every operation writes new files and then points the table `<name>_files`, which lists the files in use, at a new list.
+That one statement makes the whole change visible, so an operation that was stopped can simply be run again. Sets of
+files are DataFrames throughout, and dynamic partition pruning turns joins with them into reads of just those files.
+
+Replaced data files and spent marks are then removed if this process wrote them. Those from earlier runs are only
+reported, by `superseded`. When several tasks write one `file_id`, it is stored in several parts, which are replaced
+together. SQL readers use the view `<name>_live`. There is one writer at a time.
 """
 
-from collections.abc import Collection
-from functools import partial
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrel.scaling import broadcast_if_small, collect_bounded, run_together
+from quadrel.scaling import broadcast_if_small, fits_broadcast, materialize
 from quadrel.sources.catalog import ensure_namespace, replace_table, sql_text
 from quadrel.sources.constraints import conform
-from quadrel.storage import VersionedFolder, glob, make_folder
+from quadrel.storage import VersionedFolder, hadoop_path, literal_path, make_folder, unique_name
 
 REWRITE, MARK = "rewrite", "mark"
 DELETE_MODES = (REWRITE, MARK)
+DATA, MARKS = "data", "marks"
 
-# At 256 MB each, this many files hold 256 TB.
-MAX_FILES = 1_000_000
+_PARTITION = ["write_id", "file_id"]
+_PARTITION_SCHEMA = "write_id string, file_id bigint"
+_FILE_KEY = ["file_kind", *_PARTITION, "file_name"]
+_FILE_PATH = rf"/({DATA}|{MARKS})/write_id=(\w+)/file_id=(-?\d+)/(part-[\w.-]+\.parquet)$"
+_ROW_ADDRESS = ["row_position", "data_file", "file_id"]
+_BYTES_PER_KEY = 128
 
-# A mark names the physical file too, so it can never apply to that file's replacement.
-_MARK_SCHEMA = "row_position bigint, file_id bigint, data_file string"
-_FILE_KEY = ["file_id", "data_file"]
-_ROW_ADDRESS = ["row_position", *_FILE_KEY]
-_BYTES_PER_MARK = 112
+# For each table folder, the `write_id` of each folder that this process has made in it.
+_own_writes: dict[str, set[str]] = defaultdict(set)
 
 
 class DeletableTable:
@@ -43,10 +45,10 @@ class DeletableTable:
         """Open an existing table."""
         self.spark = spark
         self.name = name
-        self._marks_name = f"{name}_marks"
+        self._tables = {DATA: name, MARKS: f"{name}_marks"}
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
         self.delete_mode = properties["delete.mode"]
-        self._writes = VersionedFolder(spark, properties["data.folder"])
+        self.folder = properties["table.folder"]
         self._schema = properties["declared.columns"]
         self.columns = StructType.fromDDL(self._schema).names
 
@@ -60,14 +62,11 @@ class DeletableTable:
             return cls._register(spark, name, schema, location, delete_mode, make_folder(spark, folder))
 
     @classmethod
-    def recover(cls, spark: SparkSession, name: str, schema: str, location: str, delete_mode: str) -> "DeletableTable":
-        """Enter a table that `create` made into a catalog that has lost it, as a new local session's has."""
+    def attach(cls, spark: SparkSession, name: str, schema: str, location: str, delete_mode: str) -> "DeletableTable":
+        """Name a table that `create` made in a catalog that does not know it, such as a new local session's."""
         folder = _table_folder(spark, name, location).current()
-        table, latest = cls._register(spark, name, schema, location, delete_mode, folder), {}
-        for _, write in sorted(table._writes.versions().items()):
-            latest |= table._file_folders(write)
-        table._add_partitions(latest)
-        spark.catalog.recoverPartitions(table._marks_name)
+        table = cls._register(spark, name, schema, location, delete_mode, folder)
+        table._sync_partitions(DATA, MARKS)
         return table
 
     @classmethod
@@ -77,14 +76,20 @@ class DeletableTable:
         if delete_mode not in DELETE_MODES:
             raise ValueError(f"The delete mode must be one of {DELETE_MODES}, not {delete_mode!r}.")
         ensure_namespace(spark, name.rpartition(".")[0], location)
-        properties = {"delete.mode": delete_mode, "data.folder": f"{folder}/data", "declared.columns": schema}
-        replace_table(spark, name, f"{schema}, file_id bigint", f"{folder}/data", ["file_id"], properties)
-        replace_table(spark, f"{name}_marks", _MARK_SCHEMA, f"{folder}/marks", _FILE_KEY)
+        properties = {"delete.mode": delete_mode, "table.folder": folder, "declared.columns": schema}
+        replace_table(spark, name, f"{schema}, {_PARTITION_SCHEMA}", f"{folder}/{DATA}", _PARTITION, properties)
+        marks = f"row_position bigint, data_file string, {_PARTITION_SCHEMA}"
+        replace_table(spark, f"{name}_marks", marks, f"{folder}/{MARKS}", _PARTITION)
+        lists = VersionedFolder(spark, f"{folder}/files")
+        in_use = lists.current() if lists.versions() else f"{lists.root}/none"
+        replace_table(spark, f"{name}_files", f"file_kind string, {_PARTITION_SCHEMA}, file_name string", in_use)
         spark.sql(f"""
             CREATE OR REPLACE VIEW {name}_live AS
-            SELECT kept.* FROM {name} AS kept LEFT ANTI JOIN {name}_marks AS marks
-            ON kept.file_id = marks.file_id AND kept._metadata.file_name = marks.data_file
-                AND kept._metadata.row_index = marks.row_position""")
+            SELECT * EXCEPT (write_id, data_file, row_position)
+            FROM (SELECT *, _metadata.file_name AS data_file, _metadata.row_index AS row_position FROM {name}) AS stored
+            SEMI JOIN {name}_files AS used ON used.write_id = stored.write_id AND used.file_id = stored.file_id
+            ANTI JOIN (SELECT * FROM {name}_marks SEMI JOIN {name}_files USING (write_id, file_id)) AS marks
+            ON {" AND ".join(f"marks.{column} = stored.{column}" for column in _ROW_ADDRESS)}""")
         return cls(spark, name)
 
     def append(self, rows: DataFrame) -> None:
@@ -92,18 +97,18 @@ class DeletableTable:
 
         Rows may bring a `file_id` that the table does not have yet. Otherwise each task's rows get a new one.
         """
-        taken = self._file_ids(self.name)
-        if "file_id" not in rows.columns:
-            first_free = max(taken, default=0) + 1
-            rows = rows.withColumn("file_id", F.spark_partition_id().cast("bigint") + first_free)
-        with self._writes.publish() as folder:
-            written = self._write_files(conform(rows, f"{self._schema}, file_id bigint NOT NULL"), folder)
-            if taken & written.keys():
-                raise ValueError(f"{self.name} already has the file_id {min(taken & written.keys())}.")
-        self._add_partitions(written)
+        in_use, brings_ids = self._in_use(), "file_id" in rows.columns
+        (last_id,) = in_use.agg(F.max("file_id")).first()
+        if not brings_ids:
+            rows = rows.withColumn("file_id", F.spark_partition_id().cast("bigint") + (last_id or 0) + 1)
+        written = self._write(DATA, conform(rows, f"{self._schema}, file_id bigint NOT NULL"))
+        if brings_ids and last_id is not None and (taken := written.join(in_use, "file_id", "left_semi").first()):
+            self._remove_own_superseded()
+            raise ValueError(f"{self.name} already has the file_id {taken.file_id}.")
+        self._use(in_use.union(written))
 
     def read(self) -> DataFrame:
-        """The live rows, with their `file_id`."""
+        """The live rows, with their `file_id`. Read again after a rewrite or a purge, which may remove their files."""
         return self._live().select(*self.columns, "file_id")
 
     def delete(self, condition: Column | str) -> None:
@@ -111,127 +116,139 @@ class DeletableTable:
         condition = F.expr(condition) if isinstance(condition, str) else condition
         live = self._live()
         if self.delete_mode == MARK:
-            live.where(condition).select(_ROW_ADDRESS).write.insertInto(self._marks_name)
+            self._use(self._in_use().union(self._write(MARKS, live.where(condition).select(_ROW_ADDRESS))))
         else:
-            self._replace_files(_file_ids_in(live.where(condition)), live.where(~condition.eqNullSafe(True)))
+            matched = live.where(condition).select("file_id").distinct()
+            self._replace_files(matched, live.where(~condition.eqNullSafe(True)))
 
     def purge(self, min_marked_share: float = 0.01) -> None:
-        """Replace each file that has at least this share of marked rows by its live rows, and drop its marks."""
-        marked_ids = self._file_ids(self._marks_name)
-        if not marked_ids:
-            return
-        marked = collect_bounded(self.statistics().where(_is_one_of(marked_ids)), MAX_FILES, "marked files")
-        due = {file.file_id for file in marked if file.n_marks and file.n_marks / file.n_rows >= min_marked_share}
-        self._replace_files(due, self._live())
-        # Marks left behind by a purge that was stopped point to no live file either, and go with the rest.
-        needed = {(str(file.file_id), name) for file in marked if file.file_id not in due for name in file.data_files}
-        self._drop_partitions(self._marks_name, self._partitions(self._marks_name) - needed)
+        """Replace each file that has marks on at least this share of its rows by its live rows, and drop its marks."""
+        marked = self._in_use().where(f"file_kind = '{MARKS}'")
+        sizes = self._rows(DATA).join(marked, "file_id", "left_semi").groupBy("file_id").agg(F.count("*").alias("n"))
+        shares = self._rows(MARKS).groupBy("file_id").count().join(sizes, "file_id")
+        self._replace_files(shares.where(F.col("count") / F.col("n") >= min_marked_share), self._live())
 
-    def files(self) -> DataFrame:
-        """The data files: `file_id`, `data_file`, `path` and `n_bytes`.
+    def listing(self) -> DataFrame:
+        """Every file in the table's folder, used or not: `path`, `n_bytes` and `file_kind`, `data`, `marks` or `other`.
 
-        This and `statistics` are lazy, so save them before an operation to compare them with the state afterwards.
+        Like `files` and `statistics` it describes the folder as it is now, so save it before the next operation.
         """
-        first_rows = self.spark.table(self.name).where("_metadata.row_index = 0")
-        return first_rows.selectExpr(
-            "file_id",
-            "_metadata.file_name AS data_file",
-            "_metadata.file_path AS path",
-            "_metadata.file_size AS n_bytes",
+        files = self.spark.read.load(literal_path(self.folder), "binaryFile", recursiveFileLookup=True)
+        kind, write_id, file_id, name = (F.regexp_extract("path", _FILE_PATH, group) for group in range(1, 5))
+        return files.select(
+            "path",
+            F.col("length").alias("n_bytes"),
+            F.when(kind != "", kind).otherwise("other").alias("file_kind"),
+            write_id.alias("write_id"),
+            file_id.try_cast("bigint").alias("file_id"),
+            name.alias("file_name"),
+        )
+
+    def files(self) -> DataFrame:
+        """The part of `listing` that is the data files in use."""
+        return self.listing().where(f"file_kind = '{DATA}'").join(self._in_use(), _FILE_KEY, "left_semi")
+
+    def superseded(self) -> DataFrame:
+        """The part of `listing` that is data or marks no longer in use, which a retention rule may remove."""
+        return self.listing().where("file_id IS NOT NULL").join(self._in_use(), _FILE_KEY, "left_anti")
+
+    def storage(self) -> DataFrame:
+        """For data and for marks: `n_rows`, `n_files` and `n_bytes` of all files in the folder, used or not."""
+        listing = self.listing()
+        data, marks = (
+            self.spark.read.schema("file_id bigint")
+            .parquet(literal_path(f"{self.folder}/{kind}"), pathGlobFilter="part-*.parquet", recursiveFileLookup=True)
+            .selectExpr("count(*) AS n_rows", "0L AS n_files", "0L AS n_bytes")
+            .union(listing.where(f"file_kind = '{kind}'").selectExpr("0L", "1L", "n_bytes"))
+            .selectExpr(f"'{kind}' AS file_kind", *(f"sum({n}) AS {n}" for n in ("n_rows", "n_files", "n_bytes")))
+            for kind in (DATA, MARKS)
         )
+        return data.union(marks)
 
     def statistics(self) -> DataFrame:
         """For each `file_id`: its `data_files` (normally one), `n_bytes`, `n_marks`, and `n_rows` as stored."""
-        marks = self.spark.table(self._marks_name).groupBy(_FILE_KEY).agg(F.expr("count(*) AS n_marks"))
-        rows = self.spark.table(self.name).groupBy("file_id").agg(F.expr("count(*) AS n_rows"))
+        marks = self._rows(MARKS).groupBy("file_id").agg(F.expr("count(*) AS n_marks"))
+        rows = self._rows(DATA).groupBy("file_id").agg(F.expr("count(*) AS n_rows"))
         return (
             self.files()
-            .join(marks, _FILE_KEY, "left")
+            .unionByName(marks, allowMissingColumns=True)
             .unionByName(rows, allowMissingColumns=True)
             .groupBy("file_id")
             .agg(
-                F.expr("sort_array(collect_list(data_file)) AS data_files"),
+                F.expr("sort_array(collect_list(file_name)) AS data_files"),
                 *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_bytes", "n_marks", "n_rows")),
             )
         )
 
     def marked_rows(self) -> DataFrame:
         """The row that each mark points to, with its `file_id` and `row_position`."""
-        return self._addressed().join(self._marks(), _ROW_ADDRESS).select("file_id", "row_position", *self.columns)
+        marks = broadcast_if_small(self._rows(MARKS), self._n_stored_marks(), _BYTES_PER_KEY)
+        return self._rows(DATA).join(marks, _ROW_ADDRESS).select("file_id", "row_position", *self.columns)
 
-    def _addressed(self) -> DataFrame:
-        return self.spark.table(self.name).selectExpr(
-            "*", "_metadata.file_name AS data_file", "_metadata.row_index AS row_position"
-        )
+    def _in_use(self) -> DataFrame:
+        return self.spark.table(f"{self.name}_files")
+
+    def _rows(self, kind: str) -> DataFrame:
+        """The rows of the files in use, each with the address of a data row."""
+        stored = self.spark.table(self._tables[kind])
+        if kind == DATA:
+            stored = stored.selectExpr("*", "_metadata.file_name AS data_file", "_metadata.row_index AS row_position")
+        return stored.join(self._in_use().where(f"file_kind = '{kind}'"), _PARTITION, "left_semi").drop("write_id")
 
-    def _marks(self) -> DataFrame:
-        marks = self.spark.table(self._marks_name)
-        return broadcast_if_small(marks, marks.count(), _BYTES_PER_MARK)
+    def _n_stored_marks(self) -> int:
+        return self.spark.table(self._tables[MARKS]).count() if self.delete_mode == MARK else 0
 
     def _live(self) -> DataFrame:
-        """The addressed rows without the marked ones. Only files that have marks go through the join."""
-        stored = self._addressed()
-        marked_ids = self._file_ids(self._marks_name)
-        if not marked_ids:
+        """The data rows without the marked ones. If marks are too many to broadcast, only marked files are shuffled."""
+        stored, n_marks = self._rows(DATA), self._n_stored_marks()
+        if not n_marks:
             return stored
-        has_marks = _is_one_of(marked_ids)
-        unmarked = stored.where(has_marks).join(self._marks(), _ROW_ADDRESS, "left_anti")
-        return stored.where(~has_marks).unionByName(unmarked)
-
-    def _replace_files(self, file_ids: Collection[int], survivors: DataFrame) -> None:
-        if not file_ids:
-            return
-        with self._writes.publish() as folder:
-            written = self._write_files(survivors.where(_is_one_of(file_ids)).select(*self.columns, "file_id"), folder)
-            # An empty folder tells `recover` that a file has no rows left.
-            emptied = set(file_ids) - written.keys()
-            for file_id in emptied:
-                make_folder(self.spark, f"{folder}/file_id={file_id}")
-        swaps = (
-            f"ALTER TABLE {self.name} {_partition(file_id)} SET LOCATION {sql_text(path)}"
-            for file_id, path in written.items()
-        )
-        run_together(self.spark, *(partial(self.spark.sql, swap) for swap in swaps))
-        self._drop_partitions(self.name, [(file_id,) for file_id in emptied])
-        self.spark.catalog.refreshTable(self.name)
-
-    def _write_files(self, rows: DataFrame, folder: str) -> dict[int, str]:
-        """Write rows where no reader looks yet, and return the folder of each `file_id`."""
-        rows.write.partitionBy("file_id").parquet(folder)
-        return self._file_folders(folder)
-
-    def _file_folders(self, folder: str) -> dict[int, str]:
-        return {int(path.rpartition("=")[2]): path for path in glob(self.spark, folder, "file_id=*")}
-
-    def _add_partitions(self, folders: dict[int, str]) -> None:
-        if folders:
-            partitions = (f"{_partition(file_id)} LOCATION {sql_text(path)}" for file_id, path in folders.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
-
-    def _partitions(self, table: str) -> set[tuple[str, ...]]:
-        """The values of each partition, as text."""
-        listed = collect_bounded(self.spark.sql(f"SHOW PARTITIONS {table}"), MAX_FILES, "files")
-        return {tuple(part.partition("=")[2] for part in row.partition.split("/")) for row in listed}
-
-    def _file_ids(self, table: str) -> set[int]:
-        return {int(values[0]) for values in self._partitions(table)}
-
-    def _drop_partitions(self, table: str, partitions: Collection[tuple]) -> None:
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(_partition(*values) for values in partitions)}")
+        if fits_broadcast(n_marks, _BYTES_PER_KEY):
+            return stored.join(F.broadcast(self._rows(MARKS)), _ROW_ADDRESS, "left_anti")
+        marked = self._in_use().where(f"file_kind = '{MARKS}'")
+        unmarked = stored.join(marked, "file_id", "left_semi").join(self._rows(MARKS), _ROW_ADDRESS, "left_anti")
+        return stored.join(marked, "file_id", "left_anti").unionByName(unmarked)
+
+    def _replace_files(self, due: DataFrame, survivors: DataFrame) -> None:
+        due = materialize(due.select("file_id"))
+        n_due, first_id = due.agg(F.count("*"), F.min("file_id")).first()
+        if n_due:
+            # Spark prunes partitions by a join only if the other side has a filter.
+            due = broadcast_if_small(due.where(F.col("file_id") >= first_id), n_due)
+            written = self._write(DATA, survivors.join(due, "file_id", "left_semi").select(*self.columns, "file_id"))
+            self._use(self._in_use().join(due, "file_id", "left_anti").unionByName(written))
+        self._remove_own_superseded()
+
+    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
+        """Write rows, whose last column is `file_id`, to files that are not in use yet, and list those."""
+        write_id = f"w{unique_name()}"
+        _own_writes[self.folder].add(write_id)
+        rows.select(*rows.columns[:-1], F.lit(write_id), "file_id").write.insertInto(self._tables[kind])
+        return self.listing().where(F.col("write_id") == write_id).select(_FILE_KEY)
+
+    def _use(self, files: DataFrame) -> None:
+        with VersionedFolder(self.spark, f"{self.folder}/files").publish() as folder:
+            files.select(_FILE_KEY).hint("rebalance").write.parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self.name}_files SET LOCATION {sql_text(folder)}")
+        self.spark.catalog.refreshTable(f"{self.name}_files")
+
+    def _remove_own_superseded(self) -> None:
+        """Remove the unused files that this process wrote, and their folders if nothing else is in them."""
+        file_system, _ = hadoop_path(self.spark, self.folder)
+        kinds = set()
+        for kind, write_id, file_id, name in self.superseded().select(_FILE_KEY).hint("rebalance").toLocalIterator():
+            if write_id in _own_writes[self.folder]:
+                _, file = hadoop_path(self.spark, f"{self.folder}/{kind}/write_id={write_id}/file_id={file_id}/{name}")
+                file_system.delete(file, False)
+                if not file_system.listStatus(file.getParent()):
+                    file_system.delete(file.getParent(), False)
+                kinds.add(kind)
+        self._sync_partitions(*kinds)
+
+    def _sync_partitions(self, *kinds: str) -> None:
+        for kind in kinds:
+            self.spark.sql(f"REPAIR TABLE {self._tables[kind]} SYNC PARTITIONS")
 
 
 def _table_folder(spark: SparkSession, name: str, location: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{location}/{name.rpartition('.')[2]}")
-
-
-def _partition(*values: int | str) -> str:
-    return f"PARTITION ({', '.join(f'{name} = {sql_text(str(value))}' for name, value in zip(_FILE_KEY, values))})"
-
-
-def _file_ids_in(rows: DataFrame) -> set[int]:
-    return {row.file_id for row in collect_bounded(rows.select("file_id").distinct(), MAX_FILES, "files to replace")}
-
-
-def _is_one_of(file_ids: Collection[int]) -> Column:
-    return F.expr(f"file_id IN ({', '.join(map(str, sorted(file_ids)))})")

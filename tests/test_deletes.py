@@ -1,6 +1,9 @@
+from collections import defaultdict
 from os.path import relpath
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -40,6 +43,12 @@ def n_marks(table: DeletableTable) -> int:
     return table.spark.table(f"{table.name}_marks").count()
 
 
+def rows_on_disk(table: DeletableTable) -> dict[str, int]:
+    folder = Path(table.folder.removeprefix("file:"))
+    files = {kind: (folder / kind).rglob("*.parquet") for kind in ("data", "marks")}
+    return {kind: sum(pq.read_metadata(file).num_rows for file in found) for kind, found in files.items()}
+
+
 def fail_statement(monkeypatch, spark, fragment: str) -> None:
     run = spark.sql
 
@@ -79,18 +88,20 @@ def test_rows_appended_after_deleting_everything_stay(spark, make_table, delete_
 def test_a_rewrite_that_was_stopped_midway_can_be_run_again(spark, make_table, monkeypatch):
     table = make_table(REWRITE)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped midway"):
-        fail_statement(patch, spark, "(file_id = '4') SET LOCATION")
+        fail_statement(patch, spark, "SET LOCATION")
         table.delete("delay = 1")
-    assert_same_rows(table.read(), [*SURVIVORS, ("a", 1, 2), ("a", 1, 4)])
+    assert_same_rows(table.read(), ROWS)
+    assert_same_rows(spark.table(f"{table.name}_live"), ROWS)
     table.delete("delay = 1")
     assert_same_rows(table.read(), SURVIVORS)
+    assert rows_on_disk(table) == {"data": len(SURVIVORS), "marks": 0}
 
 
 def test_a_purge_that_was_stopped_before_dropping_its_marks_hides_no_live_row(spark, make_table, monkeypatch):
     table = make_table(MARK)
     table.delete("delay = 1")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped midway"):
-        fail_statement(patch, spark, "_marks DROP")
+        patch.setattr(DeletableTable, "superseded", Mock(side_effect=OSError("stopped midway")))
         table.purge()
     assert_same_rows(table.read(), SURVIVORS)
     purged = contents(table)
@@ -111,6 +122,48 @@ def test_a_purge_leaves_lightly_marked_files_and_their_marks(make_table):
     assert_same_rows(table.read(), [row for row in ROWS if row[1] != 9])
 
 
+def test_a_purge_removes_the_tables_own_spent_files_and_no_others(make_table):
+    table = make_table(MARK)
+    table.delete("delay = 1")
+    assert table.listing().where("file_kind = 'marks'").count() == 3
+    stranger = Path(contents(table)[2][0].removeprefix("file:")).with_name("_notes.txt")
+    stranger.write_text("not the table's")
+    table.purge()
+    assert rows_on_disk(table) == {"data": len(SURVIVORS), "marks": 0}
+    assert stranger.exists() and table.superseded().isEmpty()
+
+
+def test_files_of_an_earlier_run_are_reported_but_not_removed(spark, make_table, monkeypatch):
+    table = make_table(REWRITE)
+    monkeypatch.setattr("quadrel.sources.deletable_table._own_writes", defaultdict(set))
+    table.delete("delay = 1")
+    assert_same_rows(table.read(), SURVIVORS)
+    assert_same_rows(spark.table(f"{table.name}_live"), SURVIVORS)
+    assert rows_of(table.superseded().select("file_id")) == [(1,), (2,), (4,)]
+
+
+def test_catalog_statements_do_not_grow_with_the_files(spark, make_table, monkeypatch):
+    table = make_table(REWRITE)
+    table.append(frame(spark, [(code, 5, file_id) for file_id in range(10, 30) for code in "xy"]))
+    monkeypatch.setattr(spark, "sql", Mock(side_effect=spark.sql))
+    table.delete("code = 'd'")
+    for_one_file = spark.sql.call_count
+    table.delete("code = 'x'")
+    assert spark.sql.call_count == 2 * for_one_file
+
+
+def test_listings_account_for_every_row_and_mark(spark, data_dir):
+    ((n, matches),) = rows_of(run_sql(data_dir, f"SELECT count(*), count(*) FILTER {ON_ROUTE} FROM flights"))
+    found = {row[:3]: row[3:] for row in flights.table_location_listing(spark, data_dir).collect()}
+    assert len(found) == 12
+    for (mode, moment, kind), (n_rows, n_files, n_bytes) in found.items():
+        marks = matches if (mode, moment) == (MARK, "deleted") else 0
+        assert n_rows == (marks if kind == "marks" else n if moment == "loaded" else n - matches + marks)
+        assert bool(n_rows) == bool(n_files) == bool(n_bytes)
+    assert found[MARK, "loaded", "data"] == found[MARK, "deleted", "data"]
+    assert found[REWRITE, "deleted", "data"] == found[REWRITE, "purged", "data"]
+
+
 def test_a_null_in_a_required_column_fails_the_whole_append(spark, make_table):
     table = make_table(REWRITE)
     with pytest.raises(PySparkException, match="Required column code is null"):
@@ -119,7 +172,7 @@ def test_a_null_in_a_required_column_fails_the_whole_append(spark, make_table):
 
 
 @pytest.mark.parametrize("delete_mode", DELETE_MODES)
-def test_a_table_is_recovered_from_its_folder_without_its_refused_appends(spark, make_table, tmp_path, delete_mode):
+def test_a_table_is_attached_from_its_folder_without_its_refused_appends(spark, make_table, tmp_path, delete_mode):
     table = make_table(delete_mode)
     table.delete("delay = 1")
     table.purge(min_marked_share=1)
@@ -127,7 +180,7 @@ def test_a_table_is_recovered_from_its_folder_without_its_refused_appends(spark,
     with pytest.raises(ValueError, match="already has the file_id 3"):
         table.append(frame(spark, [("x", 0, 3), ("x", 0, 6)]))
     spark.sql(f"DROP NAMESPACE {table.name.partition('.')[0]} CASCADE")
-    recovered = DeletableTable.recover(spark, table.name, SCHEMA, str(tmp_path), delete_mode)
+    recovered = DeletableTable.attach(spark, table.name, SCHEMA, str(tmp_path), delete_mode)
     assert_same_rows(recovered.read(), [*SURVIVORS, ("a", 1, 5)])
 
 
@@ -159,12 +212,14 @@ def test_the_comparison_gives_equal_figures_in_both_modes_and_on_a_rerun(spark,
         assert_same_rows(compare_delete_modes(*arguments), expected)
 
     folder = VersionedFolder(spark, str(tmp_path / "tables/comparison")).current()
-    paths = {
-        (mode, moment): rows_of(spark.read.parquet(f"{folder}/{mode}_files_{moment}.parquet").select("path", "n_bytes"))
-        for mode in DELETE_MODES
-        for moment in ("before", "after")
-    }
-    assert paths[MARK, "before"] == paths[MARK, "after"] and paths[REWRITE, "before"] != paths[REWRITE, "after"]
+    paths = defaultdict(set)
+    for mode in DELETE_MODES:
+        for moment in ("before", "after"):
+            for file in spark.read.parquet(f"{folder}/{mode}_files_{moment}.parquet").collect():
+                paths[mode, moment, file.file_kind].add((file.path, file.n_bytes))
+    assert paths[MARK, "before", "data"] == paths[MARK, "after", "data"]
+    assert paths[REWRITE, "before", "data"] != paths[REWRITE, "after", "data"]
+    assert not paths[MARK, "before", "marks"] and len(paths[MARK, "after", "marks"]) == 1
     rejected = spark.read.parquet(f"{folder}/rejected.parquet")
     assert rows_of(rejected.drop("file_id")) == [(5, "bad_number", "1,NA,1,A,B")]
 
