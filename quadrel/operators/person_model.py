@@ -3,226 +3,212 @@
 Names mostly begin and end where the script changes. The labels teach which sequences of scripts a name can have and
 next to which letters it can break off inside a script. That leaves a few candidate spans per post, and a logistic
 regression on a span's spelling and surroundings picks the names among them.
+
+Spans are built and scored by column expressions. Shapes and features are hashed into a fixed number of buckets, so
+the model's size does not grow with the labels, and nothing is left out to keep it small.
 """
 
-import unicodedata
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.operators.recognisers import Finder, Recogniser, model_recogniser
-from quadrel.scaling import materialize, spread
+from quadrel.functions.literals import nested_literal
+from quadrel.scaling import materialize, run_together, spread
 from quadrel.storage import VersionedFolder
 
-# The model keeps its most frequent features and outlines up to these sizes, so it stays within about 20 MB.
-MAX_FEATURES = 1 << 18
-MAX_OUTLINES = 1 << 14
-
-_MIN_NEIGHBOUR_SHARE = 0.002
-_REGULARISATION = 1e-5
-_ITERATIONS = 30
-
-
-class _Scripts(dict):
-    """A `str.translate` table from letters and digits to a sign for their script. Other characters stay."""
-
-    SIGNS = {"KATAKANA": "K", "HIRAGANA": "h", "IDEOGRAPH": "H", "HANGUL": "G", "DIGIT": "0"}
-
-    def __missing__(self, code: int) -> str:
-        character = chr(code)
-        name = unicodedata.name(character, "")
-        is_letter = unicodedata.category(character)[0] in "LMN"
-        self[code] = next((sign for word, sign in self.SIGNS.items() if word in name), "a") if is_letter else character
-        return self[code]
+# A sign for each script. All other letters are `a`, and any other character is its own sign.
+_SCRIPTS = {"K": r"\p{IsKatakana}ーｰﾞﾟ", "h": r"\p{IsHiragana}", "H": r"\p{IsHan}", "G": r"\p{IsHangul}", "0": r"\p{Nd}"}
+_BEFORE, _AFTER = (1, 2, 4), (1, 2, 4, 6)
+_MARGIN = max(_BEFORE)
+_MODEL_SCHEMA = """shapes array<int>, first_scripts string, longest int, leaders string, followers string,
+                   n_buckets int, weights array<double>, intercept double"""
 
 
-_SCRIPTS = _Scripts()
+@dataclass(frozen=True)
+class PersonTraining:
+    """A name may break off beside a letter of its own script if at least `min_neighbour_share` of the labels do.
 
+    Labels cut short by mistake scatter over many such letters, each of which would add useless candidates.
+    """
 
-def _shape(scripts: str) -> str:
-    """The sequence of scripts in a span, such as `K・K` for two katakana words."""
-    return "".join(script for script, _ in groupby(scripts))
+    n_buckets: int = 1 << 16
+    min_neighbour_share: float = 0.002
+    regularisation: float = 1e-5
+    iterations: int = 30
 
 
 @dataclass(frozen=True)
 class SpanRules:
-    """Where a name may be: its `shapes` and greatest length, and the same-script letters seen before and after one."""
+    """Where a name may be: its hashed `shapes`, how it starts, its greatest length and its same-script neighbours."""
 
-    shapes: list[str]
+    shapes: list[int]
+    first_scripts: str
     longest: int
     leaders: str
     followers: str
+    n_buckets: int
 
-    @cached_property
-    def _beginnings(self) -> set[str]:
-        return {shape[:length] for shape in self.shapes for length in range(1, len(shape) + 1)}
-
-    def candidates(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
-        """The start, end and features of each span that could be a name, from left to right."""
-        scripts = text.translate(_SCRIPTS)
-        for start, script in enumerate(scripts):
-            if script not in self._beginnings:
-                continue
-            if start and script == scripts[start - 1] and text[start - 1] not in self.leaders:
-                continue
-            shape = script
-            for end in range(start + 1, min(start + self.longest, len(text)) + 1):
-                following = scripts[end : end + 1]
-                script_changes = following != shape[-1]
-                if (script_changes or text[end] in self.followers) and shape in self.shapes:
-                    yield start, end, _features(text, scripts, start, end, shape)
-                if script_changes:
-                    shape += following
-                    if shape not in self._beginnings:
-                        break
-
-
-def _features(text: str, scripts: str, start: int, end: int, shape: str) -> list[str]:
-    before, after = text[max(0, start - 4) : start], text[end : end + 6]
-    return [
-        f"name:{text[start:end]}",
-        f"first:{text[start]}",
-        f"last:{text[end - 1]}",
-        f"shape:{shape}",
-        f"size:{shape}{end - start}",
-        f"opens:{scripts[max(0, start - 1) : start + 1]}",
-        f"closes:{scripts[end - 1 : end + 1]}",
-        f"around:{before[-2:]}|{after[:2]}",
-        *(f"before{n}:{before[-n:]}" for n in (1, 2, 4)),
-        *(f"after{n}:{after[:n]}" for n in (1, 2, 4, 6)),
-    ]
+    def candidates(self, text: Column) -> Column:
+        """An array of the `start` (from 0), `end` and `features` of each span that could be a name, left to right."""
+        return _let(F.struct(_padded(text).alias("letters"), _padded(_scripts(text)).alias("scripts")), self._spans)
+
+    def _spans(self, text: Column) -> Column:
+        letters, scripts = text["letters"], text["scripts"]
+        text_end = F.size(letters) - 1
+
+        def may_start(at: Column) -> Column:
+            breaks = (scripts[at - 1] != scripts[at]) | letters[at - 1].isin(*self.leaders)
+            return scripts[at].isin(*self.first_scripts) & breaks
+
+        def spans_from(start: Column) -> Column:
+            def may_end(at: Column) -> Column:
+                breaks = (scripts[at - 1] != scripts[at]) | letters[at].isin(*self.followers)
+                return breaks & F.array_contains(shapes, F.pmod(_shape(scripts, start, at), self.n_buckets))
+
+            def span(end: Column) -> Column:
+                features = _features(letters, scripts, start, end).alias("features")
+                return F.struct((start - _MARGIN).alias("start"), (end - _MARGIN).alias("end"), features)
+
+            return F.transform(F.filter(F.sequence(start + 1, F.least(start + self.longest, text_end)), may_end), span)
+
+        shapes = nested_literal(self.shapes, "array<int>")
+        return F.flatten(F.transform(F.filter(F.sequence(F.lit(_MARGIN), text_end), may_start), spans_from))
 
 
 @dataclass(frozen=True)
 class PersonModel:
     rules: SpanRules
-    weights: dict[str, float]
+    weights: list[float]
     intercept: float
 
-    def first_person(self, text: str) -> str:
-        """The best of the spans that overlap the first likely name, or the empty string."""
-        best_score, best_start, best_end = 0.0, 0, 0
-        for start, end, features in self.rules.candidates(text):
-            if best_score > 0 and start >= best_end:
-                break
-            score = self.intercept + sum(self.weights.get(feature, 0.0) for feature in features)
-            if score > best_score:
-                best_score, best_start, best_end = score, start, end
-        return text[best_start:best_end]
+    def first_person(self, text: Column) -> Column:
+        """A recogniser: the best of the spans that overlap the first likely name, or the empty string."""
+        weights = nested_literal(self.weights, "array<double>")
+
+        def add_weight(score: Column, feature: Column) -> Column:
+            return score + F.zeroifnull(F.get(weights, F.pmod(F.hash(feature), self.rules.n_buckets)))
 
-    def recogniser(self, spark: SparkSession) -> Recogniser:
-        shared = spark.sparkContext.broadcast((asdict(self.rules), self.weights, self.intercept))
+        def choose(best: Column, span: Column) -> Column:
+            score = F.aggregate(span["features"], F.lit(self.intercept), add_weight)
+            scored = F.struct(score.alias("score"), span["start"].alias("start"), span["end"].alias("end"))
+            is_settled = (best["score"] > 0) & (span["start"] >= best["end"])
+            return F.when(is_settled, best).otherwise(F.greatest(best, scored))
 
-        def load() -> Finder:
-            rules, weights, intercept = shared.value
-            model = PersonModel(SpanRules(**rules), weights, intercept)
-            return lambda texts: map(model.first_person, texts)
+        def spelling(best: Column) -> Column:
+            return F.substring(text, best["start"] + 1, best["end"] - best["start"])
 
-        return model_recogniser(load)
+        nobody = F.expr("named_struct('score', 0D, 'start', 0, 'end', 0)")
+        return F.aggregate(self.rules.candidates(text), nobody, choose, spelling)
 
     def publish(self, spark: SparkSession, root: str) -> None:
         """Replace the model under `root`."""
-        columns = asdict(self.rules) | {
-            "features": list(self.weights),
-            "weights": list(self.weights.values()),
-            "intercept": self.intercept,
-        }
-        schema = """shapes array<string>, longest int, leaders string, followers string,
-                    features array<string>, weights array<double>, intercept double"""
+        columns = asdict(self.rules) | {"weights": self.weights, "intercept": self.intercept}
         with VersionedFolder(spark, root).publish() as folder:
-            spark.createDataFrame(pa.Table.from_pylist([columns]), schema).write.parquet(f"{folder}/model")
+            spark.createDataFrame(pa.Table.from_pylist([columns]), _MODEL_SCHEMA).write.parquet(f"{folder}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "PersonModel":
-        row = spark.read.parquet(f"{VersionedFolder(spark, root).current()}/model").first()
-        rules = SpanRules(row.shapes, row.longest, row.leaders, row.followers)
-        return cls(rules, dict(zip(row.features, row.weights)), row.intercept)
+        *rules, weights, intercept = spark.read.parquet(f"{VersionedFolder(spark, root).current()}/model").first()
+        return cls(SpanRules(*rules), weights, intercept)
 
 
-def fit_person_model(labels: DataFrame) -> PersonModel:
+def fit_person_model(labels: DataFrame, training: PersonTraining = PersonTraining()) -> PersonModel:
     """Learn from `post_text` and `labelled_person`, the first person named or empty for nobody.
 
-    Rows without a label, or with one that is not in their text, are ignored.
+    Rows without a label, or with one that is not in their text, are ignored. So are the spans after a post's first
+    person, as they may be persons too.
     """
-    usable = labels.where("contains(post_text, labelled_person)").select("post_text", "labelled_person")
-    rules = _learn_span_rules(usable)
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"terms": pa.list_(pa.string()), "label": pa.float64()})
-        for batch in batches:
-            pairs = zip(*(column.to_pylist() for column in batch.columns))
-            yield pa.RecordBatch.from_pylist([row for pair in pairs for row in _examples(rules, *pair)], schema)
-
-    spans = spread(usable).mapInArrow(examples, "terms array<string>, label double")
-    spans = materialize(spans.groupBy("terms", "label").agg(F.count("*").alias("copies")))
+    usable = labels.where("contains(post_text, labelled_person)").selectExpr(
+        "post_text",
+        "labelled_person",
+        "instr(post_text, labelled_person) - 1 AS person_start",
+        "instr(post_text, labelled_person) - 1 + length(labelled_person) AS person_end",
+    )
+    rules = _learn_span_rules(usable.where("labelled_person != ''"), training)
+    spans = materialize(
+        spread(usable)
+        .select("*", F.inline(rules.candidates(F.col("post_text"))))
+        .where("labelled_person = '' OR start < person_end")
+        .groupBy(F.col("features").alias("terms"), F.expr("double(start = person_start AND end = person_end) AS label"))
+        .agg(F.count("*").alias("copies"))
+    )
     lowest, highest = spans.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
-        return PersonModel(rules, {}, 1.0 if highest else -1.0)
+        return PersonModel(rules, [], 1.0 if highest else -1.0)
 
-    vectoriser = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES).fit(spans)
+    # For whole numbers, HashingTF picks the same buckets as the SQL function `hash`.
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=training.n_buckets).transform(spans)
     regression = LogisticRegression(
-        weightCol="copies", regParam=_REGULARISATION, maxIter=_ITERATIONS, standardization=False
-    ).fit(vectoriser.transform(spans))
-    weights = dict(zip(vectoriser.vocabulary, regression.coefficients.toArray().tolist()))
-    return PersonModel(rules, weights, regression.intercept)
-
-
-def _examples(rules: SpanRules, text: str, person: str) -> Iterator[dict]:
-    """The labelled spans of a post. Those after its first person are left out, as they may be persons too."""
-    person_start = text.find(person)
-    person_end = person_start + len(person)
-    for start, end, features in rules.candidates(text):
-        if person and start >= person_end:
-            return
-        yield {"terms": features, "label": float((start, end) == (person_start, person_end))}
-
-
-def _learn_span_rules(usable: DataFrame) -> SpanRules:
-    """Derive the rules from the labels' *outlines*: shape, length, and the neighbours that share the edge's script."""
-
-    @F.udf("shape string, size int, leader string, follower string", useArrow=True)
-    def outline(before: str, person: str, after: str) -> tuple:
-        scripts = person.translate(_SCRIPTS)
-        leader = before if before.translate(_SCRIPTS) == scripts[0] else ""
-        follower = after if after.translate(_SCRIPTS) == scripts[-1] else ""
-        return _shape(scripts), len(person), leader, follower
-
-    start = "instr(post_text, labelled_person)"
-    outlines = (
-        usable.where("labelled_person != ''")
-        .select(
-            outline(
-                F.expr(f"right(left(post_text, {start} - 1), 1)"),
-                "labelled_person",
-                F.expr(f"substring(post_text, {start} + length(labelled_person), 1)"),
-            ).alias("outline")
-        )
-        .groupBy("outline")
-        .count()
-        .orderBy(F.desc("count"), "outline")
-        .limit(MAX_OUTLINES)
-        .selectExpr("outline.*", "count AS n")
-        .collect()
+        weightCol="copies", regParam=training.regularisation, maxIter=training.iterations, standardization=False
+    ).fit(vectors)
+    return PersonModel(rules, regression.coefficients.toArray().tolist(), regression.intercept)
+
+
+def _learn_span_rules(named: DataFrame, training: PersonTraining) -> SpanRules:
+    """Each result is bounded by the buckets or by the alphabet, however many labels there are."""
+    person = F.col("labelled_person")
+    shape = _let(_padded(_scripts(person)), lambda scripts: _shape(scripts, F.lit(_MARGIN), F.size(scripts) - 1))
+    totals = named.select(
+        F.sort_array(F.collect_set(F.pmod(shape, training.n_buckets))),
+        F.array_join(F.sort_array(F.collect_set(_scripts(person.substr(1, 1)))), ""),
+        F.zeroifnull(F.max(F.length(person))),
+        F.count("*"),
     )
-
-    def usual(side: str) -> str:
-        """Labels cut short by mistake scatter over many neighbours, each of which would add useless candidates."""
-        counts = Counter()
-        for row in outlines:
-            counts[row[side]] += row.n
-        return "".join(sorted(letter for letter, n in counts.items() if n >= _MIN_NEIGHBOUR_SHARE * counts.total()))
-
-    return SpanRules(
-        shapes=sorted({row.shape for row in outlines}),
-        longest=max((row.size for row in outlines), default=0),
-        leaders=usual("leader"),
-        followers=usual("follower"),
+    edges = named.selectExpr(
+        """stack(2, 'leaders', right(left(post_text, person_start), 1), left(labelled_person, 1),
+                    'followers', substring(post_text, person_end + 1, 1), right(labelled_person, 1)
+        ) AS (side, letter, own)"""
     )
+    neighbours = edges.where(_scripts(F.col("letter")) == _scripts(F.col("own"))).groupBy("side", "letter").count()
+    (*outline, n_labels), counts = run_together(named.sparkSession, totals.first, neighbours.collect)
+    usual = sorted((letter, side) for side, letter, n in counts if n >= training.min_neighbour_share * n_labels)
+    leaders, followers = ("".join(letter for letter, at in usual if at == side) for side in ("leaders", "followers"))
+    return SpanRules(*outline, leaders, followers, training.n_buckets)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often the functions inside `use` refer to it."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def _scripts(text: Column) -> Column:
+    """The text with each character replaced by the sign of its script."""
+    signs = F.regexp_replace(text, rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{''.join(_SCRIPTS.values())}]]", "a")
+    for sign, characters in _SCRIPTS.items():
+        signs = F.regexp_replace(signs, f"[{characters}]", sign)
+    return signs
+
+
+def _padded(text: Column) -> Column:
+    """The characters as an array, after `_MARGIN` empty strings and before one."""
+    characters = F.array_remove(F.split(text, ""), "")
+    return F.concat(F.array_repeat(F.lit(""), _MARGIN), characters, F.array(F.lit("")))
+
+
+def _shape(scripts: Column, start: Column, end: Column) -> Column:
+    """A hash of the sequence of scripts in a span, such as `K・K` for two katakana words."""
+    inside = F.slice(scripts, start + 1, end - start)
+    return F.hash(F.filter(inside, lambda script, i: (i == 0) | (script != scripts[start + i - 1])))
+
+
+def _features(letters: Column, scripts: Column, start: Column, end: Column) -> Column:
+    before = {n: F.slice(letters, start + 1 - n, n) for n in _BEFORE}
+    after = {n: F.slice(letters, end + 1, n) for n in _AFTER}
+    shape = _shape(scripts, start, end)
+    parts = [
+        [F.slice(letters, start + 1, end - start)],
+        [letters[start]],
+        [letters[end - 1]],
+        [shape],
+        [shape, end - start],
+        [F.slice(scripts, start, 2)],
+        [F.slice(scripts, end, 2)],
+        [before[2], after[2]],
+        *([context] for context in [*before.values(), *after.values()]),
+    ]
+    return F.array(*(F.hash(F.lit(kind), *values) for kind, values in enumerate(parts)))

@@ -15,35 +15,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.scaling import collect_bounded
-
 Recogniser = Callable[[Column], Column]
 Finder = Callable[[list[str]], Iterable[str]]
 
-MAX_NAMES = 2_000_000
-MAX_PATTERN_NAMES = 5_000
-
-_MAX_PATTERN_DEPTH = 200
+_MAX_NESTING = 32
 _SCRIPT_GAP = 4096
 _BRANCHES_PER_RANGE = 8
 
 
-def name_list_recogniser(names: DataFrame, max_pattern_names: int = MAX_PATTERN_NAMES) -> Recogniser:
+def name_list_recogniser(names: DataFrame) -> Recogniser:
     """Find the leftmost, then longest, of the names in a one-column frame, literally and without word boundaries.
 
-    A short list becomes one regular expression, which runs in the JVM. A long one becomes an Aho-Corasick automaton,
-    whose cost per text does not grow with the list; that needs the package `pyahocorasick`.
+    The list becomes one regular expression in the shape of a prefix tree, which runs in the JVM and whose cost per
+    text hardly grows with the list.
     """
-    listed = names.toDF("name").where("name != ''")
-    # Repeats are removed in Spark only if there are many rows, which spares a short list the shuffle.
-    rows = listed.take(max_pattern_names + 1)
-    if len(rows) > max_pattern_names:
-        rows = collect_bounded(listed.distinct(), MAX_NAMES, "names to recognise")
-    distinct = sorted({row.name for row in rows})
-    if len(distinct) > max_pattern_names or max(map(len, distinct), default=0) > _MAX_PATTERN_DEPTH:
-        shared = names.sparkSession.sparkContext.broadcast(distinct)
-        return model_recogniser(lambda: _automaton_finder(shared.value))
-    pattern = _name_pattern(distinct)
+    listed = names.toDF("name").where("name != ''").distinct().toArrow()["name"]
+    pattern = _name_pattern(sorted(listed.to_pylist()))
     return lambda text: F.regexp_extract(text, pattern, 0)
 
 
@@ -59,13 +46,16 @@ def _name_pattern(names: Sequence[str]) -> str:
     return f"(?=[{''.join(map(_letter_range, ranges))}]){_prefix_tree(names)}"
 
 
-def _prefix_tree(endings: Sequence[str]) -> str:
+def _prefix_tree(endings: Sequence[str], depth: int = 0) -> str:
     """A pattern for the longest of some sorted, distinct texts, in which shared prefixes are tried only once."""
+    if depth == _MAX_NESTING:
+        # Java compiles nested groups recursively, so very deep branches are listed plainly, longest first.
+        return f"(?:{'|'.join(map(re.escape, reversed(endings)))})"
     branches = {}
     for letter, group in groupby(filter(None, endings), key=lambda ending: ending[0]):
         alike = list(group)
         prefix = commonprefix(alike)
-        rest = _prefix_tree([ending.removeprefix(prefix) for ending in alike]) if len(alike) > 1 else ""
+        rest = _prefix_tree([ending.removeprefix(prefix) for ending in alike], depth + 1) if len(alike) > 1 else ""
         branches[letter] = re.escape(prefix) + rest
     choices = branches.values()
     if len(branches) > _BRANCHES_PER_RANGE:
@@ -79,22 +69,6 @@ def _letter_range(letters: Sequence[str]) -> str:
     return f"{re.escape(letters[0])}-{re.escape(letters[-1])}"
 
 
-def _automaton_finder(names: Sequence[str]) -> Finder:
-    import ahocorasick
-
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for name in names:
-        automaton.add_word(name)
-    automaton.make_automaton()
-
-    def first(text: str) -> str:
-        spans = ((last + 1 - length, last + 1) for last, length in automaton.iter(text))
-        start, end = min(spans, key=lambda span: (span[0], -span[1]), default=(0, 0))
-        return text[start:end]
-
-    return lambda texts: map(first, texts)
-
-
 def model_recogniser(load: Callable[[], Finder]) -> Recogniser:
     """Run a Python model. `load` is called once per task and returns a function from texts to their first persons."""
 

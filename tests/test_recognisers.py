@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import posts_with_person
-from quadrel.operators.person_model import PersonModel
+from quadrel.operators.person_model import PersonModel, fit_person_model
 from quadrel.operators.recognisers import entity_model_recogniser, name_list_recogniser
 from quadrel.plans import feed, feed_streams
 from tests.awkward_tables import NAMES, awkward_tables
@@ -18,18 +18,20 @@ def texts_of(spark, texts):
     return spark.createDataFrame([(text,) for text in texts], "post_text string")
 
 
-@pytest.mark.parametrize("max_pattern_names", [0, 1000], ids=["automaton", "pattern"])
-def test_listed_names_match_leftmost_then_longest(spark, max_pattern_names):
+@pytest.mark.parametrize("n_names", [150, 20_000])
+def test_listed_names_match_leftmost_then_longest(spark, n_names):
     random = Random(2)
     letters = "ab.|()[]\\^-&* \n𠮷𠮸朧"
-    names = [*NAMES, *("".join(random.choices(letters, k=random.randint(2, 4))) for _ in range(150))]
+    names = [*NAMES, *("".join(random.choices(letters, k=random.randint(2, 4))) for _ in range(n_names))]
+    names += ["z" * length for length in range(1, 400, 2)]
     texts = ["".join(random.choices([*letters, *NAMES[:6]], k=random.randint(0, 8))) for _ in range(1000)]
+    texts += ["z" * 300, "z" * 1000]
     expected = []
     for text in texts:
         if found := [name for name in names if name in text]:
             person = min(found, key=lambda name: (text.index(name), -len(name)))
             expected.append((text, person, text.index(person) + 1))
-    recogniser = name_list_recogniser(texts_of(spark, [*names, "", None]), max_pattern_names)
+    recogniser = name_list_recogniser(texts_of(spark, [*names, "", None]))
     assert_same_rows(posts_with_person(texts_of(spark, [*texts, None]), recogniser), expected)
 
 
@@ -53,7 +55,7 @@ def test_an_entity_model_gives_its_first_person_and_runs_once_per_post(spark):
 def test_the_learnt_model_is_accurate_on_held_out_posts_and_survives_saving(spark, shared_tables, tmp_path):
     folder = shared_tables / "sf0.01"
     predictions = feed.person_recogniser_learned(spark, str(folder), str(tmp_path))
-    reloaded = PersonModel.load(spark, str(tmp_path)).recogniser(spark)
+    reloaded = PersonModel.load(spark, str(tmp_path)).first_person
     labels = spark.read.parquet(str(folder / "post_labels.parquet"))
     rows = predictions.join(labels, "label_id").withColumn("again", reloaded(F.col("post_text"))).collect()
     assert all(row.predicted_person in row.post_text and row.again == row.predicted_person for row in rows)
@@ -75,8 +77,18 @@ def test_the_model_copes_with_labels_of_one_kind(spark, tmp_path, label, predict
     assert rows_of(feed.person_recogniser_learned(spark, folder)) == [(1, False, prediction)]
 
 
-def test_a_streamed_model_mostly_agrees_with_the_name_list(spark, shared_tables):
-    folder = str(shared_tables / "sf0.01")
-    listed = set(rows_of(feed_streams.first_person_stream(spark, folder)))
-    modelled = set(rows_of(feed_streams.first_person_language_model(spark, folder)))
+def test_a_shape_that_only_a_few_labels_have_is_found_without_python(spark):
+    rows = [row[1:] for row in awkward_tables()["post_labels"]] + [("Q7★ペ選手ナイス", "Q7★ペ")] * 2
+    model = fit_person_model(spark.createDataFrame(rows, "post_text string, labelled_person string"))
+    named = posts_with_person(texts_of(spark, ["X3★ド選手ナイス", "", None]), model.first_person)
+    assert rows_of(named.select("person")) == [("X3★ド",)]
+    assert "EvalPython" not in physical_plan(named)
+
+
+def test_a_saved_model_needs_only_the_posts_and_mostly_agrees_with_the_name_list(spark, shared_tables, tmp_path):
+    folder = shared_tables / "sf0.01"
+    fit_person_model(spark.read.parquet(str(folder / "post_labels.parquet"))).publish(spark, str(tmp_path / "model"))
+    spark.read.parquet(str(folder / "posts.parquet")).write.parquet(str(tmp_path / "posts.parquet"))
+    listed = set(rows_of(feed_streams.first_person_stream(spark, str(folder))))
+    modelled = set(rows_of(feed_streams.first_person_language_model(spark, str(tmp_path), str(tmp_path / "model"))))
     assert len(listed & modelled) >= 0.85 * len(listed)
