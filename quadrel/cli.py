@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,21 +13,33 @@ from pyspark.sql import functions as F
 from quadrel.jobs.association_study import StudyDesign, run_association_study
 from quadrel.jobs.flights import ATLANTA_TO_WASHINGTON, compare_delete_modes
 from quadrel.jobs.imports import import_phenotypes, import_vcf
+from quadrel.jobs.keyed_import import import_keyed_table
+from quadrel.jobs.vcf_export import export_vcf
 from quadrel.operators.person_model import PersonModel
 from quadrel.operators.recognisers import name_list_recogniser
 from quadrel.plans import ancestry, association, branches, deliveries, exploration, feed, feed_streams, flights, quality
 from quadrel.scaling import save
 from quadrel.session import build_session
+from quadrel.sources.matrix_store import read_published_matrix
+from quadrel.streaming.flow_ledger import update_ledger
 from quadrel.streaming.mention_flow import MentionFlow
 from quadrel.streaming.vcf_ingest import GrowingMatrix
 
+_LEDGER_SECONDS = 60
 _PLAN_MODULES = (exploration, quality, association, ancestry, deliveries, feed, feed_streams, flights, branches)
 
+
+def _needs_only_a_data_folder(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
+
+
 QUERIES = {
     name: function
     for module in _PLAN_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    if _needs_only_a_data_folder(function)
 }
 
 
@@ -38,7 +51,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the association study on the folders vcf and phenotypes inside a base folder."""
-    tables = run_association_study(spark, args.base_folder, StudyDesign(args.trait, args.covariates))
+    design = StudyDesign(args.trait, args.covariates, sample_key=args.key)
+    tables = run_association_study(spark, args.base_folder, design)
     return tables["adjusted"].orderBy(F.asc_nulls_last("p_value"))
 
 
@@ -53,19 +67,37 @@ def _import_vcf(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import_phenotypes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store a tab-separated registry as a table keyed by sample."""
-    return import_phenotypes(spark, args.tsv_path, args.output).keyed
+    return import_phenotypes(spark, args.tsv_path, args.output, key=args.key).keyed
+
+
+def _import_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store any tab-separated table under a key of one or more columns, and describe it."""
+    return import_keyed_table(spark, args.tsv_path, args.key, args.output).description
+
+
+def _export_vcf(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a stored matrix as compressed VCF files."""
+    folder = export_vcf(read_published_matrix(spark, args.matrix), args.output)
+    return spark.read.load(folder, "binaryFile").select("path", "length")
 
 
 def _mentions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count player mentions in a folder of JSON posts."""
     if args.model:
-        recogniser = PersonModel.load(spark, args.model).recogniser(spark)
+        recogniser = PersonModel.load(spark, args.model).first_person
     else:
         recogniser = name_list_recogniser(spark.read.text(args.names))
     clock = F.col("received_at") if args.recorded else None
     flow = MentionFlow(spark, args.feed_folder, args.roster_file, recogniser, args.output, clock, args.recorded)
-    for tables in flow.run_live(args.every) if args.every else [flow.run()]:
-        logging.getLogger(__name__).info("The counts are up to date in %s.", tables.counts.path)
+    tables = flow.run()
+    update_ledger(tables, f"{args.output}/ledger")
+    if args.every:
+        with flow.running(args.every) as running:
+            while True:
+                time.sleep(_LEDGER_SECONDS)
+                running.check()
+                running.drain()
+                update_ledger(running.tables, f"{args.output}/ledger")
     return tables.counts.read().orderBy(F.desc("window_start"), F.desc("mentions"))
 
 
@@ -102,14 +134,19 @@ def _parser() -> argparse.ArgumentParser:
     vcf = add("import-vcf", _import_vcf, "vcf_path", "output")
     vcf.add_argument("--incremental", action="store_true", help="add only new files instead of replacing the matrix")
 
-    add("import-phenotypes", _import_phenotypes, "tsv_path", "output")
+    add("export-vcf", _export_vcf, "matrix", "output")
+
+    for command in (study, add("import-phenotypes", _import_phenotypes, "tsv_path", "output")):
+        command.add_argument("--key", default=StudyDesign.sample_key, help="the registry's column of sample ids")
+
+    add("import-table", _import_table, "tsv_path", "output").add_argument("key", nargs="+")
 
     mentions = add("mentions", _mentions, "feed_folder", "roster_file", "output")
     recogniser = mentions.add_mutually_exclusive_group(required=True)
     recogniser.add_argument("--names", help="a text file with one person's name per line")
     recogniser.add_argument("--model", help="the folder of a saved person model")
     mentions.add_argument("--recorded", action="store_true", help="replay a recorded feed on its own clock")
-    mentions.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
+    mentions.add_argument("--every", type=float, metavar="SECONDS", help="keep running, looking for files this often")
 
     deletes = add(
         "compare-deletes", _compare_deletes, "csv_path", "location", "namespace", "rewrite_table", "mark_table"

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrel.operators.mentions import Windows, count_mentions, posts_with_person, with_first_person
+from quadrel.operators.mentions import Windows, posts_with_person, with_first_person
 from quadrel.operators.recognisers import Recogniser, name_list_recogniser
-from quadrel.scaling import broadcast_if_small
+from quadrel.scaling import broadcast_measured
+
+LINE_COUNTS = {
+    "n_lines": "count(*)",
+    "n_empty": "count_if(raw_line = '')",
+    "n_malformed": "count_if(raw_line != '' AND NOT is_object)",
+    "n_no_text": "count_if(is_object AND post_text IS NULL)",
+    "n_passed": "count(post_text)",
+}
 
 
 def line_quality(parsed_lines: DataFrame) -> DataFrame:
     """Lines per minute of arrival, split into those that pass the text rule and the causes of the rest."""
-    counts = {
-        "n_lines": "count(*)",
-        "n_empty": "count_if(raw_line = '')",
-        "n_malformed": "count_if(raw_line != '' AND NOT is_object)",
-        "n_no_text": "count_if(is_object AND post_text IS NULL)",
-        "n_passed": "count(post_text)",
-    }
     return (
         parsed_lines.groupBy(F.window("received_at", "1 minute"))
-        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in counts.items()))
-        .selectExpr("window.start AS minute_start", *counts)
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in LINE_COUNTS.items()))
+        .selectExpr("window.start AS minute_start", *LINE_COUNTS)
     )
 
 
@@ -48,7 +49,7 @@ def arrival_delays(posts: DataFrame, windows: Windows = Windows()) -> DataFrame:
 
 def _roster_rows_per_alias(roster: DataFrame) -> DataFrame:
     aliases = roster.groupBy(F.expr("name_alias AS person")).agg(F.count("*").alias("roster_rows"))
-    return broadcast_if_small(aliases, roster.count())
+    return broadcast_measured(aliases)
 
 
 def funnel_by_rule(posts: DataFrame, recogniser: Recogniser, roster: DataFrame) -> DataFrame:
@@ -84,19 +85,27 @@ def top_players(counts: DataFrame, k: int = 3) -> DataFrame:
     ).where(f"place <= {k}")
 
 
-def surges(mentions: DataFrame, baseline_minutes: int = 30, min_score: float = 4) -> DataFrame:
+def surges(
+    lines: DataFrame, mentions: DataFrame, baseline_minutes: int = 30, min_history: int = 10, min_score: float = 4
+) -> DataFrame:
     """The minutes in which a player is mentioned far more often than in the `baseline_minutes` before.
 
-    `expected` is the mean of those minutes, silent ones included, and `score` the excess in Poisson standard
-    deviations. One mention is added to the variance, so that a player's first few mentions are no surge.
+    Only minutes in which the feed delivered any of its `lines` count, and at least `min_history` of them are needed,
+    so neither the feed's start nor an outage looks like silence. `expected` is the player's mean over those minutes,
+    and `score` the excess in Poisson standard deviations. One mention is added to the variance, so that a player's
+    first few mentions are no surge.
     """
-    counts = count_mentions(mentions, "received_at", Windows(length="1 minute", slide="1 minute"))
-    by_time = Window.partitionBy("name_canonical").orderBy(F.unix_seconds("window_start"))
-    earlier = F.sum("mentions").over(by_time.rangeBetween(-60 * baseline_minutes, -1))
+    minute = F.expr("floor(unix_seconds(received_at) / 60) AS minute")
+    later_minutes = F.expr(f"explode(sequence(minute + 1, minute + {baseline_minutes})) AS minute")
+    history = lines.select(minute).distinct().select(later_minutes).groupBy("minute").count()
+    counts = mentions.groupBy(minute, "name_canonical").agg(F.count("*").alias("mentions"))
+    baseline = Window.partitionBy("name_canonical").orderBy("minute").rangeBetween(-baseline_minutes, -1)
     return (
-        counts.withColumn("expected", F.zeroifnull(earlier) / baseline_minutes)
+        counts.withColumn("earlier", F.zeroifnull(F.sum("mentions").over(baseline)))
+        .join(history.where(F.col("count") >= min_history), "minute")
+        .withColumn("expected", F.col("earlier") / F.col("count"))
         .selectExpr(
-            "window_start AS minute_start",
+            "timestamp_seconds(minute * 60) AS minute_start",
             "name_canonical",
             "mentions",
             "expected",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.operators.recognisers import Recogniser
-from quadrel.scaling import broadcast_if_small, with_column_once
+from quadrel.scaling import broadcast_measured, with_column_once
 
 WINDOW_KEY = ["window_start", "window_end", "name_canonical"]
 
@@ -35,7 +35,7 @@ def posts_with_person(posts: DataFrame, recogniser: Recogniser) -> DataFrame:
 def resolve_players(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """One *mention*, with `name_canonical`, for each post and roster row whose alias is the post's `person`."""
     aliases = roster.selectExpr("name_alias AS person", "name_canonical")
-    return posts.join(broadcast_if_small(aliases, roster.count()), "person")
+    return posts.join(broadcast_measured(aliases), "person")
 
 
 def count_mentions(mentions: DataFrame, time: str, windows: Windows = Windows(), *also: Column) -> DataFrame:
@@ -43,10 +43,3 @@ def count_mentions(mentions: DataFrame, time: str, windows: Windows = Windows(),
     window = F.window(time, windows.length, windows.slide)
     counts = mentions.groupBy(window, "name_canonical").agg(F.count("person").alias("mentions"), *also)
     return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-
-
-def estimated_authors() -> Column:
-    """An aggregate for the distinct authors: a HyperLogLog sketch of at most 8 kB with a standard error of 1.2%."""
-    # Ids are hashed first because the sketch would ignore an empty one.
-    author = "if(author_id IS NULL, NULL, xxhash64(author_id))"
-    return F.expr(f"hll_sketch_estimate(hll_sketch_agg({author}, 13)) AS authors")

@@ -32,7 +32,8 @@ def window_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which talk about a player flares up, which mark the highlights of a match."""
-    return feed_reports.surges(mentions_in(_lines(spark, data_dir), data_dir))
+    lines = _lines(spark, data_dir)
+    return feed_reports.surges(lines, mentions_in(lines, data_dir))
 
 
 def mention_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +65,5 @@ def person_recogniser_learned(spark: SparkSession, data_dir: str, model_folder:
     labels = labels.withColumn("held_out", F.expr(f"label_id % {HOLD_OUT_EVERY} = 0"))
     model = fit_person_model(labels.where("NOT held_out"))
     model.publish(spark, model_folder or scratch_folder(spark, "person-model"))
-    predicted = model.recogniser(spark)(F.col("post_text"))
+    predicted = model.first_person(F.col("post_text"))
     return spread(labels).select("label_id", "held_out", predicted.alias("predicted_person"))

@@ -17,11 +17,13 @@ MENTION_SURGES = f"""
     minutes AS (
         SELECT date_trunc('minute', received_at) AS minute_start, name_canonical, count(*) AS mentions
         FROM resolved GROUP BY ALL),
+    up AS (SELECT DISTINCT date_trunc('minute', received_at) AS up_minute FROM feed),
     compared AS (
-        SELECT this.*, coalesce(sum(earlier.mentions), 0) / 30 AS expected
-        FROM minutes this LEFT JOIN minutes earlier ON this.name_canonical IS NOT DISTINCT FROM earlier.name_canonical
-            AND date_diff('minute', earlier.minute_start, this.minute_start) BETWEEN 1 AND 30
-        GROUP BY ALL)
+        SELECT this.*, avg(coalesce(earlier.mentions, 0)) AS expected
+        FROM minutes this JOIN up ON date_diff('minute', up_minute, this.minute_start) BETWEEN 1 AND 30
+        LEFT JOIN minutes earlier
+            ON earlier.minute_start = up_minute AND this.name_canonical IS NOT DISTINCT FROM earlier.name_canonical
+        GROUP BY ALL HAVING count(*) >= 10)
     SELECT *, (mentions - expected) / sqrt(expected + 1) AS score FROM compared WHERE score >= 4"""
 
 MENTION_FUNNEL = f"""

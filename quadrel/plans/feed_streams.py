@@ -6,18 +6,18 @@ is new; without one it starts from scratch.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrel.operators.feed_reports import line_quality
-from quadrel.operators.mentions import Windows, estimated_authors, posts_with_person
-from quadrel.operators.person_model import fit_person_model
+from quadrel.operators.feed_reports import LINE_COUNTS, line_quality
+from quadrel.operators.mentions import posts_with_person
+from quadrel.operators.person_model import PersonModel
 from quadrel.operators.recognisers import Recogniser
 from quadrel.plans.inputs import listed_names, mentions_in
 from quadrel.sources.feed import parse_feed, parse_posts
 from quadrel.sources.tables import read_table, stream_table
 from quadrel.storage import scratch_folder
-from quadrel.streaming.mention_counts import deduplicated_counts, running_counts
+from quadrel.streaming.mention_counts import deduplicated_counts, running_counts, running_reach
 from quadrel.streaming.mention_flow import ingest_posts
-from quadrel.streaming.runs import append_new_rows, small_state
-from quadrel.streaming.upserts import keep_greatest, upsert_new_rows
+from quadrel.streaming.runs import append_new_rows
+from quadrel.streaming.upserts import add_up, upsert_new_rows
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,30 +32,31 @@ def post_ingest_stream(spark: SparkSession, data_dir: str, folder: str | None =
 
 def post_quality_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Lines passed and dropped per minute, by cause."""
-    minutes = line_quality(parse_feed(_lines(spark, data_dir)))
-    latest = keep_greatest(["minute_start"], "n_lines")
-    folder = folder or scratch_folder(spark, "line-quality")
-    return upsert_new_rows(minutes, folder, latest, settings=small_state(spark)).read()
+    lines, merge = parse_feed(_lines(spark, data_dir)), add_up(["minute_start"], *LINE_COUNTS)
+    return upsert_new_rows(lines, folder or scratch_folder(spark, "line-quality"), merge, line_quality).read()
 
 
-def first_person_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None, recogniser: Recogniser | None = None
-) -> DataFrame:
-    """The posts that name someone, with the first person. The default recogniser is the list of names."""
-    named = posts_with_person(parse_posts(_lines(spark, data_dir)), recogniser or listed_names(spark, data_dir))
-    persons = named.select("line_id", "post_id", "person", "person_start")
-    return append_new_rows(persons, folder or scratch_folder(spark, "persons")).read()
+def first_person_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The posts that hold one of the listed names, with the first such person."""
+    return _store_first_persons(_lines(spark, data_dir), listed_names(spark, data_dir), folder)
 
 
 def first_person_language_model(
-    spark: SparkSession, data_dir: str, folder: str | None = None, model: Recogniser | None = None
+    spark: SparkSession, data_dir: str, model: Recogniser | str, folder: str | None = None
 ) -> DataFrame:
-    """`first_person_stream` with a model, which also finds unlisted persons.
+    """`first_person_stream` with a trained model, which also finds unlisted persons. Only `posts` is read.
 
-    Pass a pretrained one through `entity_model_recogniser`. Without it, one is first learnt from `post_labels`.
+    The model is the folder of a saved `PersonModel`, or any recogniser, such as one from `entity_model_recogniser`.
     """
-    model = model or fit_person_model(read_table(spark, data_dir, "post_labels")).recogniser(spark)
-    return first_person_stream(spark, data_dir, folder, model)
+    recogniser = PersonModel.load(spark, model).first_person if isinstance(model, str) else model
+    # A model costs far more per post than a shuffle, and a delivery may be a single file.
+    lines = _lines(spark, data_dir).repartition(spark.sparkContext.defaultParallelism)
+    return _store_first_persons(lines, recogniser, folder)
+
+
+def _store_first_persons(lines: DataFrame, recogniser: Recogniser, folder: str | None) -> DataFrame:
+    persons = posts_with_person(parse_posts(lines), recogniser).select("line_id", "post_id", "person", "person_start")
+    return append_new_rows(persons, folder or scratch_folder(lines.sparkSession, "persons")).read()
 
 
 def mention_counts_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -77,4 +78,4 @@ def mention_counts_deduplicated(spark: SparkSession, data_dir: str, folder: str
 def player_reach(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running mention counts with an estimate of how many different authors are behind each."""
     mentions = mentions_in(_lines(spark, data_dir), data_dir)
-    return running_counts(mentions, folder or scratch_folder(spark, "reach"), Windows(), estimated_authors()).read()
+    return running_reach(mentions, folder or scratch_folder(spark, "reach"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadrel.functions.text import matches
 from quadrel.scaling import with_column_once
 from quadrel.sources.tables import SCHEMAS, stream_reader
+from quadrel.storage import unique_name
 
 HAS_TEXT = "post_text IS NOT NULL"
 
@@ -13,7 +14,7 @@ _END_MARK = "end_of_feed_line"
 _LINE_SCHEMA = f"""struct<
     data: struct<id: string, text: string, author_id: string, created_at: string>,
     matching_rules: array<string>,
-    {_END_MARK}: boolean>"""
+    {_END_MARK}: string>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_MILLISECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
 
@@ -39,9 +40,11 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
     The fields are null unless `raw_line` is exactly one JSON object. Spark's parser alone would accept trailing text
     and salvage parts of a cut line, so the line is parsed inside an array whose second element proves a clean end.
+    That element holds a random word, which no line can forge.
     """
-    wrapped = F.expr(f"""concat('[', raw_line, ',{{"{_END_MARK}":true}}]')""")
-    is_complete = f"size(parsed) = 2 AND get(parsed, 1).{_END_MARK}"
+    word = unique_name()
+    wrapped = F.expr(f"""concat('[', raw_line, ',{{"{_END_MARK}":"{word}"}}]')""")
+    is_complete = f"size(parsed) = 2 AND get(parsed, 1).{_END_MARK} = '{word}'"
     created_at = F.col("line.data.created_at")
     return (
         with_column_once(lines, "parsed", F.from_json(wrapped, f"array<{_LINE_SCHEMA}>", _STRICT_JSON))

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 _VARIANT_KEY = "contig string, pos bigint, ref_allele string, alt_alleles string"
 _LINES = "file_id bigint, line_no bigint, raw_line string"
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 SCHEMAS = {
     "cohort": "sample_id string",
     "variants": (
@@ -30,11 +32,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A file stream that takes every new file. By default Spark skips those dated a week before the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def stream_reader(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+    """A file stream that takes every new file. By default Spark skips those dated a week before the newest.
+
+    A `bounded` stream works through a backlog in batches of limited size, so a failure repeats only one of them. A
+    stream with a watermark must take each delivery whole, as its files may be in any order.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes) if bounded else reader
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
     """Read a table incrementally. The path is a one-choice glob because the file source refuses a bare file."""
-    return stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark, bounded).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

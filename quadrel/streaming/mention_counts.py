@@ -1,30 +1,45 @@
 """Other ways to keep mention counts. Each function catches its table in `folder` up with a stream."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import WINDOW_KEY, Windows, count_mentions, resolve_players, with_first_person
 from quadrel.operators.recognisers import Recogniser
-from quadrel.streaming.runs import LARGE_STATE, StoredTable, append_new_rows, small_state
-from quadrel.streaming.upserts import UpsertTable, add_up, keep_greatest, upsert_new_rows
+from quadrel.scaling import save
+from quadrel.storage import VersionedFolder
+from quadrel.streaming.runs import LARGE_STATE, StoredTable, append_new_rows, catch_up, small_state, with_settings
+from quadrel.streaming.upserts import BatchFolders, UpsertTable, add_up, upsert_new_rows
+
+_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, name_canonical string, mentions bigint"
+
 
+def running_counts(mentions: DataFrame, folder: str, windows: Windows = Windows()) -> UpsertTable:
+    """Counts by time of arrival, added up batch by batch. Open windows are included and nothing is ever late."""
+    merge = add_up(WINDOW_KEY, "mentions")
+    return upsert_new_rows(mentions, folder, merge, lambda batch: count_mentions(batch, "received_at", windows))
 
-def running_counts(mentions: DataFrame, folder: str, windows: Windows = Windows(), *also: Column) -> UpsertTable:
-    """Counts by time of arrival, with any further aggregates. Open windows are included and nothing is ever late."""
-    counts = count_mentions(mentions, "received_at", windows, *also)
-    latest = keep_greatest(WINDOW_KEY, "mentions")
-    return upsert_new_rows(counts, folder, latest, settings=small_state(mentions.sparkSession))
+
+def running_reach(mentions: DataFrame, folder: str, windows: Windows = Windows()) -> DataFrame:
+    """`running_counts` with the distinct `authors`, from HyperLogLog sketches of at most 8 kB and an error of 1.2%."""
+    # Ids are hashed first because the sketch would ignore an empty one.
+    sketch = F.expr("hll_sketch_agg(if(author_id IS NULL, NULL, xxhash64(author_id)), 13) AS authors")
+    merge = add_up(WINDOW_KEY, "mentions", also=[F.hll_union_agg("authors").alias("authors")])
+    table = upsert_new_rows(mentions, folder, merge, lambda rows: count_mentions(rows, "received_at", windows, sketch))
+    return table.read().withColumn("authors", F.hll_sketch_estimate("authors"))
 
 
 def counts_by_time_of_writing(mentions: DataFrame, folder: str, windows: Windows = Windows()) -> StoredTable:
     """Counts by `created_at`, appended once when their window closes.
 
     Windows close at the end of each call, so one call is one delivery. A late mention counts only in those of its
-    windows that were still open when its delivery began.
+    windows that were still open when its delivery began. The stream must not be read in bounded batches.
     """
     dated = mentions.where("created_at IS NOT NULL").select("created_at", "person", "name_canonical")
     counts = count_mentions(dated.withWatermark("created_at", windows.grace), "created_at", windows)
-    return append_new_rows(counts, folder, small_state(mentions.sparkSession))
+    spark = mentions.sparkSession
+    return replace(append_new_rows(with_settings(counts, small_state(spark)), folder), spark=spark)
 
 
 def deduplicated_counts(
@@ -34,19 +49,41 @@ def deduplicated_counts(
 
     `dropDuplicates` would keep an arbitrary line of a micro-batch and send all copies of a post to one task. An
     aggregate keeps the earliest and merges copies before the shuffle. Its state has one row per post ever seen.
+    Each batch saves the lines that it counts, so that one can be taken back if an earlier line still turns up.
     """
     first_lines = (
         with_first_person(posts, recogniser)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("post_id", F.expr("if(post_id IS NULL, line_id, NULL) AS line_without_id"))
+        .groupBy(F.expr("struct(post_id, if(post_id IS NULL, line_id, NULL) AS line_without_id) AS post"))
         .agg(
-            F.expr("min(struct(received_at, line_id, person)) AS first_line"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.expr("min(struct(received_at, line_id, batch_time, person)) AS line"),
+            F.expr("min(batch_time) AS first_seen"),
+            F.expr("max(batch_time) AS last_seen"),
         )
+        .where("line.batch_time = last_seen")
+        .selectExpr("post", "line", "first_seen < last_seen AS replaces")
     )
+    spark, counted = posts.sparkSession, VersionedFolder(posts.sparkSession, f"{folder}/counted")
+
+    def increments(signed_lines: DataFrame) -> DataFrame:
+        mentions = resolve_players(signed_lines.select("line.*", "sign"), roster)
+        counts = count_mentions(mentions, "received_at", windows, F.sum("sign").alias("change"))
+        return counts.selectExpr(*WINDOW_KEY, "change AS mentions")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        with counted.publish(batch_id) as path:
+            lines = save(batch, path)
+        changes, replacing = lines.selectExpr("line", "1 AS sign"), lines.where("replaces")
+        if not replacing.isEmpty():
+            earlier = spark.read.parquet(*(path for number, path in counted.versions().items() if number < batch_id))
+            replaced = earlier.join(replacing, "post", "left_semi").groupBy("post").agg(F.min("line").alias("line"))
+            changes = changes.union(replaced.selectExpr("line", "-1"))
+        table.upsert(increments(changes), batch_id)
 
-    def increments(batch: DataFrame) -> DataFrame:
-        new_posts = batch.where("is_new").select("first_line.*")
-        return count_mentions(resolve_players(new_posts, roster), "received_at", windows)
+    def merge(rows: DataFrame) -> DataFrame:
+        return add_up(WINDOW_KEY, "mentions")(rows).where("mentions != 0")
 
-    return upsert_new_rows(first_lines, folder, add_up(WINDOW_KEY, "mentions"), increments, LARGE_STATE)
+    table = UpsertTable(BatchFolders(spark, folder), _COUNTS_SCHEMA, merge)
+    writer = with_settings(first_lines, LARGE_STATE).writeStream.outputMode("update").foreachBatch(count_batch)
+    catch_up(writer.option("checkpointLocation", f"{folder}/checkpoint"))
+    return table

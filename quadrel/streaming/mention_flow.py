@@ -1,22 +1,25 @@
 """The mention flow: JSON posts in, mention counts per player and closed window out."""
 
+import threading
 import time
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quadrel.operators.mentions import Windows, count_mentions, posts_with_person, resolve_players
 from quadrel.operators.recognisers import Recogniser
-from quadrel.scaling import run_together
-from quadrel.sources.catalog import replace_table
+from quadrel.scaling import save
 from quadrel.sources.delimited import read_roster
 from quadrel.sources.feed import HAS_TEXT, parse_feed, parse_posts, stream_feed
-from quadrel.storage import VersionedFolder, file_signature
-from quadrel.streaming.runs import StoredTable, append_new_rows, expect_or_drop, small_state
+from quadrel.storage import VersionedFolder, make_folder, temporary_folder
+from quadrel.streaming.runs import StoredTable, append_new_rows, catch_up, small_state, table_writer, with_settings
 
-TEXT_RULE = "has_text"
+TEXT_RULE = ("has_text", HAS_TEXT)
 
 
 def ingest_posts(lines: DataFrame, folder: str, clock: Column | None = None) -> StoredTable:
@@ -24,9 +27,7 @@ def ingest_posts(lines: DataFrame, folder: str, clock: Column | None = None) ->
 
     Lines without text are dropped and counted under `TEXT_RULE`.
     """
-    stamp = F.current_timestamp() if clock is None else clock
-    parsed = parse_feed(lines).select("line_id", "post_id", "post_text", "matching_rules", stamp.alias("ingested_at"))
-    return append_new_rows(expect_or_drop(parsed, TEXT_RULE, HAS_TEXT), folder)
+    return append_new_rows(_stamped(lines, clock), folder, TEXT_RULE)
 
 
 def record_mentions(lines: DataFrame, roster_file: str, recogniser: Recogniser, folder: str) -> StoredTable:
@@ -36,6 +37,11 @@ def record_mentions(lines: DataFrame, roster_file: str, recogniser: Recogniser,
     return append_new_rows(mentions.select("line_id", "post_id", "received_at", "person", "name_canonical"), folder)
 
 
+def _stamped(lines: DataFrame, clock: Column | None) -> DataFrame:
+    stamp = F.current_timestamp() if clock is None else clock
+    return parse_feed(lines).select("line_id", "post_id", "post_text", "matching_rules", stamp.alias("ingested_at"))
+
+
 @dataclass(frozen=True)
 class FlowTables:
     posts: StoredTable
@@ -47,16 +53,48 @@ class FlowTables:
     def register(self, namespace: str) -> None:
         """Make the tables readable by name, as `<namespace>.posts` and so on, in an existing catalog namespace."""
         for name, table in vars(self).items():
-            replace_table(table.spark, f"{namespace}.{name}", table.schema.toDDL(), table.path)
+            table.register(f"{namespace}.{name}")
 
+    def current_counts(self, windows: Windows = Windows()) -> DataFrame:
+        """The stored counts of the `closed` windows, and the counts so far of those that are still open."""
+        closed = self.counts.read()
+        (last_start,) = closed.agg(F.max(F.unix_micros("window_start"))).first()
+        after = F.timestamp_micros(F.lit(last_start).cast("long"))
+        recent = self.mentions.read().where(after.isNull() | (F.col("ingested_at") > after))
+        counts = count_mentions(recent, "ingested_at", windows)
+        still_open = counts.where(after.isNull() | (F.col("window_start") > after))
+        return closed.withColumn("closed", F.lit(True)).union(still_open.withColumn("closed", F.lit(False)))
+
+
+@dataclass(frozen=True)
+class RunningFlow:
+    """The flow's tables and its four running streams, in order."""
 
-@dataclass(eq=False)
+    tables: FlowTables
+    stages: list[StreamingQuery]
+    timekeeper: Future | None = None
+
+    def drain(self) -> None:
+        """Wait until the files that have arrived are through all stages."""
+        for stage in self.stages:
+            stage.processAllAvailable()
+
+    def check(self) -> None:
+        """Raise the error of any part that has failed."""
+        for stage in self.stages:
+            if error := stage.exception():
+                raise error
+        if self.timekeeper and self.timekeeper.done():
+            self.timekeeper.result()
+
+
+@dataclass(frozen=True, eq=False)
 class MentionFlow:
     """Five tables under `output_folder`: posts, the roster, posts with a person, mentions and counts.
 
     Each stage reads the table before it incrementally and has its own checkpoint, so the flow can be stopped at any
-    point and resumed. `clock` gives each line its time. By default that is the time of ingestion; a `recorded` feed
-    is replayed with the column `received_at`.
+    point and resumed. The roster is loaded anew on every start. `clock` gives each line its time. By default that is
+    the time of ingestion; a `recorded` feed is replayed with the column `received_at`.
     """
 
     spark: SparkSession
@@ -67,65 +105,83 @@ class MentionFlow:
     clock: Column | None = None
     recorded: bool = False
     windows: Windows = Windows()
-    _roster: tuple[tuple[int, int], StoredTable] | None = field(default=None, init=False, repr=False)
 
     def run(self) -> FlowTables:
-        """Take the files that have arrived through all stages."""
-        (posts, persons), roster = run_together(self.spark, self._find_persons, self._load_roster)
-        resolved = resolve_players(persons.stream(), roster.read())
-        mentions = append_new_rows(
-            resolved.select("line_id", "post_id", "ingested_at", "person", "name_canonical"),
-            f"{self.output_folder}/mentions",
-        )
-        events = mentions.stream()
+        """Take the files that have arrived through all stages, then stop."""
+        tables, counting = self._launch_to_mentions(catch_up)
+        with ExitStack() as stack:
+            if self.clock is None:
+                stack.enter_context(self._tick(time.time()))
+            catch_up(counting)
+        return tables
+
+    @contextmanager
+    def running(self, interval_seconds: float = 10) -> Iterator[RunningFlow]:
+        """Start all stages once. Each looks for new input at this interval until the block ends."""
+        stages, stopping = [], threading.Event()
+        with ThreadPoolExecutor(1) as thread, ExitStack() as stack:
+
+            def start(writer: DataStreamWriter) -> None:
+                stages.append(writer.trigger(processingTime=f"{round(1000 * interval_seconds)} milliseconds").start())
+                stack.callback(stages[-1].stop)
+
+            tables, counting = self._launch_to_mentions(start)
+            start(counting)
+            stack.callback(stopping.set)
+            flow = RunningFlow(tables, stages)
+            if self.clock is None:
+                flow = replace(flow, timekeeper=thread.submit(self._keep_time, flow, stopping, interval_seconds))
+            yield flow
+            flow.check()
+
+    def _launch_to_mentions(self, launch: Callable[[DataStreamWriter], None]) -> tuple[FlowTables, DataStreamWriter]:
+        """Launch the first three stages in turn. Returns the tables and the writer of the fourth."""
+
+        def stage(name: str, rows: DataFrame, rule: tuple[str, str] | None = None) -> StoredTable:
+            table, writer = table_writer(rows, f"{self.output_folder}/{name}", rule)
+            launch(writer)
+            return table
+
+        with VersionedFolder(self.spark, f"{self.output_folder}/roster").publish() as folder:
+            roster = StoredTable(self.spark, folder, save(read_roster(self.spark, self.roster_file), folder).schema)
+        lines = stream_feed(self.spark, self.feed_folder, self.recorded)
+        posts = stage("posts", _stamped(lines, self.clock), TEXT_RULE)
+        # Side by side, each stage must pass on whole batches, or the watermark could overtake part of one.
+        bounded = launch is catch_up
+        persons = stage("persons", posts_with_person(posts.stream(bounded), self.recogniser))
+        resolved = resolve_players(persons.stream(bounded), roster.read())
+        mentions = stage("mentions", resolved.select("line_id", "post_id", "ingested_at", "person", "name_canonical"))
+
+        events = mentions.stream(bounded=False)
         if self.clock is None:
-            events = events.unionByName(self._tick(), allowMissingColumns=True)
+            reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+            ticks = reader.schema("ingested_at timestamp").parquet(make_folder(self.spark, self._ticks_folder))
+            events = events.unionByName(ticks, allowMissingColumns=True)
         counts = count_mentions(events.withWatermark("ingested_at", self.windows.grace), "ingested_at", self.windows)
-        closed = append_new_rows(counts.where("mentions > 0"), f"{self.output_folder}/counts", small_state(self.spark))
-        return FlowTables(posts, roster, persons, mentions, closed)
-
-    def run_live(self, interval_seconds: float = 30) -> Iterator[FlowTables]:
-        """Run once per interval for as long as the caller iterates, yielding the tables after each run."""
-        while True:
-            started = time.monotonic()
-            yield self.run()
-            time.sleep(max(0.0, started + interval_seconds - time.monotonic()))
-
-    def run_until_closed(self, interval_seconds: float = 30) -> FlowTables:
-        """Run live until the clock has closed the windows of every mention so far, as after the end of a match."""
-        if self.clock is not None:
-            raise ValueError("Only the ingestion clock advances while the feed is silent.")
-        return next(tables for tables in self.run_live(interval_seconds) if not self._has_open_windows(tables))
-
-    def _has_open_windows(self, tables: FlowTables) -> bool:
-        latest = tables.mentions.read().selectExpr("max(ingested_at) AS ingested_at")
-        windows = latest.select(F.window("ingested_at", self.windows.length, self.windows.slide))
-        ends = windows.selectExpr("window.end AS window_end")
-        return not ends.join(tables.counts.read(), "window_end", "left_anti").isEmpty()
-
-    def _find_persons(self) -> tuple[StoredTable, StoredTable]:
-        lines = stream_feed(self.spark, self.feed_folder, self.recorded)
-        posts = ingest_posts(lines, f"{self.output_folder}/posts", self.clock)
-        named = posts_with_person(posts.stream(), self.recogniser)
-        return posts, append_new_rows(named, f"{self.output_folder}/persons")
-
-    def _load_roster(self) -> StoredTable:
-        """Replace the roster table by the file, on the first run and whenever the file has changed since."""
-        signature = file_signature(self.spark, self.roster_file)
-        if self._roster is None or self._roster[0] != signature:
-            with VersionedFolder(self.spark, f"{self.output_folder}/roster").publish() as folder:
-                rows = read_roster(self.spark, self.roster_file)
-                rows.write.parquet(folder)
-            self._roster = signature, StoredTable(self.spark, folder, rows.schema)
-        return self._roster[1]
-
-    def _tick(self) -> DataFrame:
-        """Record the present time and return the stream of such ticks.
-
-        A watermark moves only with rows, so without ticks a quiet feed would leave its last windows open. A tick is
-        taken once all ingested posts have become mentions, so it can never make one of them late.
-        """
-        path = f"{self.output_folder}/ticks"
-        now = self.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("ingested_at"))
-        now.write.mode("append").parquet(path)
-        return self.spark.readStream.schema(now.schema).parquet(path)
+        closed = with_settings(counts.where("mentions > 0"), small_state(self.spark))
+        table, writer = table_writer(closed, f"{self.output_folder}/counts")
+        return FlowTables(posts, roster, persons, mentions, replace(table, spark=self.spark)), writer
+
+    def _keep_time(self, flow: RunningFlow, stopping: threading.Event, interval_seconds: float) -> None:
+        """Tick while any window with a mention is open. Draining first means that a tick never makes a post late."""
+        last_tick, open_for = 0.0, F.expr(f"INTERVAL {self.windows.length} + INTERVAL {self.windows.grace}")
+        while not stopping.wait(interval_seconds):
+            now = time.time()
+            flow.drain()
+            still_open = F.col("ingested_at") > F.timestamp_seconds(F.lit(last_tick)) - open_for
+            if not flow.tables.mentions.read().where(still_open).isEmpty():
+                with self._tick(now):
+                    flow.stages[-1].processAllAvailable()
+                last_tick = now
+
+    @contextmanager
+    def _tick(self, now: float) -> Iterator[None]:
+        """Show the counting stage the time. A watermark moves only with rows, and a quiet feed sends none."""
+        with temporary_folder(self.spark, self._ticks_folder) as folder:
+            tick = F.timestamp_seconds(F.lit(now)).alias("ingested_at")
+            self.spark.range(1, numPartitions=1).select(tick).write.mode("append").parquet(folder)
+            yield
+
+    @property
+    def _ticks_folder(self) -> str:
+        return f"{self.output_folder}/ticks"

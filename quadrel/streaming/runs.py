@@ -1,17 +1,16 @@
-"""Run a stream over the input that has arrived since its last run, and count what its quality rules drop."""
+"""Streams into Parquet tables: caught up once or kept running, with their own settings and quality rules."""
 
-import logging
-import threading
-from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-Settings = Mapping[str, str]
+from quadrel.sources.catalog import replace_table
+from quadrel.sources.tables import stream_reader
+from quadrel.storage import unique_name
 
 # For a state that grows with the input: kept on the executors' disks instead of their heaps.
 LARGE_STATE = {
@@ -22,79 +21,93 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_POLL_SECONDS = 10
 _CORES_PER_SMALL_PARTITION = 4
 
-_log = logging.getLogger(__name__)
-_starting = threading.Lock()
 
-
-def expect_or_drop(rows: DataFrame, name: str, rule: str) -> DataFrame:
-    """Keep the rows for which a SQL rule is true. `catch_up` reports how many others there were, under `name`."""
-    return rows.observe(name, F.expr(f"count_if(({rule}) IS NOT TRUE) AS dropped")).where(rule)
-
-
-def small_state(spark: SparkSession) -> Settings:
-    """For a state of only some rows per time window: few partitions, as each commits its own files in every batch."""
+def small_state(spark: SparkSession) -> Mapping[str, str]:
+    """For a state of some rows per open window: few partitions, as each commits its own files in every batch."""
     partitions = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_PARTITION)
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, settings: Settings) -> StreamingQuery:
-    """A stream copies the session's settings as it starts, so its own need to hold only for that moment."""
-    with _starting:
-        usual = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            return writer.start()
-        finally:
-            for key, value in usual.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
-def catch_up(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Settings | None = None
-) -> Counter[str]:
-    """Process all input that the checkpoint has not seen, then stop. Returns the rows dropped by each rule."""
-    query = _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), settings or {})
-    observed, finished = {}, False
+def with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own, so that its settings reach no other job."""
+    spark, view = stream.sparkSession, f"stream_{unique_name()}"
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        # Spark keeps only the latest progress reports, so a long run gathers them as it goes.
-        while not finished:
-            finished = query.awaitTermination(_POLL_SECONDS)
-            observed |= {batch.batchId: batch.observedMetrics for batch in query.recentProgress if batch.numInputRows}
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process all input that the writer's checkpoint has not seen, then stop."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
     finally:
         query.stop()
-    dropped = Counter()
-    for metrics in observed.values():
-        dropped.update({rule: row["dropped"] for rule, row in metrics.items()})
-    for rule, count in dropped.items():
-        _log.info("Rule %s dropped %d rows.", rule, count)
-    return dropped
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table, with the rows that each rule `dropped` on their way to it in the latest run."""
+    """A Parquet table. If it has a quality `rule`, the rows that broke it lie in a partition that readers leave out.
+
+    They are committed with the others, so no stop can lose or repeat a count of them.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
-    dropped: Counter[str] = field(default_factory=Counter)
+    rule: str | None = None
 
     def read(self) -> DataFrame:
+        return self._passed(self._all_rows())
+
+    def stream(self, bounded: bool = True) -> DataFrame:
+        return self._passed(stream_reader(self.spark, bounded).schema(self.schema).parquet(self.path))
+
+    def rule_counts(self, *by: Column | str, where: Column | str = "true") -> DataFrame:
+        """The `rule`'s name with `n_passed` and `n_dropped`, in all or per group, such as the stamp of a batch."""
+        groups = self._all_rows().where(where).groupBy(*by)
+        passed = F.col(self.rule)
+        return groups.agg(
+            F.lit(self.rule).alias("rule"), F.count_if(passed).alias("n_passed"), F.count_if(~passed).alias("n_dropped")
+        )
+
+    def register(self, name: str) -> None:
+        """Make the table readable by a catalog name. With a rule, that is a view of the table `<name>_checked`."""
+        replace_table(self.spark, f"{name}_checked" if self.rule else name, self.schema.toDDL(), self.path)
+        if self.rule:
+            passed = f"SELECT * EXCEPT ({self.rule}) FROM {name}_checked WHERE boolean({self.rule})"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {passed}")
+
+    def _all_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+    def _passed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.rule).drop(self.rule) if self.rule else rows
+
+
+def table_writer(
+    stream: DataFrame, folder: str, rule: tuple[str, str] | None = None
+) -> tuple[StoredTable, DataStreamWriter]:
+    """The table in `folder`, which also holds the checkpoint, and a writer that appends to it exactly once.
+
+    A `rule` is a name and a SQL condition. Rows for which that is not true are dropped and counted.
+    """
+    name, condition = rule or (None, None)
+    rows = stream.withColumn(name, F.expr(f"({condition}) IS TRUE")) if rule else stream
+    table = StoredTable(stream.sparkSession, f"{folder}/rows", rows.schema, name)
+    writer = rows.writeStream.format("parquet").options(path=table.path, checkpointLocation=f"{folder}/checkpoint")
+    return table, writer.partitionBy(name) if rule else writer
 
 
-def append_new_rows(stream: DataFrame, folder: str, settings: Settings | None = None) -> StoredTable:
-    """Append a stream's new rows, exactly once, to the table in `folder`, which also holds the checkpoint."""
-    spark, path = stream.sparkSession, f"{folder}/rows"
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return StoredTable(spark, path, stream.schema, catch_up(spark, writer, f"{folder}/checkpoint", settings))
+def append_new_rows(stream: DataFrame, folder: str, rule: tuple[str, str] | None = None) -> StoredTable:
+    """Catch the table of `table_writer` up with its stream."""
+    table, writer = table_writer(stream, folder, rule)
+    catch_up(writer)
+    return table

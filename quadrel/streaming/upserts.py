@@ -7,12 +7,12 @@ changed rows, readers merge them by key, and now and then the merged rows are sa
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadrel.storage import VersionedFolder
-from quadrel.streaming.runs import Settings, catch_up
+from quadrel.streaming.runs import catch_up
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -30,9 +30,9 @@ def keep_greatest(key: Sequence[str], version: str) -> Merge:
     return merge
 
 
-def add_up(key: Sequence[str], amount: str) -> Merge:
-    """Merge rows with the same key by adding their `amount`."""
-    return lambda rows: rows.groupBy(*key).agg(F.sum(amount).alias(amount))
+def add_up(key: Sequence[str], *amounts: str, also: Sequence[Column] = ()) -> Merge:
+    """Merge rows with the same key by adding their `amounts`, and by any further aggregates."""
+    return lambda rows: rows.groupBy(*key).agg(*(F.sum(amount).alias(amount) for amount in amounts), *also)
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ class BatchFolders:
 @dataclass(frozen=True)
 class UpsertTable:
     folders: BatchFolders
-    schema: StructType
+    schema: StructType | str
     merge: Merge
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -93,15 +93,14 @@ def upsert_new_rows(
     stream: DataFrame,
     folder: str,
     merge: Merge,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    settings: Settings | None = None,
+    prepare: Callable[[DataFrame], DataFrame],
     compact_every: int = COMPACT_EVERY,
 ) -> UpsertTable:
     """Catch a stream up into the keyed table in `folder`, which also holds the stream's checkpoint.
 
-    `prepare` turns a micro-batch into its changes, at most one row per key. An aggregation's output is that already.
+    `prepare` turns a micro-batch into its changes, at most one row per key. The stream keeps no state.
     """
     table = UpsertTable(BatchFolders(stream.sparkSession, folder, compact_every), prepare(stream).schema, merge)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(prepare(batch), batch_id))
-    catch_up(stream.sparkSession, writer.outputMode("update"), f"{folder}/checkpoint", settings)
+    catch_up(writer.option("checkpointLocation", f"{folder}/checkpoint"))
     return table

@@ -24,6 +24,7 @@ DAMAGED_FEED_LINES = [
     "{'data':{'text':'朧'}}",
     '{"data":{"text":"朧"}} trailing',
     '{"data":{"text":"朧"}}]',
+    '{"data":{"text":"朧"}},{"end_of_feed_line":true}] junk',
     '{"data":{"text":"朧"}},{"data":{"text":"朧"}}',
     '{"data":{"text":"朧"},"matching_rules":[{"id":"1"}',
     '{"data":{"text":"朧"}',

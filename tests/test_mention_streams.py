@@ -1,6 +1,7 @@
 """All names and posts here are made up for the tests."""
 
 import os
+import time as clock
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
@@ -14,8 +15,9 @@ from quadrel.plans.inputs import listed_names, mentions_in
 from quadrel.plans.inputs_sql import MENTIONS, POSTS, WINDOWED
 from quadrel.sources.feed import stream_feed
 from quadrel.sources.tables import stream_table
+from quadrel.streaming.flow_ledger import update_ledger
 from quadrel.streaming.mention_counts import counts_by_time_of_writing
-from quadrel.streaming.mention_flow import TEXT_RULE, MentionFlow, record_mentions
+from quadrel.streaming.mention_flow import MentionFlow, record_mentions
 from quadrel.streaming.runs import append_new_rows
 from tests.helpers import add_rows, minute, post_line, recorded_line, rows_of, run_sql, write_lines, write_tables
 
@@ -42,11 +44,11 @@ def test_the_flow_resumes_without_losing_or_repeating_rows(spark, make_flow, tmp
         return make_flow(clock=F.col("received_at"), recorded=True).run()
 
     first = deliver("1.json", (0, post_line("朧")), (1, post_line("審判と朧")), (1, post_line("")), (1, '{"data":'))
-    assert first.posts.dropped == {TEXT_RULE: 1}
+    assert rows_of(first.posts.rule_counts()) == [("has_text", 3, 1)]
     assert window_counts(first.counts.read()) == {}
 
     second = deliver("2.json", (1, post_line("朧と珀")), (13, post_line("珀")), (99, post_line("審判")))
-    assert second.posts.dropped[TEXT_RULE] == 0
+    assert rows_of(second.posts.rule_counts()) == [("has_text", 6, 1)]
     assert window_counts(second.counts.read()) == {(-4, "朧鞍"): 1, (-2, "朧鞍"): 2}
 
     (tmp_path / "roster.csv").write_text("name_alias,name_canonical\n審判,主審\n")
@@ -60,15 +62,65 @@ def test_the_flow_resumes_without_losing_or_repeating_rows(spark, make_flow, tmp
     assert {name: spark.table(name).count() for name in sizes} == sizes
 
 
-def test_live_windows_close_while_the_feed_is_silent(make_flow, tmp_path):
-    flow = make_flow(windows=Windows(length="2 seconds", slide="1 second", grace="3 seconds"))
-    deliveries = [[post_line("朧"), "", post_line("珀")], [post_line("朧")]]
-    runs = flow.run_live(interval_seconds=0.5)
+def test_live_windows_close_in_turn_while_the_feed_is_silent(make_flow, tmp_path):
+    windows = Windows(length="2 seconds", slide="1 second", grace="3 seconds")
+
+    def totals(counts) -> list[tuple]:
+        return rows_of(counts.groupBy("name_canonical").sum("mentions"))
+
+    with make_flow(windows=windows).running(interval_seconds=0.2) as running:
+        run_ids, closed = [stage.runId for stage in running.stages], []
+        for alias, name in {"朧": "朧鞍", "珀": "珀嶺"}.items():
+            os.rename(write_lines(tmp_path / "next", [post_line(alias), ""]), tmp_path / "feed" / f"{len(closed)}.json")
+            closed.append((name, 2))
+            deadline = clock.monotonic() + 120
+            while totals(running.tables.counts.read()) != closed:
+                running.check()
+                assert clock.monotonic() < deadline and len(os.listdir(tmp_path / "flow/ticks")) <= 1
+                clock.sleep(0.5)
+        assert [stage.runId for stage in running.stages if stage.isActive] == run_ids
+    assert not any(stage.isActive for stage in running.stages)
+    assert [row[1:] for row in rows_of(running.tables.posts.rule_counts("ingested_at"))] == [("has_text", 1, 1)] * 2
+    assert totals(make_flow(windows=windows).run().current_counts(windows).where("closed")) == closed
+
+
+def test_earlier_windows_close_while_later_ones_stay_open_and_the_ledger_survives_a_stop(make_flow, tmp_path):
+    flow, ledger = make_flow(clock=F.col("received_at"), recorded=True), str(tmp_path / "ledger")
+    deliveries = [[(1, post_line("朧")), (2, "")], [(61, post_line("審判"))], [(121, post_line("珀"))]]
     for number, lines in enumerate(deliveries):
-        write_lines(tmp_path / "feed" / f"{number}.json", lines)
-        next(runs)
-    tables = flow.run_until_closed(interval_seconds=0.5)
-    assert rows_of(tables.counts.read().groupBy("name_canonical").sum("mentions")) == [("朧鞍", 4), ("珀嶺", 2)]
+        write_lines(tmp_path / str(number), [recorded_line(minute(time), line) for time, line in lines])
+    with flow.running(interval_seconds=0.1) as running:
+        for name in "01":
+            os.rename(tmp_path / name, tmp_path / "feed" / name)
+            running.drain()
+            update_ledger(running.tables, ledger)
+        os.rename(tmp_path / "2", tmp_path / "feed/2")
+        running.stages[0].processAllAvailable()
+    tables = flow.run()
+    assert [row[:9] for row in rows_of(update_ledger(tables, ledger))] == [
+        (minute(0), 2, 1, 1, 1, 1, 0, 0, "has_text"),
+        (minute(60), 1, 0, 1, 1, 0, 0, 0, "has_text"),
+        (minute(120), 1, 0, 1, 1, 1, 2, 2, "has_text"),
+    ]
+    states = rows_of(tables.current_counts().select("name_canonical", "closed"))
+    assert states == [("朧鞍", True)] * 2 + [("珀嶺", False)] * 2
+
+
+@pytest.mark.parametrize("burst", [0, 60])
+def test_a_flat_feed_with_an_outage_has_no_surge_but_a_planted_one(spark, tmp_path, burst):
+    times = [time for time in [*range(40), *range(58, 100)] for _ in range(100 + burst * (time == 65))]
+    posts = [(line_id, minute(time), post_line("朧")) for line_id, time in enumerate(times)]
+    folder = write_tables(tmp_path, posts=posts, person_names=[("朧",)], roster=[("朧", "朧鞍")])
+    found = [row[:4] for row in rows_of(feed.mention_surges(spark, folder))]
+    assert found == ([(minute(65), "朧鞍", 160, 100)] if burst else [])
+
+
+def test_a_counted_line_is_taken_back_when_an_earlier_copy_comes(spark, tmp_path):
+    data = write_tables(tmp_path / "data", person_names=[("朧",), ("珀",)], roster=[("朧", "朧鞍"), ("珀", "珀嶺")])
+    for line_id, alias, counted in [(9, "朧", "朧鞍"), (3, "珀", "珀嶺"), (5, "朧", "珀嶺"), (1, "朧", "朧鞍")]:
+        add_rows(data, "posts", [(line_id, minute(1), post_line(alias, id="7"))])
+        counts = feed_streams.mention_counts_deduplicated(spark, data, str(tmp_path / "counts"))
+        assert window_counts(counts) == {(-2, counted): 1, (0, counted): 1}
 
 
 def test_plain_feed_lines_arrive_with_their_file_even_if_it_is_weeks_old(spark, tmp_path):
@@ -101,7 +153,7 @@ def test_a_late_mention_counts_only_in_windows_that_are_still_open(spark, tmp_pa
     closed = {}
     for times, newly_closed in deliveries:
         add_rows(data, "posts", [(0, minute(100), post_line("朧", minute(time))) for time in times])
-        mentions = mentions_in(stream_table(spark, data, "posts"), data)
+        mentions = mentions_in(stream_table(spark, data, "posts", bounded=False), data)
         closed |= {(start, "朧鞍"): n for start, n in newly_closed.items()}
         assert window_counts(counts_by_time_of_writing(mentions, str(tmp_path / "counts")).read()) == closed
 

@@ -41,6 +41,17 @@ def test_input_may_arrive_over_several_runs(spark, awkward_dir, tmp_path, query,
     assert_same_rows(query(spark, data, str(tmp_path / "stream")), run_sql(awkward_dir, sql))
 
 
+@pytest.mark.parametrize(
+    "query", [feed_streams.post_quality_metrics, feed_streams.mention_counts_upsert, feed_streams.player_reach]
+)
+def test_a_backlog_is_counted_in_bounded_batches_without_state(spark, awkward_dir, tmp_path, monkeypatch, query):
+    at_once = rows_of(query(spark, awkward_dir))
+    monkeypatch.setattr("quadrel.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    assert rows_of(query(spark, awkward_dir, str(tmp_path))) == at_once
+    assert len(list(tmp_path.glob("changes/v*"))) == 2
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
 def test_a_batch_that_fails_after_its_write_counts_once_across_compactions(spark, tmp_path, monkeypatch):
     data, total = write_tables(tmp_path / "data"), add_up(["run_id"], "my_int")
     upsert = UpsertTable.upsert
