@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quadrel.llm import queries, queries_sql
+from quadrel.llm.__main__ import main
 from quadrel.llm.license_texts import BASE_PHRASES
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import plain_words
@@ -114,3 +115,8 @@ def test_held_out_languages_are_recognised(spark, labelled):
     found = queries.language_identification(spark, labelled).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.99
+
+
+def test_the_command_line_writes_a_whole_result(spark, small, tmp_path):
+    main(["license_scan", small, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(column_by_id(small, "documents", "text"))
