@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return a
 subset of their input rows, with every column unchanged, whatever its name. Any stage accepts nulls in any column,
 long texts and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.llm import queries
@@ -14,6 +16,7 @@ from quadrel.llm.language_id import fit_language_model, keep_languages
 from quadrel.llm.simhash import drop_near_duplicates
 from quadrel.llm.tables import read_documents, read_table
 from quadrel.scaling import stage
+from quadrel.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
