@@ -35,10 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_reader(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
     """A file stream that takes every new file. By default Spark skips those dated a week before the newest.
 
+    The stream then remembers every file. To bound that memory, set `spark.quadrel.maxFileAge` to a duration by which
+    no file is ever late.
+
     A `bounded` stream works through a backlog in batches of limited size, so a failure repeats only one of them. A
     stream with a watermark must take each delivery whole, as its files may be in any order.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", spark.conf.get("spark.quadrel.maxFileAge", "36500d"))
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return reader.option("maxBytesPerTrigger", batch_bytes) if bounded else reader
 

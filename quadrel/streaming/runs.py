@@ -1,8 +1,10 @@
 """Streams into Parquet tables: caught up once or kept running, with their own settings and quality rules."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,7 +36,11 @@ def with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same stream in a session of its own, so that its settings reach no other job."""
     spark, view = stream.sparkSession, f"stream_{unique_name()}"
     own = spark.newSession()
-    for key, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # A builder can leave settings of the whole application in a session, and those cannot be set again.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    for key, value in settings.items():
         own.conf.set(key, value)
     stream.createGlobalTempView(view)
     try:
