@@ -2,7 +2,8 @@
 
 import json
 import re
-from itertools import batched
+import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class Encoder:
     def __init__(self, spark: SparkSession, definition: str) -> None:
         if not fits_broadcast(1, len(definition)):
             raise ValueError("The vocabulary file is too large to be loaded by every task.")
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
         settings = json.loads(definition)
         normalizers = (settings["normalizer"] or {}).get("normalizers")
         pre_tokenizers = (settings["pre_tokenizer"] or {}).get("pretokenizers")
@@ -78,19 +79,44 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
         words = _detach_marks(Words.split(texts, LOWER_CASE))
         numbers, vocabulary = words.encode()
-        spellings, known = vocabulary.to_numpy(zero_copy_only=False).tolist(), self._shared.value["known"]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for new in batched(set(spellings).difference(known), 2000):
-            decoded = [word.decode(errors="replace") for word in new]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            cells = arrays.binary_column(offsets, np.array(encoding.ids, self.id_type))
-            known.update(zip(new, cells.to_numpy(zero_copy_only=False)))
-        ids = pa.array([known[word] for word in spellings], pa.binary())
+        state = self._shared.value
+        if "known" not in state or len(state["known"]) > CACHED_WORDS:
+            state["known"] = _KnownWords(self._tokenizer, self.id_type)
+        ids = pa.array(list(map(state["known"].__getitem__, vocabulary.to_numpy(zero_copy_only=False))), pa.binary())
         return pc.binary_join(arrays.list_column(words.text_offsets, ids.take(numbers)), b"")
 
 
+class _Letters(dict):
+    """A `str.translate` table from a letter to the way the tokenizer's model sees it, and from all else to a space."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        inside_word = self._tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+        (piece, _), *others = self._tokenizer.pre_tokenizer.pre_tokenize_str(inside_word)
+        self[code] = " " if others else piece[1:-1]
+        return self[code]
+
+
+class _KnownWords(dict):
+    """The ids of each word asked for. A word of letters alone goes straight to the model, at a quarter of the cost."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: type) -> None:
+        self._tokenizer, self._model, self._letters = tokenizer, tokenizer.model, _Letters(tokenizer)
+        self._type_code = np.dtype(id_type).char
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        piece = text.translate(self._letters)
+        if " " not in piece and unicodedata.is_normalized("NFC", text):
+            ids = [token.id for token in self._model.tokenize(piece)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = array(self._type_code, ids).tobytes()
+        return packed
+
+
 def _detach_marks(words: Words) -> Words:
     """Make a final punctuation mark after an ASCII letter or digit a word of its own, as the tokenizer would."""
     last = words.byte_offsets[1:] - 2
