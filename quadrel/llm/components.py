@@ -11,9 +11,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a `node` to a smaller `root` into one link from each node to the smallest node it can reach.
 
     That smallest node has no row itself. Large-star and small-star steps (Kiveris et al., 2014) alternate until only
-    stars are left, which takes a number of rounds that is polylogarithmic in the largest component. Neither step
+    stars are left, which takes a number of passes that is polylogarithmic in the largest component. Neither step
     adds links, and a hub is only ever met by a partial aggregate or by a join that adaptive execution can split.
-    Each round is stored in the shared checkpoint folder, so a lost executor costs at most one step.
+    Each pass is stored in the shared checkpoint folder, so a lost executor costs at most one step.
     """
     links = stage(links.distinct(), "links")
     while True:

@@ -1,6 +1,5 @@
 """The languages and insults here are made up for the tests."""
 
-import random
 from dataclasses import astuple
 
 import numpy as np
@@ -8,16 +7,9 @@ import pytest
 
 from quadrel.llm import language_id, toxicity
 from quadrel.llm.learning import balanced_sample
-from tests.llm.corpus import bag, frame, odd_rows
+from tests.llm.corpus import LABELLED, SYLLABLES, bag, frame, odd_rows, speak
 
-SYLLABLES = {"ka": ["ka", "ri", "to", "mu"], "ak": ["ak", "ir", "ot", "um"], "zh": ["жи", "ло", "ва", "ще"]}
 INSULTS = ["grumblefug", "snarkwaddle", "blitherdolt"]
-LABELLED = "doc_id long, text string, lang string"
-
-
-def speak(language, seed, n_words):
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
 
 
 @pytest.fixture(scope="module")

@@ -6,8 +6,7 @@ import pytest
 
 import corpus_pipeline
 from quadrel.scaling import stage
-from tests.llm.corpus import bag, frame
-from tests.llm.test_classifiers import LABELLED, speak
+from tests.llm.corpus import LABELLED, bag, frame, speak
 
 QUESTION = speak("ka", 500, 12)
 

@@ -14,8 +14,7 @@ from quadrel.llm import queries, queries_sql
 from quadrel.llm.__main__ import main
 from quadrel.llm.license_texts import BASE_PHRASES
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import plain_words
-from tests.llm.test_simhash import components, fingerprint
+from tests.llm.corpus import components, fingerprint, plain_words
 
 
 @pytest.fixture(scope="module")

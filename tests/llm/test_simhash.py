@@ -4,28 +4,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from quadrel.llm.components import connected_components
 from quadrel.llm.simhash import Ring, drop_near_duplicates, group_fingerprints, near_duplicates
-from tests.llm.corpus import bag, blank_words, frame, lower, odd_rows, prose
-
-
-def fingerprint(text):
-    words = blank_words(lower(text))
-    shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-def components(fingerprints, max_distance=3):
-    """Each fingerprint's set of reachable fingerprints, from all pairs."""
-    groups = {value: {value} for value in fingerprints}
-    for a, b in combinations(list(groups), 2):
-        if (a ^ b).bit_count() <= max_distance and groups[a] is not groups[b]:
-            merged = groups[a] | groups[b]
-            groups.update(dict.fromkeys(merged, merged))
-    return groups
+from tests.llm.corpus import bag, components, fingerprint, frame, odd_rows, prose
 
 
 @pytest.mark.parametrize("ring", [Ring(), Ring(3, 4, 1), Ring(3, 16, 8), Ring(2, 8, 5)])
