@@ -126,7 +126,7 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
     """Learn from `text` and `lang`, giving each language equal weight.
 
     Rows with a null `lang`, or without a letter in their text, are skipped. With no other rows the model knows no
-    language. Repeated rows are all used, and other columns are ignored.
+    language. Copies count once, and other columns are ignored.
     """
     rows = docs.selectExpr("string(lang) AS label", "string(text) AS text").where(F.col("text").rlike(r"\p{L}"))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars, F.lit(0)) + 1) + 1

@@ -15,7 +15,7 @@ def fold_of(doc_id: str, n_folds: int) -> Column:
 
 
 def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, about equally many of each `label` that has enough, picked by a hash of the row.
+    """At most `max_rows` distinct rows, about equally many of each `label` that has enough, picked by their hash.
 
     `weight` is the number of rows that each stands for. Any prefix in `draw` order is such a sample, too.
     """
@@ -25,7 +25,8 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     uniform = F.shiftrightunsigned(F.xxhash64(*labelled.columns), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     weights = counts.select("label", F.greatest(surplus, F.lit(1.0)).alias("weight"))
     weighted = labelled.join(broadcast_if_small(weights, n_labels, 48 + (longest or 0)), "label")
-    return weighted.withColumn("draw", uniform * F.col("weight")).where("draw < 1").orderBy("draw").limit(max_rows)
+    drawn = weighted.withColumn("draw", uniform * F.col("weight")).where("draw < 1")
+    return drawn.distinct().orderBy("draw").limit(max_rows)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -88,7 +88,7 @@ def fit_toxicity_model(
     """Learn from the `text` of the documents that `labels` marks by `doc_id` as `toxic` 0 or 1.
 
     Null ids and other labels are skipped. A document labelled more than once counts once, as toxic if any label says
-    so. With no labelled document at all, every text scores close to 0.
+    so. Copies of a text count once too. With no labelled document at all, every text scores close to 0.
     """
     return _fit(_training_sample(docs, labels, training), training)
 
@@ -127,8 +127,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTrain
     texts = docs.selectExpr("doc_id", "nvl(string(text), '') AS text")
     fitting = texts.where(F.octet_length("text") <= training.max_bytes)
     joined = fitting.join(broadcast_if_small(chosen, training.max_documents), "doc_id")
-    once = joined.groupBy("draw", "doc_id", "label", "weight").agg(F.max("text").alias("text"))
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw", "doc_id"))
+    per_id = joined.groupBy("draw", "label", "weight").agg(F.max("text").alias("text"))
+    once = per_id.groupBy("text", "label", "weight").agg(F.min("draw").alias("draw"))
+    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
     return once.withColumn("fits", bytes_so_far <= training.max_bytes).where("fits").toArrow()
 
 

@@ -34,6 +34,11 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     assert sum(row.weight for row in sample) == pytest.approx(20_000, rel=0.25)
 
 
+def test_a_large_group_of_copies_cannot_flood_the_sample(spark):
+    sample = balanced_sample(spark.range(300).selectExpr("greatest(id, 100) AS text", "'a' AS label"), 300)
+    assert sorted(row.text for row in sample.collect()) == list(range(100, 300))
+
+
 def test_network_gradients_match_finite_differences(language_model):
     draw = np.random.default_rng(0)
     languages, *parameters = astuple(language_model)
