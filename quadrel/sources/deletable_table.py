@@ -32,6 +32,7 @@ DATA, MARKS = "data", "marks"
 _PARTITION = ["write_id", "file_id"]
 _PARTITION_SCHEMA = "write_id string, file_id bigint"
 _FILE_KEY = ["file_kind", *_PARTITION, "file_name"]
+_FILE_SCHEMA = f"file_kind string, {_PARTITION_SCHEMA}, file_name string"
 _FILE_PATH = rf"/({DATA}|{MARKS})/write_id=(\w+)/file_id=(-?\d+)/(part-[\w.-]+\.parquet)$"
 _ROW_ADDRESS = ["row_position", "data_file", "file_id"]
 _BYTES_PER_KEY = 128
@@ -80,9 +81,7 @@ class DeletableTable:
         replace_table(spark, name, f"{schema}, {_PARTITION_SCHEMA}", f"{folder}/{DATA}", _PARTITION, properties)
         marks = f"row_position bigint, data_file string, {_PARTITION_SCHEMA}"
         replace_table(spark, f"{name}_marks", marks, f"{folder}/{MARKS}", _PARTITION)
-        lists = VersionedFolder(spark, f"{folder}/files")
-        in_use = lists.current() if lists.versions() else f"{lists.root}/none"
-        replace_table(spark, f"{name}_files", f"file_kind string, {_PARTITION_SCHEMA}, file_name string", in_use)
+        replace_table(spark, f"{name}_files", _FILE_SCHEMA, _latest_file_list(spark, folder))
         spark.sql(f"""
             CREATE OR REPLACE VIEW {name}_live AS
             SELECT * EXCEPT (write_id, data_file, row_position)
@@ -150,7 +149,9 @@ class DeletableTable:
 
     def superseded(self) -> DataFrame:
         """The part of `listing` that is data or marks no longer in use, which a retention rule may remove."""
-        return self.listing().where("file_id IS NOT NULL").join(self._in_use(), _FILE_KEY, "left_anti")
+        # After a stop, the latest list may not have reached the catalog. `attach` would use it, so its files stay too.
+        latest = self.spark.read.schema(_FILE_SCHEMA).parquet(literal_path(_latest_file_list(self.spark, self.folder)))
+        return self.listing().where("file_id IS NOT NULL").join(self._in_use().union(latest), _FILE_KEY, "left_anti")
 
     def storage(self) -> DataFrame:
         """For data and for marks: `n_rows`, `n_files` and `n_bytes` of all files in the folder, used or not."""
@@ -229,7 +230,7 @@ class DeletableTable:
     def _use(self, files: DataFrame) -> None:
         with VersionedFolder(self.spark, f"{self.folder}/files").publish() as folder:
             files.select(_FILE_KEY).hint("rebalance").write.parquet(folder)
-            self.spark.sql(f"ALTER TABLE {self.name}_files SET LOCATION {sql_text(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.name}_files SET LOCATION {sql_text(folder)}")
         self.spark.catalog.refreshTable(f"{self.name}_files")
 
     def _remove_own_superseded(self) -> None:
@@ -252,3 +253,8 @@ class DeletableTable:
 
 def _table_folder(spark: SparkSession, name: str, location: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{location}/{name.rpartition('.')[2]}")
+
+
+def _latest_file_list(spark: SparkSession, folder: str) -> str:
+    lists = VersionedFolder(spark, f"{folder}/files")
+    return lists.current() if lists.versions() else make_folder(spark, f"{lists.root}/none")

@@ -97,6 +97,15 @@ def test_a_rewrite_that_was_stopped_midway_can_be_run_again(spark, make_table, m
     assert rows_on_disk(table) == {"data": len(SURVIVORS), "marks": 0}
 
 
+def test_a_stop_before_the_catalog_swap_loses_nothing_for_a_later_session(spark, make_table, tmp_path, monkeypatch):
+    table = make_table(REWRITE)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped midway"):
+        fail_statement(patch, spark, "SET LOCATION")
+        table.delete("delay = 1")
+    table.delete("false")
+    assert_same_rows(DeletableTable.attach(spark, table.name, SCHEMA, str(tmp_path), REWRITE).read(), SURVIVORS)
+
+
 def test_a_purge_that_was_stopped_before_dropping_its_marks_hides_no_live_row(spark, make_table, monkeypatch):
     table = make_table(MARK)
     table.delete("delay = 1")
