@@ -80,9 +80,11 @@ class Encoder:
         words = _detach_marks(Words.split(texts, LOWER_CASE))
         numbers, vocabulary = words.encode()
         state = self._shared.value
-        if "known" not in state or len(state["known"]) > CACHED_WORDS:
+        if "known" not in state or len(state["known"].words) > CACHED_WORDS:
             state["known"] = _KnownWords(self._tokenizer, self.id_type)
-        ids = pa.array(list(map(state["known"].__getitem__, vocabulary.to_numpy(zero_copy_only=False))), pa.binary())
+        # A word is in the vocabulary twice if it occurs both before a space and before a mark.
+        distinct = vocabulary.dictionary_encode()
+        ids = state["known"].ids_of(distinct.dictionary).take(distinct.indices)
         return pc.binary_join(arrays.list_column(words.text_offsets, ids.take(numbers)), b"")
 
 
@@ -99,22 +101,35 @@ class _Letters(dict):
         return self[code]
 
 
-class _KnownWords(dict):
-    """The ids of each word asked for. A word of letters alone goes straight to the model, at a quarter of the cost."""
+class _KnownWords:
+    """The ids of the words met so far, in Arrow arrays, which take a fifth of a dictionary's memory."""
 
     def __init__(self, tokenizer: Tokenizer, id_type: type) -> None:
         self._tokenizer, self._model, self._letters = tokenizer, tokenizer.model, _Letters(tokenizer)
         self._type_code = np.dtype(id_type).char
-
-    def __missing__(self, word: bytes) -> bytes:
+        self.words = self._ids = pa.chunked_array([], pa.binary())
+
+    def ids_of(self, vocabulary: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self.words, vocabulary)
+        old_places, old_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        new_places = np.delete(np.arange(len(vocabulary)), old_places)
+        new_words = vocabulary.take(new_places)
+        new_ids = pa.array(map(self._encode, new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        if len(new_words):
+            self.words = pa.chunked_array([*self.words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.append(old_places, new_places)))
+
+    def _encode(self, word: bytes) -> bytes:
+        """A word of letters alone goes straight to the tokenizer's model, at a quarter of the cost."""
         text = word.decode(errors="replace")
         piece = text.translate(self._letters)
         if " " not in piece and unicodedata.is_normalized("NFC", text):
             ids = [token.id for token in self._model.tokenize(piece)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = packed = array(self._type_code, ids).tobytes()
-        return packed
+        return array(self._type_code, ids).tobytes()
 
 
 def _detach_marks(words: Words) -> Words:
