@@ -2,7 +2,7 @@
 
 Mail and forum replies quote what they answer, behind one `>` per level. Hashing the quoted passages and joining them
 to the messages that first wrote them shows who answered whom. The conversation is then put in reply order and written
-without its quotes, which would only repeat it. No step holds a whole conversation in one task.
+without its quotes, which would only repeat it. No step holds a long conversation in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,10 @@ _QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
 _ATTRIBUTION = r"(?md)^(>*+).*\b(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t]*+\n(?:\1[ \t]*+\n)*+(?=\1>)"
 _LINES_OF_ONE_LEVEL = r"(?md)^(>*+).*+(?:\n\1(?!>).*+)*+"
 _SENTENCE_END = r"(?<=[.!?])\s|(?<=[。！？])|\n\s*\n"
+_LAYOUT_ROW_BYTES = 160
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def build_threads(messages: DataFrame, max_messages: int = 64) -> DataFrame:
     """Put messages (`conv_id`, `turn`, `role`, `text`) in reply order and remove their quotes.
 
     A passage is a line or a sentence, compared without case, punctuation or line breaks; its original is the earliest
@@ -29,7 +30,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     the shallowest level, then at the greatest length, then the latest. If it quotes none, it answers the message before
     it. Each message is followed by its answers in turn order, each of them with all that follows from it.
 
-    Returns `conv_id`, `position` and `depth` (both from 0), `turn`, `quoted_turn` (the turn answered, if a quote showed
+    Returns `conv_id`, `part` and `messages`; a conversation continues in a further part after every `max_messages`.
+    A message has `position` and `depth` (both from 0), `turn`, `quoted_turn` (the turn answered, if a quote showed
     it), `role` and `text`. Quotes go even if their original is not found, and so do lines like "Ann wrote:" above them.
 
     Repeated rows count once. Null `conv_id`s form one conversation. Null turns come last, and messages with equal
@@ -37,27 +39,43 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     other columns are ignored, and an empty table gives an empty result.
     """
     rows = _identify(messages)
-    layout = _layout(rows.select("message").distinct(), _quote_links(rows))
+    links = stage(_quote_links(rows), "quote-links")
+    # Other conversations fit one part and are in turn order already, so gathering them is all that they need.
+    long = rows.groupBy(_conversation()).count().where(F.col("count") > max_messages).drop("count")
+    tangled = lookup_table(links.select(_conversation()).union(long).distinct(), "tangled-conversations")
+    keys = rows.select("message", _conversation()).join(tangled, "conversation", "left_semi").select("message")
+    layout = lookup_table(_layout(keys.distinct(), links), "layout", _LAYOUT_ROW_BYTES)
+
     unquoted = F.btrim(F.regexp_replace(_tidy_quotes("text"), r"(?md)^>.*+\n?", ""), F.lit(" \t\n"))
     texts = rows.withColumn("text", F.when(_has_quote("text"), unquoted).otherwise(F.col("text")))
-    once = texts.join(layout, "message").dropDuplicates(["message"])
-    return once.select("message.conv_id", "position", "depth", "message.turn", "quoted_turn", "role", "text")
+    ordered = "sort_array(collect_set(struct(position, message, depth, quoted_turn, role, text)))"
+    fields = "nvl(m.position, i) AS position, nvl(m.depth, i) AS depth, m.message.turn, m.quoted_turn, m.role, m.text"
+    return (
+        texts.join(layout, "message", "left")
+        .groupBy("message.conv_id", F.expr(f"nvl(position, 0) div {max_messages:d} AS part"))
+        .agg(F.expr(f"transform({ordered}, (m, i) -> struct({fields})) AS messages"))
+    )
+
+
+def thread_messages(messages: DataFrame) -> DataFrame:
+    """`build_threads` with one row per message."""
+    return build_threads(messages).select("conv_id", F.inline("messages"))
 
 
-def format_chats(threaded: DataFrame, template: str = CHAT_TEMPLATE, max_messages: int = 64) -> DataFrame:
-    """Write the result of `thread_messages` as chat texts. The template takes a role and a text.
+def format_chats(threads: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
+    """Write the result of `build_threads` as chat texts. The template takes a role and a text.
 
-    A conversation continues in a further `part` after every `max_messages`. Returns `conv_id`, `part`, `n_messages`,
-    `n_linked` (messages placed by a quote), `turns` in reply order, and `chat`.
+    Returns `conv_id`, `part`, `n_messages`, `n_linked` (messages placed by a quote), `turns` in reply order and `chat`.
     """
-    written = F.struct("position", "turn", F.format_string(template, "role", "text").alias("text"))
-    parts = threaded.groupBy("conv_id", F.expr(f"position div {max_messages:d}").alias("part")).agg(
-        F.count("*").alias("n_messages"),
-        F.count("quoted_turn").alias("n_linked"),
-        F.sort_array(F.collect_list(written)).alias("messages"),
+    written = F.transform("messages", lambda message: F.format_string(template, message["role"], message["text"]))
+    return threads.select(
+        "conv_id",
+        "part",
+        F.size("messages").alias("n_messages"),
+        F.size(F.array_compact("messages.quoted_turn")).alias("n_linked"),
+        F.col("messages.turn").alias("turns"),
+        F.array_join(written, "").alias("chat"),
     )
-    chats = parts.withColumns({"turns": F.col("messages.turn"), "chat": F.array_join("messages.text", "")})
-    return chats.drop("messages")
 
 
 def _identify(messages: DataFrame) -> DataFrame:
@@ -133,7 +151,7 @@ def _walk_trees(nodes: DataFrame) -> DataFrame:
     """The pre-order `position` and `depth` of each `place`, from an Euler tour (Tarjan and Vishkin, 1985).
 
     The tour enters place p at step 2p and leaves it at step 2p + 1. Every step knows the one before it, and pointer
-    doubling sums along the tour in as many rounds as the largest conversation's size has bits.
+    doubling sums along the tour in as many passes as the largest conversation's size has bits.
     """
     children = rank(nodes.selectExpr("place AS node", "parent"), ["parent", "node"]).rows
     elder = children.selectExpr("place + 1 AS place", "parent", "node AS elder")

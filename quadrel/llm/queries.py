@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.llm.chat_threads import format_chats, thread_messages
+from quadrel.llm.chat_threads import build_threads, format_chats
 from quadrel.llm.decontamination import find_contamination
 from quadrel.llm.exact_dedup import exact_duplicates
 from quadrel.llm.language_id import fit_language_model, identify_languages
@@ -73,7 +73,7 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as chat text, in reply order and without quotes."""
-    return format_chats(thread_messages(read_table(spark, data_dir, "conversations")))
+    return format_chats(build_threads(read_table(spark, data_dir, "conversations")))
 
 
 def cost_balanced_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

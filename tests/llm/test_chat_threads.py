@@ -4,7 +4,7 @@ import random
 import re
 import textwrap
 
-from quadrel.llm.chat_threads import format_chats, thread_messages
+from quadrel.llm.chat_threads import build_threads, format_chats, thread_messages
 from tests.llm.corpus import frame, prose
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -68,13 +68,16 @@ def test_odd_rows_are_formatted_natively_in_parts(spark):
         (3, 0, None, None),
         (3, 1, "user", "again"),
         (3, 1, "user", "again"),
+        (2, 0, "user", "twice"),
+        (2, 0, "user", "twice"),
         (4, 0, "user", "tie"),
         (4, 0, "user", ""),
     ]
-    chats = format_chats(threaded(spark, rows), "[%s]%s;", max_messages=2)
+    chats = format_chats(build_threads(frame(spark, rows, SCHEMA), max_messages=2), "[%s]%s;")
     *found, tied = map(tuple, chats.orderBy("conv_id", "part").collect())
     assert found == [
         (None, 0, 2, 1, [1, 2], "[user]line 19999;[user]short;"),
+        (2, 0, 1, 0, [0], "[user]twice;"),
         (3, 0, 2, 0, [0, 1], "[unknown];[user]again;"),
         (3, 1, 1, 0, [None], "[user]last;"),
     ]
@@ -83,4 +86,4 @@ def test_odd_rows_are_formatted_natively_in_parts(spark):
 
 
 def test_an_empty_table(spark):
-    assert format_chats(threaded(spark, [])).count() == 0
+    assert format_chats(build_threads(frame(spark, [], SCHEMA))).count() == 0
