@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.scaling import broadcast_if_small, stage
@@ -19,6 +19,13 @@ from quadrel.storage import unique_name
 
 CHUNK_BYTES = 2 << 20
 _KEY_ROW_BYTES = 96
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few chunks at a time instead of 64 MB, unless it has been told otherwise."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * CHUNK_BYTES)
 
 
 def text_rows(docs: DataFrame) -> DataFrame:
@@ -49,7 +56,11 @@ def chunk_ranges(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slic
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Re-cut batches by the size of their texts, which bounds a task's working memory."""
-    return (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], max_bytes))
+    for batch in batches:
+        for rows in chunk_ranges(batch["text"], max_bytes):
+            # NumPy cannot use what Arrow's allocator has freed but still holds, such as an earlier task's buffers.
+            pa.default_memory_pool().release_unused()
+            yield batch[rows]
 
 
 def map_texts(docs: DataFrame, measure: Callable[[pa.Array], dict[str, Any]], columns: str) -> DataFrame:

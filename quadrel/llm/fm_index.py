@@ -52,7 +52,7 @@ class FMIndex:
     def build(cls, symbols: np.ndarray, counts: np.ndarray, sample_every: int) -> "FMIndex":
         """Index texts of `counts` positive symbols each. Every text's start is sampled, so no walk leaves its text."""
         ends, n_texts = np.cumsum(counts), len(counts)
-        suffixes = suffix_array(np.insert(symbols.astype(np.int64) + n_texts, ends, np.arange(n_texts)))
+        suffixes = suffix_array(np.insert(symbols + n_texts, ends, np.arange(n_texts)))
         transform = np.insert(symbols, ends, END_OF_TEXT)[suffixes - 1]
         levels = []
         for level in range(int(transform.max()).bit_length()):
@@ -60,7 +60,7 @@ class FMIndex:
             levels.append(RankedBits.of(ones))
             transform = np.concatenate([transform.compress(~ones), transform.compress(ones)])
         sampled = (arrays.expand_ranges(np.zeros_like(counts), counts + 1) % sample_every == 0)[suffixes]
-        return cls(levels, RankedBits.of(sampled), suffixes[sampled].astype(np.int32), arrays.offsets_of(counts + 1))
+        return cls(levels, RankedBits.of(sampled), suffixes[sampled], arrays.offsets_of(counts + 1))
 
     def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The rows `[low, high)` that start with each phrase `symbols[end - length:end]`. Symbol 0 matches nothing."""
@@ -101,15 +101,15 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     for step in range(compared):
         keys <<= bits
         keys[: size - step] |= symbols[step:]
-    order, ranks = np.empty((2, size), np.int64)
-    rows = suffixes = np.arange(size)
+    order, ranks = np.empty(size, np.int32), np.empty(size, np.int32)
+    rows = suffixes = np.arange(size, dtype=np.int32)
     while len(rows):
-        by_key = np.argsort(keys)
-        order[rows] = suffixes = suffixes[by_key]
-        starts = arrays.run_starts(keys[by_key])
+        order[rows] = suffixes = suffixes[np.argsort(keys)]
+        keys.sort()
+        starts = arrays.run_starts(keys)
         ranks[suffixes] = np.maximum.accumulate(rows * starts)
         tied = arrays.in_longer_run(starts)
         rows, suffixes = rows[tied], suffixes[tied]
-        keys = ranks[suffixes] * size + ranks[suffixes + compared]
+        keys = ranks[suffixes] * np.int64(size) + ranks[suffixes + compared]
         compared *= 2
     return order
