@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.llm import queries
 from quadrel.llm.decontamination import drop_contaminated
+from quadrel.llm.documents import use_small_batches
 from quadrel.llm.exact_dedup import drop_exact_duplicates
 from quadrel.llm.language_id import fit_language_model, keep_languages
 from quadrel.llm.simhash import drop_near_duplicates
@@ -24,26 +25,31 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts go, like all without a letter. A null `lang` or a repeated row is no reason to go.
     """
+    use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal but for the case of A-Z, keep one row with the largest id. Null texts equal empty ones."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep one row with the smallest id. Wordless texts are a group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.NEAR_DUPLICATE_RING)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that holds a passage of the folder's `benchmark`. Wordless texts and clean repeats stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), queries.BENCHMARK_WORDS)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, repeats included, with their token ids. A null or empty text is just the end id."""
+    use_small_batches(spark)
     return queries.training_pieces(docs)
 
 
