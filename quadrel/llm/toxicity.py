@@ -21,8 +21,10 @@ from quadrel.scaling import broadcast_if_small
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 _TRAINING_CHUNK_BYTES = 256 << 10
+# Shares of a text's bag at which an n-gram is judged: any at all, then from one in 16,384 up to one in 256.
+_SHARE_LEVELS = np.append(0, 2.0 ** np.arange(-14, -7))
 # A telling n-gram is a tiny share of its text's bag, so its vector has to be long to move the average.
-_GAIN = 50
+_MAX_GAIN = 50
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,13 @@ class ToxicityTraining:
     """The sample is at most `max_documents` whole labelled texts, of at most `max_bytes` together.
 
     An n-gram's embedding stays zero unless the G statistic of its association with the label reaches `min_evidence`.
-    Otherwise a few hundred documents could be told apart by their rare n-grams alone.
+    Otherwise a few hundred documents could be told apart by their rare n-grams alone. Long clean texts hold almost any
+    n-gram somewhere, so it is enough that the texts in which it is *frequent* lean to one label.
     """
 
     max_documents: int = 4000
     max_bytes: int = 16 << 20
-    min_evidence: float = 10.0
+    min_evidence: float = 8.0
     steps: int = 200
     rate: float = 0.1
     weight_decay: float = 1e-4
@@ -100,11 +103,10 @@ def _fit(sample: pa.Table, training: ToxicityTraining) -> ToxicityModel:
         return ToxicityModel(np.empty(0, int), np.empty((0, size)), np.zeros((size, 2)), np.array([5.0, -5.0]))
     chunks = list(chunk_ranges(sample["text"], _TRAINING_CHUNK_BYTES))
 
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for rows in chunks:
-        texts, buckets = _Bags.of(sample["text"][rows]).distinct_ngrams()
-        np.add.at(holders.ravel(), toxic[rows][texts] << BUCKET_BITS | buckets, np.int32(1))
-    buckets, scales = _telling_ngrams(holders, np.bincount(toxic, minlength=2), training.min_evidence)
+    recurring, holders = _count_holders(sample["text"], toxic, chunks)
+    evidence, log_odds = _strongest_association(holders, np.bincount(toxic, minlength=2))
+    telling = evidence >= training.min_evidence
+    buckets, scales = recurring[telling], (np.minimum(evidence, _MAX_GAIN) * log_odds)[telling]
     parts = [_Bags.of(sample["text"][rows]).shares(buckets, rows.start) for rows in chunks]
     texts, ngrams, shares = map(np.concatenate, zip(*parts))
 
@@ -112,11 +114,13 @@ def _fit(sample: pa.Table, training: ToxicityTraining) -> ToxicityModel:
     random, values = np.random.default_rng(training.seed), shares * scales[ngrams]
     units, output, bias = np.zeros((len(buckets), size)), random.normal(0, 1, (size, 2)), np.zeros(2)
     optimiser, decay = Adam([units, output, bias], training.rate, training.steps), training.weight_decay
+    # With two classes only the difference of the logits counts, and their errors are opposite.
+    signs = np.array([-1.0, 1.0])
     for _ in range(training.steps):
-        logits = np.stack([np.bincount(texts, values * v[ngrams], len(toxic)) for v in (units @ output).T], axis=1)
-        errors = (softmax(logits + bias) - np.eye(2)[toxic]) * (weights / weights.sum())[:, None]
-        by_ngram = np.stack([np.bincount(ngrams, values * error[texts], len(buckets)) for error in errors.T], axis=1)
-        optimiser.step([by_ngram @ output.T + decay * units, units.T @ by_ngram + decay * output, errors.sum(axis=0)])
+        margins = np.bincount(texts, values * (units @ output @ signs)[ngrams], len(toxic))
+        errors = (softmax(np.outer(margins, signs / 2) + bias)[:, 1] - toxic) * weights / weights.sum()
+        by_ngram = np.outer(np.bincount(ngrams, values * errors[texts], len(buckets)), signs)
+        optimiser.step([by_ngram @ output.T + decay * units, units.T @ by_ngram + decay * output, errors.sum() * signs])
     return ToxicityModel(buckets, units * scales[:, None], output, bias)
 
 
@@ -133,17 +137,36 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTrain
     return once.withColumn("fits", bytes_so_far <= training.max_bytes).where("fits").toArrow()
 
 
-def _telling_ngrams(holders: np.ndarray, n_texts: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """From the number of texts of each label that hold each bucket: the telling buckets, and a scale for each."""
-    seen = np.flatnonzero(holders.any(axis=0))
-    patterns, pattern_of = np.unique(holders[0, seen].astype(np.int64) << 32 | holders[1, seen], return_inverse=True)
+def _count_holders(texts: pa.ChunkedArray, toxic: np.ndarray, chunks: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in several texts, and for each the number of those texts by label and share level."""
+    holders = np.zeros((1 << BUCKET_BITS, 2, len(_SHARE_LEVELS)), np.min_scalar_type(len(texts)))
+    for rows in chunks:
+        owners, buckets, shares = _Bags.of(texts[rows]).all_shares()
+        cells = (buckets, toxic[rows][owners], np.digitize(shares, _SHARE_LEVELS) - 1)
+        np.add.at(holders.ravel(), np.ravel_multi_index(cells, holders.shape), holders.dtype.type(1))
+    recurring = np.flatnonzero(holders.sum(axis=(1, 2), dtype=holders.dtype) > 1)
+    return recurring, holders[recurring]
+
+
+def _strongest_association(holders: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    """Each bucket's `_association` at the share level that separates the labels best."""
+    strongest, at_least = np.zeros((2, len(holders))), np.zeros((2, len(holders)), np.int64)
+    for at_level in holders.T[::-1]:
+        at_least += at_level
+        found = _association(at_least, n_texts)
+        strongest = np.where(found[0] >= strongest[0], found, strongest)
+    return strongest
+
+
+def _association(holders: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    """From the number of texts of each label that hold each bucket: a row of G statistics and one of |log odds|."""
+    patterns, pattern_of = np.unique(holders[0] << 32 | holders[1], return_inverse=True)
     present = np.stack(np.divmod(patterns, 1 << 32))
     observed = np.stack([present, n_texts[:, None] - present])
     expected = observed.sum(axis=1, keepdims=True) * n_texts[:, None] / n_texts.sum()
     evidence = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
     log_odds = np.log((observed[0] + 0.5) / (observed[1] + 0.5))
-    telling = (evidence >= min_evidence)[pattern_of]
-    return seen[telling], _GAIN * np.abs(log_odds[1] - log_odds[0])[pattern_of[telling]]
+    return np.stack([evidence, np.abs(log_odds[1] - log_odds[0])])[:, pattern_of]
 
 
 def _look_up(known: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,19 +213,19 @@ class _Bags:
         """The number of n-grams of each text, and 1 if it has none."""
         return np.maximum(self.sum_by_text(self.n_ngrams), 1)
 
-    def distinct_ngrams(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text and a bucket that it holds."""
-        return self._count(self.ngram_words, self.buckets)[:2]
+    def all_shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A sparse matrix of text, bucket, and that bucket's share of the text's n-grams."""
+        return self._shares(self.ngram_words, self.buckets)
 
     def shares(self, known: np.ndarray, first_text: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix of text, number in `known`, and that bucket's share of the text's n-grams."""
+        """`all_shares` of just the `known` buckets, by their number there. Texts count from `first_text`."""
         found, numbers = _look_up(known, self.buckets)
-        texts, numbers, counts = self._count(self.ngram_words[found], numbers)
-        return texts + first_text, numbers, counts / self.sizes()[texts]
+        texts, numbers, shares = self._shares(self.ngram_words[found], numbers)
+        return texts + first_text, numbers, shares
 
-    def _count(self, ngram_words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _shares(self, ngram_words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         per_word = np.bincount(ngram_words, minlength=len(self.n_ngrams))
         occurring = arrays.expand_ranges(arrays.offsets_of(per_word)[self.words], per_word[self.words])
         pairs = np.repeat(self.texts << 32, per_word[self.words]) | values[np.argsort(ngram_words)][occurring]
         pairs, counts = np.unique(pairs, return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts / self.sizes()[pairs >> 32]

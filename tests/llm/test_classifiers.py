@@ -88,6 +88,14 @@ def test_unseen_misspellings_are_toxic_and_other_new_words_are_not(spark, toxici
     assert [row.predicted for row in found] == list(words.values())
 
 
+def test_a_word_that_every_text_holds_is_learned_from_how_often_it_occurs(spark):
+    rows = [(n, speak("ka", n, 300) + " grumblefug" * (10 if n % 4 == 0 else 1)) for n in range(80)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(60)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity_model(frame(spark, rows), labels)
+    found = toxicity.score_toxicity(frame(spark, rows[60:]), model).where("predicted = 1")
+    assert sorted(row.doc_id for row in found.collect()) == list(range(60, 80, 4))
+
+
 def test_every_odd_row_is_scored_to_its_end(spark, toxicity_model):
     rows = [*odd_rows(), (1, speak("ka", 1, 20_000) + " snarkwaddle" * 600)]
     found = toxicity.score_toxicity(frame(spark, rows), toxicity_model).collect()
