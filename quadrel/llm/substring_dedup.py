@@ -7,8 +7,8 @@ Only around anchors that occur twice is the match extended to whole windows, who
 
 Occurrences are never paired up. Texts are stored once in compressed *blocks*. A block settles its own repeats and
 sends each distinct hash once to that hash's *bucket*, so even a passage in every document costs one entry per block.
-The entries from a block to a bucket travel as one row, a *parcel*. There are as many buckets as blocks, which keeps
-a bucket the size of a block however large the corpus is.
+The entries from a block to a bucket travel as one row, a *parcel*. Fewer buckets make fuller parcels, so a bucket takes
+as many entries as a few blocks send: a few dozen megabytes, however large the corpus is.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quadrel.llm import arrays
 from quadrel.llm.documents import text_chunks, text_rows
 from quadrel.llm.words import VERBATIM, Words
-from quadrel.scaling import stage
+from quadrel.scaling import shuffle_width, stage
 
 # Perfect difference sets by period: every non-zero residue is the difference of exactly one pair of members.
 DIFFERENCE_COVERS = {
@@ -41,6 +41,7 @@ _PARCELS = "bucket long, block long, hashes binary, doc_ids binary, places binar
 _RESULT = f"doc_id long, text_hash long, n_words long, n_removed long, text string, removed {arrays.SPANS}"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NULL_ID_RANK = np.iinfo(np.int64).max
+_BUCKETS_PER_TASK = 4
 
 
 def remove_repeated_passages(
@@ -65,7 +66,8 @@ def remove_repeated_passages(
     period = max(p for p in DIFFERENCE_COVERS if p == 1 or window - p + 1 >= min_anchor)
     packed = text_rows(docs).mapInArrow(lambda batches: _pack(batches, block_bytes), "rows binary")
     blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
-    search = _Search(window, period, n_buckets=max(1, blocks.count()))
+    n_blocks, n_tasks = blocks.count(), shuffle_width(docs.sparkSession)
+    search = _Search(window, period, _ANCHORS.n_buckets(n_blocks, n_tasks), _WINDOWS.n_buckets(n_blocks, n_tasks))
 
     def with_marks(marks: DataFrame, step: Callable[["_Block", np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
         def run(stored: pa.Table, marked: pa.Table) -> pa.Table:
@@ -120,6 +122,11 @@ class _Comparison:
 
     hash_type: type
     spare_earliest: bool
+    blocks_per_bucket: int
+
+    def n_buckets(self, n_blocks: int, n_tasks: int) -> int:
+        """Enough buckets to bound the size of each and, if the blocks allow, to load all tasks evenly."""
+        return max(-(-n_blocks // self.blocks_per_bucket), min(n_blocks, _BUCKETS_PER_TASK * n_tasks), 1)
 
     def parcels(self, block: _Block, places: np.ndarray, width: int, n_buckets: int) -> pa.RecordBatch:
         """Address a block's first occurrence of each hash to its bucket. Its own repeats ride along as `settled`."""
@@ -172,8 +179,8 @@ class _Comparison:
 
 
 # A false match of anchors only adds candidates, so they need fewer bits than the windows that decide.
-_ANCHORS = _Comparison(np.uint32, spare_earliest=False)
-_WINDOWS = _Comparison(np.uint64, spare_earliest=True)
+_ANCHORS = _Comparison(np.uint32, spare_earliest=False, blocks_per_bucket=16)
+_WINDOWS = _Comparison(np.uint64, spare_earliest=True, blocks_per_bucket=4)
 
 
 @dataclass(frozen=True)
@@ -182,7 +189,8 @@ class _Search:
 
     window: int
     period: int
-    n_buckets: int
+    n_anchor_buckets: int
+    n_window_buckets: int
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hash the anchors at the cover positions of each text that is long enough to hold a window."""
@@ -193,7 +201,7 @@ class _Search:
             n_starts = np.where(counts >= self.window, counts - width + 1, 0)
             positions = arrays.expand_ranges(np.zeros_like(n_starts), n_starts)
             places = arrays.expand_ranges(block.words.text_offsets[:-1], n_starts)[in_cover[positions % self.period]]
-            yield _ANCHORS.parcels(block, places, width, self.n_buckets)
+            yield _ANCHORS.parcels(block, places, width, self.n_anchor_buckets)
 
     def extend(self, block: _Block, anchors: np.ndarray) -> pa.RecordBatch:
         """Extend shared anchors to the left and right: hash every window that contains one."""
@@ -201,7 +209,7 @@ class _Search:
         leftmost = np.maximum(anchors - self.period + 1, words.text_offsets[texts])
         rightmost = np.minimum(anchors, words.text_offsets[texts + 1] - self.window)
         places = np.flatnonzero(_covered(len(words), leftmost, rightmost + 1))
-        return _WINDOWS.parcels(block, places, self.window, self.n_buckets)
+        return _WINDOWS.parcels(block, places, self.window, self.n_window_buckets)
 
     def cut(self, block: _Block, windows: np.ndarray) -> pa.RecordBatch:
         words, texts = block.words, block.words.text_of(windows)

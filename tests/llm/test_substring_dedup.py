@@ -48,6 +48,12 @@ def test_overlapping_periodic_and_odd_texts_match_brute_force(spark, window, min
     assert all(len(covered(row.removed)) == row.n_removed for row in cleaned)
 
 
+def test_many_more_blocks_than_buckets_match_brute_force(spark):
+    rows = [(n, f"{prose(n, n % 13)} {prose(-1 - n % 50, 25)} {prose(n + 1000, 10)}") for n in range(300)]
+    cleaned = remove_repeated_passages(frame(spark, rows), block_bytes=1)
+    assert bag(cleaned, "doc_id", "n_words", "n_removed", "text") == brute_force(rows, 20)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert bag(remove_repeated_passages(frame(spark, rows)), "n_words", "text") == Counter([(0, "")] * len(rows))
