@@ -17,7 +17,7 @@ BYTES_PER_COLUMN = 24
 CONCURRENT_JOBS = 8
 
 # The writer checks the size from the first row on, because one line of a wide VCF file can take megabytes.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def fits_broadcast(n_rows: int, row_bytes: int) -> bool:
@@ -76,7 +76,7 @@ def save_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, for bulky frames: later passes prune columns and split big partitions by row group."""
-    return save(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows", **_SMALL_ROW_GROUPS)
+    return save(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows", **SMALL_ROW_GROUPS)
 
 
 def spread(scan: DataFrame) -> DataFrame:
