@@ -16,8 +16,9 @@ from quadrel.llm.exact_dedup import drop_exact_duplicates
 from quadrel.llm.language_id import fit_language_model, keep_languages
 from quadrel.llm.simhash import drop_near_duplicates
 from quadrel.llm.tables import read_documents, read_table
-from quadrel.scaling import stage
+from quadrel.scaling import SMALL_ROW_GROUPS, save, stage
 from quadrel.session import build_session
+from quadrel.storage import VersionedFolder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +71,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description=run.__doc__)
+def build_corpus(spark: SparkSession, sf_dir: str, output: str, resume: bool = False) -> dict[str, str]:
+    """Like `run`, but publish each stage's result under `output/<stage>`. Returns each stage's Parquet folder.
+
+    With `resume`, the latest build goes on after its last finished stage; its input must not have changed since.
+    """
+    results = [VersionedFolder(spark, f"{output}/{name}") for name, _ in STAGES]
+    # All stages of one build share a version number, so a result left by an older build never counts as finished.
+    latest = max(results[0].versions(), default=0)
+    build = latest if resume and latest else latest + 1
+    docs, folders = read_documents(spark, sf_dir), {}
+    for (name, function), result in zip(STAGES, results):
+        if build not in result.versions():
+            with result.publish(build) as folder:
+                save(function(spark, docs, sf_dir), folder, **SMALL_ROW_GROUPS)
+        folders[name] = result.versions()[build]
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main() -> None:
+    """Turn a folder's documents into packed training pieces, and print the rows and the folder of each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--cores", type=int, help="run on this many local cores; leave out under spark-submit")
+    parser.add_argument("--resume", action="store_true", help="go on with an interrupted build of the same input")
     parser.add_argument("data_dir")
-    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    parser.add_argument("output", help="a folder that gets a subfolder for each stage")
     args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output)
+    spark = build_session(args.cores)
+    for name, folder in build_corpus(spark, args.data_dir, args.output, args.resume).items():
+        print(f"{name}\t{spark.read.parquet(folder).count()}\t{folder}")
+
+
+if __name__ == "__main__":
+    main()
