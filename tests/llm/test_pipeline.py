@@ -41,3 +41,24 @@ def test_each_stage_removes_just_its_planted_rows(spark, folder):
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     frame(spark, [], LABELLED).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_an_interrupted_build_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    frame(spark, [(n, "text", "ka") for n in range(6)], LABELLED).write.parquet(f"{folder}/documents.parquet")
+
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def failing(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def build(first, second, resume):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        folders = corpus_pipeline.build_corpus(spark, folder, f"{folder}/corpus", resume)
+        return sorted(row.doc_id for row in spark.read.parquet(folders["second"]).collect())
+
+    assert build(keeping("doc_id > 0"), keeping("doc_id < 3"), resume=True) == [1, 2]
+    with pytest.raises(InterruptedError):
+        build(keeping("doc_id > 2"), failing, resume=False)
+    assert build(failing, keeping("doc_id < 5"), resume=True) == [3, 4]
+    assert build(failing, failing, resume=True) == [3, 4]
