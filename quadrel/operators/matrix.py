@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 
 from quadrel.functions.genome import VARIANT_KEY
-from quadrel.scaling import broadcast_if_small, broadcast_measured, materialize, run_together
+from quadrel.scaling import Size, broadcast_measured, broadcast_within, materialize, measure, run_together
 
 Aggregates = Mapping[str, Column]
 
@@ -34,15 +34,15 @@ class GenotypeMatrix:
         samples: DataFrame,
         entries: DataFrame,
         *,
-        n_samples: int | None = None,
+        sample_size: Size | None = None,
         has_other_samples: bool = False,
     ):
-        """A known `n_samples` saves a count. With `has_other_samples`, the entries of unlisted samples are ignored."""
+        """A known `sample_size` saves a pass. With `has_other_samples`, entries of unlisted samples are ignored."""
         self.spark = entries.sparkSession
         self.variants = variants
         self.samples = samples
         self._entries = entries
-        self._n_samples = n_samples
+        self._sample_size = sample_size
         self._has_other_samples = has_other_samples
         self._samples_are_saved = False
 
@@ -56,20 +56,24 @@ class GenotypeMatrix:
     def n_variants(self) -> int:
         return self.variants.count()
 
+    @property
+    def sample_size(self) -> Size:
+        if self._sample_size is None:
+            (self._sample_size,) = measure(self.samples)
+        return self._sample_size
+
     @property
     def n_samples(self) -> int:
-        if self._n_samples is None:
-            self._n_samples = self.samples.count()
-        return self._n_samples
+        return self.sample_size.n_rows
 
     def sample_side(self, per_sample: DataFrame) -> DataFrame:
         """Prepare a frame with at most one row per sample for a join."""
-        return broadcast_if_small(per_sample, self.n_samples)
+        return broadcast_within(per_sample, self.sample_size)
 
     def with_samples(self, samples: DataFrame) -> Self:
         """The matrix with other columns for the same samples."""
         changed = copy.copy(self)
-        changed.samples, changed._samples_are_saved = samples, False
+        changed.samples, changed._samples_are_saved, changed._sample_size = samples, False, None
         return changed
 
     def annotate_samples(self, fields: DataFrame) -> Self:
@@ -77,17 +81,17 @@ class GenotypeMatrix:
         return self.with_samples(self.samples.join(fields, "sample_id", "left"))
 
     def with_saved_samples(self) -> Self:
-        """The matrix with its samples computed and counted once, for operators that read them several times."""
+        """The matrix with its samples computed and measured once, for operators that read them several times."""
         if self._samples_are_saved:
             return self
-        samples, _ = run_together(self.spark, lambda: materialize(self.samples), lambda: self.n_samples)
+        samples, size = run_together(self.spark, lambda: materialize(self.samples), lambda: self.sample_size)
         saved = self.with_samples(samples)
-        saved._samples_are_saved = True
+        saved._samples_are_saved, saved._sample_size = True, size
         return saved
 
-    def keep_samples(self, samples: DataFrame, n_samples: int | None = None) -> "GenotypeMatrix":
+    def keep_samples(self, samples: DataFrame, size: Size | None = None) -> "GenotypeMatrix":
         """The matrix over a subset of its samples."""
-        return GenotypeMatrix(self.variants, samples, self._entries, n_samples=n_samples, has_other_samples=True)
+        return GenotypeMatrix(self.variants, samples, self._entries, sample_size=size, has_other_samples=True)
 
     def keep_entries(self, condition: Column) -> "GenotypeMatrix":
         """The matrix with only the entries for which the condition is true."""
@@ -100,7 +104,7 @@ class GenotypeMatrix:
 
     def _with_same_samples(self, variants: DataFrame, entries: DataFrame) -> "GenotypeMatrix":
         return GenotypeMatrix(
-            variants, self.samples, entries, n_samples=self._n_samples, has_other_samples=self._has_other_samples
+            variants, self.samples, entries, sample_size=self._sample_size, has_other_samples=self._has_other_samples
         )
 
     def entries_with(self, sample_fields: DataFrame | None) -> DataFrame:

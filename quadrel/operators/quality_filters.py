@@ -13,7 +13,7 @@ from quadrel.functions.calls import allele_balance, call_tallies, dosage, is_het
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import Aggregates, GenotypeMatrix, named
 from quadrel.operators.quality_metrics import equilibrium_tests, with_equilibrium_test
-from quadrel.scaling import materialize, run_together
+from quadrel.scaling import materialize, measure, run_together
 
 VARIANT_MEASURES = ["n_called", "alt_freq", "p_value_hwe"]
 
@@ -112,8 +112,8 @@ def filter_samples_and_calls(
     """Like `filter_samples`, then keeping only balanced calls. The samples gain the columns of `judge_samples`."""
     judged = _saved_sample_verdicts(matrix, thresholds, {"longest_ad": F.expr("max(array_size(ad))"), **(also or {})})
     kept = judged.where("kept")
-    n_kept, longest_ad = kept.selectExpr("count(*)", "max(longest_ad)").first()
-    good_samples = matrix.keep_samples(kept.drop("kept", "longest_ad"), n_kept)
+    size, longest_ad = measure(kept, F.max("longest_ad"))
+    good_samples = matrix.keep_samples(kept.drop("kept", "longest_ad"), size)
     return good_samples.keep_entries(is_balanced(thresholds, longest_ad)), judged.drop("longest_ad")
 
 
@@ -148,7 +148,7 @@ class CleanedMatrix(GenotypeMatrix):
             self._sites.join(kept.select(*VARIANT_KEY, *VARIANT_MEASURES), VARIANT_KEY),
             calls.samples,
             calls.entries.join(kept, VARIANT_KEY, "left_semi"),
-            n_samples=calls.n_samples,
+            sample_size=calls.sample_size,
         )
         self._samples_are_saved = True
 

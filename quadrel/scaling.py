@@ -1,14 +1,15 @@
 """The places where data is broadcast, collected or saved midway, each behind its size check."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from quadrel.storage import checkpoint_folder, scratch_folder
 
@@ -29,17 +30,47 @@ def broadcast_if_small(frame: DataFrame, n_rows: int, row_bytes: int | None = No
     return F.broadcast(frame) if fits_broadcast(n_rows, row_bytes or BYTES_PER_COLUMN * len(frame.columns)) else frame
 
 
+class Size(NamedTuple):
+    """A frame's number of rows, and the bytes in each of its columns of strings, binaries or nested values."""
+
+    n_rows: int
+    column_bytes: dict[str, int]
+
+    def allows_broadcast(self, frame: DataFrame) -> bool:
+        """Whether so many rows of a frame fit the budget. False if it has such a column that was not measured."""
+        varying = sum(self.column_bytes.get(field.name, math.inf) for field in _varying_fields(frame))
+        return self.n_rows * BYTES_PER_COLUMN * len(frame.columns) + varying <= BROADCAST_BYTES
+
+
+def measure(frame: DataFrame, *also: Column) -> tuple[Size, *tuple[Any, ...]]:
+    """A frame's `Size`, followed by the values of further aggregates from the same pass."""
+    widths = {field.name: F.zeroifnull(F.sum(_bytes_of(field))) for field in _varying_fields(frame)}
+    n_rows, *values = frame.agg(F.count("*"), *widths.values(), *also).first()
+    return Size(n_rows, dict(zip(widths, values))), *values[len(widths) :]
+
+
+def _varying_fields(frame: DataFrame) -> list[StructField]:
+    varying = StringType | BinaryType | ArrayType | MapType | StructType
+    return [field for field in frame.schema if isinstance(field.dataType, varying)]
+
+
+def _bytes_of(field: StructField) -> Column:
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.octet_length(value)
+    # As JSON, a nested value takes at least two bytes for every eight that it takes in memory.
+    return 4 * F.octet_length(F.to_json(value))
+
+
 def broadcast_measured(frame: DataFrame) -> DataFrame:
     """Like `broadcast_if_small`, for rows of any width, such as variant keys. One pass adds up their bytes."""
-    width = F.lit(BYTES_PER_COLUMN * len(frame.columns))
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            width += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            # As JSON, a nested value takes at least two bytes for every eight that it takes in memory.
-            width += 4 * F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    (n_bytes,) = frame.agg(F.sum(width)).first()
-    return F.broadcast(frame) if fits_broadcast(1, n_bytes or 0) else frame
+    (size,) = measure(frame)
+    return F.broadcast(frame) if size.allows_broadcast(frame) else frame
+
+
+def broadcast_within(frame: DataFrame, source: Size) -> DataFrame:
+    """`broadcast_measured` for some rows and columns of a measured frame. It needs no pass if that size settles it."""
+    return F.broadcast(frame) if source.allows_broadcast(frame) else broadcast_measured(frame)
 
 
 def shuffle_width(spark: SparkSession) -> int:

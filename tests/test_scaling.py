@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quadrel import scaling
+from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.quality_filters import filter_variants
 from quadrel.plans import (
     association,
@@ -77,6 +78,18 @@ def test_a_broadcast_is_hinted_by_measured_bytes(spark, monkeypatch):
         assert (scaling.broadcast_measured(keys) is not keys) == is_hinted
 
 
+def test_sample_fields_are_broadcast_by_the_bytes_of_the_columns_in_use(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 10_000)
+    samples = spark.range(10).selectExpr("string(id) AS sample_id")
+    matrix = GenotypeMatrix(spark.range(0), samples, spark.range(0))
+    assert matrix.n_samples == 10
+    matrix = matrix.annotate_samples(samples.selectExpr("*", "repeat('x', 1500) AS `long.note`"))
+    hinted = {"1 AS number": True, "`long.note`": False, "'x' AS new": True, "repeat('x', 1500) AS new": False}
+    for field, is_hinted in hinted.items():
+        fields = matrix.samples.selectExpr("sample_id", field)
+        assert (matrix.sample_side(fields) is not fields) == is_hinted
+
+
 def test_vcf_cells_are_expanded_without_a_shuffle_join(spark, awkward_dir, settings):
     settings(NO_AUTOMATIC_BROADCAST)
     assert "hashpartitioning" not in physical_plan(VcfDelivery(read_table(spark, awkward_dir, "vcf_lines")).entries())
