@@ -19,13 +19,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_MILLISECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
 
 
-def stream_feed(spark: SparkSession, folder: str, recorded: bool = False) -> DataFrame:
+def stream_feed(spark: SparkSession, folder: str, recorded: bool = False, bounded: bool = True) -> DataFrame:
     """New files under a folder as a stream of `line_id`, `received_at` and `raw_line`.
 
     Files hold the feed's own lines. These arrive when their file was written, and their id is a hash of file and
     content. In a `recorded` feed each line is instead a JSON object with all three fields, for replays.
+
+    A `bounded` stream splits a large delivery into batches by the files' dates, whatever the times of their lines.
     """
-    reader = stream_reader(spark).option("recursiveFileLookup", True)
+    reader = stream_reader(spark, bounded).option("recursiveFileLookup", True)
     if recorded:
         return reader.schema(SCHEMAS["posts"]).json(folder)
     return reader.text(folder).selectExpr(

@@ -144,10 +144,11 @@ class MentionFlow:
 
         with VersionedFolder(self.spark, f"{self.output_folder}/roster").publish() as folder:
             roster = StoredTable(self.spark, folder, save(read_roster(self.spark, self.roster_file), folder).schema)
-        lines = stream_feed(self.spark, self.feed_folder, self.recorded)
-        posts = stage("posts", _stamped(lines, self.clock), TEXT_RULE)
         # Side by side, each stage must pass on whole batches, or the watermark could overtake part of one.
         bounded = launch is catch_up
+        # Only the time of ingestion is sure to rise from one part of a delivery to the next.
+        lines = stream_feed(self.spark, self.feed_folder, self.recorded, bounded or self.clock is None)
+        posts = stage("posts", _stamped(lines, self.clock), TEXT_RULE)
         persons = stage("persons", posts_with_person(posts.stream(bounded), self.recogniser))
         resolved = resolve_players(persons.stream(bounded), roster.read())
         mentions = stage("mentions", resolved.select("line_id", "post_id", "ingested_at", "person", "name_canonical"))

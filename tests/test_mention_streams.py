@@ -106,6 +106,18 @@ def test_earlier_windows_close_while_later_ones_stay_open_and_the_ledger_survive
     assert states == [("朧鞍", True)] * 2 + [("珀嶺", False)] * 2
 
 
+def test_a_running_flow_counts_all_of_a_large_delivery_with_files_out_of_time_order(make_flow, tmp_path, monkeypatch):
+    monkeypatch.setattr("quadrel.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for number, time in enumerate([59, *[1] * 11]):
+        file = write_lines(tmp_path / "delivery" / f"{number}.json", [recorded_line(minute(time), post_line("朧"))])
+        os.utime(file, (minute(number).timestamp(),) * 2)
+    with make_flow(clock=F.col("received_at"), recorded=True).running(interval_seconds=0.1) as running:
+        os.rename(tmp_path / "delivery", tmp_path / "feed/delivery")
+        running.drain()
+    assert window_counts(running.tables.counts.read()) == {(-2, "朧鞍"): 11, (0, "朧鞍"): 11}
+    assert [batch.numInputRows for batch in running.stages[0].recentProgress if batch.numInputRows] == [12]
+
+
 @pytest.mark.parametrize("burst", [0, 60])
 def test_a_flat_feed_with_an_outage_has_no_surge_but_a_planted_one(spark, tmp_path, burst):
     times = [time for time in [*range(40), *range(58, 100)] for _ in range(100 + burst * (time == 65))]
