@@ -17,12 +17,13 @@ def fold_of(doc_id: str, n_folds: int) -> Column:
 def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct rows, about equally many of each `label` that has enough, picked by their hash.
 
-    `weight` is the number of rows that each stands for. Any prefix in `draw` order is such a sample, too.
+    `weight` is the number of distinct rows that each stands for. Any prefix in `draw` order is such a sample, too.
     """
-    counts = materialize(labelled.groupBy("label").count())
+    row_hash = F.xxhash64(*labelled.columns)
+    counts = materialize(labelled.groupBy("label").agg(F.count_distinct(row_hash).alias("count")))
     n_labels, longest = counts.agg(F.count("*"), F.max(F.octet_length(F.col("label").cast("string")))).first()
     surplus = F.col("count") * n_labels / max_rows
-    uniform = F.shiftrightunsigned(F.xxhash64(*labelled.columns), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    uniform = F.shiftrightunsigned(row_hash, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     weights = counts.select("label", F.greatest(surplus, F.lit(1.0)).alias("weight"))
     weighted = labelled.join(broadcast_if_small(weights, n_labels, 48 + (longest or 0)), "label")
     drawn = weighted.withColumn("draw", uniform * F.col("weight")).where("draw < 1")

@@ -39,6 +39,14 @@ def test_a_large_group_of_copies_cannot_flood_the_sample(spark):
     assert sorted(row.text for row in sample.collect()) == list(range(100, 300))
 
 
+def test_a_group_of_copies_far_larger_than_the_sample_does_not_shrink_it(spark):
+    distinct = spark.range(2_000).selectExpr("id AS text", "if(id < 30, 'rare', 'common') AS label")
+    copies = spark.range(50_000).selectExpr("0L AS text", "'rare' AS label")
+    sample = balanced_sample(distinct.union(copies), 200).collect()
+    assert sum(row.label == "rare" for row in sample) == 30
+    assert sample == balanced_sample(distinct, 200).collect()
+
+
 def test_network_gradients_match_finite_differences(language_model):
     draw = np.random.default_rng(0)
     languages, *parameters = astuple(language_model)
