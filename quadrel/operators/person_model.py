@@ -31,13 +31,9 @@ _MODEL_SCHEMA = """shapes array<int>, first_scripts string, longest int, leaders
 
 @dataclass(frozen=True)
 class PersonTraining:
-    """A name may break off beside a letter of its own script if at least `min_neighbour_share` of the labels do.
-
-    Labels cut short by mistake scatter over many such letters, each of which would add useless candidates.
-    """
+    """The number of buckets for shapes and features, and the settings of the logistic regression."""
 
     n_buckets: int = 1 << 16
-    min_neighbour_share: float = 0.002
     regularisation: float = 1e-5
     iterations: int = 30
 
@@ -157,17 +153,15 @@ def _learn_span_rules(named: DataFrame, training: PersonTraining) -> SpanRules:
         F.sort_array(F.collect_set(F.pmod(shape, training.n_buckets))),
         F.array_join(F.sort_array(F.collect_set(_scripts(person.substr(1, 1)))), ""),
         F.zeroifnull(F.max(F.length(person))),
-        F.count("*"),
     )
     edges = named.selectExpr(
         """stack(2, 'leaders', right(left(post_text, person_start), 1), left(labelled_person, 1),
                     'followers', substring(post_text, person_end + 1, 1), right(labelled_person, 1)
         ) AS (side, letter, own)"""
     )
-    neighbours = edges.where(_scripts(F.col("letter")) == _scripts(F.col("own"))).groupBy("side", "letter").count()
-    (*outline, n_labels), counts = run_together(named.sparkSession, totals.first, neighbours.collect)
-    usual = sorted((letter, side) for side, letter, n in counts if n >= training.min_neighbour_share * n_labels)
-    leaders, followers = ("".join(letter for letter, at in usual if at == side) for side in ("leaders", "followers"))
+    neighbours = edges.where(_scripts(F.col("letter")) == _scripts(F.col("own"))).select("letter", "side").distinct()
+    outline, seen = run_together(named.sparkSession, totals.first, lambda: sorted(neighbours.collect()))
+    leaders, followers = ("".join(letter for letter, at in seen if at == side) for side in ("leaders", "followers"))
     return SpanRules(*outline, leaders, followers, training.n_buckets)
 
 

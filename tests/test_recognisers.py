@@ -85,6 +85,14 @@ def test_a_shape_that_only_a_few_labels_have_is_found_without_python(spark):
     assert "EvalPython" not in physical_plan(named)
 
 
+def test_a_name_beside_a_letter_that_only_a_few_labels_have_is_found(spark):
+    rare = [("Quimbexwww", "Quimbex"), ("zzQuimbex", "Quimbex")]
+    rows = [("Quimbex選手ナイス", "Quimbex"), ("harbour最高", "")] * 2_000 + rare * 3
+    model = fit_person_model(spark.createDataFrame(rows, "post_text string, labelled_person string"))
+    named = posts_with_person(texts_of(spark, ["Quimbexwww", "zzQuimbex", "harbour最高"]), model.first_person)
+    assert rows_of(named.select("post_text", "person")) == rare
+
+
 def test_a_saved_model_needs_only_the_posts_and_mostly_agrees_with_the_name_list(spark, shared_tables, tmp_path):
     folder = shared_tables / "sf0.01"
     fit_person_model(spark.read.parquet(str(folder / "post_labels.parquet"))).publish(spark, str(tmp_path / "model"))
