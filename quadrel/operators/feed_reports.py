@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import Windows, posts_with_person, with_first_person
-from quadrel.operators.recognisers import Recogniser, name_list_recogniser
+from quadrel.operators.recognisers import Recogniser, name_list_recogniser, with_recognised
 from quadrel.scaling import broadcast_measured
 
 LINE_COUNTS = {
@@ -119,13 +119,13 @@ def persons_off_roster(posts: DataFrame, recogniser: Recogniser, roster: DataFra
     """First persons who are no alias. `n_hiding` counts their posts that go on to name a player."""
     find_alias = name_list_recogniser(roster.select("name_alias"))
     rest_of_text = F.expr("substring(post_text, person_start + length(person))")
+    unmatched = posts_with_person(posts, recogniser).join(_roster_rows_per_alias(roster), "person", "left_anti")
     return (
-        posts_with_person(posts, recogniser)
-        .join(_roster_rows_per_alias(roster), "person", "left_anti")
+        with_recognised(unmatched, "later_alias", rest_of_text, find_alias)
         .groupBy("person")
         .agg(
             F.count("*").alias("n_posts"),
-            F.count_if(find_alias(rest_of_text) != "").alias("n_hiding"),
+            F.count_if(F.col("later_alias") != "").alias("n_hiding"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )

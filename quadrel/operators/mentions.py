@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.operators.recognisers import Recogniser
-from quadrel.scaling import broadcast_measured, with_column_once
+from quadrel.operators.recognisers import Recogniser, with_recognised
+from quadrel.scaling import broadcast_measured
 
 WINDOW_KEY = ["window_start", "window_end", "name_canonical"]
 
@@ -22,7 +22,7 @@ class Windows:
 
 def with_first_person(posts: DataFrame, recogniser: Recogniser) -> DataFrame:
     """Add `person`, which is null for a post that names nobody."""
-    found = with_column_once(posts, "person", recogniser(F.col("post_text")))
+    found = with_recognised(posts, "person", F.col("post_text"), recogniser)
     return found.withColumn("person", F.expr("nullif(person, '')"))
 
 

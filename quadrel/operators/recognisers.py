@@ -1,21 +1,25 @@
 """Ways to find the first person named in a text.
 
 A *recogniser* maps a text column to a column with that person's name as spelt in the text, and null or the empty
-string for nobody. Being a column expression, it works on batches and streams alike.
+string for nobody. Being a column expression, it works on batches and streams alike. A list of names too large for an
+expression is a `NameTable` instead. `with_recognised` applies either kind.
 """
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, groupby
 from math import isqrt
 from os.path import commonprefix
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Recogniser = Callable[[Column], Column]
+from quadrel.scaling import materialize, measure, with_column_once
+
 Finder = Callable[[list[str]], Iterable[str]]
 
 _MAX_NESTING = 32
@@ -23,14 +27,77 @@ _SCRIPT_GAP = 4096
 _BRANCHES_PER_RANGE = 8
 
 
+@dataclass(frozen=True, eq=False)
+class NameTable:
+    """Distinct names that stay in Spark, and the `lengths` that occur among them."""
+
+    names: DataFrame
+    lengths: list[int]
+
+    def with_first(self, rows: DataFrame, column: str, text: Column) -> DataFrame:
+        """Add the leftmost, then longest, name in each row's text, or null."""
+        found = self._rows_and_matches(rows, text)
+        if rows.isStreaming:
+            # An aggregate would keep a state and hold rows back. A grouped function sees each batch on its own.
+            firsts = found.groupBy("key").applyInArrow(_with_first_match, found.select("row", "name").schema)
+        else:
+            first = F.expr("min_by(name, struct(start, -length(name))) FILTER (WHERE start > 0) AS name")
+            groups = found.groupBy("key").agg(F.collect_list("row").alias("rows"), first)
+            firsts = groups.selectExpr("explode(rows) AS row", "name")
+        return firsts.select(F.col("row").withField(column, F.col("name")).alias("row")).select("row.*")
+
+    def _rows_and_matches(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Each `row` with a `start` of 0 and, under the same `key`, every `name` in its text with a `start` from 1."""
+        # The key covers the whole row, so that reposts of one text do not meet in one task.
+        keyed = with_column_once(
+            rows.select(F.struct("*").alias("row"), text.alias("text")),
+            "key",
+            F.expr("sha2(to_json(struct(row, text)), 256)"),
+        )
+        starts = keyed.selectExpr("*", "explode(sequence(0, nvl(length(text), 0))) AS start")
+        ahead = with_column_once(starts, "ahead", F.substring("text", "start", max(self.lengths)))
+        substrings = F.array_distinct(F.transform(F.lit(self.lengths), lambda length: F.left("ahead", length)))
+        # A row itself passes through the join under its key, as nulls would all go to one task.
+        pieces = ahead.withColumn("piece", F.explode(F.when(F.col("start") > 0, substrings).otherwise(F.array("key"))))
+        return (
+            pieces.selectExpr("key", "if(start = 0, row, NULL) AS row", "start", "piece")
+            .join(self.names, F.col("piece") == F.col("name"), "left")
+            .where("start = 0 OR name IS NOT NULL")
+            .drop("piece")
+        )
+
+
+def _with_first_match(found: pa.Table) -> pa.Table:
+    rows = found["row"].drop_null()
+    matches = found.select(["start", "name"]).filter(pc.greater(found["start"], 0))
+    # Of names with the same start, each begins the longer ones, so the longest sorts last.
+    names = matches.sort_by([("start", "ascending"), ("name", "descending")])["name"]
+    first = names[0] if len(names) else pa.scalar(None, names.type)
+    return pa.table({"row": rows, "name": pa.repeat(first, len(rows))})
+
+
+Recogniser = Callable[[Column], Column] | NameTable
+
+
+def with_recognised(rows: DataFrame, column: str, text: Column, recogniser: Recogniser) -> DataFrame:
+    """Add a column with the first person in each row's text, found once per row."""
+    if isinstance(recogniser, NameTable):
+        return recogniser.with_first(rows, column, text)
+    return with_column_once(rows, column, recogniser(text))
+
+
 def name_list_recogniser(names: DataFrame) -> Recogniser:
     """Find the leftmost, then longest, of the names in a one-column frame, literally and without word boundaries.
 
-    The list becomes one regular expression in the shape of a prefix tree, which runs in the JVM and whose cost per
-    text hardly grows with the list.
+    A list that fits the broadcast budget becomes one regular expression in the shape of a prefix tree, which runs in
+    the JVM and whose cost per text hardly grows with the list. A larger one is never collected: it is joined to the
+    texts' substrings of the listed lengths, which finds the same names.
     """
-    listed = names.toDF("name").where("name != ''").distinct().toArrow()["name"]
-    pattern = _name_pattern(sorted(listed.to_pylist()))
+    listed = names.toDF("name").where("name != ''").distinct()
+    size, lengths = measure(listed, F.sort_array(F.collect_set(F.length("name"))))
+    if not size.allows_broadcast(listed):
+        return NameTable(materialize(listed), lengths)
+    pattern = _name_pattern(sorted(listed.toArrow()["name"].to_pylist()))
     return lambda text: F.regexp_extract(text, pattern, 0)
 
 

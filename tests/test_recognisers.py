@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quadrel.operators.mentions import posts_with_person
+from quadrel.operators.mentions import posts_with_person, with_first_person
 from quadrel.operators.person_model import PersonModel, fit_person_model
 from quadrel.operators.recognisers import entity_model_recogniser, name_list_recogniser
 from quadrel.plans import feed, feed_streams
@@ -35,6 +35,30 @@ def test_listed_names_match_leftmost_then_longest(spark, n_names):
     assert_same_rows(posts_with_person(texts_of(spark, [*texts, None]), recogniser), expected)
 
 
+def test_a_list_beyond_the_broadcast_budget_is_not_collected_and_finds_the_same_names(spark, monkeypatch):
+    random, letters = Random(3), "ab.( \n𠮷朧"
+    names = ["".join(random.choices(letters, k=random.choice([2, 3, 5]))) for _ in range(60)]
+    texts = ["".join(random.choices([*letters, *names[:4]], k=random.randint(0, 8))) for _ in range(500)]
+    listed, posts = texts_of(spark, [*names, "", None]), texts_of(spark, [*texts, None] * 2)
+    expected = rows_of(with_first_person(posts, name_list_recogniser(listed)))
+    with monkeypatch.context() as patch:
+        patch.setattr("quadrel.scaling.BROADCAST_BYTES", 100)
+        patch.setattr(type(listed), "toArrow", lambda _: pytest.fail("The list was collected."))
+        joined = with_first_person(posts, name_list_recogniser(listed))
+    assert rows_of(joined) == expected
+    assert "regexp_extract" not in physical_plan(joined)
+
+
+@pytest.mark.parametrize(
+    "query", [feed.unmatched_persons, feed_streams.first_person_stream, feed_streams.mention_counts_deduplicated]
+)
+def test_reports_and_streams_are_the_same_with_a_joined_list(spark, awkward_dir, monkeypatch, settings, query):
+    expected = rows_of(query(spark, awkward_dir))
+    monkeypatch.setattr("quadrel.scaling.BROADCAST_BYTES", 1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert expected and rows_of(query(spark, awkward_dir)) == expected
+
+
 def test_an_empty_list_finds_nobody(spark):
     assert posts_with_person(texts_of(spark, ["a", ""]), name_list_recogniser(texts_of(spark, [""]))).isEmpty()
 
