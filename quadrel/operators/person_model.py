@@ -38,6 +38,29 @@ class PersonTraining:
     iterations: int = 30
 
 
+@dataclass(frozen=True, eq=False)
+class _Runs:
+    """A text's padded `letters` and `scripts`, divided into runs of one script, which are numbered from 0.
+
+    `cuts` holds the place where each run starts, and then the text's end.
+    """
+
+    letters: Column
+    scripts: Column
+    cuts: Column
+
+    def start_of(self, run: Column) -> Column:
+        """Where a run starts in the text itself, from 0."""
+        return self.cuts[run] - _MARGIN
+
+    def count(self) -> Column:
+        return F.size(self.cuts) - 1
+
+    def signs(self, first: Column, stop: Column) -> Column:
+        """The scripts of consecutive runs, such as `K・K` for two katakana words. Their hash is a *shape*."""
+        return F.transform(F.sequence(first, stop - 1), lambda run: self.scripts[self.cuts[run]])
+
+
 @dataclass(frozen=True)
 class SpanRules:
     """Where a name may be: its hashed `shapes`, how it starts, its greatest length and its same-script neighbours."""
@@ -49,31 +72,73 @@ class SpanRules:
     followers: str
     n_buckets: int
 
-    def candidates(self, text: Column) -> Column:
-        """An array of the `start` (from 0), `end` and `features` of each span that could be a name, left to right."""
-        return _let(F.struct(_padded(text).alias("letters"), _padded(_scripts(text)).alias("scripts")), self._spans)
+    def candidates(self, text: Column, before: Column | None = None) -> Column:
+        """An array of the `start` (from 0), `end` and `features` of each span that could be a name, left to right.
+
+        With `before`, it holds those that start before that place.
+        """
+
+        def described(runs: _Runs, limit: Column) -> Column:
+            def describe(span: Column) -> Column:
+                return F.struct(*_place(span), _features(runs, span).alias("features"))
+
+            firsts = F.filter(self.first_runs(runs), lambda run: runs.start_of(run) < limit)
+            spans = F.flatten(F.transform(firsts, lambda run: self.spans_from(runs, run)))
+            return F.transform(F.filter(spans, lambda span: span["start"] - _MARGIN < limit), describe)
+
+        before = F.length(text) if before is None else before
+        return _with_runs(text, lambda runs: _let(before, lambda limit: described(runs, limit)))
+
+    def first_runs(self, runs: _Runs) -> Column:
+        """The numbers of the runs in which a name may start."""
+        numbers = F.transform(runs.cuts, lambda _, run: run)
+        return F.filter(numbers, lambda run: runs.scripts[runs.cuts[run]].isin(*self.first_scripts))
+
+    def spans_from(self, runs: _Runs, first: Column) -> Column:
+        """The padded `start` and `end`, and the `shape`, of each candidate that starts in one run, left to right.
 
-    def _spans(self, text: Column) -> Column:
-        letters, scripts = text["letters"], text["scripts"]
-        text_end = F.size(letters) - 1
+        Spans that also end in one run have the same shape, so it is tested once for all of them.
+        """
+        letters, cuts = runs.letters, runs.cuts
+        shapes = set(self.shapes)
+        is_known = nested_literal([bucket in shapes for bucket in range(self.n_buckets)], "array<boolean>")
+
+        def last_runs(signs: Column) -> Column:
+            def shape(n_runs: Column) -> Column:
+                return F.hash(F.slice(signs, 1, n_runs))
+
+            def may_be_name(n_runs: Column) -> Column:
+                is_near = cuts[first + n_runs - 1] < cuts[first + 1] + (self.longest - 1)
+                return is_near & is_known[F.pmod(shape(n_runs), self.n_buckets)]
+
+            def last_run(n_runs: Column) -> Column:
+                start, end = cuts[first + n_runs - 1], cuts[first + n_runs]
+                return F.struct(start.alias("start"), end.alias("end"), shape(n_runs).alias("shape"))
+
+            return F.transform(F.filter(F.sequence(F.lit(1), F.size(signs)), may_be_name), last_run)
 
         def may_start(at: Column) -> Column:
-            breaks = (scripts[at - 1] != scripts[at]) | letters[at - 1].isin(*self.leaders)
-            return scripts[at].isin(*self.first_scripts) & breaks
+            return (at == cuts[first]) | letters[at - 1].isin(*self.leaders)
 
-        def spans_from(start: Column) -> Column:
+        def spans_between(start: Column, last: Column) -> Column:
             def may_end(at: Column) -> Column:
-                breaks = (scripts[at - 1] != scripts[at]) | letters[at].isin(*self.followers)
-                return breaks & F.array_contains(shapes, F.pmod(_shape(scripts, start, at), self.n_buckets))
+                return (at == last["end"]) | letters[at].isin(*self.followers)
 
             def span(end: Column) -> Column:
-                features = _features(letters, scripts, start, end).alias("features")
-                return F.struct((start - _MARGIN).alias("start"), (end - _MARGIN).alias("end"), features)
+                return F.struct(start.alias("start"), end.alias("end"), last["shape"].alias("shape"))
 
-            return F.transform(F.filter(F.sequence(start + 1, F.least(start + self.longest, text_end)), may_end), span)
+            ends = F.sequence(F.greatest(start, last["start"]) + 1, F.least(start + self.longest, last["end"]))
+            return F.transform(F.filter(ends, may_end), span)
 
-        shapes = nested_literal(self.shapes, "array<int>")
-        return F.flatten(F.transform(F.filter(F.sequence(F.lit(_MARGIN), text_end), may_start), spans_from))
+        def spans(lasts: Column) -> Column:
+            def spans_at(start: Column) -> Column:
+                reached = F.filter(lasts, lambda last: last["start"] < start + self.longest)
+                return F.flatten(F.transform(reached, lambda last: spans_between(start, last)))
+
+            return F.flatten(F.transform(F.filter(F.sequence(cuts[first], cuts[first + 1] - 1), may_start), spans_at))
+
+        ahead = runs.signs(first, F.least(first + self.longest, runs.count()))
+        return _let(_let(ahead, last_runs), spans)
 
 
 @dataclass(frozen=True)
@@ -89,17 +154,26 @@ class PersonModel:
         def add_weight(score: Column, feature: Column) -> Column:
             return score + F.zeroifnull(F.get(weights, F.pmod(F.hash(feature), self.rules.n_buckets)))
 
-        def choose(best: Column, span: Column) -> Column:
-            score = F.aggregate(span["features"], F.lit(self.intercept), add_weight)
-            scored = F.struct(score.alias("score"), span["start"].alias("start"), span["end"].alias("end"))
-            is_settled = (best["score"] > 0) & (span["start"] >= best["end"])
-            return F.when(is_settled, best).otherwise(F.greatest(best, scored))
+        def is_settled(best: Column, start: Column) -> Column:
+            return (best["score"] > 0) & (start >= best["end"])
 
         def spelling(best: Column) -> Column:
             return F.substring(text, best["start"] + 1, best["end"] - best["start"])
 
-        nobody = F.expr("named_struct('score', 0D, 'start', 0, 'end', 0)")
-        return F.aggregate(self.rules.candidates(text), nobody, choose, spelling)
+        def search(runs: _Runs) -> Column:
+            def choose(best: Column, span: Column) -> Column:
+                score = F.aggregate(_features(runs, span), F.lit(self.intercept), add_weight)
+                scored = F.struct(score.alias("score"), *_place(span))
+                return F.when(is_settled(best, span["start"] - _MARGIN), best).otherwise(F.greatest(best, scored))
+
+            def choose_in_run(best: Column, run: Column) -> Column:
+                chosen = F.aggregate(self.rules.spans_from(runs, run), best, choose)
+                return F.when(is_settled(best, runs.start_of(run)), best).otherwise(chosen)
+
+            nobody = F.expr("named_struct('score', 0D, 'start', 0, 'end', 0)")
+            return F.aggregate(self.rules.first_runs(runs), nobody, choose_in_run, spelling)
+
+        return _with_runs(text, search)
 
     def publish(self, spark: SparkSession, root: str) -> None:
         """Replace the model under `root`."""
@@ -126,10 +200,10 @@ def fit_person_model(labels: DataFrame, training: PersonTraining = PersonTrainin
         "instr(post_text, labelled_person) - 1 + length(labelled_person) AS person_end",
     )
     rules = _learn_span_rules(usable.where("labelled_person != ''"), training)
+    judged_end = F.expr("if(labelled_person = '', length(post_text), person_end)")
     spans = materialize(
         spread(usable)
-        .select("*", F.inline(rules.candidates(F.col("post_text"))))
-        .where("labelled_person = '' OR start < person_end")
+        .select("person_start", "person_end", F.inline(rules.candidates(F.col("post_text"), judged_end)))
         .groupBy(F.col("features").alias("terms"), F.expr("double(start = person_start AND end = person_end) AS label"))
         .agg(F.count("*").alias("copies"))
     )
@@ -148,7 +222,7 @@ def fit_person_model(labels: DataFrame, training: PersonTraining = PersonTrainin
 def _learn_span_rules(named: DataFrame, training: PersonTraining) -> SpanRules:
     """Each result is bounded by the buckets or by the alphabet, however many labels there are."""
     person = F.col("labelled_person")
-    shape = _let(_padded(_scripts(person)), lambda scripts: _shape(scripts, F.lit(_MARGIN), F.size(scripts) - 1))
+    shape = _with_runs(person, lambda runs: F.hash(runs.signs(F.lit(0), runs.count())))
     totals = named.select(
         F.sort_array(F.collect_set(F.pmod(shape, training.n_buckets))),
         F.array_join(F.sort_array(F.collect_set(_scripts(person.substr(1, 1)))), ""),
@@ -184,25 +258,37 @@ def _padded(text: Column) -> Column:
     return F.concat(F.array_repeat(F.lit(""), _MARGIN), characters, F.array(F.lit("")))
 
 
-def _shape(scripts: Column, start: Column, end: Column) -> Column:
-    """A hash of the sequence of scripts in a span, such as `K・K` for two katakana words."""
-    inside = F.slice(scripts, start + 1, end - start)
-    return F.hash(F.filter(inside, lambda script, i: (i == 0) | (script != scripts[start + i - 1])))
+def _with_runs(text: Column, use: Callable[[_Runs], Column]) -> Column:
+    """Divide a text into its runs once, for all that `use` does with them."""
+
+    def divide(letters: Column, scripts: Column) -> Column:
+        cuts = F.filter(F.sequence(F.lit(_MARGIN), F.size(scripts) - 1), lambda at: scripts[at - 1] != scripts[at])
+        return _let(cuts, lambda bound: use(_Runs(letters, scripts, bound)))
+
+    return _let(_padded(text), lambda letters: _let(_padded(_scripts(text)), lambda scripts: divide(letters, scripts)))
+
+
+def _place(span: Column) -> list[Column]:
+    """A span's `start` and `end` in the text itself, from 0."""
+    return [(span[edge] - _MARGIN).alias(edge) for edge in ("start", "end")]
 
 
-def _features(letters: Column, scripts: Column, start: Column, end: Column) -> Column:
-    before = {n: F.slice(letters, start + 1 - n, n) for n in _BEFORE}
-    after = {n: F.slice(letters, end + 1, n) for n in _AFTER}
-    shape = _shape(scripts, start, end)
+def _features(runs: _Runs, span: Column) -> Column:
+    letters, scripts = runs.letters, runs.scripts
+    start, end, shape = span["start"], span["end"], span["shape"]
+    before = [letters[start - n] for n in range(_MARGIN, 0, -1)]
+    # Letters beyond the text's end are null, which `hash` passes over.
+    after = [F.get(letters, end + n if n else end) for n in range(max(_AFTER))]
     parts = [
-        [F.slice(letters, start + 1, end - start)],
+        [F.transform(F.sequence(start, end - 1), lambda at: letters[at])],
         [letters[start]],
         [letters[end - 1]],
         [shape],
         [shape, end - start],
-        [F.slice(scripts, start, 2)],
-        [F.slice(scripts, end, 2)],
-        [before[2], after[2]],
-        *([context] for context in [*before.values(), *after.values()]),
+        [scripts[start - 1], scripts[start]],
+        [scripts[end - 1], scripts[end]],
+        [*before[-2:], *after[:2]],
+        *(before[-n:] for n in _BEFORE),
+        *(after[:n] for n in _AFTER),
     ]
     return F.array(*(F.hash(F.lit(kind), *values) for kind, values in enumerate(parts)))

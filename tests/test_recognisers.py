@@ -1,13 +1,15 @@
 """All names and posts here are made up for the tests."""
 
+from itertools import groupby
 from random import Random
+from time import perf_counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from quadrel.operators.mentions import posts_with_person, with_first_person
-from quadrel.operators.person_model import PersonModel, fit_person_model
+from quadrel.operators.person_model import PersonModel, SpanRules, fit_person_model
 from quadrel.operators.recognisers import entity_model_recogniser, name_list_recogniser
 from quadrel.plans import feed, feed_streams
 from tests.awkward_tables import NAMES, awkward_tables
@@ -117,6 +119,49 @@ def test_a_name_beside_a_letter_that_only_a_few_labels_have_is_found(spark):
     assert rows_of(named.select("post_text", "person")) == rare
 
 
+def test_the_model_stops_searching_a_post_once_its_first_person_is_settled(spark):
+    shape = spark.range(1).select(F.pmod(F.hash(F.lit(["H"])), 1024)).first()[0]
+    rules = SpanRules([shape], "H", 24, "", "", 1024)
+    posts = texts_of(spark, ["朧だ" * 20_000]).coalesce(1)
+
+    def seconds(intercept, person):
+        found = posts.select(PersonModel(rules, [], intercept).first_person(F.col("post_text")))
+        began = perf_counter()
+        assert rows_of(found) == [(person,)]
+        return perf_counter() - began
+
+    whole_search = seconds(-1.0, "")
+    assert min(seconds(1.0, "朧") for _ in range(3)) < whole_search / 4
+
+
+def test_candidates_are_all_spans_that_the_rules_allow_with_the_features_of_saved_models(spark):
+    signs = {"x": "a", "w": "a", "朧": "H", "𠮷": "H", "ペ": "K", "だ": "h", "・": "・", " ": " "}
+    shapes, longest, leaders, followers, n_buckets = ["a", "H", "aH", "H・K", "a a"], 4, "w𠮷", "w", 1 << 16
+    random = Random(5)
+    texts = sorted({"".join(random.choices([*signs, "xw", "朧・ペ"], k=random.randint(0, 12))) for _ in range(300)})
+    spans = []
+    for text in texts:
+        letters = [""] * 4 + [*text, ""]
+        scripts = [signs.get(letter, "") for letter in letters]
+        for start in range(4, len(letters) - 1):
+            for end in range(start + 1, min(start + longest + 1, len(letters))):
+                shape = [sign for sign, _ in groupby(scripts[start:end])]
+                may_start = scripts[start - 1] != scripts[start] or letters[start - 1] in leaders
+                may_end = scripts[end - 1] != scripts[end] or letters[end] in followers
+                if may_start and may_end and "".join(shape) in shapes:
+                    spans.append((text, letters, scripts, shape, start, end))
+    parts = ["slice(l, i + 1, j - i)", "l[i]", "l[j - 1]", "hash(shape)", "hash(shape), j - i"]
+    parts += ["slice(s, i, 2)", "slice(s, j, 2)", "slice(l, i - 1, 2), slice(l, j + 1, 2)"]
+    parts += [f"slice(l, i + 1 - {n}, {n})" for n in (1, 2, 4)] + [f"slice(l, j + 1, {n})" for n in (1, 2, 4, 6)]
+    features = ", ".join(f"hash({kind}, {part})" for kind, part in enumerate(parts))
+    schema = "text string, l array<string>, s array<string>, shape array<string>, i int, j int"
+    expected = spark.createDataFrame(spans, schema).selectExpr("text", "i - 4", "j - 4", f"array({features})")
+    buckets = spark.range(1).select(*(F.pmod(F.hash(F.lit([*shape])), n_buckets) for shape in shapes)).first()
+    rules = SpanRules(list(buckets), "Ha", longest, leaders, followers, n_buckets)
+    found = texts_of(spark, [*texts, None]).select("*", F.inline(rules.candidates(F.col("post_text"))))
+    assert spans and found.collect() == expected.collect()
+
+
 def test_a_saved_model_needs_only_the_posts_and_mostly_agrees_with_the_name_list(spark, shared_tables, tmp_path):
     folder = shared_tables / "sf0.01"
     fit_person_model(spark.read.parquet(str(folder / "post_labels.parquet"))).publish(spark, str(tmp_path / "model"))
