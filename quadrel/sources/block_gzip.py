@@ -22,6 +22,8 @@ _BLOCK_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00(..)", re.DO
 _HEADER_BYTES = 18
 _MAX_BLOCK_BYTES = 1 << 16
 _READ_BYTES = 1 << 18
+# Ordinary gzip has no limit on a member's size, so one read can hold a thousand times as much text.
+_PIECE_BYTES = 1 << 20
 
 
 def inflate_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -87,8 +89,8 @@ def _inflate(stream: pa.NativeFile, offset: int) -> Iterator[tuple[int, bytes]]:
     while data := stream.read(_READ_BYTES):
         offset += len(data)
         while data:
-            yield member_start, inflater.decompress(data)
-            data = inflater.unused_data
+            yield member_start, inflater.decompress(data, _PIECE_BYTES)
+            data = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
             if inflater.eof:
                 member_start, inflater = offset - len(data), zlib.decompressobj(zlib.MAX_WBITS + 16)
     if member_start != offset:

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from quadrel.sources.block_gzip import inflate_files
 from quadrel.sources.text_lines import read_lines
 from tests.helpers import block_gzip
 
@@ -36,6 +37,16 @@ def test_ordinary_gzip_members_under_the_block_suffix_are_read_whole(spark, tmp_
     assert lines_in(spark, tmp_path, split_bytes=4000) == LINES
 
 
+def test_well_compressed_ordinary_gzip_is_inflated_in_small_pieces(spark, tmp_path):
+    # Rows of calls made up for the test. Like those of rare variants, they shrink several hundred times.
+    lines = [f"{number}朧" + "\t0|0" * 10_000 for number in range(200)]
+    text = "\n".join(lines).encode()
+    (tmp_path / "a.bgz").write_bytes(gzip.compress(text[: 4 << 20]) + gzip.compress(text[4 << 20 :]))
+    pieces = inflate_files(spark.read.load(str(tmp_path), "binaryFile"))
+    assert pieces.selectExpr("max(octet_length(text))").first()[0] < 2 << 20
+    assert lines_in(spark, tmp_path) == lines
+
+
 def test_plain_text_is_numbered_across_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "20000"})
     (tmp_path / "a.txt").write_bytes(TEXT)
