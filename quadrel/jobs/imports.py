@@ -7,6 +7,7 @@ from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.matrix_merge import merge_matrices, merge_report
 from quadrel.scaling import save_all
 from quadrel.sources.block_gzip import SPLIT_BYTES
+from quadrel.sources.catalog import scanning_by_bucket
 from quadrel.sources.delimited import read_phenotypes
 from quadrel.sources.matrix_store import publish_matrix
 from quadrel.sources.text_lines import read_lines
@@ -44,8 +45,10 @@ def validate_vcf(lines: DataFrame, output: str) -> DataFrame:
 def merge_vcf(stored: GenotypeMatrix, lines: DataFrame, output: str) -> DataFrame:
     """Publish `stored` merged with a delivery, and report what changed. `output` may be where `stored` came from."""
     delivery = VcfDelivery(lines)
-    delivered = delivery.matrix()
-    merged = publish_matrix(merge_matrices(stored, delivered), output, rejected=delivery.rejected())
+    delivered = delivery.matrix(by_variant=True)
+    # If `stored` is bucketed alike, Spark skips its shuffle. Reading it by bucket then keeps one file per bucket.
+    with scanning_by_bucket(stored.spark):
+        merged = publish_matrix(merge_matrices(stored, delivered), output, rejected=delivery.rejected())
     return merge_report(stored, delivered.variants, merged)
 
 

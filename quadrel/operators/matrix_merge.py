@@ -5,24 +5,30 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.genome import VARIANT_KEY
 from quadrel.operators.matrix import GenotypeMatrix
-from quadrel.scaling import broadcast_measured, materialize
+from quadrel.scaling import broadcast_measured, materialize, spread
 
 
 def merge_matrices(stored: GenotypeMatrix, delivered: GenotypeMatrix) -> GenotypeMatrix:
     """`stored` with each delivered variant added, or put in place of the old one with all its entries.
 
     Columns that only `stored` has, such as the measures of a cleaned matrix, are null for delivered rows.
+
+    The entries come partitioned like a published matrix. Each side is dealt out before the union, which keeps that
+    partitioning, so that Spark can skip the shuffle of a side that lies so already.
     """
     keys = broadcast_measured(delivered.variants.select(VARIANT_KEY))
 
+    def kept(old: DataFrame) -> DataFrame:
+        return old.join(keys, VARIANT_KEY, "left_anti").select(old.columns)
+
     def merged(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(keys, VARIANT_KEY, "left_anti").unionByName(new, allowMissingColumns=True).select(old.columns)
+        return old.unionByName(new, allowMissingColumns=True).select(old.columns)
 
     newcomers = delivered.samples.join(stored.samples, "sample_id", "left_anti")
     return GenotypeMatrix(
-        merged(stored.variants, delivered.variants),
+        merged(kept(stored.variants), delivered.variants),
         stored.samples.unionByName(newcomers, allowMissingColumns=True),
-        merged(stored.entries, delivered.entries),
+        merged(spread(kept(stored.entries), by=VARIANT_KEY), spread(delivered.entries, by=VARIANT_KEY)),
     )
 
 

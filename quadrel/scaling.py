@@ -1,7 +1,7 @@
 """The places where data is broadcast, collected or saved midway, each behind its size check."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, NamedTuple
@@ -110,8 +110,14 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return save(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows", **SMALL_ROW_GROUPS)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan with much work per row equally among the cores, unless it has enough splits to even out."""
+def spread(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Share a scan with much work per row equally among the cores, unless it has enough splits to even out.
+
+    If a later step needs the rows partitioned `by` some columns, they are always dealt out so, and one shuffle serves
+    both ends.
+    """
+    if by:
+        return scan.repartition(shuffle_width(scan.sparkSession), *by)
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 

@@ -130,14 +130,23 @@ class VcfDelivery:
     def samples(self) -> DataFrame:
         return self._headers.selectExpr("explode(sample_ids) AS sample_id").distinct()
 
-    def entries(self) -> DataFrame:
-        """One row per current record and sample. `ad_text` keeps AD as written where it has leading zeros."""
-        records = spread(self._lines.where("raw_line != '' AND NOT startswith(raw_line, '#')"))
+    def entries(self, by_variant: bool = False) -> DataFrame:
+        """One row per current record and sample. `ad_text` keeps AD as written where it has leading zeros.
+
+        With `by_variant`, they are partitioned like a published matrix. It is the records that are shuffled for that,
+        as a line and its sample ids are much smaller than its entries.
+        """
+        records = self._lines.where("raw_line != '' AND NOT startswith(raw_line, '#')")
         files = broadcast_if_small(self._headers.select("file_id", "file_no"), self._n_files, self._file_bytes)
-        return _expand_cells(self._with_sample_ids(self._only_current(records.join(files, "file_id"))))
 
-    def matrix(self) -> GenotypeMatrix:
-        return GenotypeMatrix(self.variants(), self.samples(), self.entries())
+        def current(rows: DataFrame) -> DataFrame:
+            return _with_variant_key(self._with_sample_ids(self._only_current(rows.join(files, "file_id"))))
+
+        # Superseded records go before a shuffle by variant, so that one sent again and again cannot crowd a task.
+        return _expand_cells(spread(current(records), by=VARIANT_KEY) if by_variant else current(spread(records)))
+
+    def matrix(self, by_variant: bool = False) -> GenotypeMatrix:
+        return GenotypeMatrix(self.variants(), self.samples(), self.entries(by_variant))
 
     def _only_current(self, records: DataFrame) -> DataFrame:
         """The records to pass over are normally few, so it is these that are joined to the bulky lines.
@@ -208,6 +217,11 @@ def _variant_key() -> list[Column]:
     ]
 
 
+def _with_variant_key(records: DataFrame) -> DataFrame:
+    sites = records.selectExpr("*", f"split(substring_index(raw_line, '\\t', {_FIXED_FIELDS}), '\\t') AS fields")
+    return sites.select("*", *_variant_key()).drop("fields")
+
+
 def _classify(lines: DataFrame) -> DataFrame:
     """Each line's `status` and site fields as text. Only bad records keep their `raw_line`."""
     status = """
@@ -248,8 +262,8 @@ def _expand_cells(records: DataFrame) -> DataFrame:
     keys = ("gt", "ad", "dp", "gq")
     cell_texts = f"slice(fields, {_FIXED_FIELDS + 1}, size(fields))"
     cells = (
-        records.selectExpr("sample_ids", "split(raw_line, '\\t') AS fields")
-        .select("*", *_variant_key(), F.expr("split(get(fields, 8), ':') AS format"))
+        records.selectExpr(*VARIANT_KEY, "sample_ids", "split(raw_line, '\\t') AS fields")
+        .selectExpr("*", "split(get(fields, 8), ':') AS format")
         .selectExpr(
             "*",
             "size(split(alt_alleles, ',')) AS n_alternates",

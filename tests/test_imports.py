@@ -15,7 +15,7 @@ from quadrel.storage import VersionedFolder
 from quadrel.streaming.vcf_ingest import GrowingMatrix
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import DenseMatrix, imported_copy, least_squares
-from tests.helpers import assert_same_rows, rows_of, vcf_header, write_lines, write_tables
+from tests.helpers import assert_same_rows, numbered, rows_of, vcf_header, write_lines, write_tables
 
 
 def vcf(samples: str, *records: str) -> list[str]:
@@ -101,6 +101,29 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path):
         assert rows_of(getattr(twice, table)) == rows_of(getattr(once, table))
 
 
+def test_a_merge_keeps_null_keys_and_repeated_entries(spark, tmp_path):
+    # These damaged rows are made up for the test.
+    replaced, kept, nameless = ("1", 10, "A", "G"), ("1", 50, "A", "G"), (None, 10, "A", "G")
+    entries = [(*key, sample, [0, 1], None, 3, 9) for key in (replaced, kept, nameless) for sample in ("a", "a", None)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        cohort=[("a",)],
+        variants=[(*key, None, None, None, None) for key in (replaced, kept, nameless)],
+        genotypes=entries,
+        vcf_lines=numbered({1: [*FIRST, None], 2: SECOND}),
+    )
+    report = merge_vcf(read_matrix(spark, data_dir), read_table(spark, data_dir, "vcf_lines"), str(tmp_path / "out"))
+    assert rows_of(report) == [
+        (*replaced, "replaced", 2, 2, 2),
+        ("1", 20, "C", "T,G", "added", 1, None, None),
+        ("1", 30, "G", "A", "added", 1, None, None),
+        (*kept, "kept", 3, None, None),
+        (*nameless, "kept", 0, None, None),
+    ]
+    merged = read_published_matrix(spark, str(tmp_path / "out")).entries
+    assert rows_of(merged.where("gq = 9")) == rows_of(entries[3:]) and merged.count() == 12
+
+
 def test_a_delivery_merges_into_a_cleaned_matrix(spark, awkward_dir, tmp_path):
     cleaned, _ = run_quality_control(read_matrix(spark, awkward_dir), str(tmp_path))
     report = merge_vcf(cleaned, read_table(spark, awkward_dir, "vcf_lines"), str(tmp_path))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quadrel import scaling
+from quadrel.jobs.imports import merge_vcf
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.quality_filters import filter_variants
 from quadrel.plans import (
@@ -22,6 +23,7 @@ from quadrel.plans import (
     quality,
     quality_sql,
 )
+from quadrel.sources.catalog import write_bucketed
 from quadrel.sources.matrix_store import publish_matrix, read_matrix, read_published_matrix
 from quadrel.sources.tables import read_table
 from quadrel.sources.vcf import VcfDelivery
@@ -95,6 +97,26 @@ def test_vcf_cells_are_expanded_without_a_shuffle_join(spark, awkward_dir, setti
     assert "hashpartitioning" not in physical_plan(VcfDelivery(read_table(spark, awkward_dir, "vcf_lines")).entries())
 
 
+@pytest.mark.parametrize("is_published", [False, True])
+def test_a_merge_shuffles_records_instead_of_entries(spark, awkward_dir, tmp_path, monkeypatch, is_published):
+    stored, plans = read_matrix(spark, awkward_dir), {}
+    if is_published:
+        stored = publish_matrix(stored, str(tmp_path / "stored"))
+
+    def write_noting_plan(rows, folder, key, n_buckets):
+        plans[folder.rpartition("/")[2]] = physical_plan(rows.repartition(n_buckets, *key))
+        write_bucketed(rows, folder, key, n_buckets)
+
+    monkeypatch.setattr("quadrel.sources.matrix_store.write_bucketed", write_noting_plan)
+    merge_vcf(stored, read_table(spark, awkward_dir, "vcf_lines"), str(tmp_path / "merged"))
+
+    delivered, kept = (operators_above(plans["genotypes.parquet"], f"FileScan.*{name}#") for name in ("raw_line", "gt"))
+    assert delivered.count("Exchange") == 1 and delivered.index("Exchange") < delivered.index("Generate")
+    assert kept.count("Exchange") == (0 if is_published else 1)
+    assert len(list(tmp_path.glob("merged/*/genotypes.parquet/part*"))) == scaling.shuffle_width(spark)
+    assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
+
+
 def test_scans_read_only_the_columns_in_use(spark, awkward_dir):
     assert "ReadSchema: struct<dp:int>" in physical_plan(exploration.depth_histogram(spark, awkward_dir))
 
