vcf_export: gather cells in tasks sized by the matrix

Symptom: The export spilled to disk once the genotype files filled their scan splits.
Evidence: Each variant's list of cells was begun before the shuffle, and past 128 variants Spark does that by sorting the whole split. That stage took 59 task seconds on 0.05 GB, more than all others together. The later sorts had a fixed number of partitions.
Fix: Turn entries into their short cell text, shuffle them by variant, and build the lists only then. Scan splits, shuffle partitions and, by default, files now grow in number with the cells; the split settings hold for that step only. A bucketed matrix is dealt out anew too, unless it has that many buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 953 s, shuffle 3.21 -> 3.48 GB, spill 1.81 -> 0.00 GB, read 2.36 -> 2.37 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 236 -> 109 MB; at 6 GB of input CPU 4746 -> 4592 s, shuffle 19.22 -> 20.87 GB, spill 12.91 -> 0.00 GB, read 14.14 -> 14.17 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 269 -> 109 MB; with hot keys, at 1 GB of input CPU 1019 -> 970 s, shuffle 3.34 -> 3.63 GB, spill 2.19 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 236 -> 109 MB.

@@ -1,5 +1,7 @@
 """Write a genotype matrix as gzip-compressed VCF files."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,15 @@ from quadrel.functions.genome import VARIANT_KEY, genome_order
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.ranking import rank
 from quadrel.scaling import save, shuffle_width, stage
+from quadrel.session import temporary_settings
 from quadrel.storage import VersionedFolder, glob, move
 
 EXPORTED_FILES = "*.vcf.gz"
 
+# These keep a task's sort near 100 MB. A cell takes about 200 bytes as a row of its own, and 20 as part of a record.
+CELLS_PER_TASK = 500_000
+CELLS_PER_FILE = 5_000_000
+
 _HEADER = """##fileformat=VCFv4.2
 ##INFO=<ID=AF,Number=A,Type=Float,Description="Frequency of each alternate allele">
 ##INFO=<ID=MQ,Number=1,Type=Float,Description="Mapping quality">
@@ -31,22 +38,34 @@ def export_vcf(matrix: GenotypeMatrix, output: str, n_files: int | None = None)
 
     Each file has a full header and one stretch of the genome. Samples are in id order, and a filtered entry is written
     as a missing call. Variants that VCF cannot hold go to the table `rejected` beside the folder, with a `reason`.
+
+    Unless `n_files` says otherwise, there is a file for each shuffle partition, and more for a large matrix.
     """
     spark = matrix.spark
     samples = rank(matrix.samples.select("sample_id"), ["sample_id"])
+    n_cells = matrix.n_variants * samples.count
+    n_tasks = max(shuffle_width(spark), math.ceil(n_cells / CELLS_PER_TASK))
+    n_files = n_files or max(shuffle_width(spark), math.ceil(n_cells / CELLS_PER_FILE))
+
     variants = matrix.variants.withColumn("reason", F.expr(_REASON))
     cell = """concat_ws(':', nvl(array_join(CAST(gt AS array<string>), '/'), './.'),
         nvl(array_join(CAST(ad AS array<string>), ','), '.'), nvl(string(dp), '.'), nvl(string(gq), '.'))"""
+    texts = matrix.entries_with(samples.rows).selectExpr(*VARIANT_KEY, "place", f"{cell} AS text")
     # A variant's list has at most one element per sample, like the record that it becomes.
-    listed = F.expr(f"sort_array(collect_list(struct(place, {cell} AS text))) AS cells")
-    cells = matrix.entries_with(samples.rows).groupBy(VARIANT_KEY).agg(listed)
+    listed = F.expr("sort_array(collect_list(struct(place, text))) AS cells")
+    # The shuffle comes first. To begin the lists before it, Spark would sort whole splits of millions of entries.
+    cells = texts.repartition(n_tasks, *VARIANT_KEY).groupBy(VARIANT_KEY).agg(listed)
     records = variants.where("reason IS NULL").join(cells, VARIANT_KEY, "left")
-    records = stage(records.select(*VARIANT_KEY, _record(samples.count).alias("record")), "vcf-records")
+    # A task buffers all that it sends to a wide shuffle. An entry takes only a few bytes of Parquet, so the scan is cut
+    # into as many tasks too, below the usual floor of 4 MB.
+    small_splits = {"spark.sql.files.minPartitionNum": str(n_tasks), "spark.sql.files.openCostInBytes": "256k"}
+    with temporary_settings(spark, small_splits):
+        records = stage(records.select(*VARIANT_KEY, _record(samples.count).alias("record")), "vcf-records")
 
     # A first row without a record ensures a file with the header even for a matrix without variants.
     lines = records.unionByName(spark.range(1).selectExpr("string(NULL) AS record"), allowMissingColumns=True)
     order = [F.isnotnull("pos"), *genome_order()]
-    ordered = lines.repartitionByRange(n_files or shuffle_width(spark), *order).sortWithinPartitions(*order)
+    ordered = lines.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
     text = F.concat_ws("\n", F.when(opens_file, _header(samples.rows, samples.count)), "record")
     with VersionedFolder(spark, output).publish() as folder:

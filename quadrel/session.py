@@ -1,6 +1,7 @@
-"""The Spark session used by the command line and the tests."""
+"""The Spark session used by the command line and the tests, and settings for single steps."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,19 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     if cores is not None:
         chosen |= LOCAL_SETTINGS | {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return SparkSession.builder.appName("quadrel").config(map=chosen | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions that run inside, and put them back afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

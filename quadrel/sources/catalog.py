@@ -1,17 +1,16 @@
 """Names in Spark's catalog for Parquet folders. The tables are external, so dropping one never touches its files."""
 
 import atexit
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrel.session import temporary_settings
 from quadrel.storage import literal_path, make_folder, scratch_folder, unique_name
 
-_AUTO_BUCKETED_SCAN = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
-
 
 def sql_text(text: str) -> str:
     """A SQL string literal."""
@@ -92,12 +91,6 @@ def read_bucketed(
         spark.sql(f"DROP TABLE {name}")
 
 
-@contextmanager
-def scanning_by_bucket(spark: SparkSession) -> Iterator[None]:
+def scanning_by_bucket(spark: SparkSession) -> AbstractContextManager[None]:
     """Have bucketed tables read with one task per bucket. By itself Spark does so only for a join or an aggregate."""
-    previous = spark.conf.get(_AUTO_BUCKETED_SCAN)
-    spark.conf.set(_AUTO_BUCKETED_SCAN, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_AUTO_BUCKETED_SCAN, previous)
+    return temporary_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})

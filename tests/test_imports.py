@@ -177,6 +177,34 @@ def test_an_export_is_ordered_and_imports_to_the_same_matrix(spark, tmp_path):
     assert rows_of(rejected.select("pos", "reason")) == [(6, "separator_in_text"), (7, "bad_site")]
 
 
+def exported_records(spark, folder: Path, **tables: list[tuple]) -> list[str]:
+    files = Path(export_vcf(read_matrix(spark, write_tables(folder / "data", **tables)), str(folder / "export")))
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in sorted(files.glob("part*.vcf.gz"))]
+    assert texts and all(text.startswith("##fileformat") for text in texts)
+    return [line.replace("\t", " ") for text in texts for line in text.splitlines() if line[0] != "#"]
+
+
+def test_an_export_of_null_keys_and_repeated_rows(spark, tmp_path):
+    # These damaged rows are made up for the test.
+    twice, bare, unlisted, nameless = ("1", 1, "A", "G"), ("1", 2, "A", "G"), ("1", 3, "A", "G"), (None, 4, "A", "G")
+    calls = [("c", [1, 1]), ("a", None), ("c", [0, 1]), ("stranger", [0, 0]), (None, [0, 0])]
+    assert exported_records(
+        spark,
+        tmp_path,
+        cohort=[("a",), ("b",), ("c",)],
+        variants=[(*key, None, None, None, None) for key in (twice, twice, bare, nameless)],
+        genotypes=[(*key, *call, None, 7, None) for key in (twice, unlisted, nameless) for call in calls],
+    ) == [
+        *["1 1 . A G . . . GT:AD:DP:GQ ./.:.:7:. ./.:.:.:. 0/1:.:7:. 1/1:.:7:."] * 2,
+        "1 2 . A G . . . GT:AD:DP:GQ ./.:.:.:. ./.:.:.:. ./.:.:.:.",
+        "4 . A G . . . GT:AD:DP:GQ ./.:.:.:. ./.:.:.:. ./.:.:.:.",
+    ]
+
+
+def test_an_export_of_an_empty_matrix_is_a_header(spark, tmp_path):
+    assert exported_records(spark, tmp_path) == []
+
+
 def test_any_table_is_imported_under_a_key_of_several_columns(spark, tmp_path):
     lines = ["a.b|No|reason|x", "07|1|true|1", "07|1|true|1", "7|1|NA|2.5", "8|1|false|", "8|1|false|3", "9||true|4"]
     path = write_lines(tmp_path / "table.tsv", [line.replace("|", "\t") for line in lines])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quadrel import scaling
+from quadrel.jobs import vcf_export
 from quadrel.jobs.imports import merge_vcf
 from quadrel.operators.matrix import GenotypeMatrix
 from quadrel.operators.quality_filters import filter_variants
@@ -27,7 +28,7 @@ from quadrel.sources.catalog import write_bucketed
 from quadrel.sources.matrix_store import publish_matrix, read_matrix, read_published_matrix
 from quadrel.sources.tables import read_table
 from quadrel.sources.vcf import VcfDelivery
-from tests.helpers import assert_same_rows, physical_plan, run_sql
+from tests.helpers import assert_same_rows, matrix_tables, physical_plan, run_sql, write_tables
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -117,6 +118,28 @@ def test_a_merge_shuffles_records_instead_of_entries(spark, awkward_dir, tmp_pat
     assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
 
 
+@pytest.mark.parametrize(("n_variants", "n_tasks", "n_files"), [(50, 10, 5), (100, 20, 10)])
+def test_an_export_gathers_cells_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, n_variants, n_tasks, n_files):
+    data_dir, plans = write_tables(tmp_path / "data", **matrix_tables([[0, 1, 2, None]] * n_variants)), []
+
+    def stage_noting_plan(frame, purpose):
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == str(n_tasks)
+        plans.append(physical_plan(frame))
+        return scaling.stage(frame, purpose)
+
+    monkeypatch.setattr(vcf_export, "stage", stage_noting_plan)
+    monkeypatch.setattr(vcf_export, "CELLS_PER_TASK", 20)
+    monkeypatch.setattr(vcf_export, "CELLS_PER_FILE", 40)
+    records = deliveries.vcf_export(spark, data_dir, str(tmp_path / "export"))
+
+    assert_same_rows(records, run_sql(data_dir, deliveries_sql.VCF_EXPORT))
+    operators = operators_above(plans[0], r"FileScan.*gt#")
+    assert operators.count("Exchange") == 1 and operators.index("Exchange") < operators.index("ObjectHashAggregate")
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plans[0]
+    assert len(list(tmp_path.glob("export/*/vcf/part*.vcf.gz"))) == n_files
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_scans_read_only_the_columns_in_use(spark, awkward_dir):
     assert "ReadSchema: struct<dp:int>" in physical_plan(exploration.depth_histogram(spark, awkward_dir))
 
